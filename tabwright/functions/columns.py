@@ -19,6 +19,11 @@ def as_names(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def quoted(name: str) -> str:
+    """A column name as it must be written inside SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def evaluated_once(value: Column) -> Column:
     """Compute a costly column exactly once per row; use it as a whole column of a ``select``.
 

@@ -12,6 +12,7 @@ boosting. ``overlap_rounds=False`` grows one round at a time.
 """
 
 import json
+import logging
 import math
 import pickle
 from collections.abc import Iterator, Sequence
@@ -37,16 +38,17 @@ from tabwright.models.tree_arrays import (
     histograms,
 )
 from tabwright.operators.encoding import FEATURES, categorical_features, feature_names
-from tabwright.workspace import cached, shared_root
+from tabwright.workspace import materialize, shared_root
+
+logger = logging.getLogger(__name__)
 
 # Tasks receive the arithmetic with their work, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tree_arrays)
 
-_MAX_EDGES = 254
-_ROWS_FOR_EDGES = 30_000
+_ROWS_FOR_EDGES = 20_000
 # Work is counted in histogram updates per pass: rows x features x growing trees.
 _UPDATES_PER_BLOCK = 2_000_000
-_LEAST_UPDATES_PER_TASK = 2_000_000
+_LEAST_UPDATES_PER_TASK = 1_500_000
 _MOST_UPDATES_PER_TASK = 500_000_000
 _SUMS_PER_REDUCER = 16
 _PASSES_BETWEEN_CACHING = 4
@@ -164,13 +166,14 @@ def train_boosted_trees(
     examples = df.select(
         FEATURES, F.col(label).alias("label"), row_weight(weight).alias("weight"), key.alias("key")
     )
-    with cached(examples):
-        classes = class_totals(examples, "label", "weight")
-        prior, n_rows = _prior(classes), sum(total.rows for total in classes)
-        binning = _find_bins(examples, n_rows)
-        if not n_rows:
-            return BoostedTrees(names, binning, prior, [])
-        blocks = _pack_blocks(examples, n_rows, binning, prior, settings.depth)
+    examples = materialize(examples, "examples")
+    classes = class_totals(examples, "label", "weight")
+    prior, n_rows = _prior(classes), sum(total.rows for total in classes)
+    binning = _find_bins(examples, n_rows, settings.max_bins)
+    if not n_rows:
+        logger.warning("There are no training rows, so the model will give even odds")
+        return BoostedTrees(names, binning, prior, [])
+    blocks = _pack_blocks(examples, n_rows, binning, prior, settings.depth)
     return BoostedTrees(names, binning, prior, _boost(blocks, binning, len(prior), settings))
 
 
@@ -183,7 +186,7 @@ def _prior(classes: list[ClassTotal]) -> np.ndarray:
     return np.diff(log_shares) if len(weights) == 2 else log_shares
 
 
-def _find_bins(examples: DataFrame, n_rows: int) -> Binning:
+def _find_bins(examples: DataFrame, n_rows: int, max_bins: int) -> Binning:
     """Put bin edges at the quantiles of a keyed sample. Training itself uses every row."""
     names = feature_names(examples)
     sample = examples.where(random_fraction("edges", 0, "key") * n_rows < _ROWS_FOR_EDGES)
@@ -193,7 +196,7 @@ def _find_bins(examples: DataFrame, n_rows: int) -> Binning:
         sample.select(F.posexplode(FEATURES).alias("feature", "value"))
         .groupBy("feature", "value")
         .count()
-        .withColumn("bin", F.ceil(share * _MAX_EDGES))
+        .withColumn("bin", F.ceil(share * (max_bins - 1)))
         .groupBy("feature", "bin")
         .agg(F.min("value").alias("edge"))
     )

@@ -1,8 +1,8 @@
 """Random forests on MLlib, with the out-of-bag estimate that MLlib lacks."""
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import evaluated_once
-from tabwright.models.training import PREDICTION, class_totals, concurrently, row_weight
+from tabwright.models.training import PREDICTION, class_totals, concurrently, row_weight, task_count
 from tabwright.operators.encoding import FEATURES, feature_names
 from tabwright.operators.metrics import accuracy
 from tabwright.operators.sampling import bootstrap_counts
@@ -25,8 +25,7 @@ SEED = 36
 _MAX_DEPTH = 30
 _LEAST_LEAF_SHARE = 2.0**-20
 # Every task keeps statistics for all open nodes, so few, large partitions are the fastest.
-_LEAST_ROWS_PER_TASK = 5_000
-_MOST_ROWS_PER_TASK = 2_000_000
+_ROWS_PER_TASK = 8_000
 
 
 class Forest(Model):
@@ -57,58 +56,68 @@ class Forest(Model):
         return cls(RandomForestClassificationModel.load(path))
 
 
+@dataclass(frozen=True)
+class ForestInput:
+    """Training rows in MLlib's form, from which any number of forests can be grown."""
+
+    rows: DataFrame
+    is_empty: bool
+
+    def reweighted(self, weight: Column) -> "ForestInput":
+        """The same rows under other weights, without those that weigh nothing."""
+        rows = self.rows.withColumn("_weight", weight.cast("double"))
+        return ForestInput(rows.where("_weight > 0"), self.is_empty)
+
+    def grow(self, trees: int, seed: int, bootstrap: bool = True) -> Forest:
+        """Fit unpruned trees that try the square root of the features at each node."""
+        classifier = RandomForestClassifier(
+            featuresCol="_vector",
+            labelCol="_label",
+            weightCol="_weight",
+            predictionCol="_class",
+            probabilityCol="_votes",
+            rawPredictionCol="_raw_votes",
+            numTrees=trees,
+            seed=seed,
+            bootstrap=bootstrap,
+            featureSubsetStrategy="sqrt",
+            maxDepth=_MAX_DEPTH,
+            minWeightFractionPerNode=_LEAST_LEAF_SHARE,
+            # Otherwise the growing trees would be sent to the tasks again at every level.
+            cacheNodeIds=True,
+            checkpointInterval=-1,
+        )
+        return Forest(None if self.is_empty else classifier.fit(self.rows))
+
+
 @contextmanager
 def forest_input(
     df: DataFrame,
     label: str,
     weight: str | None = None,
     id_cols: Sequence[str] = (),
-) -> Iterator[DataFrame]:
-    """Cache the rows in MLlib's form, for any number of calls to :func:`grow_forest`.
+    keep: Sequence[str] = (),
+) -> Iterator[ForestInput]:
+    """Cache the training rows, with the columns in ``keep``, while the block runs.
 
     MLlib draws its samples by partition and position. Placing the rows by their ids, or else by
-    their features, makes a seed give the same forest however the input was ordered.
+    their values, makes a seed give the same forest however the input was ordered.
     """
     classes = class_totals(df, label)
-    n_rows = sum(total.rows for total in classes)
-    tasks = max(2, min(n_rows // _LEAST_ROWS_PER_TASK, 8), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    order = list(id_cols) or [FEATURES, label]
+    placed = df.repartition(task_count(classes, _ROWS_PER_TASK), *order).sortWithinPartitions(order)
     # Stating both sizes saves MLlib two scans for every fit.
     n_classes = max([2, *(total.code + 1 for total in classes)])
     label_facts = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
     vector_facts = {"ml_attr": {"num_attrs": len(feature_names(df))}}
-    order = list(id_cols) or [FEATURES, label]
-    examples = df.repartition(tasks, *order).sortWithinPartitions(*order).select(
-        *(name for name in df.columns if name == "draws"),
-        array_to_vector(FEATURES).alias("_vector", metadata=vector_facts),
+    rows = placed.select(
+        *keep,
+        array_to_vector(F.col(FEATURES)).alias("_vector", metadata=vector_facts),
         F.col(label).cast("double").alias("_label", metadata=label_facts),
         row_weight(weight).alias("_weight"),
     )
-    with cached(examples):
-        yield examples
-
-
-def grow_forest(examples: DataFrame, trees: int, seed: int, bootstrap: bool = True) -> Forest:
-    """Fit unpruned trees on the rows of :func:`forest_input`."""
-    if examples.isEmpty():
-        return Forest(None)
-    classifier = RandomForestClassifier(
-        featuresCol="_vector",
-        labelCol="_label",
-        weightCol="_weight",
-        predictionCol="_class",
-        probabilityCol="_votes",
-        rawPredictionCol="_raw_votes",
-        numTrees=trees,
-        seed=seed,
-        bootstrap=bootstrap,
-        featureSubsetStrategy="sqrt",
-        maxDepth=_MAX_DEPTH,
-        minWeightFractionPerNode=_LEAST_LEAF_SHARE,
-        # Otherwise the growing trees would be sent to the tasks again at every level.
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-    )
-    return Forest(classifier.fit(examples))
+    with cached(rows):
+        yield ForestInput(rows, is_empty=not classes)
 
 
 def train_random_forest(
@@ -121,7 +130,7 @@ def train_random_forest(
 ) -> Forest:
     """Fit on the assembled ``features`` of ``df`` and its class codes in ``label``."""
     with forest_input(df, label, weight, id_cols) as examples:
-        return grow_forest(examples, trees, seed)
+        return examples.grow(trees, seed)
 
 
 def out_of_bag_votes(
@@ -135,11 +144,11 @@ def out_of_bag_votes(
     """
     rows = materialize(bootstrap_counts(df, id_cols, trees, seed), "bootstrap")
 
-    with forest_input(rows, label, id_cols=id_cols) as examples:
+    with forest_input(rows, label, id_cols=id_cols, keep=["draws"]) as examples:
 
         def grow_tree(tree: int) -> Forest:
-            sample = examples.withColumn("_weight", F.col("draws")[tree].cast("double"))
-            return grow_forest(sample.where("_weight > 0"), 1, seed * trees + tree, bootstrap=False)
+            sample = examples.reweighted(F.col("draws")[tree])
+            return sample.grow(1, seed * trees + tree, bootstrap=False)
 
         forest = concurrently(df.sparkSession, grow_tree, range(trees))
 

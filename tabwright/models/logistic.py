@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import evaluated_once
-from tabwright.models.training import PREDICTION, class_totals, concurrently, row_weight
+from tabwright.models.training import PREDICTION, class_totals, concurrently, row_weight, task_count
 from tabwright.operators.encoding import FEATURES, feature_names
 from tabwright.workspace import cached
 
 _MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-8
+_ROWS_PER_TASK = 100_000
 
 
 class Coefficients(NamedTuple):
@@ -87,9 +88,10 @@ def train_logistic(
     Features are not scaled, the intercept is not penalised, and a null feature counts as its
     training mean.
     """
+    classes = class_totals(df, label, weight)
     rows = df.select(FEATURES, label, row_weight(weight).alias("_weight"))
+    rows = rows.repartition(task_count(classes, _ROWS_PER_TASK))
     with cached(rows):
-        classes = class_totals(rows, label, "_weight")
         averages = (F.avg(F.col(FEATURES)[i]) for i in range(len(feature_names(df))))
         means = [mean or 0.0 for mean in rows.agg(*averages).first()]
         examples = rows.withColumn("_vector", array_to_vector(_filled(means)))

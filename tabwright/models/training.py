@@ -1,5 +1,6 @@
 """What the classifiers share: column names, the list of classes and side-by-side fits."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 PREDICTION = "prediction"
 MAX_CLASSES = 1000
 CONCURRENT_FITS = 8
+_MOST_ROWS_PER_TASK = 2_000_000
 
 Task = TypeVar("Task")
 Result = TypeVar("Result")
@@ -38,6 +40,15 @@ def class_totals(df: DataFrame, label: str, weight: str | None = None) -> list[C
     return [ClassTotal(int(code), rows, total) for code, rows, total in classes]
 
 
+def task_count(classes: list[ClassTotal], rows_per_task: int) -> int:
+    """How many partitions an iterative fit gets: few for little data, then one per 2 million rows.
+
+    It depends on the rows alone, because MLlib's random draws depend on it.
+    """
+    n_rows = sum(total.rows for total in classes)
+    return max(1, min(n_rows // rows_per_task, 8), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+
+
 def concurrently(
     spark: SparkSession,
     work: Callable[[Task], Result],

@@ -27,9 +27,14 @@ class BoostingSettings:
     column_share: float = 1.0
     l2: float = 1.0
     min_leaf_weight: float = 1.0
+    max_bins: int = 64
     seed: int = 0
     overlap_rounds: bool = True
 
+    def __post_init__(self) -> None:
+        if not (1 <= self.depth <= 8 and 2 <= self.max_bins <= 256):
+            raise ValueError("depth must be 1 to 8 and max_bins 2 to 256, as both index by a byte")
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -88,16 +93,16 @@ class Round:
 
     def route(self, bins: np.ndarray) -> np.ndarray:
         """Where each row stands below the levels grown so far, counted from the left."""
-        outputs, size = self.feature.shape
-        rows = np.arange(bins.shape[1])
-        tree_start, feature_start = np.arange(outputs)[:, None] * size, self.feature * len(rows)
-        place = np.zeros((outputs, len(rows)), np.intp)
+        # Testing every node of a level on whole byte arrays beats looking up each row's own.
+        place = np.zeros((len(self.feature), 1, bins.shape[1]), np.uint8)
         for level in range(self.levels):
-            node = place + (tree_start + 2**level)
-            seen = bins.take(feature_start.take(node) + rows)
-            place *= 2
-            place += (seen >= self.low.take(node)) & (seen <= self.high.take(node))
-        return place
+            nodes = slice(2**level, 2 ** (level + 1))
+            seen = bins[self.feature[:, nodes]]
+            goes_right = place == np.arange(2**level, dtype=np.uint8)[:, None]
+            goes_right &= seen >= self.low[:, nodes, None]
+            goes_right &= seen <= self.high[:, nodes, None]
+            place = 2 * place + goes_right.any(axis=1, keepdims=True)
+        return place[:, 0]
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """What this finished round adds to the margins."""

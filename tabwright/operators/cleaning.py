@@ -1,14 +1,12 @@
 """Repeats, sentinels and missing values. A value is missing when it is null or NaN."""
 
-import operator
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.functions.columns import Names, as_names
+from tabwright.functions.columns import Names, as_names, quoted
 from tabwright.functions.numbers import truncate
 
 UNKNOWN = -1
@@ -18,34 +16,39 @@ def _fields(df: DataFrame, names: Names | None) -> list[T.StructField]:
     return list(df.schema) if names is None else [df.schema[name] for name in as_names(names)]
 
 
+def _missing_sql(field: T.StructField) -> str:
+    name = quoted(field.name)
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        return f"({name} IS NULL OR isnan({name}))"
+    return f"{name} IS NULL"
+
+
+def _sentinel_sql(field: T.StructField, sentinel: int) -> str:
+    is_numeric = isinstance(field.dataType, T.NumericType)
+    return f"{quoted(field.name)} <=> {sentinel:d}" if is_numeric else "false"
+
+
 def is_missing(field: T.StructField) -> Column:
     """Whether the column is null or NaN."""
-    value = F.col(field.name)
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        return value.isNull() | F.isnan(value)
-    return value.isNull()
+    return F.expr(_missing_sql(field))
 
 
-def is_sentinel(field: T.StructField, sentinel: float = UNKNOWN) -> Column:
+def is_sentinel(field: T.StructField, sentinel: int = UNKNOWN) -> Column:
     """Whether the column holds the sentinel as a number. Text that spells it is just text."""
-    if isinstance(field.dataType, T.NumericType):
-        return F.col(field.name).eqNullSafe(sentinel)
-    return F.lit(False)
+    return F.expr(_sentinel_sql(field, sentinel))
 
 
-def is_complete(
-    df: DataFrame, subset: Names | None = None, sentinel: float | None = None
-) -> Column:
+def is_complete(df: DataFrame, subset: Names | None = None, sentinel: int | None = None) -> Column:
     """Whether no column of a row is missing or, if one is given, the sentinel."""
     fields = _fields(df, subset)
-    gaps = [is_missing(field) for field in fields]
+    gaps = [_missing_sql(field) for field in fields]
     if sentinel is not None:
-        gaps += [is_sentinel(field, sentinel) for field in fields]
-    return ~reduce(operator.or_, gaps, F.lit(False))
+        gaps += [_sentinel_sql(field, sentinel) for field in fields]
+    return ~F.expr(" OR ".join(gaps) or "false")
 
 
 def drop_incomplete(
-    df: DataFrame, subset: Names | None = None, sentinel: float | None = None
+    df: DataFrame, subset: Names | None = None, sentinel: int | None = None
 ) -> DataFrame:
     """Drop the rows in which any column is missing or, if one is given, the sentinel."""
     return df.where(is_complete(df, subset, sentinel))
@@ -68,7 +71,7 @@ def replace_value(df: DataFrame, col: str, old: object = UNKNOWN, new: object =
 
 
 def sentinel_to_null(
-    df: DataFrame, sentinel: float = UNKNOWN, cols: Names | None = None
+    df: DataFrame, sentinel: int = UNKNOWN, cols: Names | None = None
 ) -> DataFrame:
     """Turn the sentinel into null in numeric columns. Large ids keep every digit."""
     return df.withColumns(

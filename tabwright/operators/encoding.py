@@ -29,7 +29,8 @@ def assemble_features(
     if strangers:
         raise ValueError(f"categorical columns are not among the features: {sorted(strangers)}")
     gap = F.lit(fill).cast("double")
-    values = F.array(*(F.coalesce(finite(name), gap) for name in cols))
+    doubles = F.array(*cols).cast("array<double>")
+    values = F.transform(doubles, lambda value: F.coalesce(finite(value), gap))
     metadata = {"names": list(cols), "categorical": list(categorical)}
     return df.drop(FEATURES).select("*", values.alias(FEATURES, metadata=metadata))
 

@@ -1,8 +1,8 @@
 """Joins of a large table to a lookup. Null keys match nothing.
 
-Lookups grow with the data, so none is broadcast by force. Spark broadcasts one whose size is
-under its threshold. Otherwise both sides are shuffled, and adaptive execution splits the
-partition of a hot key over many tasks.
+Lookups grow with the data, so one is broadcast only after its size has been checked, by Spark or
+by :func:`broadcast_if_small`. Otherwise both sides are shuffled, and adaptive execution splits
+the partition of a hot key over many tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,20 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import Names, as_names
 from tabwright.operators.cleaning import fill_constant
 from tabwright.operators.projection import distinct_projection
+from tabwright.workspace import materialize
+
+BROADCAST_BYTES = 128 * 2**20
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute a lookup now, measure it, and mark it for broadcast only if it is small.
+
+    This suits lookups with a row per file or class. The planner would guess their size from the
+    large table that they come from, and start shuffling that table before it learns better.
+    """
+    stored = materialize(lookup, "lookup")
+    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
 
 def splittable(lookup: DataFrame, keys: Names) -> DataFrame:

@@ -31,6 +31,14 @@ def distinct_projection(df: DataFrame, cols: Names) -> DataFrame:
     return df.select(*as_names(cols)).distinct()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out evenly, ahead of a step that is costly for their size.
+
+    The task count is explicit because Spark would otherwise merge small partitions again.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def append_rows(df: DataFrame, *others: DataFrame) -> DataFrame:
     """Stack tables, matching columns by name and keeping repeated rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom), others, df)

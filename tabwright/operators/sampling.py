@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import ColumnOrName, Names, as_column, as_names
 from tabwright.functions.randomness import random_bits, random_fraction
 from tabwright.operators.aggregates import group_counts
-from tabwright.operators.joins import attach_aggregate, join_lookup
+from tabwright.operators.joins import attach_aggregate, broadcast_if_small, join_lookup
 from tabwright.operators.labels import CLASS_SIZE, class_deficits
+from tabwright.operators.projection import spread
 from tabwright.operators.ranking import position_in_group
 
 APPEARANCES = "appearances"
@@ -26,15 +27,10 @@ def repeat_rows(df: DataFrame, times: ColumnOrName, index: str) -> DataFrame:
     A row's copies are made in chunks spread over all tasks, so one row may stand for billions.
     """
     times = as_column(times).cast("bigint")
-    # An explicit task count keeps Spark from merging the few chunk rows into one partition.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk_starts = F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))
     chunk_end = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), times)
-    return (
-        df.select("*", F.explode(F.when(times > 0, chunk_starts)).alias("_first"))
-        .repartition(tasks)
-        .select(*df.columns, F.explode(F.sequence("_first", chunk_end)).alias(index))
-    )
+    chunks = spread(df.select("*", F.explode(F.when(times > 0, chunk_starts)).alias("_first")))
+    return chunks.select(*df.columns, F.explode(F.sequence("_first", chunk_end)).alias(index))
 
 
 def _draw_positions(groups: DataFrame, group: str, draws: ColumnOrName, seed: int) -> DataFrame:
@@ -101,7 +97,7 @@ def approximate_appearances(
     """
     classes = class_deficits(df, label).where(F.col(CLASS_SIZE) > more_than)
     ratio = (F.col(CLASS_SIZE) + F.col("deficit")) / F.col(CLASS_SIZE)
-    ratios = classes.select(label, ratio.alias("expected_appearances"))
+    ratios = broadcast_if_small(classes.select(label, ratio.alias("expected_appearances")))
     expected = F.col("expected_appearances")
     round_up = random_fraction("rounding", seed, *as_names(id_cols)) < expected % 1
     return join_lookup(df, ratios, label, "inner").withColumn(

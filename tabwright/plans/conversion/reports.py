@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.clock import local_date
-from tabwright.operators.cleaning import deduplicate, is_missing, is_sentinel
+from tabwright.operators.cleaning import UNKNOWN, deduplicate, is_complete, is_missing, is_sentinel
 from tabwright.operators.joins import attach_aggregate, keep_members
 from tabwright.operators.projection import append_rows
 from tabwright.operators.sketches import column_quantiles, distinct_to_date
@@ -38,7 +38,7 @@ def missing_values(log: DataFrame) -> DataFrame:
         *(F.when(is_missing(f), "null").when(is_sentinel(f), "sentinel") for f in log.schema)
     )
     # Most rows have no gap and count nowhere, so they are dropped before the shuffle.
-    flawed = deduplicate(log.where(F.size(F.array_compact(kinds_of_gap)) > 0))
+    flawed = deduplicate(log.where(~is_complete(log, sentinel=UNKNOWN)))
     unknown_gender = is_sentinel(log.schema[GENDER]).cast("int")
     gaps = flawed.withColumn("kinds", kinds_of_gap).select(
         LABEL,

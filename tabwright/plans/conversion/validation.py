@@ -24,7 +24,7 @@ from tabwright.plans.conversion.model import (
     score_features,
 )
 from tabwright.sources.delimited import SCORE
-from tabwright.workspace import cached, materialize
+from tabwright.workspace import materialize
 
 CUTOFF_DAY = 24
 BACKTEST_DAYS = range(19, 25)
@@ -82,10 +82,10 @@ def backtest(log: DataFrame, days: Iterable[int] = BACKTEST_DAYS, tz: str = "UTC
             return None
         holdout = with_day_and_hour(log, tz).where(F.col("day") == day)
         scored = PurchaseModel.fit(earlier).score(holdout).where(_is_labelled())
-        with cached(scored.select(LABEL, SCORE)) as scores:
-            losses = (F.avg(cross_entropy(LABEL, guess)) for guess in (F.lit(rate), SCORE))
-            holdout_rows, *means = scores.agg(F.count("*"), *losses).first()
-            auc = area_under_roc(scores, LABEL, SCORE)
+        scores = materialize(scored.select(LABEL, SCORE), "holdout-scores")
+        losses = (F.avg(cross_entropy(LABEL, guess)) for guess in (F.lit(rate), SCORE))
+        holdout_rows, *means = scores.agg(F.count("*"), *losses).first()
+        auc = area_under_roc(scores, LABEL, SCORE)
         return (day, train_rows, holdout_rows, *means, auc) if holdout_rows else None
 
     return log.sparkSession.createDataFrame(

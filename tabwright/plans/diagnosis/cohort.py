@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.cleaning import cast_integers, fill_constant, map_values
 from tabwright.operators.encoding import MISSING_FEATURE
-from tabwright.operators.joins import keep_members
+from tabwright.operators.joins import broadcast_if_small, join_lookup
 from tabwright.operators.labels import LABEL_CODE, encode_labels, frequency_index, frequent_classes
 from tabwright.operators.projection import filter_equals
 from tabwright.operators.sampling import (
@@ -31,7 +31,8 @@ SEX_CODES = {"male": 0, "female": 1}
 
 def frequent_records(records: DataFrame) -> DataFrame:
     """Keep the records whose diagnosis is frequent enough to learn."""
-    return keep_members(records, frequent_classes(records, DIAGNOSIS), DIAGNOSIS)
+    frequent = broadcast_if_small(frequent_classes(records, DIAGNOSIS).select(DIAGNOSIS))
+    return join_lookup(records, frequent, DIAGNOSIS, "left_semi")
 
 
 def with_sex_code(records: DataFrame) -> DataFrame:

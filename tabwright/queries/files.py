@@ -6,6 +6,7 @@ directly. Queries that run a file job restore it to files first and hand the job
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.operators.projection import spread
 from tabwright.plans.conversion import jobs as conversion_jobs
 from tabwright.plans.conversion.ingest import load_deliveries
 from tabwright.plans.conversion.maintenance import LogStore
@@ -86,7 +87,9 @@ def load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_workbook_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that the workbooks of each folder suggest, whatever they hold."""
-    return workbooks.infer_columns(workbooks.sheet_rows(read_table(spark, data_dir, "workbooks")))
+    # Decoding costs far more than the archive's size suggests, so its scan splits are too coarse.
+    files = spread(read_table(spark, data_dir, "workbooks"))
+    return workbooks.infer_columns(workbooks.sheet_rows(files))
 
 
 def classify_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabwright.functions.columns import evaluated_once
 from tabwright.functions.numbers import finite
-from tabwright.operators.joins import attach_aggregate, join_lookup
-from tabwright.schemas import IMPRESSIONS, NEW_IMPRESSIONS
+from tabwright.operators.joins import attach_aggregate, broadcast_if_small, join_lookup
+from tabwright.schemas import IMPRESSIONS
 
 TRAINING_FOLDER = "train"
 SCORING_FOLDER = "score"
@@ -24,6 +23,12 @@ SCORING_FOLDER = "score"
 REASONS = ("bad_header", "bad_field_count", "bad_number", "empty_key")
 _KEYS = ("instance_id", "context_timestamp")
 
+# Columns of one type are parsed together, as an array.
+_COLUMNS_BY_TYPE = {
+    kind: [field.name for field in IMPRESSIONS if field.dataType.simpleString() == kind]
+    for kind in ("string", "int", "bigint", "double")
+}
+
 # Stricter than a cast, which would also take white space, "NaN", "1f" and hexadecimal.
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
@@ -102,7 +107,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         _is_data_line() & (_text() != F.col("header")) & (F.size("fields") == F.size("names"))
     )
     cells = (
-        join_lookup(lines, headers, "file_name", "inner")
+        join_lookup(lines, broadcast_if_small(headers), "file_name", "inner")
         .withColumn("fields", evaluated_once(_fields()))
         .withColumn("fields", F.when(usable, F.col("fields")).otherwise(F.array()))
         .select(
@@ -114,7 +119,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     value = F.col("value")
     kind = (
         F.when(value == "", "empty")
-        .when(_parse(value, T.LongType()).isNotNull(), "integer")
+        .when(_parse(value, "bigint").isNotNull(), "integer")
         .when(value.rlike(_DECIMAL), "decimal")
         .when(value.isNotNull(), "text")
     )
@@ -158,8 +163,8 @@ def _is_data_line() -> Column:
 
 
 def _needed_columns(labelled: Column) -> Column:
-    with_label, without_label = (F.lit(sorted(s.names)) for s in (IMPRESSIONS, NEW_IMPRESSIONS))
-    return F.when(labelled, with_label).otherwise(without_label)
+    names = F.lit(sorted(IMPRESSIONS.names))
+    return F.when(labelled, names).otherwise(F.array_remove(names, "is_trade"))
 
 
 def _layouts(lines: DataFrame, labelled: Column) -> DataFrame:
@@ -170,43 +175,52 @@ def _layouts(lines: DataFrame, labelled: Column) -> DataFrame:
         return F.when(F.array_contains(needed, column), F.array_position(names, column) - 1)
 
     headers = lines.where(F.col("line_no") == 1).withColumn("names", evaluated_once(_fields()))
-    return headers.select(
+    layouts = headers.select(
         "file_name",
         F.size(names).alias("width"),
         F.array_except(needed, names).alias("missing_columns"),
-        F.transform(F.lit(IMPRESSIONS.names), index_of).cast("array<int>").alias("indexes"),
+        *(
+            F.transform(F.lit(columns), index_of).cast("array<int>").alias(f"{kind}_indexes")
+            for kind, columns in _COLUMNS_BY_TYPE.items()
+        ),
     )
+    return broadcast_if_small(layouts)
 
 
-def _parse(text: Column, kind: T.DataType) -> Column:
-    """The number that ``text`` spells; null if it is malformed or overflows ``kind``."""
-    if isinstance(kind, T.IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(kind))
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast(kind)))
+def _parse(text: Column, kind: str) -> Column:
+    """The value that ``text`` spells; null if it is malformed or overflows ``kind``."""
+    if kind == "string":
+        return text
+    if kind == "double":
+        return F.when(text.rlike(_DECIMAL), finite(text.try_cast(kind)))
+    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
 
 
 def _check(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    spelled = F.col("spelled")
-    picked = [F.get("fields", F.col("indexes")[i]) for i in range(len(IMPRESSIONS))]
-    values, malformed = [], []
-    for index, field in enumerate(IMPRESSIONS):
-        text = spelled[index]
-        if isinstance(field.dataType, T.StringType):
-            values.append(F.when(text != "", text).alias(field.name))
-        else:
-            values.append(_parse(text, field.dataType).alias(field.name))
-            malformed.append(F.col(field.name).isNull() & (text != ""))
+    def field_at(index: Column) -> Column:
+        return F.nullif(F.get("fields", index), F.lit(""))
+
+    def is_unreadable(text: Column, value: Column) -> Column:
+        return text.isNotNull() & value.isNull()
+
+    texts, values, malformed, columns = {}, {}, [], {}
+    for kind, names in _COLUMNS_BY_TYPE.items():
+        texts[f"{kind}_texts"] = F.transform(f"{kind}_indexes", field_at)
+        values[f"{kind}_values"] = F.transform(f"{kind}_texts", lambda text: _parse(text, kind))
+        malformed.append(F.zip_with(f"{kind}_texts", f"{kind}_values", is_unreadable))
+        columns |= {name: F.get(f"{kind}_values", index) for index, name in enumerate(names)}
     failures = (
         F.coalesce(F.array_size("missing_columns") > 0, F.lit(True)),
         F.size("fields") != F.col("width"),
-        reduce(operator.or_, malformed),
-        reduce(operator.or_, (F.col(key).isNull() for key in _KEYS)),
+        F.array_contains(F.concat(*malformed), True),
+        reduce(operator.or_, map(F.isnull, _KEYS)),
     )
     reason = F.coalesce(*(F.when(failed, name) for failed, name in zip(failures, REASONS)))
     return (
         attach_aggregate(lines, layouts, "file_name")
         .withColumn("fields", evaluated_once(_fields()))
-        .withColumn("spelled", F.array(*picked))
-        .select("*", F.inline(F.array(F.struct(*values))))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumns(columns)
         .select("file_name", "line_no", "line_text", reason.alias("reason"), *IMPRESSIONS.names)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tabwright.operators.joins import attach_aggregate
+from tabwright.operators.joins import attach_aggregate, broadcast_if_small
 from tabwright.operators.ranking import rows_in_earlier_parts
 from tabwright.sources.filesystem import relative_name
 from tabwright.workspace import materialize
@@ -37,7 +37,7 @@ def number_lines(scanned: DataFrame, root: str) -> DataFrame:
         F.regexp_replace(name, _PIECE, "").alias("file_name"),
         (first_line - F.min("serial")).alias("shift"),
     )
-    return attach_aggregate(lines, splits, ["uri", "split_start"]).select(
+    return attach_aggregate(lines, broadcast_if_small(splits), ["uri", "split_start"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
 

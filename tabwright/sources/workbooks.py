@@ -11,17 +11,21 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
+from tabwright.functions.columns import evaluated_once
 from tabwright.functions.numbers import finite
 from tabwright.operators.joins import drop_members
 from tabwright.sources import xlsx
 from tabwright.sources.filesystem import relative_name
 from tabwright.sources.log_files import inferred_type, top_folder
+from tabwright.workspace import materialize
 
 # Tasks receive the decoder with their work, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 LABELLED_FOLDER = "labelled"
 NEW_FOLDER = "new"
+# Ids may repeat within and across workbooks, so a record is known by where it stood.
+SHEET_KEY = ("file_name", "sheet_row")
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -58,40 +62,55 @@ def sheet_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Type the sheet rows that have an id, keeping their ``file_name`` and ``sheet_row``.
+def check_rows(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Type the rows below the header, and give a ``reason`` to whatever cannot be used.
 
     The schema's first column is the id and is taken from the sheet's first column. The others are
     matched by header, ignoring case, leftmost first. Absent columns and cells of the wrong kind
     are null.
     """
-    id_field, *fields = schema
-    named = [
-        _cell(F.nullifzero(F.array_position("names", field.name.lower())).cast("int"), field)
-        for field in fields
-    ]
-    later_names = F.transform(F.slice("names", 2, F.size("names")), F.lower)
+    later_headers = F.transform(F.slice("names", 2, F.size("names")), F.lower)
+
+    def cell_named(name: Column, kind: T.DataType) -> Column:
+        found_at = F.nullifzero(F.array_position("names", F.lower(name))).cast("int")
+        return _cell(F.when(name == schema[0].name, 0).otherwise(found_at), kind)
+
+    # Columns of one type are read together, as an array.
+    arrays, columns = {}, {}
+    for kind in dict.fromkeys(field.dataType for field in schema):
+        names = [field.name for field in schema if field.dataType == kind]
+        array = f"{kind.typeName()}_values"
+        arrays[array] = F.transform(F.lit(names), lambda name: cell_named(name, kind))
+        columns |= {name: F.get(array, index) for index, name in enumerate(names)}
+    unreadable = F.col("problem").isNotNull()
+    reason = F.when(unreadable, "unreadable").when(F.isnull(schema[0].name), "no_record_number")
     return (
-        rows.where((F.col("sheet_row") > 1) & _cell(0, id_field).isNotNull())
-        .withColumn("names", later_names)
-        .select("file_name", "sheet_row", _cell(0, id_field), *named)
-        .toDF("file_name", "sheet_row", *schema.names)
+        rows.where(unreadable | (F.col("sheet_row") > 1))
+        .withColumn("names", evaluated_once(later_headers))
+        .withColumns(arrays)
+        .withColumns(columns)
+        .select(*SHEET_KEY, *schema.names, reason.alias("reason"), "problem")
     )
 
 
-def unusable_input(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """List the unreadable workbooks, and the non-blank rows that have no id."""
-    unreadable = F.col("problem").isNotNull()
-    unnumbered = (F.col("sheet_row") > 1) & _cell(0, schema[0]).isNull()
-    reason = F.when(unreadable, "unreadable").otherwise("no_record_number")
-    return rows.where(unreadable | unnumbered).select(
-        "file_name", "sheet_row", reason.alias("reason"), F.col("problem").alias("detail")
-    )
+def accepted_records(checked: DataFrame) -> DataFrame:
+    """The rows that have an id: where each stood, and its typed values."""
+    return checked.where(F.isnull("reason")).drop("reason", "problem")
+
+
+def unusable_input(checked: DataFrame) -> DataFrame:
+    """The unreadable workbooks with their ``problem``, and the non-blank rows without an id."""
+    return checked.where(F.isnotnull("reason")).select(*SHEET_KEY, "reason", "problem")
+
+
+def check_workbooks(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """Decode and check the files once, and store the outcome in partitions of a useful size."""
+    return materialize(check_rows(sheet_rows(files), schema).hint("rebalance"), "sheet-rows")
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder of workbooks into one typed table, skipping what is unusable."""
-    return typed_records(sheet_rows(scan_files(spark.read, path)), schema)
+    return accepted_records(check_rows(sheet_rows(scan_files(spark.read, path)), schema))
 
 
 def infer_columns(rows: DataFrame) -> DataFrame:
@@ -120,12 +139,12 @@ def infer_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cell(index: Column | int, field: T.StructField) -> Column:
-    if isinstance(field.dataType, T.StringType):
+def _cell(index: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType):
         return F.get("texts", index)
     spelled = F.get("numbers", index)
     number = finite(spelled.try_cast("double"))
-    if not isinstance(field.dataType, T.IntegralType):
+    if not isinstance(kind, T.IntegralType):
         return number
     # A decimal reads forms such as 3.0 and 1E+3, and keeps the digits that a double would lose.
-    return F.when(number % 1 == 0, spelled.try_cast("decimal(38,0)").try_cast(field.dataType))
+    return F.when(number % 1 == 0, spelled.try_cast("decimal(38,0)").try_cast(kind))

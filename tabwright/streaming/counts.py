@@ -17,7 +17,7 @@ from tabwright.plans.conversion.log import (
 )
 from tabwright.schemas import IMPRESSIONS
 from tabwright.streaming.runner import StreamJob
-from tabwright.workspace import cached
+from tabwright.workspace import materialize
 
 
 def track_user_activity(job: StreamJob, tz: str = "UTC") -> StreamingQuery:
@@ -54,11 +54,9 @@ def track_prior_purchases(job: StreamJob) -> StreamingQuery:
         merged = rows.groupBy(*keys).agg(
             F.bool_or("purchased").alias("purchased"), F.max("stored").alias("stored")
         )
-        with cached(merged) as seconds:
-            counted = prior_event_count(
-                seconds, USER_AND_ITEM, TIME, F.col("purchased"), PURCHASE_COUNT
-            )
-            table.upsert(counted.where(~outcome.eqNullSafe(F.col("stored"))).drop("stored"), label)
+        seconds = materialize(merged, "touched-seconds")
+        counted = prior_event_count(seconds, USER_AND_ITEM, TIME, F.col("purchased"), PURCHASE_COUNT)
+        table.upsert(counted.where(~outcome.eqNullSafe(F.col("stored"))).drop("stored"), label)
 
     arrivals = complete_rows(job.read_parquet(IMPRESSIONS))
     return job.for_each_batch(arrivals.select(*keys, is_purchase().alias("purchased")), store)

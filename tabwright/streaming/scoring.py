@@ -12,12 +12,12 @@ from tabwright.plans.conversion.log import TIME, USER_AND_ITEM
 from tabwright.plans.conversion.model import PurchaseModel
 from tabwright.plans.conversion.profiles import PROFILE
 from tabwright.plans.diagnosis.classifier import load_forest
-from tabwright.plans.diagnosis.jobs import SHEET_KEY, UNUSABLE
+from tabwright.plans.diagnosis.jobs import UNUSABLE
 from tabwright.schemas import NEW_IMPRESSIONS, NEW_PATIENT_RECORDS
 from tabwright.sources import workbooks
 from tabwright.sources.delimited import SCORE
+from tabwright.sources.workbooks import SHEET_KEY
 from tabwright.streaming.runner import StreamJob
-from tabwright.workspace import cached
 
 ENRICHMENTS = (PURCHASE_COUNT, *PROFILE, "category_match", "property_match", "buy_show_rate")
 
@@ -55,14 +55,15 @@ def classify_workbooks(job: StreamJob, model_folder: str) -> StreamingQuery:
     unusable = job.table(UNUSABLE)
 
     def store(files: DataFrame, label: str) -> None:
-        with cached(workbooks.sheet_rows(files)) as rows:
-            unusable.append(workbooks.unusable_input(rows, NEW_PATIENT_RECORDS), label)
-            named = model.name_diagnoses(workbooks.typed_records(rows, NEW_PATIENT_RECORDS))
-            job.table().append(named.select(*SHEET_KEY, "record_id", "predicted_diagnosis"), label)
+        checked = workbooks.check_workbooks(files, NEW_PATIENT_RECORDS)
+        unusable.append(workbooks.unusable_input(checked), label)
+        named = model.name_diagnoses(workbooks.accepted_records(checked))
+        job.table().append(named.select(*SHEET_KEY, "record_id", "predicted_diagnosis"), label)
 
     empty = workbooks.empty_files(job.spark, job.inbox)
     if unusable.commits():
         empty = drop_members(empty, unusable.read(), "file_name")
     if not empty.isEmpty():
-        unusable.append(workbooks.unusable_input(workbooks.sheet_rows(empty), NEW_PATIENT_RECORDS))
+        checked = workbooks.check_workbooks(empty, NEW_PATIENT_RECORDS)
+        unusable.append(workbooks.unusable_input(checked))
     return job.for_each_batch(workbooks.scan_files(job.reader(), job.inbox), store)

@@ -54,7 +54,11 @@ def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) ->
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors while the block runs; lost partitions are recomputed."""
+    """Keep ``df`` on the executors while the block runs; lost partitions are recomputed.
+
+    Spark does not rebalance the last stage of a cached plan, so prefer :func:`materialize` for
+    the result of a join on a key that may be hot.
+    """
     df.persist()
     try:
         yield df

@@ -29,11 +29,6 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("hostile")
@@ -41,6 +36,11 @@ def hostile_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["data_dir", "hostile_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -6,6 +6,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
 from tabwright.schemas import IMPRESSIONS, NEW_IMPRESSIONS, PATIENT_RECORDS, TABLES
@@ -145,6 +146,17 @@ def record_workbook(records, names=tuple(PATIENT_RECORDS.names)):
     return workbook([header, *([row[name] for name in names] for row in records)])
 
 
+def frequent_forms(data_dir):
+    """The stored records of frequent diagnoses, worked out without Spark."""
+    forms = pd.read_parquet(f"{data_dir}/patient_records.parquet")
+    return forms[forms.diagnosis.map(forms.diagnosis.value_counts()) > 5]
+
+
+def outpatient_forms(data_dir):
+    forms = frequent_forms(data_dir)
+    return forms[forms.source == "Outpatient"]
+
+
 def values(df, *columns):
     """The sorted rows as tuples, or as bare values for a single column."""
     rows = sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)
