@@ -25,7 +25,6 @@ COMMIT = "commit"
 _LAYOUT = "_layout.json"
 _LABEL = re.compile(r"[\w-]*")
 _MARKER = re.compile(rf"/{COMMIT}=(\d+)/_DONE\.(full|delta)\.({_LABEL.pattern})$")
-_UPSERTS_BETWEEN_COMPACTIONS = 24
 
 
 class Commit(NamedTuple):
@@ -91,10 +90,12 @@ class StoredTable(OutputFolder):
         path: str,
         keys: Sequence[str] = (),
         partition_by: str | None = None,
+        compact_after: int = 24,
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.partition_by = partition_by
+        self.compact_after = compact_after
 
     def replace(self, df: DataFrame, label: str = "") -> None:
         """Make ``df`` the whole content of the table."""
@@ -107,13 +108,13 @@ class StoredTable(OutputFolder):
     def upsert(self, df: DataFrame, label: str = "") -> None:
         """Let the rows of ``df`` take the place of all stored rows with their non-null keys.
 
-        Only ``df`` is written and readers skip the older rows. Now and then the table is
-        rewritten without them, so that reads stay cheap.
+        Only ``df`` is written and readers skip the older rows. After ``compact_after`` upserts
+        the table is rewritten without them, so that reads stay cheap.
         """
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
         self._write(df, label, is_full=False)
-        if len(self._live_commits()) > _UPSERTS_BETWEEN_COMPACTIONS:
+        if len(self._live_commits()) > self.compact_after:
             self.replace(self.read())
 
     def read(self) -> DataFrame:

@@ -1,7 +1,9 @@
 import os
+from functools import partial
 
 import pytest
 
+from tabwright.plans.conversion import model
 from tabwright.session import build_session
 from tests.hostile import write_hostile_tables
 
@@ -41,6 +43,12 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def short_boosting(monkeypatch):
+    """Fit three purchase trees, for tests of a job's mechanics and not of its accuracy."""
+    monkeypatch.setattr(model, "train_binary_gbt", partial(model.train_binary_gbt, trees=3))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -96,7 +96,7 @@ def workbook(rows, shared=False):
             return f'<c r="{address}" {value}</c>'
         if not isinstance(value, str):
             return f'<c r="{address}"><v>{value}</v></c>'
-        text = f'<t xml:space="preserve">{escape(value)}</t>'
+        text = f'<t xml:space="preserve">{escape(value)}</t>'.replace("\r", "_x000D_")
         if not shared:
             return f'<c r="{address}" t="inlineStr"><is>{text}</is></c>'
         strings.append(f"<si>{text}</si>")
