@@ -48,15 +48,15 @@ def score_files(
 
 def validate(spark: SparkSession, log: str, cutoff: int = CUTOFF_DAY, tz: str = "UTC") -> None:
     """Train on the early days of a Parquet log and print the log loss of the others."""
-    scores = conversion.predict_conversions("offline", spark.read.parquet(log), cutoff=cutoff, tz=tz)
-    first = scores.first()
+    rows = spark.read.parquet(log)
+    first = conversion.predict_conversions("offline", rows, cutoff=cutoff, tz=tz).first()
     print(f"holdout log loss: {first.log_loss}" if first else "the holdout is empty")
 
 
 def fit_purchases(
     spark: SparkSession, log: str, model: str, tz: str = "UTC", on_arrival: bool = False
 ) -> None:
-    """Fit the purchase model on a Parquet log and save it; --on-arrival makes it fit for streams."""
+    """Fit the purchase model on a Parquet log and save it; a stream needs --on-arrival."""
     conversion.fit_and_save(spark.read.parquet(log), model, tz, on_arrival)
 
 

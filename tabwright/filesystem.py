@@ -2,55 +2,57 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its file system's scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def parent(spark: SparkSession, path: str) -> str:
     """The folder that holds ``path``, or ``path`` itself at the top of a file system."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     location = system.makeQualified(location)
     return (location.getParent() or location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int | None:
     """The size of a file or of everything in a folder; ``None`` if there is neither."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength() if system.exists(location) else None
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file. It is an error if the file exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -60,7 +62,7 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -70,7 +72,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def relative_name(spark: SparkSession, uri: Column, folder: str) -> Column:
     """Turn a column of encoded file URIs into the files' plain names below ``folder``."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     prefix = system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
     # url_decode would read a literal plus sign as a space.
     plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

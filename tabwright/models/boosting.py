@@ -38,7 +38,7 @@ from tabwright.models.tree_arrays import (
     histograms,
 )
 from tabwright.operators.encoding import FEATURES, categorical_features, feature_names
-from tabwright.workspace import materialize, shared_root
+from tabwright.workspace import materialize, scratch_scope, shared_root
 
 logger = logging.getLogger(__name__)
 
@@ -166,14 +166,15 @@ def train_boosted_trees(
     examples = df.select(
         FEATURES, F.col(label).alias("label"), row_weight(weight).alias("weight"), key.alias("key")
     )
-    examples = materialize(examples, "examples")
-    classes = class_totals(examples, "label", "weight")
-    prior, n_rows = _prior(classes), sum(total.rows for total in classes)
-    binning = _find_bins(examples, n_rows, settings.max_bins)
-    if not n_rows:
-        logger.warning("There are no training rows, so the model will give even odds")
-        return BoostedTrees(names, binning, prior, [])
-    blocks = _pack_blocks(examples, n_rows, binning, prior, settings.depth)
+    with scratch_scope():
+        examples = materialize(examples, "examples")
+        classes = class_totals(examples, "label", "weight")
+        prior, n_rows = _prior(classes), sum(total.rows for total in classes)
+        binning = _find_bins(examples, n_rows, settings.max_bins)
+        if not n_rows:
+            logger.warning("There are no training rows, so the model will give even odds")
+            return BoostedTrees(names, binning, prior, [])
+        blocks = _pack_blocks(examples, n_rows, binning, prior, settings.depth)
     return BoostedTrees(names, binning, prior, _boost(blocks, binning, len(prior), settings))
 
 

@@ -32,7 +32,7 @@ def row_weight(weight: str | None) -> Column:
 
 
 def class_totals(df: DataFrame, label: str, weight: str | None = None) -> list[ClassTotal]:
-    """List a training table's classes by code. Models grow with them, so their number is checked."""
+    """List a table's classes by code. Models grow with them, so their number is checked."""
     totals = df.groupBy(label).agg(F.count("*"), F.sum(row_weight(weight)))
     classes = totals.orderBy(label).take(MAX_CLASSES + 1)
     if any(code not in range(MAX_CLASSES) for code, _, _ in classes):

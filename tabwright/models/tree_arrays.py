@@ -162,7 +162,10 @@ def _is_drawn(keys: np.ndarray, number: int, settings: BoostingSettings) -> np.n
 
 
 def grow_level(
-    round_: Round, sums: np.ndarray, candidates: np.ndarray, widths: list[int],
+    round_: Round,
+    sums: np.ndarray,
+    candidates: np.ndarray,
+    widths: list[int],
     settings: BoostingSettings,
 ) -> None:
     """Give each open node of a round its best split, and after the last level its leaves."""

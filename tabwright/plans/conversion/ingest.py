@@ -1,25 +1,21 @@
 """Taking in delivered log files: lines that fit go on, and the others go to a quarantine table."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.sources.filesystem import parent
-from tabwright.sources.log_files import (
-    accepted_rows,
-    check_deliveries,
-    check_lines,
-    rejected_lines,
-)
+from tabwright.filesystem import parent
+from tabwright.sources.log_files import accepted_rows, check_deliveries, check_lines, rejected_lines
 from tabwright.sources.stored import StoredTable
 from tabwright.sources.text_lines import read_lines
-from tabwright.workspace import cached
+from tabwright.workspace import cached, scratch_scope
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
 
+@scratch_scope()
 def load_deliveries(spark: SparkSession, delivery_folder: str, output_folder: str) -> DataFrame:
     """Load ``train/`` and ``score/`` into the tables ``accepted`` and ``quarantine``.
 
@@ -34,14 +30,13 @@ def load_deliveries(spark: SparkSession, delivery_folder: str, output_folder: st
 
 @contextmanager
 def delivered_rows(
-    spark: SparkSession, folder: str, quarantine_folder: str, labelled: bool = True
+    spark: SparkSession, folder: str, set_aside: Callable[[DataFrame], None], labelled: bool = True
 ) -> Iterator[DataFrame]:
-    """Parse one folder of log files once, quarantine its bad lines and lend out the good ones.
+    """Parse a folder of log files once: bad lines go to ``set_aside``, good ones to the block.
 
-    File names start with the folder's own name. Each call makes one commit in the quarantine
-    table, which supersedes the last one without erasing it.
+    File names start with the folder's own name.
     """
     lines = read_lines(spark, folder, root=parent(spark, folder))
     with cached(check_lines(lines, labelled)) as checked:
-        StoredTable(spark, quarantine_folder).replace(rejected_lines(checked))
+        set_aside(rejected_lines(checked))
         yield accepted_rows(checked)

@@ -26,8 +26,9 @@ from tabwright.sources.delimited import (
     write_feature_table,
     write_scores,
 )
+from tabwright.sources.log_files import LINE_KEY
 from tabwright.sources.stored import OutputFolder, StoredTable
-from tabwright.workspace import materialize
+from tabwright.workspace import scratch_scope
 
 FEATURE_TABLE = "features"
 SCORE_FILE = "scores"
@@ -47,6 +48,7 @@ def publish_scores(scored: DataFrame, folder: str) -> DataFrame:
     return read_scores(scored.sparkSession, version)
 
 
+@scratch_scope()
 def build_feature_table(log: DataFrame, output_folder: str, tz: str = "UTC") -> DataFrame:
     """Write the training features, with the time as text and the parsed lists, as ``features``.
 
@@ -57,20 +59,22 @@ def build_feature_table(log: DataFrame, output_folder: str, tz: str = "UTC") ->
     return stored.select(*TRAINING_COLUMNS)
 
 
+@scratch_scope()
 def build_feature_table_from_files(
     spark: SparkSession, input_folder: str, output_folder: str, tz: str = "UTC"
 ) -> DataFrame:
     """Turn a folder of labelled log files into the feature table, quarantining bad lines."""
-    with delivered_rows(spark, input_folder, f"{output_folder}/{QUARANTINE}") as log:
+    quarantine = StoredTable(spark, f"{output_folder}/{QUARANTINE}")
+    with delivered_rows(spark, input_folder, quarantine.replace) as log:
         return build_feature_table(log, output_folder, tz)
 
 
+@scratch_scope()
 def build_item_profiles(log: DataFrame, output_folder: str) -> DataFrame:
     """Store each item's buyer profile as ``profiles``, and that of unseen items as ``fallback``."""
     rows = training_rows(log)
-    fallback, profiles = (
-        StoredTable(log.sparkSession, f"{output_folder}/{name}") for name in ("fallback", "profiles")
-    )
+    fallback = StoredTable(log.sparkSession, f"{output_folder}/fallback")
+    profiles = StoredTable(log.sparkSession, f"{output_folder}/profiles")
     fallback.replace(fallback_profile(rows))
     profiles.replace(all_item_profiles(rows, fallback.read()))
     return profiles.read()
@@ -95,10 +99,12 @@ def predict_conversions(
         raise ValueError(f"mode must be 'offline' or 'submission', not {mode!r}")
     if new_log is None or output_folder is None:
         raise ValueError("submission mode needs new_log and output_folder")
-    model = PurchaseModel.fit(TrainingLog.prepare(log, tz))
-    return publish_scores(model.score(new_log), f"{output_folder}/{SCORE_FILE}")
+    with scratch_scope():
+        model = PurchaseModel.fit(TrainingLog.prepare(log, tz))
+        return publish_scores(model.score(new_log), f"{output_folder}/{SCORE_FILE}")
 
 
+@scratch_scope()
 def score_files(
     spark: SparkSession,
     training_folder: str,
@@ -108,18 +114,21 @@ def score_files(
 ) -> DataFrame:
     """Go from two folders of log files to the feature table and the score file.
 
-    Returns the score of every accepted line with its ``file_name`` and ``line_no``.
+    Returns the table ``line_scores``, which tells the file and line that each score belongs to.
     """
-    quarantine = f"{output_folder}/{QUARANTINE}"
-    with delivered_rows(spark, training_folder, f"{quarantine}/training") as log:
+    bad_training = StoredTable(spark, f"{output_folder}/{QUARANTINE}/training")
+    bad_scoring = StoredTable(spark, f"{output_folder}/{QUARANTINE}/scoring")
+    line_scores = StoredTable(spark, f"{output_folder}/line_scores")
+
+    with delivered_rows(spark, training_folder, bad_training.replace) as log:
         prepared = TrainingLog.prepare(log, tz, keep_lists=True)
     publish_text_table(prepared.features(), f"{output_folder}/{FEATURE_TABLE}")
     model = PurchaseModel.fit(prepared)
-    with delivered_rows(spark, scoring_folder, f"{quarantine}/scoring", labelled=False) as new_log:
-        scored = model.score(new_log).select("file_name", "line_no", "instance_id", SCORE)
-        scored = materialize(scored, "line-scores")
-    publish_scores(scored, f"{output_folder}/{SCORE_FILE}")
-    return scored
+
+    with delivered_rows(spark, scoring_folder, bad_scoring.replace, labelled=False) as new_log:
+        line_scores.replace(model.score(new_log).select(*LINE_KEY, "instance_id", SCORE))
+    publish_scores(line_scores.read(), f"{output_folder}/{SCORE_FILE}")
+    return line_scores.read()
 
 
 def fit_and_save(

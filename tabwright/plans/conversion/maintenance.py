@@ -16,8 +16,9 @@ from tabwright.plans.conversion.ingest import QUARANTINE, delivered_rows
 from tabwright.plans.conversion.log import TIME, USER_AND_ITEM
 from tabwright.plans.conversion.profiles import PROFILE, attach_profiles
 from tabwright.schemas import IMPRESSIONS, conform
+from tabwright.sources.log_files import LINE_KEY
 from tabwright.sources.stored import StoredTable
-from tabwright.workspace import materialize
+from tabwright.workspace import materialize, scratch_scope
 
 
 class LogStore:
@@ -28,10 +29,11 @@ class LogStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, tz: str = "UTC"):
-        self.spark, self.folder, self.tz = spark, folder, tz
+        self.spark, self.tz = spark, tz
         self.log = StoredTable(spark, f"{folder}/log", partition_by="log_date")
         # Rows that share this key share every derived value, so they are replaced together.
         self.features = StoredTable(spark, f"{folder}/features", keys=[*USER_AND_ITEM, TIME])
+        self.quarantine = StoredTable(spark, f"{folder}/{QUARANTINE}", keys=LINE_KEY)
 
     def start(self, log: DataFrame) -> None:
         """Store the distinct rows of ``log``, unless the store has been started before."""
@@ -51,21 +53,23 @@ class LogStore:
         candidates = keep_members(touched, arrivals, "instance_id")
         self.log.append(arrivals.subtract(candidates.withColumn("inserted", F.lit(True))))
 
+    @scratch_scope()
     def merge_files(self, folder: str) -> None:
         """Merge a folder of labelled log files, quarantining its bad lines."""
-        with delivered_rows(self.spark, folder, f"{self.folder}/{QUARANTINE}") as delivered:
+        with delivered_rows(self.spark, folder, self.quarantine.upsert) as delivered:
             self.merge(delivered)
 
+    @scratch_scope()
     def refresh_features(self) -> DataFrame:
         """Bring the feature table up to the stored log and return it.
 
         Each feature commit names the last log commit that it covers. A refresh that is repeated,
         or that follows an interrupted one, therefore picks up exactly the rows still outstanding.
         """
-        covered = max((int(label.removeprefix("log-")) for label in self.features.labels()), default=0)
+        covered = max(map(int, self.features.labels()), default=0)
         outstanding = [commit for commit in self.log.commits() if commit.number > covered]
         if outstanding:
-            label = f"log-{outstanding[-1].number}"
+            label = str(outstanding[-1].number)
             if covered:
                 self.features.upsert(self._changes(self.log.read_commits(outstanding)), label)
             else:
@@ -92,4 +96,5 @@ class LogStore:
 
 
 def _as_stored(log: DataFrame, inserted: bool) -> DataFrame:
-    return log.withColumns({"inserted": F.lit(inserted), "log_date": local_date(TIME).cast("string")})
+    log_date = local_date(TIME).cast("string")
+    return log.withColumns({"inserted": F.lit(inserted), "log_date": log_date})

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright import filesystem
 from tabwright.models.boosting import BoostedTrees, score_probability, train_binary_gbt
 from tabwright.operators.encoding import assemble_features
 from tabwright.plans.conversion.features import (
@@ -15,7 +16,6 @@ from tabwright.plans.conversion.features import (
     TrainingStatistics,
 )
 from tabwright.plans.conversion.log import GENDER, is_purchase
-from tabwright.sources import filesystem
 from tabwright.sources.delimited import SCORE
 
 _TREES = "trees.json"

@@ -14,7 +14,7 @@ from tabwright.operators.history import running_totals
 from tabwright.operators.joins import attach_aggregate, keep_members
 from tabwright.plans.conversion.log import TIME, is_purchase
 from tabwright.sources.stored import StoredTable
-from tabwright.workspace import materialize
+from tabwright.workspace import materialize, scratch_scope
 
 # Each profile column and the user attribute that it summarises.
 MEANS = {
@@ -101,6 +101,7 @@ def _contenders(rows: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def upsert_daily_profiles(rows: DataFrame, table_folder: str, tz: str = "UTC") -> DataFrame:
     """Merge the purchases into a stored profile table one date at a time, and return the table.
 

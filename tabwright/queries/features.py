@@ -62,7 +62,8 @@ def asof_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new impression with the log's purchases of its user and item before its own time."""
     # Distinct seconds are counted, so the history needs no deduplication.
     history = complete_rows(read_table(spark, data_dir, "impressions"))
-    rows = read_table(spark, data_dir, "new_impressions").select("instance_id", *USER_AND_ITEM, TIME)
+    new_log = read_table(spark, data_dir, "new_impressions")
+    rows = new_log.select("instance_id", *USER_AND_ITEM, TIME)
     return asof_event_count(rows, history, USER_AND_ITEM, TIME, is_purchase(), PURCHASE_COUNT)
 
 

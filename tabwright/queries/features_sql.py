@@ -1,10 +1,6 @@
 """The queries of :mod:`.features`, stated as plainly as possible in DuckDB's SQL."""
 
-from tabwright.plans.conversion.features import (
-    MODEL_FEATURES,
-    SCORING_COLUMNS,
-    TRAINING_COLUMNS,
-)
+from tabwright.plans.conversion.features import MODEL_FEATURES, SCORING_COLUMNS, TRAINING_COLUMNS
 from tabwright.plans.conversion.reports import COUNT_FEATURES
 from tabwright.queries.impressions_sql import (
     CATEGORY_MATCH,

@@ -6,12 +6,13 @@ directly. Queries that run a file job restore it to files first and hand the job
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright import filesystem
 from tabwright.operators.projection import spread
 from tabwright.plans.conversion import jobs as conversion_jobs
 from tabwright.plans.conversion.ingest import load_deliveries
 from tabwright.plans.conversion.maintenance import LogStore
 from tabwright.plans.diagnosis import jobs as diagnosis_jobs
-from tabwright.sources import filesystem, log_files, workbooks
+from tabwright.sources import log_files, workbooks
 from tabwright.sources.archive import restore_binary_files, restore_text_files
 from tabwright.sources.log_files import SCORING_FOLDER, TRAINING_FOLDER, is_under
 from tabwright.sources.tables import read_table
@@ -61,7 +62,7 @@ def score_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_log_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored log after the labelled files were merged in; ``inserted`` marks what they added."""
+    """The stored log after the labelled files were merged in; ``inserted`` marks new rows."""
     (training,) = _restore(spark, data_dir, "log_lines", TRAINING_FOLDER)
     store = LogStore(spark, new_folder(spark, "log-store"))
     store.start(read_table(spark, data_dir, "impressions"))

@@ -112,7 +112,9 @@ ITEM_VERSIONS = f"""
            string_split(item_category_list, ';') AS item_category,
            string_split(item_property_list, ';') AS item_property,
            count(*) OVER (PARTITION BY item_id) AS n_versions
-    FROM (SELECT DISTINCT item_id, item_category_list, item_property_list FROM ({CLEAN_IMPRESSIONS}))
+    FROM (
+        SELECT DISTINCT item_id, item_category_list, item_property_list FROM ({CLEAN_IMPRESSIONS})
+    )
 """
 
 IMPRESSIONS_BY_ITEM_VERSION = """

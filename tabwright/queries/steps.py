@@ -178,7 +178,7 @@ def attach_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new impression's categories next to every category list that the log has for its item."""
+    """Each new impression's category list next to every one that the log has for its item."""
     columns = ["item_id", "item_category_list"]
     known = projection.distinct_projection(read_table(spark, data_dir, "impressions"), columns)
     new_log = read_table(spark, data_dir, "new_impressions").select("instance_id", *columns)

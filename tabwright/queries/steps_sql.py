@@ -26,7 +26,9 @@ def _with_shop_rate(table: str) -> str:
 
 WHOLE_LOG = "SELECT * FROM impressions"
 ALL_RECORDS = "SELECT * FROM patient_records"
-SHOP_RATE_SCORES = f"SELECT instance_id, predicted_score FROM ({_with_shop_rate('new_impressions')})"
+SHOP_RATE_SCORES = f"""
+    SELECT instance_id, predicted_score FROM ({_with_shop_rate("new_impressions")})
+"""
 
 IDS_AND_LABEL = "SELECT instance_id, item_id, is_trade AS purchased FROM impressions"
 RECORD_FEATURES = "SELECT * EXCLUDE (record_id, source, diagnosis) FROM patient_records"
@@ -123,7 +125,9 @@ EARLIER_ITEM_PURCHASES = """
     FROM new_impressions AS shown
 """
 
-UTC_TIMES = f"SELECT instance_id, strftime({log.UTC_TIME}, '%Y-%m-%d %T') AS utc_time FROM impressions"
+UTC_TIMES = f"""
+    SELECT instance_id, strftime({log.UTC_TIME}, '%Y-%m-%d %H:%M:%S') AS utc_time FROM impressions
+"""
 DAYS_AND_HOURS = f"SELECT instance_id, {log.DAY} AS day, {log.HOUR} AS hour FROM impressions"
 ITEM_PROPERTIES = """
     SELECT instance_id, string_split(item_property_list, ';') AS properties FROM impressions

@@ -12,12 +12,12 @@ from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.sources import filesystem
+from tabwright import filesystem
 from tabwright.sources.text_lines import PIECE_SUFFIX
 
 # Tasks receive the writer with their work, so executors need not have this package installed.
@@ -58,7 +58,7 @@ def _write_chunks(chunks: DataFrame, folder: str) -> None:
     uri = uri.replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        system, root = FileSystem.from_uri(uri)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for name, run in itertools.groupby(rows, key=lambda row: row[0]):
             _write_file(system, root, name, (content for _, content in run))
@@ -68,7 +68,7 @@ def _write_chunks(chunks: DataFrame, folder: str) -> None:
     writes.write.save(format="noop", mode="append")
 
 
-def _write_file(system: pyarrow.fs.FileSystem, root: str, name: str, parts: Iterable[bytes]) -> None:
+def _write_file(system: FileSystem, root: str, name: str, parts: Iterable[bytes]) -> None:
     # Such names would leave the folder, or be hidden from the jobs that read it.
     if any(not step or step[0] in "._" for step in name.split("/")):
         raise ValueError(f"cannot restore a file under the name {name!r}")

@@ -10,14 +10,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabwright.functions.columns import evaluated_once
 from tabwright.functions.numbers import finite
 from tabwright.operators.joins import attach_aggregate, broadcast_if_small, join_lookup
-from tabwright.schemas import IMPRESSIONS
+from tabwright.schemas import IMPRESSIONS, LOG_LINES, without
 
 TRAINING_FOLDER = "train"
 SCORING_FOLDER = "score"
+LINE_KEY = ("file_name", "line_no")
+ACCEPTED_ROWS = T.StructType([*without(LOG_LINES, "line_text"), *IMPRESSIONS])
 
 # A line is rejected for the first of these that applies.
 REASONS = ("bad_header", "bad_field_count", "bad_number", "empty_key")
@@ -60,14 +63,12 @@ def check_deliveries(lines: DataFrame) -> DataFrame:
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
     """The lines that fit: where each stood, and its typed values."""
-    fits = F.col("reason").isNull()
-    return checked.where(fits).select("file_name", "line_no", *IMPRESSIONS.names)
+    return checked.where(F.isnull("reason")).select(*ACCEPTED_ROWS.names)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines that do not fit: where each stood, why, and its text."""
-    fails = F.col("reason").isNotNull()
-    return checked.where(fails).select("file_name", "line_no", "reason", "line_text")
+    return checked.where(F.isnotnull("reason")).select(*LINE_KEY, "reason", "line_text")
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
@@ -222,5 +223,5 @@ def _check(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         .withColumns(texts)
         .withColumns(values)
         .withColumns(columns)
-        .select("file_name", "line_no", "line_text", reason.alias("reason"), *IMPRESSIONS.names)
+        .select(*LINE_KEY, "line_text", reason.alias("reason"), *IMPRESSIONS.names)
     )

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabwright import filesystem
 from tabwright.operators.joins import attach_aggregate
 from tabwright.operators.projection import append_rows
 from tabwright.operators.splitting import Split
-from tabwright.sources import filesystem
 
 COMMIT = "commit"
 _LAYOUT = "_layout.json"
@@ -97,6 +97,12 @@ class StoredTable(OutputFolder):
         self.partition_by = partition_by
         self.compact_after = compact_after
 
+    def create(self, schema: T.StructType) -> None:
+        """Make the table readable, with no rows, unless it has been written before."""
+        if not self.commits():
+            with self.new_commit() as folder:
+                self._write_layout(folder, schema)
+
     def replace(self, df: DataFrame, label: str = "") -> None:
         """Make ``df`` the whole content of the table."""
         self._write(df, label, is_full=True)
@@ -137,8 +143,11 @@ class StoredTable(OutputFolder):
             return
         with self.new_commit(label, is_full) as folder:
             df.write.parquet(folder, partitionBy=self.partition_by)
-            layout = {"schema": df.schema.jsonValue(), "keys": self.keys}
-            filesystem.write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
+            self._write_layout(folder, df.schema)
+
+    def _write_layout(self, folder: str, schema: T.StructType) -> None:
+        layout = {"schema": schema.jsonValue(), "keys": self.keys}
+        filesystem.write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
 
     def _layout(self, commit: Commit) -> dict:
         """The schema and keys that a commit was written with; a reader needs only the path."""

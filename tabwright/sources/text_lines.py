@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tabwright.filesystem import relative_name
 from tabwright.operators.joins import attach_aggregate, broadcast_if_small
 from tabwright.operators.ranking import rows_in_earlier_parts
-from tabwright.sources.filesystem import relative_name
 from tabwright.workspace import materialize
 
 PIECE_SUFFIX = ".after-"

@@ -11,11 +11,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
+from tabwright.filesystem import relative_name
 from tabwright.functions.columns import evaluated_once
 from tabwright.functions.numbers import finite
 from tabwright.operators.joins import drop_members
 from tabwright.sources import xlsx
-from tabwright.sources.filesystem import relative_name
 from tabwright.sources.log_files import inferred_type, top_folder
 from tabwright.workspace import materialize
 

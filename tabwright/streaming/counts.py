@@ -44,7 +44,8 @@ def track_prior_purchases(job: StreamJob) -> StreamingQuery:
     """
     keys = [*USER_AND_ITEM, TIME]
     table = job.table(keys=keys)
-    outcome = F.struct("purchased", PURCHASE_COUNT)
+    purchased = F.col("purchased")
+    outcome = F.struct(purchased, PURCHASE_COUNT)
 
     def store(batch: DataFrame, label: str) -> None:
         rows = batch.withColumn("stored", F.lit(None))
@@ -55,7 +56,7 @@ def track_prior_purchases(job: StreamJob) -> StreamingQuery:
             F.bool_or("purchased").alias("purchased"), F.max("stored").alias("stored")
         )
         seconds = materialize(merged, "touched-seconds")
-        counted = prior_event_count(seconds, USER_AND_ITEM, TIME, F.col("purchased"), PURCHASE_COUNT)
+        counted = prior_event_count(seconds, USER_AND_ITEM, TIME, purchased, PURCHASE_COUNT)
         table.upsert(counted.where(~outcome.eqNullSafe(F.col("stored"))).drop("stored"), label)
 
     arrivals = complete_rows(job.read_parquet(IMPRESSIONS))

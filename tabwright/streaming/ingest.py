@@ -8,7 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tabwright.plans.conversion.ingest import QUARANTINE
 from tabwright.plans.conversion.log import complete_rows
 from tabwright.schemas import IMPRESSIONS
-from tabwright.sources.log_files import accepted_rows, check_deliveries, rejected_lines
+from tabwright.sources.log_files import (
+    ACCEPTED_ROWS,
+    accepted_rows,
+    check_deliveries,
+    rejected_lines,
+)
 from tabwright.sources.text_lines import number_lines, scan_text
 from tabwright.streaming.runner import StreamJob
 from tabwright.workspace import cached
@@ -25,6 +30,7 @@ def ingest_log_files(job: StreamJob) -> StreamingQuery:
             job.table(QUARANTINE).append(rejected_lines(checked), label)
             job.table().append(accepted_rows(checked), label)
 
+    job.table().create(ACCEPTED_ROWS)
     return job.for_each_batch(scan_text(job.reader(), job.inbox), store)
 
 

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tabwright.sources.stored import StoredTable
+from tabwright.workspace import scratch_scope
 
 RESULT = "result"
 
@@ -48,7 +49,8 @@ class StreamJob:
             if has_state and label in self.table().labels():
                 # The rows are stored already, but Spark advances its state only if they are read.
                 batch.write.save(format="noop", mode="append")
-            else:
+                return
+            with scratch_scope():
                 store(batch, label)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

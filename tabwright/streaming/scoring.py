@@ -4,6 +4,7 @@ Each job loads its saved state when it starts, so it resumes with the very same
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tabwright.operators.joins import drop_members
@@ -20,6 +21,7 @@ from tabwright.sources.workbooks import SHEET_KEY
 from tabwright.streaming.runner import StreamJob
 
 ENRICHMENTS = (PURCHASE_COUNT, *PROFILE, "category_match", "property_match", "buy_show_rate")
+_DIAGNOSES = "file_name string, sheet_row int, record_id bigint, predicted_diagnosis string"
 
 
 def enrich_impressions(job: StreamJob, statistics_folder: str) -> StreamingQuery:
@@ -52,6 +54,7 @@ def classify_workbooks(job: StreamJob, model_folder: str) -> StreamingQuery:
     holds a file of no bytes, so those are listed whenever the job starts.
     """
     model = load_forest(job.spark, model_folder)
+    job.table().create(T.StructType.fromDDL(_DIAGNOSES))
     unusable = job.table(UNUSABLE)
 
     def store(files: DataFrame, label: str) -> None:

@@ -7,11 +7,15 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.filesystem import locate
+
 _SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,14 +48,37 @@ def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) ->
     """Compute ``df`` once into a Parquet table in the shared workspace and return that table.
 
     Like a checkpoint this cuts the lineage. Unlike one, later steps read only the columns they
-    need, and the planner knows the table's real size.
+    need, and the planner knows the table's real size. The table lasts until the surrounding
+    :func:`scratch_scope` ends, or else as long as the application.
     """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
     df.write.parquet(path, partitionBy=partition_by)
+    system, location = locate(spark, path)
+    made = _made_in_scope.get()
+    if made is None:
+        system.deleteOnExit(location)
+    else:
+        made.append((system, location))
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes in this block once the block ends.
+
+    Use it around work whose results are stored elsewhere, such as one batch of a stream.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for system, location in made:
+            system.delete(location, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while the block runs; lost partitions are recomputed.

@@ -49,12 +49,13 @@ def _impressions(chance, count, extra_keys):
     rows = []
     for _ in range(count):
         item = chance.choice([1, 1, 1, 2, 3, 2**53 + 1, chance.randrange(100, 140), *extra_keys])
+        day = chance.choice([-30, 0, 1, 5, 6])
         row = impression(
             instance_id=2**53 + chance.randrange(3 * count),
             item_id=item,
             user_id=chance.choice([1, 1, 1, 2, 3, 2**62 + 1, chance.randrange(50), *extra_keys]),
             shop_id=item % 3,
-            context_timestamp=START + chance.choice([-30, 0, 1, 5, 6]) * DAY + chance.choice(SECONDS),
+            context_timestamp=START + day * DAY + chance.choice(SECONDS),
             item_category_list=chance.choice(LISTS),
             item_property_list=chance.choice(LISTS[4:]),
             predict_category_property=chance.choice(GUESSES),

@@ -48,6 +48,11 @@ def impression(**changes):
     }
 
 
+def at(seconds, **changes):
+    """Changes to :func:`impression` that include a time after ``START``."""
+    return {"context_timestamp": START + seconds, **changes}
+
+
 def log_of(spark, rows, labelled=True):
     """A log whose rows are :func:`impression` with the given changes."""
     schema = IMPRESSIONS if labelled else NEW_IMPRESSIONS
@@ -116,7 +121,8 @@ def workbook(rows, shared=False):
             f'<Relationship Id="rId{number}" Type="{kinds}/{kind}" Target="{target}"/>'
             for number, (kind, target) in enumerate(targets, 1)
         )
-        return f'<Relationships xmlns="{space}/package/2006/relationships">{entries}</Relationships>'
+        package = f"{space}/package/2006/relationships"
+        return f'<Relationships xmlns="{package}">{entries}</Relationships>'
 
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),

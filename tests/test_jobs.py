@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from tabwright import cli, workspace
+from tabwright import cli, filesystem, workspace
 from tabwright.plans.conversion import jobs, model, validation
 from tabwright.plans.conversion.features import (
     SCORING_COLUMNS,
@@ -23,7 +23,7 @@ from tabwright.schemas import NEW_IMPRESSIONS, NEW_PATIENT_RECORDS
 from tabwright.sources.delimited import read_scores
 from tabwright.sources.stored import OutputFolder, StoredTable
 from tabwright.sources.tables import read_table
-from tests.support import DAY, START, log_of, record, record_workbook, values, write_log_file
+from tests.support import DAY, at, log_of, record, record_workbook, values, write_log_file
 
 
 def stop_at(monkeypatch, owner, name, call=1):
@@ -50,6 +50,18 @@ def test_a_cluster_must_name_a_shared_folder():
         workspace._local_root("yarn")
 
 
+def test_a_scope_removes_only_its_own_intermediates(spark):
+    def folder_of(table):
+        return table.inputFiles()[0].rpartition("/")[0]
+
+    kept = workspace.materialize(spark.range(3), "kept")
+    with workspace.scratch_scope():
+        passing = folder_of(workspace.materialize(kept, "passing"))
+        assert filesystem.exists(spark, passing)
+    assert not filesystem.exists(spark, passing)
+    assert values(kept) == [0, 1, 2]
+
+
 def test_dropped_rows_count_as_activity_and_unbought_items_get_the_fallback(spark):
     rows = [
         {"item_id": 1, "user_age_level": 1002, "is_trade": 1, "user_gender_id": -1},
@@ -73,7 +85,7 @@ def test_features_can_be_a_stage_of_an_mllib_pipeline(spark, hostile_dir):
 
 
 def test_the_feature_table_is_readable_and_replaced_by_a_rerun(spark, tmp_path):
-    command = ["build-features", str(tmp_path / "in"), str(tmp_path / "out"), "--tz", "Asia/Shanghai"]
+    command = ["build-features", f"{tmp_path}/in", f"{tmp_path}/out", "--tz", "Asia/Shanghai"]
     write_log_file(tmp_path / "in" / "a.txt", [{}, "cut short"])
     cli.main(command)
     write_log_file(tmp_path / "in" / "b.txt", [{}, {"instance_id": 2}])
@@ -119,7 +131,7 @@ def test_an_incomplete_saved_model_is_refused(spark, tmp_path, monkeypatch, shor
     with pytest.raises(model.IncompleteModelError, match="profiles"):
         jobs.score_with_saved_model(log, str(tmp_path / "cut"))
 
-    stop_at(monkeypatch, model.filesystem, "write_text", call=2)
+    stop_at(monkeypatch, filesystem, "write_text", call=2)
     with pytest.raises(InterruptedError):
         fitted.save(str(tmp_path / "stopped"))
     with pytest.raises(model.IncompleteModelError, match="manifest"):
@@ -127,7 +139,7 @@ def test_an_incomplete_saved_model_is_refused(spark, tmp_path, monkeypatch, shor
 
 
 def test_merging_and_refreshing_survive_stops_and_repeats(spark, tmp_path, monkeypatch):
-    later = {"context_timestamp": START + 60}
+    later = at(60)
     first = [later, {"user_id": 2, "item_id": 3, "is_trade": 1}, {"user_id": 2}, {"shop_id": None}]
     deliveries = [
         [{"is_trade": 1, "user_age_level": 1005}, {"shop_id": None}],
@@ -153,10 +165,9 @@ def test_merging_and_refreshing_survive_stops_and_repeats(spark, tmp_path, monke
 
 
 def test_daily_profiles_go_on_with_the_first_missing_date(spark, tmp_path, monkeypatch):
-    genders = [(0, 2), (0, 2), (1, 1), (2, 1)]
     purchases = [
-        {"user_id": n, "is_trade": 1, "context_timestamp": START + day * DAY, "user_gender_id": code}
-        for n, (day, code) in enumerate(genders)
+        at(day * DAY, user_id=user, is_trade=1, user_gender_id=gender)
+        for user, (day, gender) in enumerate([(0, 2), (0, 2), (1, 1), (2, 1)])
     ]
     rows = training_rows(log_of(spark, purchases))
     calls = stop_at(monkeypatch, StoredTable, "upsert", call=2)
@@ -169,11 +180,13 @@ def test_daily_profiles_go_on_with_the_first_missing_date(spark, tmp_path, monke
 
 
 def test_workbook_columns_are_matched_by_name(spark, tmp_path):
-    forms = [record(n, diagnosis="old" if n % 3 else "young", age=70 if n % 3 else 9) for n in range(60)]
+    forms = [record(number, diagnosis="old", age=70) for number in range(40)]
+    forms += [record(number, diagnosis="young", age=9) for number in range(20)]
+    new_forms = [record(1, age=80), record(1, age=5), record(None)]
     reordered = ["record_id", *reversed(NEW_PATIENT_RECORDS.names[1:])]
     books = {
         "labelled/a.xlsx": record_workbook(forms),
-        "new/a.xlsx": record_workbook([record(1, age=80), record(1, age=5), record(None)], reordered),
+        "new/a.xlsx": record_workbook(new_forms, reordered),
         "new/empty.xlsx": b"",
     }
     for name, content in books.items():

@@ -74,11 +74,10 @@ def test_offline_validation_ranks_purchases_first(spark, data_dir, query):
         holdout = HOLDOUT.replace("FROM impressions", f"FROM ({CLEAN_IMPRESSIONS})")
     assert_matches_sql(result.drop("predicted_score", "log_loss"), holdout, data_dir)
     rows = result.toPandas()
-    assert rows.log_loss.nunique() == 1
-    assert rows.log_loss[0] == pytest.approx(mean_cross_entropy(rows.is_trade, rows.predicted_score))
+    (loss,) = set(rows.log_loss)
+    assert loss == pytest.approx(mean_cross_entropy(rows.is_trade, rows.predicted_score))
     ranks = rows.predicted_score.rank()[rows.is_trade == 1]
     auc = (ranks.mean() - (len(ranks) + 1) / 2) / (len(rows) - len(ranks))
-    print("AUC", auc, rows.log_loss[0])
     assert auc >= (0.65 if len(ranks) >= 500 else 0.55)
 
 
@@ -119,14 +118,13 @@ def test_training_loss_falls_with_every_tree(spark, data_dir):
     assert curve.train_log_loss.is_monotonic_decreasing
     assert curve.train_log_loss[1] < mean_cross_entropy(train, train.mean())
     assert list(curve.index[curve.is_best]) == [curve.holdout_log_loss.idxmin()]
-    print("BEST", curve.holdout_log_loss.min(), mean_cross_entropy(holdout, train.mean()))
     assert curve.holdout_log_loss.min() < mean_cross_entropy(holdout, train.mean())
 
 
 def test_backtest_trains_on_earlier_days_only(spark, data_dir):
     days = conversion.rolling_day_validation(spark, data_dir).collect()
     train = table(f"SELECT {DAY} AS day, is_trade FROM ({CLEAN_IMPRESSIONS})", data_dir)
-    raw = table(f"SELECT {DAY} AS day, is_trade FROM impressions WHERE is_trade IN (0, 1)", data_dir)
+    raw = table(f"SELECT {DAY} AS day, * FROM impressions WHERE is_trade IN (0, 1)", data_dir)
     assert sorted(row.day for row in days) == list(range(19, 25))
     for row in days:
         earlier, holdout = train.is_trade[train.day < row.day], raw.is_trade[raw.day == row.day]
@@ -134,7 +132,6 @@ def test_backtest_trains_on_earlier_days_only(spark, data_dir):
         assert row.constant_log_loss == pytest.approx(mean_cross_entropy(holdout, earlier.mean()))
         assert row.model_log_loss > 0
         assert row.auc >= 0.6 or min(earlier.sum(), holdout.sum()) < 500
-    print("AUCS", [row.auc for row in days])
     assert np.mean([row.auc for row in days]) > 0.55
 
 
@@ -162,7 +159,8 @@ def test_the_other_families_beat_the_majority(spark, data_dir, query):
 def test_the_confusion_matrix_is_that_of_the_same_forest(spark, data_dir, forest_holdout):
     cells = diagnosis.diagnosis_confusion_matrix(spark, data_dir).collect()
     counts = forest_holdout.groupby(["diagnosis", "predicted"]).size().to_dict()
-    assert len({cell[:2] for cell in cells}) == len(cells) == forest_holdout.diagnosis.nunique() ** 2
+    names = sorted(set(forest_holdout.diagnosis))
+    assert sorted(cell[:2] for cell in cells) == [(one, other) for one in names for other in names]
     assert {cell[:2]: cell.n_records for cell in cells if cell.n_records} == counts
 
 

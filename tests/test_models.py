@@ -1,7 +1,5 @@
 """The classifiers on small generated problems with a known answer."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -40,8 +38,11 @@ def share_right(model, df):
 def grow_by_hand(x, gradient, hessian, settings):
     """Grow one tree best first by trying every split on the raw rows; return each row's value."""
 
+    def newton_step(rows):
+        return gradient[rows].sum() / (hessian[rows].sum() + settings.l2)
+
     def merit(rows):
-        return gradient[rows].sum() ** 2 / (hessian[rows].sum() + settings.l2)
+        return gradient[rows].sum() * newton_step(rows)
 
     tests = [x[:, column] > value for column in (0, 1) for value in np.unique(x[:, column])]
     tests += [x[:, 2] == value for value in np.unique(x[:, 2])]
@@ -59,8 +60,7 @@ def grow_by_hand(x, gradient, hessian, settings):
             break
         rows, depth = leaves.pop(index)
         leaves += [(rows & test, depth + 1), (rows & ~test, depth + 1)]
-    steps = (rows * gradient[rows].sum() / (hessian[rows].sum() + settings.l2) for rows, _ in leaves)
-    return -settings.rate * sum(steps)
+    return -settings.rate * sum(rows * newton_step(rows) for rows, _ in leaves)
 
 
 @pytest.mark.parametrize("max_leaves", [None, 6])
@@ -82,7 +82,8 @@ def test_softmax_boosting_equals_exhaustive_growth(spark):
     for _ in range(settings.rounds):
         shares = np.exp(expected) / np.exp(expected).sum(axis=1, keepdims=True)
         for code, p in enumerate(shares.T):
-            expected[:, code] += grow_by_hand(x, w * (p - (y == code)), 1.5 * w * p * (1 - p), settings)
+            gradient, hessian = w * (p - (y == code)), 3 / 2 * w * p * (1 - p)
+            expected[:, code] += grow_by_hand(x, gradient, hessian, settings)
     model = train_boosted_trees(df, "y", settings, weight="w")
     assert margins_of(model, df) == pytest.approx(expected, abs=1e-5)
 
@@ -90,12 +91,13 @@ def test_softmax_boosting_equals_exhaustive_growth(spark):
 def test_overlapping_rounds_learn_as_well_as_one_at_a_time(spark):
     train, *_ = problem(spark, classes=2, rows=2000)
     test, _, y, _ = problem(spark, classes=2, rows=2000, seed=1)
-    overlapping = BoostingSettings(rounds=25, depth=4)
-    losses = [
-        np.logaddexp(0, (1 - 2 * y) * margins_of(train_boosted_trees(train, "y", s), test)[:, 0]).mean()
-        for s in (overlapping, replace(overlapping, overlap_rounds=False))
-    ]
-    assert losses[0] < 1.03 * losses[1] < 0.4
+
+    def held_out_loss(overlap):
+        settings = BoostingSettings(rounds=25, depth=4, overlap_rounds=overlap)
+        margins = margins_of(train_boosted_trees(train, "y", settings), test)[:, 0]
+        return np.logaddexp(0, (1 - 2 * y) * margins).mean()
+
+    assert held_out_loss(overlap=True) < 1.03 * held_out_loss(overlap=False) < 0.4
 
 
 def test_boosting_is_repeatable_across_layouts_and_lost_caches(spark, monkeypatch):
@@ -147,9 +149,9 @@ def test_a_forest_does_not_depend_on_the_layout(spark):
 
 
 def test_out_of_bag_accuracy_is_chance_on_random_labels(spark):
-    noise = spark.range(1000).select("id", F.hash("id").alias("x"), F.pmod(F.xxhash64("id"), 2).alias("y"))
-    matrix = assemble_features(noise, ["id", "x"])
-    assert oob_accuracy(matrix, "y", ["id"], trees=4).first().accuracy == pytest.approx(0.5, abs=0.07)
+    noise = spark.range(1000).withColumns({"x": F.hash("id"), "y": F.pmod(F.xxhash64("id"), 2)})
+    estimate = oob_accuracy(assemble_features(noise, ["id", "x"]), "y", ["id"], trees=4)
+    assert estimate.first().accuracy == pytest.approx(0.5, abs=0.07)
 
 
 def test_logistic_weights_equal_copies_and_gaps_take_the_mean(spark):

@@ -29,7 +29,8 @@ def test_conform_matches_by_name_and_names_every_problem(spark):
 
 
 def test_sentinels_are_numbers_only_and_large_ids_stay_exact(spark):
-    df = spark.createDataFrame([(2**53 + 1, "-1", -1.0), (-1, "", -2.0)], "a long, b string, c double")
+    rows = [(2**53 + 1, "-1", -1.0), (-1, "", -2.0)]
+    df = spark.createDataFrame(rows, "a long, b string, c double")
     assert values(cleaning.sentinel_to_null(df)) == [(None, "", -2.0), (2**53 + 1, "-1", None)]
 
 
@@ -41,7 +42,8 @@ def test_nan_is_missing(spark):
 
 
 def test_the_smallest_value_wins_a_tied_mode(spark):
-    df = spark.createDataFrame([(0, v) for v in (2, 2, 1, 1, 3, 3, None, None, None)], "k int, v int")
+    votes = [2, 2, 1, 1, 3, 3, None, None, None]
+    df = spark.createDataFrame([(0, vote) for vote in votes], "k int, v int")
     assert values(aggregates.conditional_mode(df, "k", "v")) == [(0, 1)]
 
 

@@ -137,7 +137,8 @@ def test_splitting_first_balances_only_the_training_side(spark, any_dir):
     assert sorted(rows.record_id) == sorted(outpatient_forms(any_dir).record_id)
     assert list(rows.appearances[rows.is_test]) == [1] * math.ceil(len(rows) / 5)
     assert train.appearances.min() == 1
-    assert set(train.groupby("diagnosis").appearances.sum()) == {train.diagnosis.value_counts().max()}
+    largest = train.diagnosis.value_counts().max()
+    assert set(train.groupby("diagnosis").appearances.sum()) == {largest}
 
 
 def test_balancing_first_leaks(spark, any_dir):

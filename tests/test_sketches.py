@@ -11,8 +11,8 @@ from tests.support import run_sql, values
 
 
 def test_heavy_keys_are_found_among_more_values_than_the_sketch_holds(spark):
-    slot = F.col("id") % 1000
-    key = F.when(slot < 10, -1).when(slot < 18, -2).when(slot < 351, -3).when(slot > 450, F.col("id"))
+    own, slot = F.col("id"), F.col("id") % 1000
+    key = F.when(slot < 10, -1).when(slot < 18, -2).when(slot < 351, -3).when(slot > 450, own)
     found = heavy_keys(spark.range(0, 400_000, 1, 7).select(key.alias("key")), ["key"])
     assert values(found) == [
         ("key", -3, pytest.approx(133_200, abs=400), 400_000),

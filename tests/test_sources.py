@@ -104,7 +104,8 @@ def test_a_score_file_has_a_header_and_two_columns(spark, tmp_path):
 
 @pytest.mark.parametrize("shared", [False, True])
 def test_workbook_cells_are_typed_by_the_schema(spark, shared):
-    rich = RawCell('t="inlineStr"><is><r><t>a</t></r><r><t>_x000D_b</t></r><rPh><t>c</t></rPh></is>')
+    runs = "<r><t>a</t></r><r><t>_x000D_b</t></r><rPh><t>c</t></rPh>"
+    rich = RawCell(f't="inlineStr"><is>{runs}</is>')
     sheet = [
         ["Age", "SEX", "age", "Age", 5, *[None] * 22, "Marker"],
         [2**53 + 1, " male ", 30.0, 99, 1, *[None] * 22, -0.5],
@@ -197,4 +198,5 @@ def test_upserts_replace_whole_keys_also_through_compaction(spark, tmp_path):
         table.upsert(spark.createDataFrame(rows, "key int, value string"), f"batch-{number}")
     assert any(commit.is_full for commit in table.commits())
     assert len(table.labels()) == len(batches)
-    assert values(StoredTable(spark, str(tmp_path)).read()) == [(1, "d"), (2, "f"), (2, "f"), (3, "e")]
+    reopened = StoredTable(spark, str(tmp_path))
+    assert values(reopened.read()) == [(1, "d"), (2, "f"), (2, "f"), (3, "e")]

@@ -1,4 +1,4 @@
-"""Streams with late rows, and stops at the worst moment: after storing a batch, before its commit."""
+"""Streams with late rows, stopped at the worst moment: after storing a batch, before its end."""
 
 from functools import partial
 
@@ -13,7 +13,7 @@ from tabwright.sources.tables import read_table
 from tabwright.streaming import counts, ingest, scoring
 from tabwright.streaming.replay import deliver_parquet
 from tabwright.streaming.runner import StreamJob
-from tests.support import DAY, START, log_of, record, record_workbook, values, write_log_file
+from tests.support import DAY, START, at, log_of, record, record_workbook, values, write_log_file
 
 
 @pytest.fixture
@@ -42,13 +42,10 @@ def crash_and_resume(job, monkeypatch):
     return run
 
 
-def at(seconds, **changes):
-    return {"context_timestamp": START + seconds, **changes}
-
-
 def test_a_repeat_is_dropped_however_late(spark, job, crash_and_resume):
     early = [{"user_gender_id": -1}, at(40 * DAY, instance_id=2, shop_score_service=0.0)]
-    late = [early[0], {**early[1], "shop_score_service": -0.0}, {"user_gender_id": 0}, {"item_id": -1}]
+    repeats = [early[0], {**early[1], "shop_score_service": -0.0}]
+    late = [*repeats, {"user_gender_id": 0}, {"item_id": -1}]
     for rows in (early, late):
         deliver_parquet(log_of(spark, rows), job.inbox)
         crash_and_resume(ingest.clean_impressions)
@@ -107,7 +104,8 @@ def test_unreadable_workbooks_do_not_stop_the_stream(spark, tmp_path, job, crash
     forms = spark.createDataFrame([record(number) for number in range(9)], PATIENT_RECORDS)
     diagnosis_jobs.fit_and_save(forms, str(tmp_path / "model"))
     sound = record_workbook([record(1)])
-    for delivery in ({"a.xlsx": sound, "empty.xlsx": b""}, {"b.xlsx": sound, "cut.xlsx": sound[:99]}):
+    deliveries = {"a.xlsx": sound, "empty.xlsx": b""}, {"b.xlsx": sound, "cut.xlsx": sound[:99]}
+    for delivery in deliveries:
         for name, content in delivery.items():
             (tmp_path / "inbox" / name).write_bytes(content)
         crash_and_resume(partial(scoring.classify_workbooks, model_folder=str(tmp_path / "model")))
