@@ -14,6 +14,7 @@ from tabwright.operators.projection import distinct_projection
 from tabwright.workspace import materialize
 
 BROADCAST_BYTES = 128 * 2**20
+PAIRS_PER_TASK = 5_000_000
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -27,22 +28,50 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
 
-def splittable(lookup: DataFrame, keys: Names) -> DataFrame:
-    """Prepare a lookup so that adaptive execution can split the hot keys of a join to it.
+def _forget_partitioning(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hide from the planner that ``df`` may be partitioned by ``keys``; no value changes.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. A lookup that was
-    just grouped by the join keys would skip its shuffle, and the hot key would stay in one task.
-    ``greatest(key, key)`` is the key itself, but hides that partitioning from the planner.
+    Spark splits a skewed join only if both sides come straight from a shuffle and nothing after
+    it counts on its partitioning. Saving a shuffle on either end would keep a hot key in one task.
     """
-    return lookup.withColumns({key: F.greatest(key, key) for key in as_names(keys)})
+    return df.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, keys: Names, how: str = "left") -> DataFrame:
     """Join on equal keys, keeping the columns of ``df`` first and in their order."""
     keys = as_names(keys)
-    joined = df.join(splittable(lookup, keys), keys, how)
+    joined = df.join(_forget_partitioning(lookup, keys), keys, how)
     added = [name for name in lookup.columns if name not in keys]
-    return joined.select(*df.columns, *added)
+    return _forget_partitioning(joined, keys).select(*df.columns, *added)
+
+
+def join_all_matches(
+    df: DataFrame, other: DataFrame, keys: Names, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
+    """Left join where both sides may repeat a key.
+
+    Adaptive execution judges skew by a task's input, and a key can be small there yet huge in the
+    output. So pairs are counted first, and a key with too many is salted: its rows in ``df`` are
+    dealt into groups, and each group meets its own copy of the key's rows in ``other``.
+    """
+    keys = as_names(keys)
+    left = df.groupBy(*keys).agg(F.count("*").alias("left"))
+    right = other.groupBy(*keys).agg(F.count("*").alias("right")).where(F.col("right") > 1)
+    groups = F.least("left", F.ceil(F.col("left") / pairs_per_task * F.col("right")))
+    hot = left.join(right, keys).where(groups > 1).select(*keys, groups.alias("_groups"))
+    hot = broadcast_if_small(hot)
+    if hot.isEmpty():
+        return join_lookup(df, other, keys)
+
+    groups = F.coalesce("_groups", F.lit(1))
+    dealt = join_lookup(df, hot, keys).select(
+        *df.columns, F.pmod(F.xxhash64(*df.columns), groups).alias("_salt")
+    )
+    copied = join_lookup(other, hot, keys).select(
+        *other.columns, F.explode(F.sequence(F.lit(0), groups - 1)).alias("_salt")
+    )
+    # A broadcast would leave the groups wherever the scan put them.
+    return join_lookup(dealt, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def attach_aggregate(df: DataFrame, agg: DataFrame, keys: Names) -> DataFrame:
@@ -55,7 +84,7 @@ def attach_dimension(
 ) -> DataFrame:
     """Pair each row with every dimension row of its key, prefixing names that collide."""
     colliding = (set(df.columns) & set(dim.columns)) - set(as_names(key))
-    return join_lookup(df, dim.withColumnsRenamed({c: prefix + c for c in colliding}), key)
+    return join_all_matches(df, dim.withColumnsRenamed({c: prefix + c for c in colliding}), key)
 
 
 def lookup_trained(df: DataFrame, train: DataFrame, key: Names, cols: Names) -> DataFrame:
@@ -72,7 +101,7 @@ def join_history(
     sides of a key; for one row per input row use :func:`~.history.asof_event_count`.
     """
     history = train.select(*as_names(keys), *as_names(carry), col)
-    return fill_constant(join_lookup(df, history, keys), default, col)
+    return fill_constant(join_all_matches(df, history, keys), default, col)
 
 
 def keep_members(df: DataFrame, allowed: DataFrame, key: Names) -> DataFrame:

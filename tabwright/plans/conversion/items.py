@@ -7,11 +7,13 @@ from tabwright.operators.aggregates import group_counts
 from tabwright.operators.joins import attach_aggregate, attach_dimension
 from tabwright.operators.projection import distinct_projection
 from tabwright.plans.conversion.log import ITEM_LISTS, parsed_item_lists
+from tabwright.workspace import materialize
 
 
 def item_versions(log: DataFrame) -> DataFrame:
     """Every version of every item, with its lists parsed once per version."""
-    return distinct_projection(log, ["item_id", *ITEM_LISTS]).withColumns(parsed_item_lists())
+    versions = materialize(distinct_projection(log, ["item_id", *ITEM_LISTS]), "item-versions")
+    return versions.withColumns(parsed_item_lists())
 
 
 def item_dimension(log: DataFrame) -> DataFrame:

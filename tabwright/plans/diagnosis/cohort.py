@@ -61,7 +61,7 @@ class Cohort:
     def of(cls, records: DataFrame, id_cols: tuple[str, ...] = RECORD_KEY) -> "Cohort":
         """Drop the diagnoses that are too rare to learn, and code the others."""
         records = conform(records, PATIENT_RECORDS, keep_extra=True)
-        dictionary = materialize(frequency_index(records, DIAGNOSIS), "diagnoses")
+        dictionary = broadcast_if_small(frequency_index(records, DIAGNOSIS))
         return cls(encode_labels(records, DIAGNOSIS, dictionary), dictionary, id_cols)
 
     def outpatients(self) -> DataFrame:

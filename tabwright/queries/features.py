@@ -69,7 +69,8 @@ def asof_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_join_all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new impression paired with every training row of its user and item."""
-    history = prior_purchase_counts(spark, data_dir).withColumnRenamed(TIME, "history_timestamp")
+    counted = prior_purchase_counts(spark, data_dir).select(*USER_AND_ITEM, TIME, PURCHASE_COUNT)
+    history = materialize(counted.withColumnRenamed(TIME, "history_timestamp"), "history")
     rows = read_table(spark, data_dir, "new_impressions").select("instance_id", *USER_AND_ITEM)
     return join_history(rows, history, USER_AND_ITEM, PURCHASE_COUNT, carry="history_timestamp")
 

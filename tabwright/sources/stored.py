@@ -141,6 +141,9 @@ class StoredTable(OutputFolder):
     def _write(self, df: DataFrame, label: str, is_full: bool) -> None:
         if label and label in self.labels():
             return
+        if self.partition_by:
+            # Otherwise every task would leave a small file in every partition.
+            df = df.hint("rebalance", self.partition_by)
         with self.new_commit(label, is_full) as folder:
             df.write.parquet(folder, partitionBy=self.partition_by)
             self._write_layout(folder, df.schema)

@@ -10,7 +10,7 @@ from tabwright.operators.activity import user_activity
 from tabwright.operators.history import prior_event_count
 from tabwright.plans.conversion.features import training_features
 from tabwright.queries import features, impressions, records
-from tests.support import final_plan, impression
+from tests.support import final_plan, impression, values
 
 # Makes a few megabytes behave like a table too large to broadcast from.
 LIKE_A_CLUSTER = {
@@ -40,10 +40,11 @@ def hot_log(spark, configure):
     [
         lambda log: joins.attach_aggregate(log, aggregates.group_counts(log, "item_id"), "item_id"),
         lambda log: joins.keep_members(log, log, "item_id"),
+        lambda log: joins.keep_members(log, log, "item_id").distinct(),
         lambda log: prior_event_count(log, "user_id", "context_timestamp", F.col("is_trade") == 1),
         user_activity,
     ],
-    ids=["aggregate", "members", "history", "activity"],
+    ids=["aggregate", "members", "distinct-members", "history", "activity"],
 )
 def test_no_task_gets_a_whole_hot_key(hot_log, step):
     tasks = step(hot_log).withColumn("task", F.spark_partition_id()).toPandas().task
@@ -51,6 +52,17 @@ def test_no_task_gets_a_whole_hot_key(hot_log, step):
     assert tasks.value_counts().max() < ROWS / 10
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_salted(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    key = F.when(F.col("id") < 200, 0).when(F.col("id") < 290, F.col("id"))
+    left = spark.range(300).withColumn("key", key)
+    right = spark.range(250).select(key.alias("key"), F.col("id").alias("match"))
+    pairs = joins.join_all_matches(left, right, "key", pairs_per_task=1000)
+    assert values(pairs) == values(left.join(right, "key", "left"), *pairs.columns)
+    tasks = pairs.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert tasks.value_counts().max() < len(tasks) / 3
+
+
 def test_every_join_of_the_feature_table_splits_its_hot_key(hot_log):
     table = training_features(hot_log)
     plan = final_plan(table.agg(F.max(F.xxhash64(*table.columns))))
