@@ -91,6 +91,13 @@ class BoostedTrees(Model):
         scored = dataset.withColumn("_margins", self.margins(dataset))
         return scored.withColumn(PREDICTION, best.cast("int")).drop("_margins")
 
+    def importances(self) -> list[float]:
+        """Each feature's share of the loss that all splits together have saved."""
+        gains = np.zeros(len(self.names))
+        for round_ in self.rounds:
+            np.add.at(gains, round_.feature, round_.gain)
+        return (gains / (gains.sum() or 1)).tolist()
+
     def to_json(self) -> str:
         """Everything that :meth:`from_json` needs to give the very same predictions."""
         state = {

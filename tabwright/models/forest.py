@@ -44,6 +44,10 @@ class Forest(Model):
         scored = self.trees.transform(dataset.withColumn("_vector", array_to_vector(FEATURES)))
         return scored.select(*dataset.columns, F.col("_class").cast("int").alias(PREDICTION))
 
+    def importances(self) -> list[float]:
+        """Each feature's share of the impurity that the splits have removed."""
+        return self.trees.featureImportances.toArray().tolist() if self.trees else []
+
     def save(self, path: str) -> None:
         """Write the forest to a new folder."""
         if self.trees is None:

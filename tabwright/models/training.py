@@ -49,6 +49,11 @@ def task_count(classes: list[ClassTotal], rows_per_task: int) -> int:
     return max(1, min(n_rows // rows_per_task, 8), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
 
 
+def importance_table(spark: SparkSession, names: Iterable[str], shares: list[float]) -> DataFrame:
+    """Put a model's feature importances into a table of ``feature`` and ``importance``."""
+    return spark.createDataFrame(list(zip(names, shares)), "feature string, importance double")
+
+
 def concurrently(
     spark: SparkSession,
     work: Callable[[Task], Result],

@@ -42,6 +42,20 @@ def area_under_roc(df: DataFrame, label: str, score: str) -> float | None:
     return evaluator.evaluate(rows)
 
 
+def calibration(df: DataFrame, label: str, prob: str, bands: int = 20) -> DataFrame:
+    """Cut 0 to 1 into equal bands, and give each its mean probability and its share of label 1."""
+    band = F.least(F.floor(F.col(prob) * bands), F.lit(bands - 1))
+    return (
+        df.where(F.col(label).isin(0, 1))
+        .groupBy((band / bands).alias("band_start"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(prob).alias("mean_probability"),
+            F.avg(label).alias("observed_rate"),
+        )
+    )
+
+
 def prediction_table(df: DataFrame, id_cols: Names, label: str, prediction: str) -> DataFrame:
     """Put each row's ``actual`` and ``predicted`` class side by side."""
     return df.select(

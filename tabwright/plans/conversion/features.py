@@ -17,6 +17,7 @@ from tabwright.operators.cleaning import (
     sentinel_to_null,
 )
 from tabwright.operators.history import asof_event_count, prior_event_count
+from tabwright.operators.joins import attach_aggregate
 from tabwright.plans.conversion.log import (
     GUESSES,
     ITEM_LISTS,
@@ -32,10 +33,13 @@ from tabwright.plans.conversion.log import (
     with_own_features,
 )
 from tabwright.plans.conversion.profiles import (
+    ITEM_AND_TIME,
     PROFILE,
     attach_profiles,
     bought_item_profiles,
     fallback_profile,
+    or_fallback,
+    profiles_over_time,
 )
 from tabwright.schemas import IMPRESSIONS, NEW_IMPRESSIONS, conform
 from tabwright.workspace import materialize
@@ -188,10 +192,18 @@ class TrainingLog:
         """
         return user_activity(with_purchase_counts(self.cleaned()), counted=self.rows)
 
-    def features(self) -> DataFrame:
-        """The training table. If the lists were kept, they come parsed, with the time as text."""
-        statistics = self.statistics()
-        rows = attach_profiles(self.user_features(), statistics.profiles, statistics.fallback)
+    def features(self, point_in_time: bool = False) -> DataFrame:
+        """The training table. If the lists were kept, they come parsed, with the time as text.
+
+        A purchase is part of its own item's buyer profile, which a model learns to exploit. With
+        ``point_in_time`` a row's profile holds only strictly earlier purchases.
+        """
+        statistics, rows = self.statistics(), self.user_features()
+        if point_in_time:
+            rows = attach_aggregate(rows, profiles_over_time(self.cleaned()), ITEM_AND_TIME)
+            rows = or_fallback(rows, statistics.fallback)
+        else:
+            rows = attach_profiles(rows, statistics.profiles, statistics.fallback)
         readable = {}
         if GUESSES in rows.columns:
             readable = {"time": format_epoch(TIME, self.tz), **parsed_lists()}

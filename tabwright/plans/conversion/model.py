@@ -57,9 +57,11 @@ class PurchaseModel:
     trees: BoostedTrees
 
     @classmethod
-    def fit(cls, log: TrainingLog, features: Sequence[str] = MODEL_FEATURES) -> "PurchaseModel":
+    def fit(
+        cls, log: TrainingLog, features: Sequence[str] = MODEL_FEATURES, point_in_time: bool = False
+    ) -> "PurchaseModel":
         """Train on all cleaned rows of a prepared log."""
-        return cls(log.statistics(), fit_trees(log.features(), features))
+        return cls(log.statistics(), fit_trees(log.features(point_in_time), features))
 
     def score(self, new_log: DataFrame) -> DataFrame:
         """Add the features and the purchase probability to every new impression."""

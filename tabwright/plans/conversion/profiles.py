@@ -26,6 +26,7 @@ MODES = {
     "item_user_occupation_mode": "user_occupation_id",
 }
 PROFILE = {**MEANS, **MODES}
+ITEM_AND_TIME = ["item_id", TIME]
 
 
 def _summaries() -> list[Column]:
@@ -46,12 +47,15 @@ def fallback_profile(rows: DataFrame) -> DataFrame:
     return rows.agg(*_summaries())
 
 
+def or_fallback(df: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Give the fallback to the rows whose profile is null."""
+    overall = single_row(fallback)
+    return df.withColumns({name: F.coalesce(name, overall[name]) for name in PROFILE})
+
+
 def attach_profiles(df: DataFrame, profiles: DataFrame, fallback: DataFrame) -> DataFrame:
     """Give each row its item's profile, or the fallback for a null or unbought item."""
-    overall = single_row(fallback)
-    return attach_aggregate(df, profiles, "item_id").withColumns(
-        {name: F.coalesce(name, overall[name]) for name in PROFILE}
-    )
+    return or_fallback(attach_aggregate(df, profiles, "item_id"), fallback)
 
 
 def all_item_profiles(rows: DataFrame, fallback: DataFrame) -> DataFrame:
@@ -60,28 +64,26 @@ def all_item_profiles(rows: DataFrame, fallback: DataFrame) -> DataFrame:
     return items.withColumn("is_fallback", F.isnull("purchases")).fillna(0, "purchases")
 
 
-def point_in_time_profiles(rows: DataFrame) -> DataFrame:
-    """Give each row its item's profile over strictly earlier purchases, so none sees its label.
+def profiles_over_time(rows: DataFrame) -> DataFrame:
+    """For each item and second with a row, the profile over strictly earlier purchases.
 
-    Adds ``earlier_purchases`` too; the profile is null where that is 0.
+    No row's own label is in it. It is null where ``earlier_purchases`` is 0.
     """
     bought = is_purchase().cast("int")
-    seconds = rows.groupBy("item_id", TIME).agg(
+    seconds = rows.groupBy(ITEM_AND_TIME).agg(
         F.sum(bought).alias("purchases"),
         *(F.sum(bought * F.col(attribute)).alias(attribute) for attribute in MEANS.values()),
     )
-    timeline = materialize(seconds.join(_contenders(rows), ["item_id", TIME], "left"), "timeline")
+    timeline = materialize(seconds.join(_contenders(rows), ITEM_AND_TIME, "left"), "timeline")
     so_far = running_totals(
         timeline, "item_id", TIME, ["purchases", *MEANS.values()], maxima=list(MODES.values())
     )
-    profiles = so_far.select(
-        "item_id",
-        TIME,
+    return so_far.select(
+        *ITEM_AND_TIME,
         F.col("purchases_before").alias("earlier_purchases"),
         *(safe_ratio(f"{a}_before", "purchases_before").alias(name) for name, a in MEANS.items()),
         *((-F.col(f"{a}_before.negated")).cast("int").alias(name) for name, a in MODES.items()),
     )
-    return attach_aggregate(rows, profiles, ["item_id", TIME])
 
 
 def _contenders(rows: DataFrame) -> DataFrame:
@@ -90,13 +92,13 @@ def _contenders(rows: DataFrame) -> DataFrame:
     Tallies only rise, so the running maximum of these pairs names the running mode.
     """
     keys = ["item_id", "attribute", "code"]
-    votes = rows.where(is_purchase()).unpivot(["item_id", TIME], list(MODES.values()), *keys[1:])
+    votes = rows.where(is_purchase()).unpivot(ITEM_AND_TIME, list(MODES.values()), *keys[1:])
     tallies = running_totals(group_counts(votes, [*keys, TIME], "votes"), keys, TIME, ["votes"])
     strength = F.struct(
         (F.col("votes_before") + F.col("votes")).alias("tally"),
         (-F.col("code").cast("bigint")).alias("negated"),
     )
-    return tallies.groupBy("item_id", TIME).agg(
+    return tallies.groupBy(ITEM_AND_TIME).agg(
         *(F.max(F.when(F.col("attribute") == a, strength)).alias(a) for a in MODES.values())
     )
 

@@ -35,10 +35,12 @@ def split_by_day(log: DataFrame, cutoff: int = CUTOFF_DAY, tz: str = "UTC") -> S
     return time_holdout(with_day_and_hour(log, tz).drop("hour"), "day", cutoff)
 
 
-def validate_conversion(log: DataFrame, cutoff: int = CUTOFF_DAY, tz: str = "UTC") -> DataFrame:
+def validate_conversion(
+    log: DataFrame, cutoff: int = CUTOFF_DAY, tz: str = "UTC", point_in_time: bool = False
+) -> DataFrame:
     """Score the holdout with a model and features that have seen only the earlier days."""
     train, holdout = split_by_day(log, cutoff, tz)
-    model = PurchaseModel.fit(TrainingLog.prepare(train, tz))
+    model = PurchaseModel.fit(TrainingLog.prepare(train, tz), point_in_time=point_in_time)
     return _with_log_loss(model.score(holdout))
 
 

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.models.training import importance_table
+from tabwright.operators.metrics import calibration
 from tabwright.plans.conversion import jobs, validation
 from tabwright.plans.conversion.features import PURCHASE_COUNT, training_features
+from tabwright.plans.conversion.log import LABEL
+from tabwright.plans.conversion.model import fit_trees
 from tabwright.plans.conversion.profiles import PROFILE
 from tabwright.sources.delimited import SCORE
 from tabwright.sources.stored import StoredTable
@@ -24,6 +28,23 @@ def validate_from_feature_table(spark: SparkSession, data_dir: str) -> DataFrame
     return validation.validate_feature_table(table.read())
 
 
+def validate_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout scores and log loss when no training row's buyer profile holds its own purchase."""
+    log = read_table(spark, data_dir, "impressions")
+    return validation.validate_conversion(log, point_in_time=True)
+
+
+def train_binary_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase trees of the whole log, summarised as each feature's share of their gain."""
+    trees = fit_trees(training_features(read_table(spark, data_dir, "impressions")))
+    return importance_table(spark, trees.names, trees.importances())
+
+
+def score_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout's purchase probabilities in bands, each against its observed purchase rate."""
+    return calibration(validate_conversion(spark, data_dir), LABEL, SCORE)
+
+
 def score_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase probability of every new impression, as read back from the score file."""
     return jobs.predict_conversions(

@@ -6,9 +6,10 @@ classes of the rest are balanced.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.models.training import PREDICTION, importance_table
 from tabwright.plans.diagnosis import evaluation, jobs
 from tabwright.plans.diagnosis.classifier import DiagnosisModel
-from tabwright.plans.diagnosis.cohort import Cohort, frequent_records
+from tabwright.plans.diagnosis.cohort import RECORD_FEATURES, Cohort, frequent_records
 from tabwright.sources.tables import read_table
 from tabwright.workspace import new_folder
 
@@ -35,6 +36,25 @@ def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_predictions(spark, data_dir, "forest")
 
 
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnosis forest, summarised as the importance of each feature."""
+    model = DiagnosisModel.fit(_cohort(spark, data_dir).split_then_balance())
+    return importance_table(spark, RECORD_FEATURES, model.classifier.importances())
+
+
+def train_multiclass_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted diagnosis trees, summarised as each feature's share of their gain."""
+    model = DiagnosisModel.fit(_cohort(spark, data_dir).split_then_balance(), "boosted")
+    return importance_table(spark, RECORD_FEATURES, model.classifier.importances())
+
+
+def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model's class code and diagnosis for every new record, as a second opinion."""
+    model = DiagnosisModel.fit(_cohort(spark, data_dir).split_then_balance(), "logistic")
+    named = model.name_diagnoses(read_table(spark, data_dir, "new_patient_records"))
+    return named.select("record_id", PREDICTION, "predicted_diagnosis")
+
+
 def logistic_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """True and predicted diagnoses under one-against-rest logistic regression."""
     return _holdout_predictions(spark, data_dir, "logistic")

@@ -6,7 +6,7 @@ from tabwright.operators.activity import user_activity
 from tabwright.operators.cleaning import deduplicate
 from tabwright.operators.encoding import FEATURES
 from tabwright.operators.history import asof_event_count
-from tabwright.operators.joins import join_history
+from tabwright.operators.joins import attach_aggregate, join_history
 from tabwright.plans.conversion import features, jobs, profiles, reports
 from tabwright.plans.conversion.features import (
     PURCHASE_COUNT,
@@ -84,7 +84,7 @@ def item_buyer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_buyer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned impression with its item's buyer profile from strictly earlier purchases."""
     rows = training_rows(read_table(spark, data_dir, "impressions"))
-    return profiles.point_in_time_profiles(rows).select(
+    return attach_aggregate(rows, profiles.profiles_over_time(rows), profiles.ITEM_AND_TIME).select(
         "instance_id", "item_id", TIME, "earlier_purchases", *profiles.PROFILE
     )
 

@@ -12,6 +12,7 @@ from tabwright.plans.conversion import jobs as conversion_jobs
 from tabwright.plans.conversion.ingest import load_deliveries
 from tabwright.plans.conversion.maintenance import LogStore
 from tabwright.plans.diagnosis import jobs as diagnosis_jobs
+from tabwright.schemas import NEW_PATIENT_RECORDS
 from tabwright.sources import log_files, workbooks
 from tabwright.sources.archive import restore_binary_files, restore_text_files
 from tabwright.sources.log_files import SCORING_FOLDER, TRAINING_FOLDER, is_under
@@ -43,6 +44,12 @@ def validate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_files.validate_files(read_table(spark, data_dir, "log_lines"))
 
 
+def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that loading would quarantine, each with its reason and its text."""
+    checked = log_files.check_deliveries(read_table(spark, data_dir, "log_lines"))
+    return log_files.rejected_lines(checked)
+
+
 def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that the log files themselves suggest."""
     return log_files.infer_columns(read_table(spark, data_dir, "log_lines"))
@@ -86,6 +93,12 @@ def load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis_jobs.load_workbook_folders(spark, folders, new_folder(spark, "records"))
 
 
+def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the folder of new workbooks, read directly without storing anything."""
+    (folder,) = _restore(spark, data_dir, "workbooks", NEW_FOLDER)
+    return workbooks.read_workbooks(spark, folder, NEW_PATIENT_RECORDS)
+
+
 def infer_workbook_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that the workbooks of each folder suggest, whatever they hold."""
     # Decoding costs far more than the archive's size suggests, so its scan splits are too coarse.

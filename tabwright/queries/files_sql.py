@@ -10,8 +10,7 @@ _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 _LINES = r"""
     lines AS (
-        SELECT file_name, line_no, regexp_replace(line_text, '\r$', '') AS text,
-               string_split(text, ' ') AS fields
+        SELECT *, regexp_replace(line_text, '\r$', '') AS text, string_split(text, ' ') AS fields
         FROM log_lines
     ),
     headers AS (SELECT file_name, text AS header, fields AS names FROM lines WHERE line_no = 1)
@@ -59,6 +58,11 @@ ACCEPTED_LINES = f"""
     FROM ({_CHECKED}) WHERE outcome = 'accepted'
 """
 
+REJECTED_LINES = f"""
+    SELECT file_name, line_no, outcome AS reason, line_text
+    FROM ({_CHECKED}) WHERE outcome <> 'accepted'
+"""
+
 FILE_OUTCOMES = f"""
     SELECT file_name, missing_columns, count(outcome) AS data_lines,
            count(*) FILTER (outcome = 'bad_header') AS bad_header,

@@ -352,6 +352,13 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.prediction_table(guessed, RECORD_KEY, DIAGNOSIS, "guess")
 
 
+def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source for which the guess from the first questionnaire answer is most accurate."""
+    guessed = _with_one_answer_guess(read_table(spark, data_dir, "patient_records"))
+    trials = metrics.accuracy(guessed.dropna(subset="source"), DIAGNOSIS, "guess", by="source")
+    return metrics.best_trial(trials, "accuracy", "source")
+
+
 def _per_impression(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
     log = read_table(spark, data_dir, "impressions")
     return log.withColumns(columns).select("instance_id", *columns)

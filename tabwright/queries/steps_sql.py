@@ -180,3 +180,9 @@ ONE_ANSWER_ACCURACY = f"""
            n_correct / nullif(n_rows, 0) AS accuracy
     FROM ({ONE_ANSWER_GUESSES})
 """
+BEST_GUESSED_SOURCE = f"""
+    SELECT source, count(*) AS n_rows, count(*) FILTER (is_correct) AS n_correct,
+           n_correct / n_rows AS accuracy
+    FROM ({ONE_ANSWER_GUESSES}) JOIN patient_records USING (record_id)
+    WHERE source IS NOT NULL GROUP BY source ORDER BY accuracy DESC, source LIMIT 1
+"""

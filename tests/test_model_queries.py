@@ -81,6 +81,41 @@ def test_offline_validation_ranks_purchases_first(spark, data_dir, query):
     assert auc >= (0.65 if len(ranks) >= 500 else 0.55)
 
 
+def test_point_in_time_profiles_give_a_lower_holdout_loss(spark, data_dir):
+    honest = conversion.validate_point_in_time(spark, data_dir)
+    assert_matches_sql(honest.drop("predicted_score", "log_loss"), HOLDOUT, data_dir)
+    leaky = conversion.validate_conversion(spark, data_dir)
+    assert honest.first().log_loss < leaky.first().log_loss
+
+
+def test_calibration_bands_cover_the_holdout(spark, hostile_dir, short_boosting):
+    bands = conversion.score_probability(spark, hostile_dir).toPandas()
+    labels = table(HOLDOUT, hostile_dir).is_trade
+    assert bands.n_rows.sum() == len(labels)
+    assert (bands.n_rows * bands.observed_rate).sum() == pytest.approx(labels.sum())
+    assert (bands.mean_probability - bands.band_start).between(0, 0.05).all()
+
+
+def test_constant_features_have_no_importance(spark, hostile_dir, short_boosting):
+    shares = dict(conversion.train_binary_gbt(spark, hostile_dir).collect())
+    assert len(shares) == 29 and sum(shares.values()) == pytest.approx(1)
+    assert shares["item_brand_id"] == shares["shop_star_level"] == 0
+
+
+@pytest.mark.parametrize("query", [diagnosis.train_random_forest, diagnosis.train_multiclass_gbt])
+def test_the_only_telling_answer_is_the_most_important(spark, hostile_dir, query):
+    shares = dict(query(spark, hostile_dir).collect())
+    assert sum(shares.values()) == pytest.approx(1)
+    assert shares["score_2"] > shares["score_1"] > shares["score_3"] == 0
+
+
+def test_every_awkward_record_gets_a_class(spark, hostile_dir):
+    named = diagnosis.predict_class(spark, hostile_dir).toPandas()
+    new = pd.read_parquet(f"{hostile_dir}/new_patient_records.parquet")
+    assert sorted(named.record_id) == sorted(new.record_id)
+    assert set(named.predicted_diagnosis) <= set(outpatient_forms(hostile_dir).diagnosis)
+
+
 def test_every_new_impression_gets_a_plausible_score(spark, data_dir):
     assert_scores_follow_the_log(conversion.score_conversions(spark, data_dir).toPandas(), data_dir)
 

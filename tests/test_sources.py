@@ -159,6 +159,8 @@ def test_loaded_workbooks_equal_the_records_they_were_made_from(spark, hostile_d
 
     records = values(spark.read.parquet(f"{hostile_dir}/patient_records.parquet"))
     assert values(originals, *PATIENT_RECORDS.names) == [tuple(map(as_cell, r)) for r in records]
+    new_ids = [record_id for record_id, *_ in records[::5]]
+    assert values(files.read_workbooks(spark, hostile_dir), "record_id") == new_ids
 
 
 def test_workbook_columns_are_inferred_from_all_cells(spark, tmp_path):

@@ -25,6 +25,7 @@ from tests.support import assert_matches_sql
 STATEMENTS = {
     files.load_impression_log: files_sql.ACCEPTED_LINES,
     files.validate_log_files: files_sql.FILE_OUTCOMES,
+    files.rejected_log_lines: files_sql.REJECTED_LINES,
     files.infer_log_schema: files_sql.INFERRED_LOG_COLUMNS,
     files.log_files_to_feature_table: files_sql.FEATURES_OF_FILES,
     files.merge_log_deliveries: files_sql.MERGED_LOG,
@@ -110,6 +111,7 @@ STATEMENTS = {
     steps.log_loss: steps_sql.SHOP_RATE_LOSS,
     steps.accuracy: steps_sql.ONE_ANSWER_ACCURACY,
     steps.prediction_table: steps_sql.ONE_ANSWER_GUESSES,
+    steps.best_trial: steps_sql.BEST_GUESSED_SOURCE,
 }
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
