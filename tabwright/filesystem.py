@@ -38,10 +38,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
-    system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in a folder; none if it does not exist."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location)]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int | None:

@@ -7,7 +7,6 @@ directly. Queries that run a file job restore it to files first and hand the job
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import filesystem
-from tabwright.operators.projection import spread
 from tabwright.plans.conversion import jobs as conversion_jobs
 from tabwright.plans.conversion.ingest import load_deliveries
 from tabwright.plans.conversion.maintenance import LogStore
@@ -16,7 +15,7 @@ from tabwright.schemas import NEW_PATIENT_RECORDS
 from tabwright.sources import log_files, workbooks
 from tabwright.sources.archive import restore_binary_files, restore_text_files
 from tabwright.sources.log_files import SCORING_FOLDER, TRAINING_FOLDER, is_under
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import read_table, read_table_spread
 from tabwright.sources.workbooks import LABELLED_FOLDER, NEW_FOLDER
 from tabwright.workspace import new_folder
 
@@ -41,18 +40,18 @@ def load_impression_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log file's missing columns, and how many of its lines would be rejected and why."""
-    return log_files.validate_files(read_table(spark, data_dir, "log_lines"))
+    return log_files.validate_files(read_table_spread(spark, data_dir, "log_lines"))
 
 
 def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that loading would quarantine, each with its reason and its text."""
-    checked = log_files.check_deliveries(read_table(spark, data_dir, "log_lines"))
+    checked = log_files.check_deliveries(read_table_spread(spark, data_dir, "log_lines"))
     return log_files.rejected_lines(checked)
 
 
 def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that the log files themselves suggest."""
-    return log_files.infer_columns(read_table(spark, data_dir, "log_lines"))
+    return log_files.infer_columns(read_table_spread(spark, data_dir, "log_lines"))
 
 
 def log_files_to_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +100,7 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_workbook_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that the workbooks of each folder suggest, whatever they hold."""
-    # Decoding costs far more than the archive's size suggests, so its scan splits are too coarse.
-    files = spread(read_table(spark, data_dir, "workbooks"))
+    files = read_table_spread(spark, data_dir, "workbooks")
     return workbooks.infer_columns(workbooks.sheet_rows(files))
 
 

@@ -22,7 +22,7 @@ from tabwright.plans.conversion.log import (
 )
 from tabwright.plans.conversion.validation import split_by_day
 from tabwright.sources.stored import store_sides
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import read_table, read_table_spread
 from tabwright.workspace import new_folder
 
 
@@ -67,14 +67,14 @@ def local_time_columns(spark: SparkSession, data_dir: str, tz: str = "Asia/Shang
 def export_parsed_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three packed columns as arrays, after a round trip through comma-separated text."""
     lists = parsed_lists()
-    parsed = read_table(spark, data_dir, "impressions").withColumns(lists)
+    parsed = read_table_spread(spark, data_dir, "impressions").withColumns(lists)
     return publish_text_table(parsed.select("instance_id", *lists), new_folder(spark, "lists"))
 
 
 def search_item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the shown item's categories and properties the search was guessed to mean."""
     categories, properties = ITEM_LISTS
-    return read_table(spark, data_dir, "impressions").select(
+    return read_table_spread(spark, data_dir, "impressions").select(
         "instance_id",
         "item_id",
         category_match(categories, GUESSES).alias("category_match"),

@@ -43,15 +43,16 @@ def restore_text_files(
         .withColumn("content", F.concat(skipped, "line_text", F.lit("\n")).cast("binary"))
         .sortWithinPartitions("name", "line_no")
     )
-    _write_chunks(chunks, folder)
+    _write_chunks(chunks, folder, compression="detect")
 
 
 def restore_binary_files(files: DataFrame, folder: str) -> None:
     """Write a table of ``file_name`` and ``file_bytes`` as one file per row."""
-    _write_chunks(files.withColumnsRenamed({"file_name": "name", "file_bytes": "content"}), folder)
+    chunks = files.withColumnsRenamed({"file_name": "name", "file_bytes": "content"})
+    _write_chunks(chunks, folder, compression=None)
 
 
-def _write_chunks(chunks: DataFrame, folder: str) -> None:
+def _write_chunks(chunks: DataFrame, folder: str, compression: str | None) -> None:
     """Write each run of adjacent rows with one ``name`` as a file of their ``content``."""
     filesystem.make_folder(chunks.sparkSession, folder)
     uri = quote(filesystem.qualify(chunks.sparkSession, folder), safe="/:@")
@@ -61,22 +62,24 @@ def _write_chunks(chunks: DataFrame, folder: str) -> None:
         system, root = FileSystem.from_uri(uri)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for name, run in itertools.groupby(rows, key=lambda row: row[0]):
-            _write_file(system, root, name, (content for _, content in run))
+            _write_file(system, root, name, (content for _, content in run), compression)
         yield from ()
 
     writes = chunks.select("name", "content").mapInArrow(write, "name string")
     writes.write.save(format="noop", mode="append")
 
 
-def _write_file(system: FileSystem, root: str, name: str, parts: Iterable[bytes]) -> None:
+def _write_file(
+    system: FileSystem, root: str, name: str, parts: Iterable[bytes], compression: str | None
+) -> None:
     # Such names would leave the folder, or be hidden from the jobs that read it.
     if any(not step or step[0] in "._" for step in name.split("/")):
         raise ValueError(f"cannot restore a file under the name {name!r}")
     path = posixpath.join(root, name)
-    folder = posixpath.dirname(path)
-    draft = posixpath.join(folder, f".{uuid.uuid4().hex}")
+    folder, extension = posixpath.dirname(path), posixpath.splitext(path)[1]
+    draft = posixpath.join(folder, f".{uuid.uuid4().hex}{extension}")
     system.create_dir(folder)
-    with system.open_output_stream(draft, buffer_size=2**20) as stream:
+    with system.open_output_stream(draft, compression, buffer_size=2**20) as stream:
         for part in parts:
             stream.write(part)
     system.move(draft, path)

@@ -1,8 +1,8 @@
 """Job outputs that can be rerun, resumed and updated safely.
 
-Every write goes to a new ``commit=N`` folder and counts once its marker file is there. A stopped
-job leaves only an unmarked folder, which readers ignore. Nothing is overwritten or deleted, so a
-job can read a table while it writes the next version. A folder takes one application at a time.
+Every write goes to a new ``commit=N`` folder and counts once ``_done`` holds its marker. A
+stopped job leaves only an unmarked folder, which readers ignore. Nothing is overwritten or deleted,
+so a job can read a table while it writes the next version. A folder takes one writer at a time.
 """
 
 import json
@@ -24,7 +24,7 @@ from tabwright.operators.splitting import Split
 COMMIT = "commit"
 _LAYOUT = "_layout.json"
 _LABEL = re.compile(r"[\w-]*")
-_MARKER = re.compile(rf"/{COMMIT}=(\d+)/_DONE\.(full|delta)\.({_LABEL.pattern})$")
+_MARKER = re.compile(rf"(\d+)\.({_LABEL.pattern})\.(full|delta)")
 
 
 class Commit(NamedTuple):
@@ -41,13 +41,20 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._last_claimed = 0
-        self._claim_lock = threading.Lock()
+        self._commits: list[Commit] = []
+        self._last_number = 0
+        self._lock = threading.RLock()
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        markers = map(_MARKER.search, filesystem.glob(self.spark, f"{self._folder('*')}/_DONE.*"))
-        return sorted(Commit(int(m[1]), m[2] == "full", m[3]) for m in markers if m)
+        with self._lock:
+            # A stream makes many commits, so they are listed again only after someone else's.
+            if not self._commits or self._is_taken(self._last_number + 1):
+                names = filesystem.list_names(self.spark, f"{self.path}/_done")
+                markers = filter(None, map(_MARKER.fullmatch, names))
+                self._commits = [Commit(int(m[1]), m[3] == "full", m[2]) for m in markers]
+                self._last_number = max([self._last_number, *(c.number for c in self._commits)])
+            return sorted(self._commits)
 
     def labels(self) -> set[str]:
         """The batches that have been applied."""
@@ -65,23 +72,30 @@ class OutputFolder:
         """Give the block a new folder to write, and mark it finished if the block succeeds."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        with self._claim_lock:
-            taken = filesystem.glob(self.spark, self._folder("*"))
-            numbers = [int(folder.rpartition("=")[2]) for folder in taken]
-            self._last_claimed = max([self._last_claimed, *numbers]) + 1
-            folder = self._folder(self._last_claimed)
-        yield folder
+        with self._lock:
+            self.commits()
+            number = self._last_number + 1
+            while self._is_taken(number):
+                number += 1
+            self._last_number = number
+        yield self._folder(number)
         kind = "full" if is_full else "delta"
-        filesystem.write_text(self.spark, f"{folder}/_DONE.{kind}.{label}")
+        with self._lock:
+            filesystem.write_text(self.spark, f"{self.path}/_done/{number}.{label}.{kind}")
+            self._commits.append(Commit(number, is_full, label))
 
-    def _folder(self, number: int | str) -> str:
+    def _is_taken(self, number: int) -> bool:
+        return filesystem.exists(self.spark, self._folder(number))
+
+    def _folder(self, number: int) -> str:
         return f"{self.path}/{COMMIT}={number}"
 
 
 class StoredTable(OutputFolder):
     """A Parquet table that can be replaced, appended to or, given ``keys``, upserted.
 
-    A write whose label has been applied before is skipped, which makes replayed batches harmless.
+    A write whose label has been applied before is skipped and returns ``False``, which makes
+    replayed batches harmless.
     """
 
     def __init__(
@@ -103,15 +117,15 @@ class StoredTable(OutputFolder):
             with self.new_commit() as folder:
                 self._write_layout(folder, schema)
 
-    def replace(self, df: DataFrame, label: str = "") -> None:
+    def replace(self, df: DataFrame, label: str = "") -> bool:
         """Make ``df`` the whole content of the table."""
-        self._write(df, label, is_full=True)
+        return self._write(df, label, is_full=True)
 
-    def append(self, df: DataFrame, label: str = "") -> None:
+    def append(self, df: DataFrame, label: str = "") -> bool:
         """Add the rows of ``df``."""
-        self._write(df, label, is_full=False)
+        return self._write(df, label, is_full=False)
 
-    def upsert(self, df: DataFrame, label: str = "") -> None:
+    def upsert(self, df: DataFrame, label: str = "") -> bool:
         """Let the rows of ``df`` take the place of all stored rows with their non-null keys.
 
         Only ``df`` is written and readers skip the older rows. After ``compact_after`` upserts
@@ -119,9 +133,10 @@ class StoredTable(OutputFolder):
         """
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
-        self._write(df, label, is_full=False)
+        is_written = self._write(df, label, is_full=False)
         if len(self._live_commits()) > self.compact_after:
             self.replace(self.read())
+        return is_written
 
     def read(self) -> DataFrame:
         """The table's present content."""
@@ -138,15 +153,16 @@ class StoredTable(OutputFolder):
         """Just the rows that the given commits wrote."""
         return self._scan(commits).drop(COMMIT)
 
-    def _write(self, df: DataFrame, label: str, is_full: bool) -> None:
-        if label and label in self.labels():
-            return
+    def _write(self, df: DataFrame, label: str, is_full: bool) -> bool:
+        if label in self.labels():
+            return False
         if self.partition_by:
             # Otherwise every task would leave a small file in every partition.
             df = df.hint("rebalance", self.partition_by)
         with self.new_commit(label, is_full) as folder:
             df.write.parquet(folder, partitionBy=self.partition_by)
             self._write_layout(folder, df.schema)
+        return True
 
     def _write_layout(self, folder: str, schema: T.StructType) -> None:
         layout = {"schema": schema.jsonValue(), "keys": self.keys}

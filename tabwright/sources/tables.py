@@ -8,3 +8,13 @@ from tabwright.schemas import TABLES, conform
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table and check it against its declared schema."""
     return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name])
+
+
+def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table` for costly work on each row that no shuffle precedes.
+
+    A small table may be a single row group, which only one task can read, so its rows are dealt
+    out to all cores. A table with more splits than cores is left as it is.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores else table

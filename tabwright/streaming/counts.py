@@ -33,7 +33,7 @@ def track_user_activity(job: StreamJob, tz: str = "UTC") -> StreamingQuery:
     )
     hours = days.select("user_id", "day", F.posexplode("hours").alias("hour", HOURLY), DAILY)
     table = job.table(keys=["user_id", "day", "hour"])
-    return job.for_each_batch(hours.where(F.col(HOURLY) > 0), table.upsert, has_state=True)
+    return job.write_stateful(hours.where(F.col(HOURLY) > 0), table.upsert)
 
 
 def track_prior_purchases(job: StreamJob) -> StreamingQuery:

@@ -1,5 +1,8 @@
 """Taking in the impression log as it is delivered."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,13 +27,14 @@ def ingest_log_files(job: StreamJob) -> StreamingQuery:
 
     Lines that do not fit go to the job's ``quarantine`` table and never stop the stream.
     """
+    accepted, quarantine = job.table(), job.table(QUARANTINE)
+    accepted.create(ACCEPTED_ROWS)
 
     def store(scanned: DataFrame, label: str) -> None:
         with cached(check_deliveries(number_lines(scanned, job.inbox))) as checked:
-            job.table(QUARANTINE).append(rejected_lines(checked), label)
-            job.table().append(accepted_rows(checked), label)
+            quarantine.append(rejected_lines(checked), label)
+            accepted.append(accepted_rows(checked), label)
 
-    job.table().create(ACCEPTED_ROWS)
     return job.for_each_batch(scan_text(job.reader(), job.inbox), store)
 
 
@@ -40,9 +44,16 @@ def clean_impressions(job: StreamJob) -> StreamingQuery:
     No watermark can bound that state, so it is kept small: only complete rows enter it, each as
     a 32-byte digest.
     """
-    rows = job.read_parquet(IMPRESSIONS).withColumn("_digest", _row_digest(IMPRESSIONS))
-    first_seen = complete_rows(rows).dropDuplicates(["_digest"]).drop("_digest")
-    return job.for_each_batch(first_seen, job.table().append, has_state=True)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch["_digest"].to_pandas().duplicated().to_numpy())
+
+    arrivals = job.read_parquet(IMPRESSIONS).withColumn("_digest", _row_digest(IMPRESSIONS))
+    # A stream's dropDuplicates shuffles every copy of a row to one task, so most go beforehand.
+    rows = complete_rows(arrivals).mapInArrow(thin_out, arrivals.schema)
+    first_seen = rows.dropDuplicates(["_digest"]).drop("_digest")
+    return job.write_stateful(first_seen, job.table().append)
 
 
 def _row_digest(schema: T.StructType) -> Column:

@@ -36,7 +36,7 @@ class StreamJob:
         return self.reader().schema(schema).parquet(self.inbox, recursiveFileLookup=True)
 
     def for_each_batch(
-        self, stream: DataFrame, store: Callable[[DataFrame, str], None], has_state: bool = False
+        self, stream: DataFrame, store: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
         """Start or resume the stream, calling ``store`` with each batch's new or changed rows.
 
@@ -45,18 +45,25 @@ class StreamJob:
         """
 
         def handle(batch: DataFrame, number: int) -> None:
-            label = f"batch-{number}"
-            if has_state and label in self.table().labels():
-                # The rows are stored already, but Spark advances its state only if they are read.
-                batch.write.save(format="noop", mode="append")
-                return
             with scratch_scope():
-                store(batch, label)
+                store(batch, f"batch-{number}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.output_folder}/checkpoint")
 
+    def write_stateful(
+        self, stream: DataFrame, write: Callable[[DataFrame, str], bool]
+    ) -> StreamingQuery:
+        """:meth:`for_each_batch` for a stream with state, into a table's append or upsert."""
+
+        def store(batch: DataFrame, label: str) -> None:
+            if not write(batch, label):
+                # The rows are stored already, but Spark advances its state only if they are read.
+                batch.write.save(format="noop", mode="append")
+
+        return self.for_each_batch(stream, store)
+
     def table(self, name: str = RESULT, keys: Sequence[str] = ()) -> StoredTable:
         """One of the job's tables."""
         return StoredTable(self.spark, f"{self.output_folder}/{name}", keys)

@@ -26,23 +26,23 @@ _DIAGNOSES = "file_name string, sheet_row int, record_id bigint, predicted_diagn
 
 def enrich_impressions(job: StreamJob, statistics_folder: str) -> StreamingQuery:
     """Append new impressions with their purchase history, buyer profile and search matches."""
-    statistics = TrainingStatistics.load(job.spark, statistics_folder)
+    statistics, result = TrainingStatistics.load(job.spark, statistics_folder), job.table()
 
     def store(batch: DataFrame, label: str) -> None:
         rows = statistics.with_arrival_features(batch)
-        job.table().append(rows.select("instance_id", *USER_AND_ITEM, TIME, *ENRICHMENTS), label)
+        result.append(rows.select("instance_id", *USER_AND_ITEM, TIME, *ENRICHMENTS), label)
 
     return job.for_each_batch(job.read_parquet(NEW_IMPRESSIONS), store)
 
 
 def score_impressions(job: StreamJob, model_folder: str) -> StreamingQuery:
     """Append the purchase probability of new impressions."""
-    model = PurchaseModel.load(job.spark, model_folder)
+    model, result = PurchaseModel.load(job.spark, model_folder), job.table()
     if not model.scores_on_arrival():
         raise ValueError("this model uses activity counts, which would depend on batch boundaries")
 
     def store(batch: DataFrame, label: str) -> None:
-        job.table().append(model.score(batch).select("instance_id", TIME, SCORE), label)
+        result.append(model.score(batch).select("instance_id", TIME, SCORE), label)
 
     return job.for_each_batch(job.read_parquet(NEW_IMPRESSIONS), store)
 
@@ -54,14 +54,14 @@ def classify_workbooks(job: StreamJob, model_folder: str) -> StreamingQuery:
     holds a file of no bytes, so those are listed whenever the job starts.
     """
     model = load_forest(job.spark, model_folder)
-    job.table().create(T.StructType.fromDDL(_DIAGNOSES))
-    unusable = job.table(UNUSABLE)
+    result, unusable = job.table(), job.table(UNUSABLE)
+    result.create(T.StructType.fromDDL(_DIAGNOSES))
 
     def store(files: DataFrame, label: str) -> None:
         checked = workbooks.check_workbooks(files, NEW_PATIENT_RECORDS)
         unusable.append(workbooks.unusable_input(checked), label)
         named = model.name_diagnoses(workbooks.accepted_records(checked))
-        job.table().append(named.select(*SHEET_KEY, "record_id", "predicted_diagnosis"), label)
+        result.append(named.select(*SHEET_KEY, "record_id", "predicted_diagnosis"), label)
 
     empty = workbooks.empty_files(job.spark, job.inbox)
     if unusable.commits():

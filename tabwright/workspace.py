@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.filesystem import locate
 
 _SETTING = "spark.checkpoint.dir"
+# A row group is the least that a task can read, so small ones let later stages balance their work.
+_ROW_GROUP_BYTES = 16 * 2**20
+
 _setup_lock = threading.Lock()
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 
@@ -53,7 +56,7 @@ def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) ->
     """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
     system, location = locate(spark, path)
     made = _made_in_scope.get()
     if made is None:

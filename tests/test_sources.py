@@ -36,7 +36,7 @@ def test_line_numbers_run_on_across_file_splits(spark, tmp_path, configure):
 
 
 def test_a_long_file_is_restored_in_pieces_and_read_as_one(spark, tmp_path):
-    rows = [("a/b.txt", number, f"é {number}") for number in range(2, 40) if number % 10 != 1]
+    rows = [("a/b.txt.gz", number, f"é {number}") for number in range(2, 40) if number % 10 != 1]
     archive.restore_text_files(spark.createDataFrame(rows, LOG_LINES), str(tmp_path), 10)
     assert len(list((tmp_path / "a").iterdir())) == 4
     assert values(read_lines(spark, str(tmp_path)).where("line_text <> ''")) == rows

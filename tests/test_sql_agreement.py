@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL, row for row."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tabwright.queries import (
@@ -113,14 +115,23 @@ STATEMENTS = {
     steps.prediction_table: steps_sql.ONE_ANSWER_GUESSES,
     steps.best_trial: steps_sql.BEST_GUESSED_SOURCE,
 }
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_on_typical_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, hostile_dir):
+    """Start the selected comparisons side by side, as one small query leaves most cores idle."""
+    folders = {"typical": data_dir, "hostile": hostile_dir}
+
+    def compare(query, tables):
+        assert_matches_sql(query(spark, folders[tables]), STATEMENTS[query], folders[tables])
+
+    pool = ThreadPoolExecutor(4)
+    selected = (item for item in request.session.items if item.module is request.module)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_hostile_tables(spark, hostile_dir, query):
-    assert_matches_sql(query(spark, hostile_dir), STATEMENTS[query], hostile_dir)
+@pytest.mark.parametrize("tables", ["typical", "hostile"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_agrees_with_its_sql(request, comparisons, query, tables):
+    comparisons[request.node].result()

@@ -28,9 +28,10 @@ def crash_and_resume(job, monkeypatch):
     write = StoredTable._write
 
     def write_and_stop(table, df, label, is_full):
-        write(table, df, label, is_full)
+        is_written = write(table, df, label, is_full)
         if label:
             raise InterruptedError("stopped for the test")
+        return is_written
 
     def run(start):
         with monkeypatch.context() as patch:
