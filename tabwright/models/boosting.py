@@ -38,7 +38,7 @@ from tabwright.models.tree_arrays import (
     histograms,
 )
 from tabwright.operators.encoding import FEATURES, categorical_features, feature_names
-from tabwright.workspace import materialize, scratch_scope, shared_root
+from tabwright.workspace import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ cloudpickle.register_pickle_by_value(tree_arrays)
 _ROWS_FOR_EDGES = 20_000
 # Work is counted in histogram updates per pass: rows x features x growing trees.
 _UPDATES_PER_BLOCK = 2_000_000
-_LEAST_UPDATES_PER_TASK = 1_500_000
+_LEAST_UPDATES_PER_TASK = 2_500_000
 _MOST_UPDATES_PER_TASK = 500_000_000
 _SUMS_PER_REDUCER = 16
 _PASSES_BETWEEN_CACHING = 4
@@ -102,7 +102,8 @@ class BoostedTrees(Model):
         """Everything that :meth:`from_json` needs to give the very same predictions."""
         state = {
             "names": self.names,
-            "binning": asdict(self.binning),
+            "edges": self.binning.edges,
+            "is_categorical": self.binning.is_categorical,
             "prior": self.prior,
             "rounds": [asdict(round_) for round_ in self.rounds],
         }
@@ -112,12 +113,11 @@ class BoostedTrees(Model):
     def from_json(cls, text: str) -> "BoostedTrees":
         """Restore what :meth:`to_json` wrote."""
         state = json.loads(text)
-        edges = [np.array(edges) for edges in state["binning"]["edges"]]
         rounds = [
             Round(**{key: np.array(v) if isinstance(v, list) else v for key, v in fields.items()})
             for fields in state["rounds"]
         ]
-        binning = Binning(edges, state["binning"]["is_categorical"])
+        binning = Binning([np.array(edges) for edges in state["edges"]], state["is_categorical"])
         return cls(state["names"], binning, np.array(state["prior"]), rounds)
 
 
@@ -246,7 +246,6 @@ def _pack_blocks(
 
     packed = examples.repartition(tasks).mapInArrow(pack, "block binary")
     blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
-    shared_root(spark)
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
     blocks.count()
     return blocks
@@ -254,7 +253,6 @@ def _pack_blocks(
 
 def _boost(blocks: RDD, binning: Binning, outputs: int, settings: BoostingSettings) -> list[Round]:
     """Run the passes, and release the blocks at the end."""
-    widths, candidates = binning.widths(), binning.candidate_splits()
     finished: list[Round] = []
     growing: list[Round] = []
     in_margins = passes = 0
@@ -271,13 +269,13 @@ def _boost(blocks: RDD, binning: Binning, outputs: int, settings: BoostingSettin
                 in_margins = len(finished)
                 if passes % _PASSES_BETWEEN_CHECKPOINTS == 0:
                     blocks.checkpoint()
-            sums = _sum_histograms(blocks, finished[in_margins:], growing, widths, settings)
+            sums = _sum_histograms(blocks, finished[in_margins:], growing, binning, settings)
             if previous is not blocks:
                 previous.unpersist()
 
-            ends = np.cumsum([outputs * 2**round_.levels for round_ in growing])
-            for round_, own_sums in zip(growing, np.split(sums, ends[:-1], axis=1)):
-                grow_level(round_, own_sums, candidates, widths, settings)
+            ends = np.cumsum([round_.open_nodes() for round_ in growing])
+            for round_, own_sums in zip(growing, np.split(sums, ends[:-1])):
+                grow_level(round_, own_sums, binning, settings)
             if growing[0].levels == settings.depth:
                 finished.append(growing.pop(0))
     finally:
@@ -289,12 +287,15 @@ def _sum_histograms(
     blocks: RDD,
     unapplied: list[Round],
     growing: list[Round],
-    widths: list[int],
+    binning: Binning,
     settings: BoostingSettings,
 ) -> np.ndarray:
     """Make one pass. With many tasks, their sums are added up on the executors in stages."""
-    partial_sums = blocks.map(
-        lambda block: histograms(add_rounds(block, unapplied), growing, widths, settings)
-    )
+    first_bins = binning.first_bins
+
+    def sum_partition(own_blocks: Iterator[dict]) -> Iterator[np.ndarray]:
+        current = (add_rounds(block, unapplied) for block in own_blocks)
+        yield histograms(current, growing, first_bins, settings)
+
     stages = math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_REDUCER))
-    return partial_sums.treeReduce(np.add, stages)
+    return blocks.mapPartitions(sum_partition).treeReduce(np.add, stages)

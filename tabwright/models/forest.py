@@ -23,7 +23,7 @@ SEED = 36
 # Trees grow until their leaves are pure, within MLlib's greatest depth. A leaf must hold this
 # share of the weight, which is no limit up to a million rows and bounds the model beyond that.
 _MAX_DEPTH = 30
-_LEAST_LEAF_SHARE = 2.0**-20
+LEAST_LEAF_SHARE = 2.0**-20
 # Every task keeps statistics for all open nodes, so few, large partitions are the fastest.
 _ROWS_PER_TASK = 8_000
 
@@ -72,7 +72,13 @@ class ForestInput:
         rows = self.rows.withColumn("_weight", weight.cast("double"))
         return ForestInput(rows.where("_weight > 0"), self.is_empty)
 
-    def grow(self, trees: int, seed: int, bootstrap: bool = True) -> Forest:
+    def grow(
+        self,
+        trees: int,
+        seed: int,
+        bootstrap: bool = True,
+        least_leaf_share: float = LEAST_LEAF_SHARE,
+    ) -> Forest:
         """Fit unpruned trees that try the square root of the features at each node."""
         classifier = RandomForestClassifier(
             featuresCol="_vector",
@@ -86,7 +92,7 @@ class ForestInput:
             bootstrap=bootstrap,
             featureSubsetStrategy="sqrt",
             maxDepth=_MAX_DEPTH,
-            minWeightFractionPerNode=_LEAST_LEAF_SHARE,
+            minWeightFractionPerNode=least_leaf_share,
             # Otherwise the growing trees would be sent to the tasks again at every level.
             cacheNodeIds=True,
             checkpointInterval=-1,
@@ -131,10 +137,14 @@ def train_random_forest(
     seed: int = SEED,
     weight: str | None = None,
     id_cols: Sequence[str] = (),
+    least_leaf_share: float = LEAST_LEAF_SHARE,
 ) -> Forest:
-    """Fit on the assembled ``features`` of ``df`` and its class codes in ``label``."""
+    """Fit on the assembled ``features`` of ``df`` and its class codes in ``label``.
+
+    The cost follows the number of nodes, so raise ``least_leaf_share`` for many millions of rows.
+    """
     with forest_input(df, label, weight, id_cols) as examples:
-        return examples.grow(trees, seed)
+        return examples.grow(trees, seed, least_leaf_share=least_leaf_share)
 
 
 def out_of_bag_votes(

@@ -1,9 +1,11 @@
 """The array arithmetic of boosting: what a task computes on a block, and what follows from sums.
 
 Features are binned to bytes and laid out as ``(feature, row)``. Margins and gradients are laid
-out as ``(output, row)``, with one output for two classes and otherwise one per class.
+out as ``(output, row)``, with one output for two classes and otherwise one per class. A gradient
+and its hessian are always summed together, so they travel as one complex number.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,12 +38,21 @@ class BoostingSettings:
             raise ValueError("depth must be 1 to 8 and max_bins 2 to 256, as both index by a byte")
 
 
-@dataclass(frozen=True)
 class Binning:
     """Each feature's sorted bin edges, or its categories; any other category shares a last bin."""
 
-    edges: list[np.ndarray]
-    is_categorical: list[bool]
+    def __init__(self, edges: list[np.ndarray], is_categorical: list[bool]):
+        self.edges, self.is_categorical = edges, is_categorical
+        # Where each feature starts when all bins are laid end to end, and lastly their number.
+        self.first_bins = np.cumsum([0, *(len(own) + 1 for own in edges)])
+        # Every split as (feature, low, high): all bins above an edge, or one category.
+        self.candidate_splits = np.transpose(
+            [
+                (feature, edge, edge) if is_categorical[feature] else (feature, edge + 1, last)
+                for feature, last in enumerate(map(len, edges))
+                for edge in range(last)
+            ]
+        )
 
     def apply(self, features: pa.ListArray) -> np.ndarray:
         """Bin a column of feature arrays."""
@@ -53,19 +64,6 @@ class Binning:
                 bins[feature, ~np.isin(values[feature], edges)] = len(edges)
         return bins
 
-    def widths(self) -> list[int]:
-        """The number of bins of each feature."""
-        return [len(edges) + 1 for edges in self.edges]
-
-    def candidate_splits(self) -> np.ndarray:
-        """Every split as ``(feature, low, high)``: all bins above an edge, or one category."""
-        splits = [
-            (feature, edge, edge) if self.is_categorical[feature] else (feature, edge + 1, last)
-            for feature, last in enumerate(map(len, self.edges))
-            for edge in range(last)
-        ]
-        return np.array(splits).T
-
 
 @dataclass
 class Round:
@@ -91,6 +89,10 @@ class Round:
         low, high = np.ones(shape, np.uint8), np.zeros(shape, np.uint8)
         return cls(number, 0, np.zeros(shape, np.intp), low, high, np.zeros(shape), np.zeros(shape))
 
+    def open_nodes(self) -> int:
+        """How many nodes, over all trees, wait for a split."""
+        return len(self.feature) * 2**self.levels
+
     def route(self, bins: np.ndarray) -> np.ndarray:
         """Where each row stands below the levels grown so far, counted from the left."""
         # Testing every node of a level on whole byte arrays beats looking up each row's own.
@@ -116,26 +118,25 @@ def add_rounds(block: dict, finished: list[Round]) -> dict:
 
 
 def histograms(
-    block: dict, growing: list[Round], widths: list[int], settings: BoostingSettings
+    blocks: Iterable[dict], growing: list[Round], first_bins: np.ndarray, settings: BoostingSettings
 ) -> np.ndarray:
-    """Sum gradients and hessians by open node and bin, giving ``(2, node, bin)``.
+    """Sum the derivatives of some blocks by ``(node, bin)``.
 
-    Nodes run through the growing rounds and their trees, and bins through the features.
+    Nodes run through the growing rounds, their trees and their open level. Bins run through the
+    features, as ``first_bins`` lays them out.
     """
-    derivatives = _derivatives(block)
-    nodes, weights, n_nodes = [], [], 0
-    for round_ in growing:
-        firsts = n_nodes + 2**round_.levels * np.arange(len(round_.feature))[:, None]
-        nodes.append(firsts + round_.route(block["bins"]))
-        weights.append(derivatives * _is_drawn(block["keys"], round_.number, settings))
-        n_nodes += 2**round_.levels * len(round_.feature)
-    nodes, weights = np.concatenate(nodes), np.concatenate(weights, axis=1).reshape(2, -1)
-
-    sums = []
-    for bins, width in zip(block["bins"], widths):
-        cells = (nodes + bins * np.intp(n_nodes)).ravel()
-        sums.append([np.bincount(cells, w, width * n_nodes).reshape(width, -1) for w in weights])
-    return np.concatenate(sums, axis=1).transpose(0, 2, 1)
+    first_nodes = np.cumsum([0, *(round_.open_nodes() for round_ in growing)])
+    sums = np.zeros(first_nodes[-1] * first_bins[-1], complex)
+    for block in blocks:
+        derivatives = _derivatives(block)
+        for round_, first_node in zip(growing, first_nodes):
+            rows = _drawn_rows(block["keys"], round_.number, settings)
+            bins, drawn = block["bins"].take(rows, axis=1), derivatives.take(rows, axis=1).ravel()
+            trees = np.arange(first_node, first_node + round_.open_nodes(), 2**round_.levels)
+            node_cells = (trees[:, None] + round_.route(bins)) * first_bins[-1]
+            for feature_bins, first_bin in zip(bins, first_bins):
+                np.add.at(sums[first_bin:], (node_cells + feature_bins).ravel(), drawn)
+    return sums.reshape(first_nodes[-1], -1)
 
 
 def _derivatives(block: dict) -> np.ndarray:
@@ -149,40 +150,38 @@ def _derivatives(block: dict) -> np.ndarray:
         probability, target = odds / odds.sum(axis=0), labels == np.arange(outputs)[:, None]
         # All classes step at once although softmax has one degree of freedom fewer.
         damping = outputs / (outputs - 1)
-    both = np.stack([probability - target, damping * probability * (1 - probability)])
+    both = (probability - target) + 1j * (damping * probability * (1 - probability))
     return np.rint(both * (block["weights"] / _GRID)) * _GRID
 
 
-def _is_drawn(keys: np.ndarray, number: int, settings: BoostingSettings) -> np.ndarray | bool:
+def _drawn_rows(keys: np.ndarray, number: int, settings: BoostingSettings) -> np.ndarray:
     """Choose a round's rows by multiply-shift hashing of their random keys."""
     if settings.row_share == 1:
-        return True
+        return np.arange(len(keys))
     multiplier = np.random.default_rng([settings.seed, number]).integers(2**64, dtype=np.uint64)
-    return keys * (multiplier | np.uint64(1)) < np.uint64(settings.row_share * 2.0**64)
+    return np.flatnonzero(keys * (multiplier | 1) < np.uint64(settings.row_share * 2.0**64))
 
 
 def grow_level(
-    round_: Round,
-    sums: np.ndarray,
-    candidates: np.ndarray,
-    widths: list[int],
-    settings: BoostingSettings,
+    round_: Round, sums: np.ndarray, binning: Binning, settings: BoostingSettings
 ) -> None:
     """Give each open node of a round its best split, and after the last level its leaves."""
-    feature, low, high = candidates
+    (feature, low, high), first_bins = binning.candidate_splits, binning.first_bins
     outputs, nodes = len(round_.feature), slice(2**round_.levels, 2 ** (round_.levels + 1))
-    running = np.zeros((2, outputs, 2**round_.levels, sum(widths) + 1))
-    np.cumsum(sums.reshape(*running.shape[:3], -1), axis=-1, out=running[..., 1:])
-    first_bin = np.cumsum([0, *widths])[feature]
-    whole = running[..., widths[0], None]
-    right = running[..., first_bin + high + 1] - running[..., first_bin + low]
+    running = np.zeros((outputs, 2**round_.levels, first_bins[-1] + 1), complex)
+    np.cumsum(sums.reshape(outputs, 2**round_.levels, -1), axis=-1, out=running[..., 1:])
+    whole = running[..., first_bins[1], None]
+    right = running[..., first_bins[feature] + high + 1] - running[..., first_bins[feature] + low]
     left = whole - right
 
+    def newton_step(side: np.ndarray) -> np.ndarray:
+        return side.real / (side.imag + max(settings.l2, _GRID))
+
     def merit(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + max(settings.l2, _GRID))
+        return side.real * newton_step(side)
 
-    allowed = np.minimum(left[1], right[1]) >= settings.min_leaf_weight
-    allowed &= _drawn_columns(round_, len(widths), settings)[:, None, feature]
+    allowed = np.minimum(left.imag, right.imag) >= settings.min_leaf_weight
+    allowed &= _drawn_columns(round_, len(binning.edges), settings)[:, None, feature]
     gains = (merit(left) + merit(right) - merit(whole)) * allowed
     best, gain = gains.argmax(axis=-1), gains.max(axis=-1)
     is_split = gain > _LEAST_GAIN
@@ -193,11 +192,11 @@ def grow_level(
     round_.levels += 1
 
     if round_.levels == settings.depth:
-        went_right = np.take_along_axis(right, best[None, ..., None], -1) * is_split[..., None]
-        leaves = np.concatenate([whole - went_right, went_right], -1).reshape(2, outputs, -1)
+        went_right = np.take_along_axis(right, best[..., None], axis=-1) * is_split[..., None]
+        leaves = np.concatenate([whole - went_right, went_right], axis=-1).reshape(outputs, -1)
         if settings.max_leaves:
             leaves = _prune(round_, leaves, settings.max_leaves)
-        round_.value = -settings.rate * leaves[0] / (leaves[1] + max(settings.l2, _GRID))
+        round_.value = -settings.rate * newton_step(leaves)
 
 
 def _drawn_columns(round_: Round, n_features: int, settings: BoostingSettings) -> np.ndarray:
@@ -223,5 +222,5 @@ def _prune(round_: Round, leaves: np.ndarray, max_leaves: int) -> np.ndarray:
         went_right = old_leaf >> (round_.levels - 1 - level) & 1
         place = 2 * place + went_right * (round_.gain[tree, 2**level + place] > 0)
     merged = np.zeros_like(leaves)
-    np.add.at(merged, (slice(None), tree, place), leaves)
+    np.add.at(merged, (tree, place), leaves)
     return merged

@@ -88,6 +88,19 @@ def test_softmax_boosting_equals_exhaustive_growth(spark):
     assert margins_of(model, df) == pytest.approx(expected, abs=1e-5)
 
 
+def test_overlapping_rounds_take_exact_steps_within_the_leaf_cap(spark):
+    df, _, y, _ = problem(spark, classes=2)
+    model = train_boosted_trees(df, "y", BoostingSettings(rounds=12, depth=5, max_leaves=7))
+    stages = np.array([row[1] for row in values(df.select("id", model.margins(df, by_round=True)))])
+    for before, after in zip(stages.T, stages.T[1:]):
+        p, steps = 1 / (1 + np.exp(-before)), (after - before).round(9)
+        assert len(set(steps)) == 7
+        for step in set(steps):
+            leaf = steps == step
+            newton = (p - y)[leaf].sum() / ((p * (1 - p))[leaf].sum() + 1)
+            assert step == pytest.approx(-0.1 * newton, abs=1e-5)
+
+
 def test_overlapping_rounds_learn_as_well_as_one_at_a_time(spark):
     train, *_ = problem(spark, classes=2, rows=2000)
     test, _, y, _ = problem(spark, classes=2, rows=2000, seed=1)
