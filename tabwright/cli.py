@@ -48,9 +48,7 @@ def score_files(
 
 def validate(spark: SparkSession, log: str, cutoff: int = CUTOFF_DAY, tz: str = "UTC") -> None:
     """Train on the early days of a Parquet log and print the log loss of the others."""
-    rows = spark.read.parquet(log)
-    first = conversion.predict_conversions("offline", rows, cutoff=cutoff, tz=tz).first()
-    print(f"holdout log loss: {first.log_loss}" if first else "the holdout is empty")
+    conversion.predict_conversions("offline", spark.read.parquet(log), cutoff=cutoff, tz=tz)
 
 
 def fit_purchases(

@@ -109,6 +109,14 @@ def keep_members(df: DataFrame, allowed: DataFrame, key: Names) -> DataFrame:
     return join_lookup(df, distinct_projection(allowed, key), key, "left_semi")
 
 
+def rows_touched_by(table: DataFrame, batch: DataFrame, key: Names) -> DataFrame:
+    """:func:`keep_members` for a large table and a batch that is usually small.
+
+    The batch's keys are measured first. If they are few, the table is scanned but not shuffled.
+    """
+    return join_lookup(table, broadcast_if_small(distinct_projection(batch, key)), key, "left_semi")
+
+
 def drop_members(df: DataFrame, unwanted: DataFrame, key: Names) -> DataFrame:
     """Keep the rows whose key does not occur in ``unwanted``."""
     return join_lookup(df, distinct_projection(unwanted, key), key, "left_anti")

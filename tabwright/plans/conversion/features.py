@@ -17,7 +17,7 @@ from tabwright.operators.cleaning import (
     sentinel_to_null,
 )
 from tabwright.operators.history import asof_event_count, prior_event_count
-from tabwright.operators.joins import attach_aggregate
+from tabwright.operators.joins import attach_aggregate, rows_touched_by
 from tabwright.plans.conversion.log import (
     GUESSES,
     ITEM_LISTS,
@@ -120,6 +120,12 @@ class TrainingStatistics(Model):
         profiles = bought_item_profiles(rows).drop("purchases")
         return cls(purchases, profiles, fallback_profile(rows), tz)
 
+    def narrowed_to(self, batch: DataFrame) -> "TrainingStatistics":
+        """Keep only what one small batch will look up, so that the rest is not shuffled."""
+        purchases = rows_touched_by(self.purchases, batch, USER_AND_ITEM)
+        profiles = rows_touched_by(self.profiles, batch, "item_id")
+        return TrainingStatistics(purchases, profiles, self.fallback, self.tz)
+
     def with_arrival_features(self, new_log: DataFrame) -> DataFrame:
         """Add the features that do not depend on other new rows."""
         rows = with_own_features(conform(new_log, NEW_IMPRESSIONS, keep_extra=True), self.tz)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.clock import local_date
 from tabwright.operators.cleaning import deduplicate
-from tabwright.operators.joins import drop_members, keep_members
+from tabwright.operators.joins import broadcast_if_small, join_lookup, rows_touched_by
 from tabwright.plans.conversion.features import (
     TRAINING_COLUMNS,
     TrainingLog,
@@ -40,6 +40,7 @@ class LogStore:
         if not self.log.commits():
             self.log.replace(_as_stored(deduplicate(conform(log, IMPRESSIONS)), inserted=False))
 
+    @scratch_scope()
     def merge(self, delivered: DataFrame) -> None:
         """Add, once, each row that no stored row equals in every column.
 
@@ -50,7 +51,7 @@ class LogStore:
         self.start(delivered.limit(0))
         dates = [row.log_date for row in arrivals.select("log_date").distinct().collect()]
         touched = self.log.read().where(F.col("log_date").isin(dates) | F.isnull("log_date"))
-        candidates = keep_members(touched, arrivals, "instance_id")
+        candidates = rows_touched_by(touched, arrivals, "instance_id")
         self.log.append(arrivals.subtract(candidates.withColumn("inserted", F.lit(True))))
 
     @scratch_scope()
@@ -82,9 +83,10 @@ class LogStore:
         Counts can change only for the late rows' users, whose rows are rebuilt from the log.
         Anyone else's row changes only if its item's profile or the fallback does.
         """
-        their_log = keep_members(self.log.read(), late, "user_id")
+        users = broadcast_if_small(late.select("user_id").distinct())
+        their_log = join_lookup(self.log.read(), users, "user_id", "left_semi")
         rebuilt = TrainingLog.prepare(their_log, self.tz).user_features()
-        others = drop_members(self.features.read(), late, "user_id")
+        others = join_lookup(self.features.read(), users, "user_id", "left_anti")
         rows = materialize(rebuilt, "rebuilt-users").unionByName(
             others.withColumn("stored_profile", F.struct(*PROFILE)).drop(*PROFILE),
             allowMissingColumns=True,

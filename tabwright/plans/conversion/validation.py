@@ -4,6 +4,7 @@ Days are days of the month. A holdout is scored raw, like new impressions, and i
 rows labelled 0 or 1.
 """
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ from tabwright.plans.conversion.model import (
 from tabwright.sources.delimited import SCORE
 from tabwright.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 CUTOFF_DAY = 24
 BACKTEST_DAYS = range(19, 25)
 
@@ -134,7 +137,9 @@ def _purchase_rate() -> Column:
 def _with_log_loss(scored: DataFrame) -> DataFrame:
     scores = scored.where(_is_labelled()).select("instance_id", TIME, LABEL, SCORE)
     scores = materialize(scores, "holdout-scores")
-    return scores.withColumn("log_loss", log_loss(scores, LABEL, SCORE).select("log_loss").scalar())
+    measured = log_loss(scores, LABEL, SCORE).first()
+    logger.info("Holdout log loss: %s on %d rows", measured.log_loss, measured.n_rows)
+    return scores.withColumn("log_loss", F.lit(measured.log_loss).cast("double"))
 
 
 def _loss_curve(trees: BoostedTrees, rows: DataFrame, side: str) -> DataFrame:

@@ -14,9 +14,14 @@ from tabwright.plans.diagnosis import jobs as diagnosis_jobs
 from tabwright.schemas import NEW_PATIENT_RECORDS
 from tabwright.sources import log_files, workbooks
 from tabwright.sources.archive import restore_binary_files, restore_text_files
-from tabwright.sources.log_files import SCORING_FOLDER, TRAINING_FOLDER, is_under
+from tabwright.sources.deliveries import (
+    LABELLED_FOLDER,
+    NEW_FOLDER,
+    SCORING_FOLDER,
+    TRAINING_FOLDER,
+    is_under,
+)
 from tabwright.sources.tables import read_table, read_table_spread
-from tabwright.sources.workbooks import LABELLED_FOLDER, NEW_FOLDER
 from tabwright.workspace import new_folder
 
 _RESTORERS = {"log_lines": restore_text_files, "workbooks": restore_binary_files}

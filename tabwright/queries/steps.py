@@ -193,10 +193,10 @@ def lookup_trained(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new impression with every label that the log already has for its id, or else 0."""
+    """Each new impression with each distinct label that the log already has for its id, or 0."""
     new_log = read_table(spark, data_dir, "new_impressions").select("instance_id")
-    log = read_table(spark, data_dir, "impressions")
-    return joins.join_history(new_log, log, "instance_id", LABEL)
+    known = read_table(spark, data_dir, "impressions").select("instance_id", LABEL).distinct()
+    return joins.join_history(new_log, known, "instance_id", LABEL)
 
 
 def keep_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ TRAINED_PROFILES = f"""
 """
 KNOWN_LABELS = """
     SELECT instance_id, coalesce(is_trade, 0) AS is_trade
-    FROM new_impressions LEFT JOIN impressions USING (instance_id)
+    FROM new_impressions
+    LEFT JOIN (SELECT DISTINCT instance_id, is_trade FROM impressions) USING (instance_id)
 """
 RECORDS_OF_FREQUENT_CLASSES = f"SELECT * EXCLUDE (label_code) FROM ({FREQUENT_RECORDS})"
 DAILY_ACTIVITY = f"""

@@ -13,19 +13,21 @@ from tabwright.plans.conversion import jobs as conversion_jobs
 from tabwright.plans.conversion.features import ConversionFeatures
 from tabwright.plans.diagnosis import jobs as diagnosis_jobs
 from tabwright.sources.archive import restore_binary_files, restore_text_files
-from tabwright.sources.log_files import is_under
+from tabwright.sources.deliveries import NEW_FOLDER, is_under
 from tabwright.sources.tables import read_table
-from tabwright.sources.workbooks import NEW_FOLDER
 from tabwright.streaming import counts, ingest, scoring
 from tabwright.streaming.replay import deliver_parquet, replay
 from tabwright.streaming.runner import StreamJob
 from tabwright.workspace import new_folder
 
+# Dealing rows by their place in the table sends the copies of a row to different waves.
+_ROW_POSITION = "_metadata.row_index"
+
 
 def _replayed(
     table: DataFrame,
     start: Callable[[StreamJob], StreamingQuery],
-    unit: str = "instance_id",
+    unit: str = _ROW_POSITION,
     deliver: Callable[[DataFrame, str], None] = deliver_parquet,
 ) -> DataFrame:
     spark = table.sparkSession

@@ -15,8 +15,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Over TCP each Python task stalls for about 40 ms, which adds up over a thousand passes.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a call site for every column operation slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

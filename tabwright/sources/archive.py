@@ -1,7 +1,7 @@
 """Restoring archived deliveries to files, so that a file job can be run on them again.
 
 Tasks write the files through ``pyarrow.fs``. Each goes to a hidden name first and is then
-renamed, so a retried task never leaves half a file.
+renamed, so a retried task never leaves half a file. A file that is already there is left alone.
 """
 
 import itertools
@@ -76,6 +76,8 @@ def _write_file(
     if any(not step or step[0] in "._" for step in name.split("/")):
         raise ValueError(f"cannot restore a file under the name {name!r}")
     path = posixpath.join(root, name)
+    if system.get_file_info(path).is_file:
+        return
     folder, extension = posixpath.dirname(path), posixpath.splitext(path)[1]
     draft = posixpath.join(folder, f".{uuid.uuid4().hex}{extension}")
     system.create_dir(folder)

@@ -16,9 +16,14 @@ from tabwright.functions.columns import evaluated_once
 from tabwright.functions.numbers import finite
 from tabwright.operators.joins import attach_aggregate, broadcast_if_small, join_lookup
 from tabwright.schemas import IMPRESSIONS, LOG_LINES, without
+from tabwright.sources.deliveries import (
+    SCORING_FOLDER,
+    TRAINING_FOLDER,
+    inferred_type,
+    is_under,
+    top_folder,
+)
 
-TRAINING_FOLDER = "train"
-SCORING_FOLDER = "score"
 LINE_KEY = ("file_name", "line_no")
 ACCEPTED_ROWS = T.StructType([*without(LOG_LINES, "line_text"), *IMPRESSIONS])
 
@@ -37,16 +42,6 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def top_folder() -> Column:
-    """``file_name`` up to its first slash."""
-    return F.substring_index("file_name", "/", 1)
-
-
-def is_under(*folders: str) -> Column:
-    """Whether ``file_name`` lies below one of the folders."""
-    return reduce(operator.or_, (F.col("file_name").startswith(f"{name}/") for name in folders))
-
-
 def check_lines(lines: DataFrame, labelled: Column | bool) -> DataFrame:
     """Type every data line and give those that do not fit a ``reason``.
 
@@ -138,17 +133,6 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def inferred_type(whole: str, fractional: str, text: str) -> Column:
-    """The narrowest type for a column, from its counts of each kind of value."""
-    return (
-        F.when(F.col(text) > 0, "string")
-        .when(F.col(fractional) > 0, "double")
-        .when(F.col(whole) > 0, "bigint")
-        .otherwise("string")
-        .alias("inferred_type")
-    )
-
-
 def _text() -> Column:
     """The line less one trailing carriage return."""
     line = F.col("line_text")

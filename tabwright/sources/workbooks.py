@@ -16,14 +16,12 @@ from tabwright.functions.columns import evaluated_once
 from tabwright.functions.numbers import finite
 from tabwright.operators.joins import drop_members
 from tabwright.sources import xlsx
-from tabwright.sources.log_files import inferred_type, top_folder
+from tabwright.sources.deliveries import inferred_type, top_folder
 from tabwright.workspace import materialize
 
 # Tasks receive the decoder with their work, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
-LABELLED_FOLDER = "labelled"
-NEW_FOLDER = "new"
 # Ids may repeat within and across workbooks, so a record is known by where it stood.
 SHEET_KEY = ("file_name", "sheet_row")
 

@@ -29,7 +29,7 @@ def enrich_impressions(job: StreamJob, statistics_folder: str) -> StreamingQuery
     statistics, result = TrainingStatistics.load(job.spark, statistics_folder), job.table()
 
     def store(batch: DataFrame, label: str) -> None:
-        rows = statistics.with_arrival_features(batch)
+        rows = statistics.narrowed_to(batch).with_arrival_features(batch)
         result.append(rows.select("instance_id", *USER_AND_ITEM, TIME, *ENRICHMENTS), label)
 
     return job.for_each_batch(job.read_parquet(NEW_IMPRESSIONS), store)
@@ -42,7 +42,8 @@ def score_impressions(job: StreamJob, model_folder: str) -> StreamingQuery:
         raise ValueError("this model uses activity counts, which would depend on batch boundaries")
 
     def store(batch: DataFrame, label: str) -> None:
-        result.append(model.score(batch).select("instance_id", TIME, SCORE), label)
+        scored = PurchaseModel(model.statistics.narrowed_to(batch), model.trees).score(batch)
+        result.append(scored.select("instance_id", TIME, SCORE), label)
 
     return job.for_each_batch(job.read_parquet(NEW_IMPRESSIONS), store)
 
