@@ -15,7 +15,8 @@ import json
 import logging
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import asdict
 from functools import partial
 
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.randomness import random_bits, random_fraction
@@ -38,7 +39,7 @@ from tabwright.models.tree_arrays import (
     histograms,
 )
 from tabwright.operators.encoding import FEATURES, categorical_features, feature_names
-from tabwright.workspace import materialize, scratch_scope
+from tabwright.workspace import discard_checkpoint, materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -182,7 +183,8 @@ def train_boosted_trees(
             logger.warning("There are no training rows, so the model will give even odds")
             return BoostedTrees(names, binning, prior, [])
         blocks = _pack_blocks(examples, n_rows, binning, prior, settings.depth)
-    return BoostedTrees(names, binning, prior, _boost(blocks, binning, len(prior), settings))
+    with closing(_CachedBlocks(df.sparkSession, blocks)) as cache:
+        return BoostedTrees(names, binning, prior, _boost(cache, binning, len(prior), settings))
 
 
 def _prior(classes: list[ClassTotal]) -> np.ndarray:
@@ -251,51 +253,62 @@ def _pack_blocks(
     return blocks
 
 
-def _boost(blocks: RDD, binning: Binning, outputs: int, settings: BoostingSettings) -> list[Round]:
-    """Run the passes, and release the blocks at the end."""
+class _CachedBlocks:
+    """The blocks on the executors, with margins that follow the finished rounds.
+
+    Tasks add the last few rounds on the fly. Every few passes the margins are cached anew, and
+    now and then checkpointed, which bounds the work that a lost executor makes anyone redo.
+    """
+
+    def __init__(self, spark: SparkSession, blocks: RDD):
+        self.spark, self.blocks, self.checkpointed = spark, blocks, blocks
+        self.rounds_in_margins = self.passes = 0
+
+    def add_up(self, finished: list[Round], sums_of: Callable[..., np.ndarray]) -> np.ndarray:
+        """Make one pass. With many tasks, their sums are combined on the executors in stages."""
+        self.passes += 1
+        previous = self.blocks
+        if self.passes % _PASSES_BETWEEN_CACHING == 0:
+            self.blocks = self._up_to_date(finished).persist(StorageLevel.MEMORY_AND_DISK)
+            self.rounds_in_margins = len(finished)
+            if self.passes % _PASSES_BETWEEN_CHECKPOINTS == 0:
+                self.blocks.checkpoint()
+
+        stages = math.ceil(math.log(previous.getNumPartitions(), _SUMS_PER_REDUCER))
+        task_sums = self._up_to_date(finished).mapPartitions(lambda blocks: [sums_of(blocks)])
+        total = task_sums.treeReduce(np.add, stages)
+
+        if self.blocks is not previous:
+            previous.unpersist()
+            if self.blocks.isCheckpointed():
+                discard_checkpoint(self.spark, self.checkpointed)
+                self.checkpointed = self.blocks
+        return total
+
+    def close(self) -> None:
+        """Release the cache and the checkpoint."""
+        self.blocks.unpersist()
+        discard_checkpoint(self.spark, self.checkpointed)
+
+    def _up_to_date(self, finished: list[Round]) -> RDD:
+        return self.blocks.map(partial(add_rounds, finished=finished[self.rounds_in_margins :]))
+
+
+def _boost(
+    blocks: _CachedBlocks, binning: Binning, outputs: int, settings: BoostingSettings
+) -> list[Round]:
+    """In each pass start a round, deepen all unfinished ones, and retire the one that is done."""
     finished: list[Round] = []
     growing: list[Round] = []
-    in_margins = passes = 0
-    try:
-        while len(finished) < settings.rounds:
-            started = len(finished) + len(growing)
-            if started < settings.rounds and (settings.overlap_rounds or not growing):
-                growing.append(Round.start(started, outputs, settings.depth))
-
-            passes, previous = passes + 1, blocks
-            if passes % _PASSES_BETWEEN_CACHING == 0:
-                blocks = blocks.map(partial(add_rounds, finished=finished[in_margins:]))
-                blocks.persist(StorageLevel.MEMORY_AND_DISK)
-                in_margins = len(finished)
-                if passes % _PASSES_BETWEEN_CHECKPOINTS == 0:
-                    blocks.checkpoint()
-            sums = _sum_histograms(blocks, finished[in_margins:], growing, binning, settings)
-            if previous is not blocks:
-                previous.unpersist()
-
-            ends = np.cumsum([round_.open_nodes() for round_ in growing])
-            for round_, own_sums in zip(growing, np.split(sums, ends[:-1])):
-                grow_level(round_, own_sums, binning, settings)
-            if growing[0].levels == settings.depth:
-                finished.append(growing.pop(0))
-    finally:
-        blocks.unpersist()
+    sums_of = partial(histograms, growing=growing, first_bins=binning.first_bins, settings=settings)
+    while len(finished) < settings.rounds:
+        started = len(finished) + len(growing)
+        if started < settings.rounds and (settings.overlap_rounds or not growing):
+            growing.append(Round.start(started, outputs, settings.depth))
+        sums = blocks.add_up(finished, sums_of)
+        for round_ in growing:
+            own_sums, sums = np.split(sums, [round_.open_nodes()])
+            grow_level(round_, own_sums, binning, settings)
+        if growing[0].levels == settings.depth:
+            finished.append(growing.pop(0))
     return finished
-
-
-def _sum_histograms(
-    blocks: RDD,
-    unapplied: list[Round],
-    growing: list[Round],
-    binning: Binning,
-    settings: BoostingSettings,
-) -> np.ndarray:
-    """Make one pass. With many tasks, their sums are added up on the executors in stages."""
-    first_bins = binning.first_bins
-
-    def sum_partition(own_blocks: Iterator[dict]) -> Iterator[np.ndarray]:
-        current = (add_rounds(block, unapplied) for block in own_blocks)
-        yield histograms(current, growing, first_bins, settings)
-
-    stages = math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_REDUCER))
-    return blocks.mapPartitions(sum_partition).treeReduce(np.add, stages)

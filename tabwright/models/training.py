@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -63,8 +64,11 @@ def concurrently(
     """Submit independent fits side by side, so that the pauses between their jobs overlap."""
     pool = ThreadPoolExecutor(at_once)
     try:
-        # Each thread needs its own copy of the caller's job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), task) for task in tasks]
+        # Each thread needs its own copy of the caller's job properties and scratch scope.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), task)
+            for task in tasks
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

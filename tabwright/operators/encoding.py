@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import Names, as_names
+from tabwright.functions.columns import Names, as_names, quoted
 from tabwright.functions.numbers import finite
 from tabwright.operators.joins import attach_aggregate
 from tabwright.operators.ranking import global_rank
@@ -29,7 +29,7 @@ def assemble_features(
     if strangers:
         raise ValueError(f"categorical columns are not among the features: {sorted(strangers)}")
     gap = F.lit(fill).cast("double")
-    doubles = F.array(*cols).cast("array<double>")
+    doubles = F.array(*(F.expr(f"double({quoted(name)})") for name in cols))
     values = F.transform(doubles, lambda value: F.coalesce(finite(value), gap))
     metadata = {"names": list(cols), "categorical": list(categorical)}
     return df.drop(FEATURES).select("*", values.alias(FEATURES, metadata=metadata))

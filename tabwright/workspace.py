@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.filesystem import locate
@@ -82,6 +83,12 @@ def scratch_scope() -> Iterator[None]:
             system.delete(location, True)
 
 
+def discard_checkpoint(spark: SparkSession, rdd: RDD) -> None:
+    """Remove the files that ``rdd.checkpoint()`` wrote, once nothing depends on them any more."""
+    system, location = locate(spark, rdd.getCheckpointFile())
+    system.delete(location, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while the block runs; lost partitions are recomputed.

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabwright import filesystem
 from tabwright.models import boosting
 from tabwright.models.boosting import BoostedTrees, BoostingSettings, train_boosted_trees
 from tabwright.models.forest import ForestInput, oob_accuracy, train_random_forest
@@ -12,6 +13,7 @@ from tabwright.models.selection import seed_sweep
 from tabwright.operators.encoding import assemble_features
 from tabwright.operators.metrics import accuracy
 from tabwright.operators.sampling import repeat_rows
+from tabwright.workspace import shared_root
 from tests.support import values
 
 
@@ -134,6 +136,14 @@ def test_boosting_is_repeatable_across_layouts_and_lost_caches(spark, monkeypatc
     assert (margins_of(BoostedTrees.from_json(first.to_json()), df) == margins_of(first, df)).all()
 
 
+def test_boosting_leaves_nothing_behind(spark):
+    before = set(filesystem.list_names(spark, shared_root(spark)))
+    cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    train_boosted_trees(problem(spark, classes=2)[0], "y", BoostingSettings(rounds=50, depth=1))
+    assert set(filesystem.list_names(spark, shared_root(spark))) == before
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
+
+
 def test_sums_of_many_tasks_are_combined_in_stages(spark, monkeypatch):
     df, *_ = problem(spark, classes=2)
     settings = BoostingSettings(rounds=2, depth=2)
