@@ -52,7 +52,7 @@ _UPDATES_PER_BLOCK = 2_000_000
 _LEAST_UPDATES_PER_TASK = 2_500_000
 _MOST_UPDATES_PER_TASK = 500_000_000
 _SUMS_PER_REDUCER = 16
-_PASSES_BETWEEN_CACHING = 4
+_PASSES_BETWEEN_CACHING = 6
 _PASSES_BETWEEN_CHECKPOINTS = 48
 
 

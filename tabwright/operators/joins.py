@@ -13,7 +13,7 @@ from tabwright.operators.cleaning import fill_constant
 from tabwright.operators.projection import distinct_projection
 from tabwright.workspace import materialize
 
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 PAIRS_PER_TASK = 5_000_000
 
 

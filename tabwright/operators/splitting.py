@@ -12,7 +12,7 @@ from tabwright.functions.randomness import random_bits, random_fraction
 from tabwright.operators.sampling import DEFAULT_SEED
 
 TEST_SIZE = 0.2
-_HISTOGRAM_BITS = 12
+_HISTOGRAM_BITS = 8
 
 
 class Split(NamedTuple):

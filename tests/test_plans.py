@@ -83,6 +83,11 @@ def test_features_need_no_python_and_no_cross_join(spark, hostile_dir, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(query(spark, hostile_dir)))
 
 
+def test_the_four_fallback_values_come_from_one_scan(spark, hostile_dir):
+    plan = final_plan(features.scoring_features(spark, hostile_dir))
+    assert sorted(re.findall(r"- (\w*Subquery) ", plan)) == ["ReusedSubquery"] * 3 + ["Subquery"]
+
+
 def test_scans_read_only_the_columns_needed(spark, hostile_dir):
     plan = final_plan(impressions.local_time_columns(spark, hostile_dir))
     assert "ReadSchema: struct<instance_id:bigint,context_timestamp:bigint>" in plan

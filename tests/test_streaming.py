@@ -1,5 +1,6 @@
 """Streams with late rows, stopped at the worst moment: after storing a batch, before its end."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -60,6 +61,17 @@ def test_a_late_row_raises_the_counts_of_its_whole_day(spark, job, crash_and_res
     assert values(job.table().read()) == [(40, 18, 0, 2, 3), (40, 18, 1, 1, 3), (40, 23, 0, 1, 1)]
 
 
+def test_a_job_with_an_interval_keeps_watching(spark, job):
+    query = counts.track_user_activity(replace(job, interval="200 milliseconds"))
+    try:
+        for total in (1, 2):
+            deliver_parquet(log_of(spark, [{}]), job.inbox)
+            query.processAllAvailable()
+            assert values(job.table().read(), "user_query_day") == [total]
+    finally:
+        query.stop()
+
+
 def test_a_late_purchase_corrects_only_later_counts(spark, job, crash_and_resume):
     for rows in ([at(0), at(10), at(20, is_trade=1), at(99)], [at(10, is_trade=1), at(20)]):
         deliver_parquet(log_of(spark, rows), job.inbox)
@@ -70,6 +82,11 @@ def test_a_late_purchase_corrects_only_later_counts(spark, job, crash_and_resume
     assert values(table.read_commits(table.commits()[-1:]), *shown) == expected[1:]
 
 
+def test_the_table_is_readable_before_any_file_arrives(job):
+    ingest.ingest_log_files(job).awaitTermination()
+    assert values(job.table().read(), "line_no") == []
+
+
 def test_each_delivered_line_is_stored_once(tmp_path, job, crash_and_resume):
     for name in ("train/a.txt", "score/b.txt"):
         write_log_file(tmp_path / "inbox" / name, [{}, "cut short", {}])
