@@ -31,7 +31,8 @@ ACCEPTED_ROWS = T.StructType([*without(LOG_LINES, "line_text"), *IMPRESSIONS])
 REASONS = ("bad_header", "bad_field_count", "bad_number", "empty_key")
 _KEYS = ("instance_id", "context_timestamp")
 
-# Columns of one type are parsed together, as an array.
+# Columns of one type are parsed together, as an array. One expression for each column would
+# generate a method too long for the JVM to compile.
 _COLUMNS_BY_TYPE = {
     kind: [field.name for field in IMPRESSIONS if field.dataType.simpleString() == kind]
     for kind in ("string", "int", "bigint", "double")
@@ -99,9 +100,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         .withColumn("names", first_of_name)
     )
     # Unusable lines, the header among them, still name their columns but carry no values.
-    usable = (
-        _is_data_line() & (_text() != F.col("header")) & (F.size("fields") == F.size("names"))
-    )
+    usable = _is_data_line() & (_text() != F.col("header")) & (F.size("fields") == F.size("names"))
     cells = (
         join_lookup(lines, broadcast_if_small(headers), "file_name", "inner")
         .withColumn("fields", evaluated_once(_fields()))

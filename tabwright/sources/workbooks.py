@@ -73,7 +73,7 @@ def check_rows(rows: DataFrame, schema: T.StructType) -> DataFrame:
         found_at = F.nullifzero(F.array_position("names", F.lower(name))).cast("int")
         return _cell(F.when(name == schema[0].name, 0).otherwise(found_at), kind)
 
-    # Columns of one type are read together, as an array.
+    # Columns of one type are read together, as an array, to keep the generated code short.
     arrays, columns = {}, {}
     for kind in dict.fromkeys(field.dataType for field in schema):
         names = [field.name for field in schema if field.dataType == kind]

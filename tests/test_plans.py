@@ -83,6 +83,15 @@ def test_features_need_no_python_and_no_cross_join(spark, hostile_dir, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(query(spark, hostile_dir)))
 
 
+@pytest.mark.parametrize("query", [records.sample_per_class, features.prior_purchase_counts])
+def test_lost_shuffle_files_are_recomputed_to_the_same_rows(spark, hostile_dir, query):
+    result = query(spark, hostile_dir)
+    first = values(result)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert values(result) == first
+
+
 def test_the_four_fallback_values_come_from_one_scan(spark, hostile_dir):
     plan = final_plan(features.scoring_features(spark, hostile_dir))
     assert sorted(re.findall(r"- (\w*Subquery) ", plan)) == ["ReusedSubquery"] * 3 + ["Subquery"]
