@@ -11,10 +11,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """:func:`read_table` for costly work on each row that no shuffle precedes.
+    """:func:`read_table` for costly work on each row that no shuffle precedes."""
+    return spread(read_table(spark, data_dir, name))
 
-    A small table may be a single row group, which only one task can read, so its rows are dealt
-    out to all cores. A table with more splits than cores is left as it is.
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a small table's rows out to all cores.
+
+    It may be a single row group, which only one task can read. A table with more splits than
+    cores is left as it is.
     """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores) if table.rdd.getNumPartitions() <= cores else table

@@ -5,14 +5,15 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.filesystem import locate
+from tabwright.filesystem import locate, make_folder
 
 _SETTING = "spark.checkpoint.dir"
 # A row group is the least that a task can read, so small ones let later stages balance their work.
@@ -48,6 +49,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder in the shared workspace that lasts as long as a materialized table."""
+    path = new_folder(spark, purpose)
+    make_folder(spark, path)
+    _remove_later(spark, path)
+    return path
+
+
+def _remove_later(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    made = _made_in_scope.get()
+    if made is None:
+        system.deleteOnExit(location)
+    else:
+        made.append((system, location))
+
+
 def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared workspace and return that table.
 
@@ -58,25 +76,22 @@ def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) ->
     spark = df.sparkSession
     path = new_folder(spark, purpose)
     df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
-    system, location = locate(spark, path)
-    made = _made_in_scope.get()
-    if made is None:
-        system.deleteOnExit(location)
-    else:
-        made.append((system, location))
+    _remove_later(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Remove the tables that :func:`materialize` makes in this block once the block ends.
 
-    Use it around work whose results are stored elsewhere, such as one batch of a stream.
+    Use it around work whose results are stored elsewhere, such as one batch of a stream. It
+    yields a form of :func:`materialize` for a result that has to outlive the block.
     """
+    keep = partial(copy_context().run, materialize)
     made = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
         for system, location in made:
