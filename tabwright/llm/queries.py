@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.columns import whole_text
 from tabwright.llm.decontamination import find_leaks
+from tabwright.llm.html_extraction import extract_main_text
 from tabwright.llm.licenses import scan_licenses
+from tabwright.llm.line_dedup import dedup_lines
+from tabwright.llm.mixing import Mix, MixRecipe
 from tabwright.llm.secret_scan import RULE_KINDS, fit_secret_model, scan_secrets
-from tabwright.llm.tables import read_corpus_table, read_documents
+from tabwright.llm.simhash import simhash_components
+from tabwright.llm.tables import (
+    is_held_out,
+    read_corpus_table,
+    read_documents,
+    read_training_labels,
+)
 from tabwright.llm.token_counts import MergeRules, count_tokens
+from tabwright.llm.toxicity import DEFAULT_THRESHOLD, classify_toxicity
+from tabwright.sources.tables import spread
 
+MIX_RECIPE = MixRecipe(weights=(5, 2, 1), scale=1.5, max_epochs=2)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 BASE_NOTICES = ("mit license", "apache license", "general public license")
@@ -36,6 +48,20 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words the shards of the training mix take."""
+    return Mix.plan(read_corpus_table(spark, data_dir, "documents"), MIX_RECIPE).usage()
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, how many of them an earlier one has, and a digest of the rest."""
+    n_lines = F.size(F.split(whole_text("text"), "\n")).cast("long").alias("n_lines")
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", n_lines)
+    return dedup_lines(docs, count_col="n_dropped").select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(whole_text("text"), 256).alias("kept_sha256")
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens. The vocabulary is in ``$TOKENIZER_DIR`` by default."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -47,6 +73,29 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score, judged by the common threshold and by that of its language.
+
+    The labels of the ``held_out`` documents go into neither the model nor the thresholds.
+    """
+    docs, labels = read_documents(spark, data_dir), read_training_labels(spark, data_dir)
+    return classify_toxicity(docs, labels).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which, how closely and where."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -58,6 +107,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and the least id among its near duplicates and theirs."""
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return simhash_components(read_documents(spark, data_dir)).withColumn("fingerprint", in_hex)
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's mentions of the three commonest licences, all its labels and its terms.
 
