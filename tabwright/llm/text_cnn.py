@@ -1,17 +1,22 @@
 """A small convolutional text classifier in NumPy (Kim, 2014).
 
 Hashed words are embedded, filters of several widths slide over them, each filter keeps its
-maximum, and a logistic unit weighs the rectified maxima.
+maximum, and a logistic unit weighs the rectified maxima. A word's vector has two halves, one for
+the word and one for its first letters, so that its rarer forms learn from the commoner ones.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from xxhash import xxh32_intdigest
 
 from tabwright.llm.words import folded_words
 
+HASHES_PER_WORD = 2
+
+_STEM_BYTES = 5
 _WINDOWS_AT_ONCE = 2**14
 # A word's first evidence is shrunk as if it had also been seen in this many typical texts.
 _PRIOR_TEXTS = 10
@@ -31,9 +36,10 @@ class CnnSettings:
 
 
 def hashed_words(text: str) -> np.ndarray:
-    """The 32-bit hash of each word, whatever its case and the punctuation around it."""
+    """The 32-bit hashes of each word and of its stem in turn, whatever the case and punctuation."""
     words = folded_words(text)
-    return np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words))
+    parts = chain.from_iterable(zip(words, [word[:_STEM_BYTES] for word in words]))
+    return np.fromiter(map(xxh32_intdigest, parts), np.uint32, HASHES_PER_WORD * len(words))
 
 
 @dataclass(frozen=True)
@@ -67,7 +73,7 @@ class TextCnn:
     def peak_windows(self, rows: np.ndarray) -> np.ndarray:
         """Max pooling: for each filter, the rows of the window that excites it most."""
         filters, width, _ = self.kernel.shape
-        windows = np.column_stack([rows[n : len(rows) - width + n] for n in range(width)])
+        windows = np.lib.stride_tricks.sliding_window_view(rows, width)[::HASHES_PER_WORD]
         best = windows[:0]
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             rivals = np.concatenate([best, windows[start : start + _WINDOWS_AT_ONCE]])
@@ -84,18 +90,21 @@ class TextCnn:
 
 
 def train_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, settings: CnnSettings) -> TextCnn:
-    """Fit the network to hashed texts with Adam. With one class or none, its score is constant."""
+    """Fit the network to hashed texts with Adam. With one class or none, its score is constant.
+
+    Every batch also holds a text without words, labelled 0.
+    """
     random = np.random.default_rng(settings.seed)
     net = _initial_network(texts, labels, settings, random)
     if len(np.unique(labels)) < 2:
         net.weights[:] = 0
         return net
-    rows = [net.rows(words) for words in texts]
+    rows, labels = [net.rows(words) for words in (*texts, hashed_words(""))], np.append(labels, 0)
     within_width = net.kernel != 0
     parameters = (net.embeddings, net.kernel, net.filter_bias, net.weights, net.bias)
     embeddings, kernel, filter_bias, weights, bias = map(_Adam, parameters)
     for step in range(settings.steps):
-        batch = random.integers(len(rows), size=settings.batch_size)
+        batch = np.append(random.integers(len(texts), size=settings.batch_size), len(texts))
         peaks = np.stack([net.peak_windows(rows[text]) for text in batch])
         inputs, hidden, probabilities = net.forward(peaks)
         error = (probabilities - labels[batch]) / len(batch)
@@ -143,10 +152,10 @@ def _initial_network(
     )
     embeddings[0] = 0
 
-    widths = np.repeat(settings.widths, settings.filters)
+    widths = HASHES_PER_WORD * np.repeat(settings.widths, settings.filters)
     shape = (len(widths), widths.max(), settings.dimensions)
     kernel = 0.3 * random.standard_normal(shape, np.float32)
-    kernel[:, 0, 0] = 1
+    kernel[:, :HASHES_PER_WORD, 0] = 1 / HASHES_PER_WORD
     kernel[np.arange(widths.max()) >= widths[:, np.newaxis]] = 0
     prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     return TextCnn(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import ColumnOrName
 from tabwright.functions.randomness import random_fraction
 from tabwright.llm.columns import per_row, whole_text
-from tabwright.llm.text_cnn import CnnSettings, TextCnn, hashed_words, train_cnn
+from tabwright.llm.text_cnn import HASHES_PER_WORD, CnnSettings, TextCnn, hashed_words, train_cnn
 from tabwright.operators.joins import join_lookup
 from tabwright.workspace import materialize, scratch_scope
 
@@ -56,7 +56,8 @@ def _within(sample: DataFrame, max_words: int) -> DataFrame:
     distinct = sample.groupBy("chance").agg(
         F.max("label").alias("label"), F.first("words").alias("words")
     )
-    sizes = sample.groupBy("chance").agg((F.max(F.octet_length("words")) / 4).alias("size"))
+    size = F.octet_length("words") / (HASHES_PER_WORD * np.dtype(np.uint32).itemsize)
+    sizes = sample.groupBy("chance").agg(F.max(size).alias("size"))
     so_far = sizes.select("chance", F.sum("size").over(Window.orderBy("chance")).alias("so_far"))
     return distinct.join(so_far.where(F.col("so_far") <= max_words), "chance")
 
