@@ -5,17 +5,15 @@ level, so 1,000 rounds over 11 classes would take it 55,000 scans. Here the rows
 cached on the executors. In each pass, tasks sum gradients by tree node and bin, Spark adds up
 their sums, and only those totals, whose size does not depend on the data, come back.
 
-Successive rounds overlap: one pass starts a round and deepens every unfinished one by a level.
-A fit therefore takes ``rounds + depth - 1`` passes. A tree's upper splits are chosen on gradients
-a few rounds old, but its last splits and its leaf values see all earlier rounds, as in plain
-boosting. ``overlap_rounds=False`` grows one round at a time.
+Every tree is fitted to the gradients of all earlier rounds. One pass grows a level of all the trees
+of a round, so a fit takes ``rounds * depth`` passes.
 """
 
 import json
 import logging
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import asdict
 from functools import partial
@@ -24,21 +22,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.randomness import random_bits, random_fraction
+from tabwright.functions.randomness import random_bits
 from tabwright.models import tree_arrays
+from tabwright.models.binning import find_bins
 from tabwright.models.training import PREDICTION, ClassTotal, class_totals, row_weight
 from tabwright.models.tree_arrays import (
     Binning,
     BoostingSettings,
     Round,
-    add_rounds,
-    grow_level,
+    begin_round,
+    boost,
+    boost_alone,
     histograms,
 )
-from tabwright.operators.encoding import FEATURES, categorical_features, feature_names
+from tabwright.operators.encoding import FEATURES, feature_names
 from tabwright.workspace import discard_checkpoint, materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -46,14 +46,12 @@ logger = logging.getLogger(__name__)
 # Tasks receive the arithmetic with their work, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tree_arrays)
 
-_ROWS_FOR_EDGES = 20_000
-# Work is counted in histogram updates per pass: rows x features x growing trees.
-_UPDATES_PER_BLOCK = 2_000_000
-_LEAST_UPDATES_PER_TASK = 2_500_000
-_MOST_UPDATES_PER_TASK = 500_000_000
+# The work of a pass is counted in cells: rows x features x outputs.
+_CELLS_PER_BLOCK = 2_000_000
+_LEAST_CELLS_PER_TASK = 1_000_000
+_MOST_CELLS_PER_TASK = 100_000_000
 _SUMS_PER_REDUCER = 16
-_PASSES_BETWEEN_CACHING = 6
-_PASSES_BETWEEN_CHECKPOINTS = 48
+_ROUNDS_BETWEEN_CHECKPOINTS = 8
 
 
 class BoostedTrees(Model):
@@ -178,13 +176,19 @@ def train_boosted_trees(
         examples = materialize(examples, "examples")
         classes = class_totals(examples, "label", "weight")
         prior, n_rows = _prior(classes), sum(total.rows for total in classes)
-        binning = _find_bins(examples, n_rows, settings.max_bins)
+        binning = find_bins(examples, settings.max_bins)
         if not n_rows:
             logger.warning("There are no training rows, so the model will give even odds")
             return BoostedTrees(names, binning, prior, [])
-        blocks = _pack_blocks(examples, n_rows, binning, prior, settings.depth)
-    with closing(_CachedBlocks(df.sparkSession, blocks)) as cache:
-        return BoostedTrees(names, binning, prior, _boost(cache, binning, len(prior), settings))
+        tasks = _task_count(df.sparkSession, n_rows * len(names) * len(prior), settings)
+        blocks = _pack_blocks(examples, tasks, binning, prior)
+        shape = {"binning": binning, "outputs": len(prior), "settings": settings}
+        if tasks == 1:
+            rounds = blocks.mapPartitions(partial(boost_alone, **shape)).collect()
+        else:
+            with closing(_CachedBlocks(df.sparkSession, blocks, binning, settings)) as cache:
+                rounds = boost(cache.sums_of, **shape)
+    return BoostedTrees(names, binning, prior, rounds)
 
 
 def _prior(classes: list[ClassTotal]) -> np.ndarray:
@@ -196,42 +200,20 @@ def _prior(classes: list[ClassTotal]) -> np.ndarray:
     return np.diff(log_shares) if len(weights) == 2 else log_shares
 
 
-def _find_bins(examples: DataFrame, n_rows: int, max_bins: int) -> Binning:
-    """Put bin edges at the quantiles of a keyed sample. Training itself uses every row."""
-    names = feature_names(examples)
-    sample = examples.where(random_fraction("edges", 0, "key") * n_rows < _ROWS_FOR_EDGES)
-    of_feature = Window.partitionBy("feature")
-    share = F.sum("count").over(of_feature.orderBy("value")) / F.sum("count").over(of_feature)
-    quantiles = (
-        sample.select(F.posexplode(FEATURES).alias("feature", "value"))
-        .groupBy("feature", "value")
-        .count()
-        .withColumn("bin", F.ceil(share * (max_bins - 1)))
-        .groupBy("feature", "bin")
-        .agg(F.min("value").alias("edge"))
-    )
-    edges = dict(quantiles.groupBy("feature").agg(F.collect_list("edge")).collect())
-    return Binning(
-        [np.sort(edges.get(feature, [0.0])) for feature in range(len(names))],
-        [name in categorical_features(examples) for name in names],
-    )
+def _task_count(spark: SparkSession, cells: int, settings: BoostingSettings) -> int:
+    if cells <= settings.one_task_cells:
+        return 1
+    busy_cores = min(spark.sparkContext.defaultParallelism, cells // _LEAST_CELLS_PER_TASK)
+    return max(2, busy_cores, math.ceil(cells / _MOST_CELLS_PER_TASK))
 
 
-def _pack_blocks(
-    examples: DataFrame, n_rows: int, binning: Binning, prior: np.ndarray, depth: int
-) -> RDD:
-    """Spread the rows evenly, bin them, and checkpoint them as blocks of arrays.
+def _pack_blocks(examples: DataFrame, tasks: int, binning: Binning, prior: np.ndarray) -> RDD:
+    """Spread the rows evenly, and bin them into blocks of arrays.
 
-    The blocks are an RDD because they are opaque to the optimizer and are scanned up to a
-    thousand times, where planning each scan would double its cost.
+    The blocks are an RDD because they are opaque to the optimizer and are scanned thousands of
+    times, where planning each scan would double its cost.
     """
-    spark = examples.sparkSession
-    n_features = len(binning.edges)
-    updates_per_row = n_features * len(prior) * depth
-    updates = n_rows * updates_per_row
-    busy_cores = min(spark.sparkContext.defaultParallelism, updates // _LEAST_UPDATES_PER_TASK)
-    tasks = max(2, busy_cores, math.ceil(updates / _MOST_UPDATES_PER_TASK))
-    block_rows = max(1000, _UPDATES_PER_BLOCK // updates_per_row)
+    block_rows = max(1000, _CELLS_PER_BLOCK // (len(binning.edges) * len(prior)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,68 +229,47 @@ def _pack_blocks(
                 yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     packed = examples.repartition(tasks).mapInArrow(pack, "block binary")
-    blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    blocks.count()
-    return blocks
+    return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 
 class _CachedBlocks:
-    """The blocks on the executors, with margins that follow the finished rounds.
+    """The blocks on the executors, cached once for each round with its derivatives.
 
-    Tasks add the last few rounds on the fly. Every few passes the margins are cached anew, and
-    now and then checkpointed, which bounds the work that a lost executor makes anyone redo.
+    Now and then they are checkpointed, which bounds the work that a lost executor makes anyone redo.
     """
 
-    def __init__(self, spark: SparkSession, blocks: RDD):
-        self.spark, self.blocks, self.checkpointed = spark, blocks, blocks
-        self.rounds_in_margins = self.passes = 0
+    def __init__(
+        self, spark: SparkSession, blocks: RDD, binning: Binning, settings: BoostingSettings
+    ):
+        self.spark, self.blocks, self.binning, self.settings = spark, blocks, binning, settings
+        self.checkpointed: RDD | None = None
 
-    def add_up(self, finished: list[Round], sums_of: Callable[..., np.ndarray]) -> np.ndarray:
+    def sums_of(self, finished: list[Round], round_: Round, nodes: np.ndarray) -> np.ndarray:
         """Make one pass. With many tasks, their sums are combined on the executors in stages."""
-        self.passes += 1
-        previous = self.blocks
-        if self.passes % _PASSES_BETWEEN_CACHING == 0:
-            self.blocks = self._up_to_date(finished).persist(StorageLevel.MEMORY_AND_DISK)
-            self.rounds_in_margins = len(finished)
-            if self.passes % _PASSES_BETWEEN_CHECKPOINTS == 0:
+        previous, first_bins, settings = self.blocks, self.binning.first_bins, self.settings
+        if not round_.levels:
+            latest, number = finished[-1:], round_.number
+            self.blocks = previous.map(lambda block: begin_round(block, latest, number, settings))
+            self.blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            if number % _ROUNDS_BETWEEN_CHECKPOINTS == 0:
                 self.blocks.checkpoint()
 
         stages = math.ceil(math.log(previous.getNumPartitions(), _SUMS_PER_REDUCER))
-        task_sums = self._up_to_date(finished).mapPartitions(lambda blocks: [sums_of(blocks)])
-        total = task_sums.treeReduce(np.add, stages)
+        sums = self.blocks.mapPartitions(lambda own: [histograms(own, round_, nodes, first_bins)])
+        total = sums.treeReduce(np.add, stages)
 
         if self.blocks is not previous:
             previous.unpersist()
             if self.blocks.isCheckpointed():
-                discard_checkpoint(self.spark, self.checkpointed)
+                self._discard_checkpoint()
                 self.checkpointed = self.blocks
         return total
 
     def close(self) -> None:
         """Release the cache and the checkpoint."""
         self.blocks.unpersist()
-        discard_checkpoint(self.spark, self.checkpointed)
-
-    def _up_to_date(self, finished: list[Round]) -> RDD:
-        return self.blocks.map(partial(add_rounds, finished=finished[self.rounds_in_margins :]))
-
-
-def _boost(
-    blocks: _CachedBlocks, binning: Binning, outputs: int, settings: BoostingSettings
-) -> list[Round]:
-    """In each pass start a round, deepen all unfinished ones, and retire the one that is done."""
-    finished: list[Round] = []
-    growing: list[Round] = []
-    sums_of = partial(histograms, growing=growing, first_bins=binning.first_bins, settings=settings)
-    while len(finished) < settings.rounds:
-        started = len(finished) + len(growing)
-        if started < settings.rounds and (settings.overlap_rounds or not growing):
-            growing.append(Round.start(started, outputs, settings.depth))
-        sums = blocks.add_up(finished, sums_of)
-        for round_ in growing:
-            own_sums, sums = np.split(sums, [round_.open_nodes()])
-            grow_level(round_, own_sums, binning, settings)
-        if growing[0].levels == settings.depth:
-            finished.append(growing.pop(0))
-    return finished
+        self._discard_checkpoint()
+
+    def _discard_checkpoint(self) -> None:
+        if self.checkpointed is not None:
+            discard_checkpoint(self.spark, self.checkpointed)

@@ -5,7 +5,7 @@ out as ``(output, row)``, with one output for two classes and otherwise one per
 and its hessian are always summed together, so they travel as one complex number.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,13 @@ _LEAST_GAIN = 1e-9
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The shape of a boosted model. ``min_leaf_weight`` is a leaf's least sum of hessians."""
+    """The shape of a boosted model.
+
+    ``min_leaf_weight`` is a leaf's least sum of hessians, and ``max_bins`` applies to features with
+    many values. ``one_task_cells`` changes the plan and never the model: labelled rows of up to
+    that many cells (rows x features x outputs) are boosted in one task. At the default, a pass over
+    them takes less time than starting a Spark job.
+    """
 
     rounds: int
     depth: int
@@ -31,11 +37,11 @@ class BoostingSettings:
     min_leaf_weight: float = 1.0
     max_bins: int = 64
     seed: int = 0
-    overlap_rounds: bool = True
+    one_task_cells: int = 2_500_000
 
     def __post_init__(self) -> None:
-        if not (1 <= self.depth <= 8 and 2 <= self.max_bins <= 256):
-            raise ValueError("depth must be 1 to 8 and max_bins 2 to 256, as both index by a byte")
+        if not (1 <= self.depth <= 8 and 2 <= self.max_bins <= 255):
+            raise ValueError("depth must be from 1 to 8, and max_bins from 2 to 255")
 
 
 class Binning:
@@ -57,7 +63,7 @@ class Binning:
     def apply(self, features: pa.ListArray) -> np.ndarray:
         """Bin a column of feature arrays."""
         values = features.flatten().to_numpy().reshape(len(features), len(self.edges)).T
-        bins = np.empty(values.shape, np.uint8)
+        bins = np.empty(values.shape, np.min_scalar_type(max(map(len, self.edges))))
         for feature, edges in enumerate(self.edges):
             bins[feature] = np.searchsorted(edges, values[feature])
             if self.is_categorical[feature]:
@@ -86,57 +92,95 @@ class Round:
     def start(cls, number: int, outputs: int, depth: int) -> "Round":
         """A round whose trees are just a root."""
         shape = (outputs, 2**depth)
-        low, high = np.ones(shape, np.uint8), np.zeros(shape, np.uint8)
+        low, high = np.ones(shape, np.uint16), np.zeros(shape, np.uint16)
         return cls(number, 0, np.zeros(shape, np.intp), low, high, np.zeros(shape), np.zeros(shape))
 
-    def open_nodes(self) -> int:
-        """How many nodes, over all trees, wait for a split."""
-        return len(self.feature) * 2**self.levels
-
     def route(self, bins: np.ndarray) -> np.ndarray:
-        """Where each row stands below the levels grown so far, counted from the left."""
-        # Testing every node of a level on whole byte arrays beats looking up each row's own.
-        place = np.zeros((len(self.feature), 1, bins.shape[1]), np.uint8)
+        """Where each row stands below the levels grown so far, counting on from tree to tree."""
+        outputs, n_rows = len(self.feature), bins.shape[1]
+        place, rows = np.arange(outputs)[:, None], np.arange(n_rows)
         for level in range(self.levels):
             nodes = slice(2**level, 2 ** (level + 1))
-            seen = bins[self.feature[:, nodes]]
-            goes_right = place == np.arange(2**level, dtype=np.uint8)[:, None]
-            goes_right &= seen >= self.low[:, nodes, None]
-            goes_right &= seen <= self.high[:, nodes, None]
-            place = 2 * place + goes_right.any(axis=1, keepdims=True)
-        return place[:, 0]
+            seen = bins.take((self.feature[:, nodes] * n_rows).take(place) + rows)
+            low, high = self.low[:, nodes].take(place), self.high[:, nodes].take(place)
+            place = 2 * place + ((seen >= low) & (seen <= high))
+        return np.broadcast_to(place, (outputs, n_rows))
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """What this finished round adds to the margins."""
-        outputs, size = self.value.shape
-        return self.value.take(self.route(bins) + np.arange(outputs)[:, None] * size)
+        return self.value.take(self.route(bins))
+
 
+def boost(
+    sums_of: Callable[[list[Round], Round, np.ndarray], np.ndarray],
+    binning: Binning,
+    outputs: int,
+    settings: BoostingSettings,
+) -> list[Round]:
+    """Grow the rounds one after another, a level for each call of ``sums_of``.
 
-def add_rounds(block: dict, finished: list[Round]) -> dict:
-    """Bring a block's margins up to date."""
-    return {**block, "margins": sum((r.predict(block["bins"]) for r in finished), block["margins"])}
+    It gets the finished rounds, the growing one and the nodes to sum, and returns their
+    :func:`histograms` over all rows. Of two siblings only the lighter is summed, since the other
+    is their parent less that one.
+    """
+    finished = []
+    for number in range(settings.rounds):
+        round_ = Round.start(number, outputs, settings.depth)
+        sums = sums_of(finished, round_, np.arange(outputs))
+        lighter = grow_level(round_, sums, binning, settings)
+        while round_.levels < settings.depth:
+            parents, sums = sums, np.empty((2 * len(sums), sums.shape[1]), complex)
+            sums[lighter] = sums_of(finished, round_, lighter)
+            sums[lighter ^ 1] = parents - sums[lighter]
+            lighter = grow_level(round_, sums, binning, settings)
+        finished.append(round_)
+    return finished
+
+
+def boost_alone(
+    blocks: Iterable[dict], binning: Binning, outputs: int, settings: BoostingSettings
+) -> list[Round]:
+    """:func:`boost` for a task that holds all the blocks, and so needs no other task's sums."""
+    blocks = list(blocks)
+
+    def sums_of(finished: list[Round], round_: Round, nodes: np.ndarray) -> np.ndarray:
+        if not round_.levels:
+            blocks[:] = [begin_round(b, finished[-1:], round_.number, settings) for b in blocks]
+        return histograms(blocks, round_, nodes, binning.first_bins)
+
+    return boost(sums_of, binning, outputs, settings)
+
+
+def begin_round(
+    block: dict, newly_finished: list[Round], number: int, settings: BoostingSettings
+) -> dict:
+    """Bring a block's margins up to date, and give it the round's rows and their derivatives."""
+    margins = sum((round_.predict(block["bins"]) for round_ in newly_finished), block["margins"])
+    block = {**block, "margins": margins}
+    drawn = _drawn_rows(block["keys"], number, settings)
+    return {**block, "drawn": drawn, "derivatives": _derivatives(block).compress(drawn, axis=1)}
 
 
 def histograms(
-    blocks: Iterable[dict], growing: list[Round], first_bins: np.ndarray, settings: BoostingSettings
+    blocks: Iterable[dict], round_: Round, nodes: np.ndarray, first_bins: np.ndarray
 ) -> np.ndarray:
     """Sum the derivatives of some blocks by ``(node, bin)``.
 
-    Nodes run through the growing rounds, their trees and their open level. Bins run through the
-    features, as ``first_bins`` lays them out.
+    ``nodes`` are places on the round's open level, as :meth:`Round.route` counts them. Bins run
+    through the features, as ``first_bins`` lays them out.
     """
-    first_nodes = np.cumsum([0, *(round_.open_nodes() for round_ in growing)])
-    sums = np.zeros(first_nodes[-1] * first_bins[-1], complex)
+    first_cells = np.full(len(round_.feature) << round_.levels, -1)
+    first_cells[nodes] = np.arange(len(nodes)) * first_bins[-1]
+    sums = np.zeros(len(nodes) * first_bins[-1], complex)
     for block in blocks:
-        derivatives = _derivatives(block)
-        for round_, first_node in zip(growing, first_nodes):
-            rows = _drawn_rows(block["keys"], round_.number, settings)
-            bins, drawn = block["bins"].take(rows, axis=1), derivatives.take(rows, axis=1).ravel()
-            trees = np.arange(first_node, first_node + round_.open_nodes(), 2**round_.levels)
-            node_cells = (trees[:, None] + round_.route(bins)) * first_bins[-1]
-            for feature_bins, first_bin in zip(bins, first_bins):
-                np.add.at(sums[first_bin:], (node_cells + feature_bins).ravel(), drawn)
-    return sums.reshape(first_nodes[-1], -1)
+        bins = block["bins"].compress(block["drawn"], axis=1)
+        cells = first_cells.take(round_.route(bins))
+        counted = np.flatnonzero(cells >= 0)
+        cells, derivatives = cells.take(counted), block["derivatives"].take(counted)
+        rows = np.tile(np.arange(bins.shape[1]), len(round_.feature)).take(counted)
+        for feature_bins, first_bin in zip(bins, first_bins):
+            np.add.at(sums[first_bin:], cells + feature_bins.take(rows), derivatives)
+    return sums.reshape(len(nodes), -1)
 
 
 def _derivatives(block: dict) -> np.ndarray:
@@ -157,15 +201,18 @@ def _derivatives(block: dict) -> np.ndarray:
 def _drawn_rows(keys: np.ndarray, number: int, settings: BoostingSettings) -> np.ndarray:
     """Choose a round's rows by multiply-shift hashing of their random keys."""
     if settings.row_share == 1:
-        return np.arange(len(keys))
+        return np.full(len(keys), True)
     multiplier = np.random.default_rng([settings.seed, number]).integers(2**64, dtype=np.uint64)
-    return np.flatnonzero(keys * (multiplier | 1) < np.uint64(settings.row_share * 2.0**64))
+    return keys * (multiplier | 1) < np.uint64(settings.row_share * 2.0**64)
 
 
 def grow_level(
     round_: Round, sums: np.ndarray, binning: Binning, settings: BoostingSettings
-) -> None:
-    """Give each open node of a round its best split, and after the last level its leaves."""
+) -> np.ndarray:
+    """Give each open node of a round its best split, and after the last level its leaves.
+
+    Returns the place of each node's lighter child on the next level.
+    """
     (feature, low, high), first_bins = binning.candidate_splits, binning.first_bins
     outputs, nodes = len(round_.feature), slice(2**round_.levels, 2 ** (round_.levels + 1))
     running = np.zeros((outputs, 2**round_.levels, first_bins[-1] + 1), complex)
@@ -191,12 +238,13 @@ def grow_level(
     round_.gain[:, nodes] = gain * is_split
     round_.levels += 1
 
+    went_right = np.take_along_axis(right, best[..., None], axis=-1) * is_split[..., None]
     if round_.levels == settings.depth:
-        went_right = np.take_along_axis(right, best[..., None], axis=-1) * is_split[..., None]
         leaves = np.concatenate([whole - went_right, went_right], axis=-1).reshape(outputs, -1)
         if settings.max_leaves:
             leaves = _prune(round_, leaves, settings.max_leaves)
         round_.value = -settings.rate * newton_step(leaves)
+    return 2 * np.arange(best.size) + (2 * went_right.imag <= whole.imag).ravel()
 
 
 def _drawn_columns(round_: Round, n_features: int, settings: BoostingSettings) -> np.ndarray:
