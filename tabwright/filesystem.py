@@ -3,7 +3,7 @@
 import re
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def listed_files(scanned: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in the listing that Spark already holds for a scan.
+
+    The list goes from there straight to tasks. It is not made again, and never enters Python.
+    """
+    spark, jvm = scanned.sparkSession, scanned.sparkSession._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
+    uris = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing))
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris.rdd(), as_text), spark).toDF("uri")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int | None:
     """The size of a file or of everything in a folder; ``None`` if there is neither."""
     system, location = locate(spark, path)

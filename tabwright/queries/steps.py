@@ -47,7 +47,7 @@ def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log, exported as space-separated text and read back with its declared schema."""
     folder = new_folder(spark, "log-text")
     delimited.write_delimited(read_table(spark, data_dir, "impressions"), folder)
-    return delimited.read_delimited(spark, folder, schema=IMPRESSIONS)
+    return delimited.read_delimited(spark, folder, schema=IMPRESSIONS, multi_line=True)
 
 
 def write_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Tasks write the files through ``pyarrow.fs``. Each goes to a hidden name first and is then
 renamed, so a retried task never leaves half a file. A file that is already there is left alone.
+Any name is allowed: see :mod:`.file_names`.
 """
 
 import itertools
@@ -18,12 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright import filesystem
+from tabwright.sources.file_names import stored_name
 from tabwright.sources.text_lines import PIECE_SUFFIX
 
 # Tasks receive the writer with their work, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINES_PER_PIECE = 100_000
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def restore_text_files(
@@ -34,25 +37,28 @@ def restore_text_files(
     A long file is written in pieces by many tasks; :mod:`.text_lines` reads them as one file.
     """
     line_no, after = F.col("line_no"), F.col("after")
-    piece = F.when(after > 0, F.concat("file_name", F.lit(PIECE_SUFFIX), after.cast("string")))
-    previous = F.coalesce(F.lag(line_no).over(Window.partitionBy("name").orderBy(line_no)), after)
-    skipped = F.repeat(F.lit("\n"), (line_no - previous - 1).cast("int"))
+    before = F.lag(line_no).over(Window.partitionBy("file_name", "after").orderBy(line_no))
+    skipped = F.repeat(F.lit("\n"), (line_no - F.coalesce(before, after) - 1).cast("int"))
+    # A reader drops one mark from the start of a file, so a line that has its own needs another.
+    opens_with_mark = (line_no == after + 1) & F.col("line_text").startswith(_BYTE_ORDER_MARK)
+    lead = F.when(opens_with_mark, _BYTE_ORDER_MARK).otherwise(skipped)
+    piece = F.when(after > 0, F.concat(F.lit(PIECE_SUFFIX), after.cast("string"))).otherwise("")
     chunks = (
         lines.withColumn("after", line_no - 1 - F.pmod(line_no - 1, lines_per_piece))
-        .withColumn("name", piece.otherwise(F.col("file_name")))
-        .withColumn("content", F.concat(skipped, "line_text", F.lit("\n")).cast("binary"))
-        .sortWithinPartitions("name", "line_no")
+        .withColumn("content", F.concat(lead, "line_text", F.lit("\n")).cast("binary"))
+        .sortWithinPartitions("file_name", "after", "line_no")
+        .withColumn("name", F.concat(stored_name(F.col("file_name")), piece))
     )
-    _write_chunks(chunks, folder, compression="detect")
+    _write_chunks(chunks, folder)
 
 
 def restore_binary_files(files: DataFrame, folder: str) -> None:
     """Write a table of ``file_name`` and ``file_bytes`` as one file per row."""
-    chunks = files.withColumnsRenamed({"file_name": "name", "file_bytes": "content"})
-    _write_chunks(chunks, folder, compression=None)
+    named = files.withColumn("name", stored_name(F.col("file_name")))
+    _write_chunks(named.withColumnRenamed("file_bytes", "content"), folder)
 
 
-def _write_chunks(chunks: DataFrame, folder: str, compression: str | None) -> None:
+def _write_chunks(chunks: DataFrame, folder: str) -> None:
     """Write each run of adjacent rows with one ``name`` as a file of their ``content``."""
     filesystem.make_folder(chunks.sparkSession, folder)
     uri = quote(filesystem.qualify(chunks.sparkSession, folder), safe="/:@")
@@ -62,26 +68,21 @@ def _write_chunks(chunks: DataFrame, folder: str, compression: str | None) -> No
         system, root = FileSystem.from_uri(uri)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for name, run in itertools.groupby(rows, key=lambda row: row[0]):
-            _write_file(system, root, name, (content for _, content in run), compression)
+            _write_file(system, root, name, (content for _, content in run))
         yield from ()
 
     writes = chunks.select("name", "content").mapInArrow(write, "name string")
     writes.write.save(format="noop", mode="append")
 
 
-def _write_file(
-    system: FileSystem, root: str, name: str, parts: Iterable[bytes], compression: str | None
-) -> None:
-    # Such names would leave the folder, or be hidden from the jobs that read it.
-    if any(not step or step[0] in "._" for step in name.split("/")):
-        raise ValueError(f"cannot restore a file under the name {name!r}")
+def _write_file(system: FileSystem, root: str, name: str, parts: Iterable[bytes]) -> None:
     path = posixpath.join(root, name)
     if system.get_file_info(path).is_file:
         return
-    folder, extension = posixpath.dirname(path), posixpath.splitext(path)[1]
-    draft = posixpath.join(folder, f".{uuid.uuid4().hex}{extension}")
+    folder = posixpath.dirname(path)
+    draft = posixpath.join(folder, f".{uuid.uuid4().hex}")
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression, buffer_size=2**20) as stream:
+    with system.open_output_stream(draft, buffer_size=2**20) as stream:
         for part in parts:
             stream.write(part)
     system.move(draft, path)

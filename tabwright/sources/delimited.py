@@ -6,6 +6,8 @@ from pyspark.sql import types as T
 
 SCORE = "predicted_score"
 
+# A file with quoted line breaks cannot be split, so this bounds the task that reads it.
+_ROWS_PER_FILE = 200_000
 _LOSSLESS = {
     "header": True,
     "escape": '"',
@@ -19,19 +21,26 @@ _STRICT = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": _NULL_WHILE_
 
 
 def read_delimited(
-    spark: SparkSession, path: str, sep: str = " ", schema: T.StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    sep: str = " ",
+    schema: T.StructType | str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read well-formed files with one shared header; without ``schema`` the types are inferred.
 
+    With ``multi_line`` a quoted value may hold line breaks, but then one task reads each file.
     A bad line or header stops the job. :mod:`.log_files` sets such lines aside instead.
     """
     reader = spark.read.options(**_LOSSLESS, **_STRICT)
+    if multi_line:
+        reader = reader.options(multiLine=True, lineSep="\n")
     return reader.csv(path, schema, sep=sep, inferSchema=schema is None)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = " ") -> None:
     """Write flat rows to a new folder. Null is an empty field, and empty text is ``""``."""
-    df.write.options(**_LOSSLESS).csv(path, sep=sep)
+    df.write.options(**_LOSSLESS, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, sep=sep)
 
 
 def _is_nested(field: T.StructField) -> bool:
@@ -56,8 +65,7 @@ def read_feature_table(
     flat = T.StructType(
         [T.StructField(f.name, T.StringType()) if _is_nested(f) else f for f in schema]
     )
-    reader = spark.read.options(**_LOSSLESS, **_STRICT, multiLine=True, lineSep="\n")
-    return reader.csv(path, flat).withColumns(
+    return read_delimited(spark, path, ",", flat, multi_line=True).withColumns(
         {f.name: F.from_json(f.name, f.dataType) for f in schema if _is_nested(f)}
     )
 

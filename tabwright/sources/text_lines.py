@@ -1,7 +1,7 @@
 """Text files as a table of ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
 A large file is read by many tasks. It may also be delivered in pieces: ``NAME.after-N`` continues
-``NAME`` after its line N. All pieces of a file must be present when it is read.
+``NAME`` after its line N. A byte order mark at the start of a file is not part of its text.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tabwright.filesystem import relative_name
 from tabwright.operators.joins import attach_aggregate, broadcast_if_small
 from tabwright.operators.ranking import rows_in_earlier_parts
+from tabwright.sources.file_names import delivered_name
 from tabwright.workspace import materialize
 
 PIECE_SUFFIX = ".after-"
@@ -34,7 +35,7 @@ def number_lines(scanned: DataFrame, root: str) -> DataFrame:
     earlier_pieces = F.coalesce(F.regexp_extract(name, _PIECE, 1).try_cast("bigint"), F.lit(0))
     first_line = earlier_pieces + rows_in_earlier_parts(["uri"], "split_start") + 1
     splits = lines.groupBy("uri", "split_start").agg(
-        F.regexp_replace(name, _PIECE, "").alias("file_name"),
+        delivered_name(F.regexp_replace(name, _PIECE, "")).alias("file_name"),
         (first_line - F.min("serial")).alias("shift"),
     )
     return attach_aggregate(lines, broadcast_if_small(splits), ["uri", "split_start"]).select(

@@ -3,7 +3,6 @@
 Tasks decode workbooks in parallel, one file at a time; the format caps a sheet at 2**20 rows.
 """
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +10,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
-from tabwright.filesystem import relative_name
+from tabwright.filesystem import listed_files, relative_name
 from tabwright.functions.columns import evaluated_once
 from tabwright.functions.numbers import finite
 from tabwright.operators.joins import drop_members
 from tabwright.sources import xlsx
 from tabwright.sources.deliveries import inferred_type, top_folder
+from tabwright.sources.file_names import delivered_name
 from tabwright.workspace import materialize
 
 # Tasks receive the decoder with their work, so executors need not have this package installed.
@@ -36,21 +36,24 @@ def scan_files(
     ``file_name`` is counted from ``root`` or else from ``folder``.
     """
     files = reader.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
-    name = relative_name(files.sparkSession, F.col("_metadata.file_path"), root or folder)
-    return files.select(name.alias("file_name"), F.col("content").alias("file_bytes"))
+    name = _file_name(files.sparkSession, "_metadata.file_path", root or folder)
+    return files.select(name, F.col("content").alias("file_bytes"))
 
 
-def empty_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The files of no bytes below ``folder``, which Spark lists but never scans."""
-    scanned = scan_files(spark.read, folder, root)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
-    names = listed.select(relative_name(spark, F.col("uri"), root or folder).alias("file_name"))
+def empty_files(scanned: DataFrame, root: str) -> DataFrame:
+    """The files of no bytes that a batch :func:`scan_files` has listed but will never scan."""
+    names = listed_files(scanned).select(_file_name(scanned.sparkSession, "uri", root))
     return drop_members(names, scanned, "file_name").withColumn("file_bytes", F.lit(b""))
 
 
 def read_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Read all files below ``folder``, empty ones included."""
-    return scan_files(spark.read, folder, root).unionByName(empty_files(spark, folder, root))
+    """Read all files below ``folder``, empty ones included, from one listing."""
+    scanned = scan_files(spark.read, folder, root)
+    return scanned.unionByName(empty_files(scanned, root or folder))
+
+
+def _file_name(spark: SparkSession, uri_col: str, root: str) -> Column:
+    return delivered_name(relative_name(spark, F.col(uri_col), root)).alias("file_name")
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
@@ -111,8 +114,11 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return accepted_records(check_rows(sheet_rows(scan_files(spark.read, path)), schema))
 
 
-def infer_columns(rows: DataFrame) -> DataFrame:
-    """Infer each top folder's column types from all its cells, with the counts behind them."""
+def infer_columns(rows: DataFrame, skip_first: bool = False) -> DataFrame:
+    """Infer each top folder's column types from all its cells, with the counts behind them.
+
+    With ``skip_first``, each sheet's first column is left out.
+    """
     cells = rows.select(
         top_folder().alias("folder"),
         "sheet_row",
@@ -129,7 +135,7 @@ def infer_columns(rows: DataFrame) -> DataFrame:
     )
     kinds = ("n_workbooks", "whole_cells", "fraction_cells", "text_cells")
     return (
-        cells.where((name != "") & is_leftmost)
+        cells.where((name != "") & is_leftmost & (F.col("index") >= int(skip_first)))
         .select("folder", name.alias("column_name"), counted_as.alias("kind"))
         .groupBy("folder", "column_name")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
@@ -137,6 +143,12 @@ def infer_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def later_cell(header: str, kind: T.DataType) -> Column:
+    """A sheet row's cell under exactly this header, leftmost first; null in the first column."""
+    index = F.array_position("names", header).cast("int") - 1
+    return _cell(F.when(index > 0, index), kind)
+
+
 def _cell(index: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StringType):
         return F.get("texts", index)

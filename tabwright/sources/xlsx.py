@@ -11,7 +11,8 @@ from xml.etree import ElementTree
 import pyarrow as pa
 
 # ``names``, ``texts`` and ``numbers`` run in parallel: the first column, then every named one.
-# Numbers stay as spelled, so that large ids keep all their digits.
+# Numbers stay as spelled, so that large ids keep all their digits. ``has_value`` says whether any
+# cell of the row, named or not, is a text or a number.
 SHEET_ROWS = pa.schema(
     {
         "file_name": pa.string(),
@@ -19,6 +20,7 @@ SHEET_ROWS = pa.schema(
         "names": pa.list_(pa.string()),
         "texts": pa.list_(pa.string()),
         "numbers": pa.list_(pa.string()),
+        "has_value": pa.bool_(),
         "problem": pa.string(),
     }
 )
@@ -51,7 +53,8 @@ def decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             try:
                 rows += _named_rows(name, content.as_py())
             except _DAMAGE as error:
-                rows.append((name, None, None, None, None, f"{type(error).__name__}: {error}"))
+                problem = f"{type(error).__name__}: {error}"
+                rows.append((name, None, None, None, None, False, problem))
             if len(rows) >= _ROWS_PER_BATCH:
                 yield pa.record_batch(list(zip(*rows)), SHEET_ROWS)
                 rows = []
@@ -70,7 +73,7 @@ def _named_rows(file_name: str, content: bytes) -> list[tuple]:
 
     names = pick(header)
     return [
-        (file_name, number, names, pick(texts), pick(numbers), None)
+        (file_name, number, names, pick(texts), pick(numbers), bool(texts or numbers), None)
         for number, (texts, numbers) in sheet.items()
     ]
 

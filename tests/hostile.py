@@ -17,6 +17,7 @@ from tests.support import DAY, START, impression, log_line, record, record_workb
 LISTS = ["a;b", "b;a", "a;a;b", "", ";", "a;;b;", "-1", "p1;p2;p3", "p1,p2", 'é;"q";\\', "a:b"]
 GUESSES = ["a:p1,p2;b:p3", "-1", "", ";", "a", "a:;:b", "b:p1:x;c:-1;", ':"q";é:\\', "a:a;a:a,,b"]
 SECONDS = [0, 1, 62, 63, 64, 65, 3599, 3600, 4095, 4096, 50_000, DAY - 1]
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 BAD_NUMBERS = [
     *("1.5", "1e3", "+7", "007", "-", ".", "5.", ".5", "1e999", "NaN", "Infinity", "0x1F", "1f"),
     *("\t1", "1\r", "１２", "2147483648", "9223372036854775808", "", "1_000"),
@@ -86,6 +87,12 @@ def _log_lines(chance, log):
         "train/2/unlabelled.txt": NEW_IMPRESSIONS.names,
         "train/2/wrong-case.txt": [name.replace("shop_id", "Shop_id") for name in names],
         "train/3/no-first-line.txt": names,
+        "train/4/_hidden.txt": names,
+        "train/.4/10:00.txt": names,
+        "train/1/plain.txt.after-5": names,
+        "train/4/marked.txt": [f"{BYTE_ORDER_MARK}{names[0]}", *names[1:]],
+        "train/4/marked-extra.txt": [f"{BYTE_ORDER_MARK}slot", *names],
+        "other/.note": names,
         "score/1/plain.txt": NEW_IMPRESSIONS.names,
         "score/1/with-label.txt": ["is_trade", *NEW_IMPRESSIONS.names],
         "training/elsewhere.txt": names,
@@ -133,10 +140,10 @@ def _workbooks(records):
     whole = record_workbook(records[::2])
     files = {
         "labelled/even.xlsx": whole,
-        "labelled/copy.xlsx": whole,
+        "labelled/._copy.xlsx": whole,
         "labelled/odd.xlsx": record_workbook(records[1::2]),
         "labelled/cut-short.xlsx": whole[:500],
-        "new/forms.xlsx": record_workbook(records[::5], NEW_PATIENT_RECORDS.names),
+        "new/_forms 10:00.xlsx": record_workbook(records[::5], NEW_PATIENT_RECORDS.names),
         "new/empty.xlsx": b"",
     }
     return [{"file_name": name, "file_bytes": content} for name, content in files.items()]
