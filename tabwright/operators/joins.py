@@ -42,7 +42,10 @@ def join_lookup(df: DataFrame, lookup: DataFrame, keys: Names, how: str = "left"
     keys = as_names(keys)
     joined = df.join(_forget_partitioning(lookup, keys), keys, how)
     added = [name for name in lookup.columns if name not in keys]
-    return _forget_partitioning(joined, keys).select(*df.columns, *added)
+    # Hiding the keys also hides them from later filters, so it is done only where it is needed.
+    if df.sparkSession.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") != "true":
+        joined = _forget_partitioning(joined, keys)
+    return joined.select(*df.columns, *added)
 
 
 def join_all_matches(

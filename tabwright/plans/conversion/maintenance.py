@@ -20,6 +20,8 @@ from tabwright.sources.log_files import LINE_KEY
 from tabwright.sources.stored import StoredTable
 from tabwright.workspace import materialize, scratch_scope
 
+_MOST_LISTED_DATES = 1000
+
 
 class LogStore:
     """A folder with the tables ``log``, ``features`` and ``quarantine``.
@@ -44,13 +46,15 @@ class LogStore:
     def merge(self, delivered: DataFrame) -> None:
         """Add, once, each row that no stored row equals in every column.
 
-        Only the stored dates that the delivery touches are scanned, and of those only the rows
-        with a delivered id are compared in full.
+        Only the stored dates that the delivery touches are scanned, unless they are too many to
+        list, and only the rows with a delivered id are compared in full.
         """
         arrivals = _as_stored(conform(delivered, IMPRESSIONS), inserted=True)
         self.start(delivered.limit(0))
-        dates = [row.log_date for row in arrivals.select("log_date").distinct().collect()]
-        touched = self.log.read().where(F.col("log_date").isin(dates) | F.isnull("log_date"))
+        touched, date = self.log.read(), F.col("log_date")
+        dates = [day for (day,) in arrivals.select(date).distinct().take(_MOST_LISTED_DATES + 1)]
+        if len(dates) <= _MOST_LISTED_DATES:
+            touched = touched.where(date.isin(dates) | date.isNull())
         candidates = rows_touched_by(touched, arrivals, "instance_id")
         self.log.append(arrivals.subtract(candidates.withColumn("inserted", F.lit(True))))
 

@@ -11,7 +11,7 @@ from tabwright.functions.clock import local_date
 from tabwright.functions.numbers import safe_ratio
 from tabwright.operators.aggregates import commonest, group_counts, single_row
 from tabwright.operators.history import running_totals
-from tabwright.operators.joins import attach_aggregate, keep_members
+from tabwright.operators.joins import attach_aggregate
 from tabwright.plans.conversion.log import TIME, is_purchase
 from tabwright.sources.stored import StoredTable
 from tabwright.workspace import materialize, scratch_scope
@@ -121,10 +121,12 @@ def upsert_daily_profiles(rows: DataFrame, table_folder: str, tz: str = "UTC") -
     if not table.commits():
         table.replace(_profiles_from_tallies(tallies.limit(0)))
 
-    dates = {row.date.isoformat() for row in tallies.select("date").distinct().collect()}
-    for date in sorted(dates - table.labels()):
+    dates, applied = tallies.select(F.col("date").cast("string")).distinct(), table.labels()
+    for (date,) in dates.orderBy("date").toLocalIterator():
+        if date in applied:
+            continue
         batch = tallies.where(F.col("date") == date)
-        known = keep_members(table.read(), batch, "item_id").select(
+        known = table.read_matching(batch, "item_id").select(
             "item_id", F.inline("tallies"), F.col("last_purchase_date").alias("date")
         )
         table.upsert(_profiles_from_tallies(batch.unionByName(known)), label=date)

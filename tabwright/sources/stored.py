@@ -17,21 +17,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright import filesystem
-from tabwright.operators.joins import attach_aggregate
+from tabwright.functions.columns import Names, as_names
+from tabwright.operators.joins import rows_touched_by
 from tabwright.operators.projection import append_rows
 from tabwright.operators.splitting import Split
 
 COMMIT = "commit"
 _LAYOUT = "_layout.json"
 _LABEL = re.compile(r"[\w-]*")
-_MARKER = re.compile(rf"(\d+)\.({_LABEL.pattern})\.(full|delta)")
+_MARKER = re.compile(rf"(\d+)\.({_LABEL.pattern})\.(full|delta|merged)")
 
 
 class Commit(NamedTuple):
-    """A finished write. A full one supersedes all before it; the label names its batch."""
+    """A finished write, whose label names its batch.
+
+    A ``full`` one supersedes all before it, and a ``delta`` none. A ``merged`` one supersedes all
+    but the table's base, which is its oldest commit still in use.
+    """
 
     number: int
-    is_full: bool
+    kind: str
     label: str
 
 
@@ -52,7 +57,7 @@ class OutputFolder:
             if not self._commits or self._is_taken(self._last_number + 1):
                 names = filesystem.list_names(self.spark, f"{self.path}/_done")
                 markers = filter(None, map(_MARKER.fullmatch, names))
-                self._commits = [Commit(int(m[1]), m[3] == "full", m[2]) for m in markers]
+                self._commits = [Commit(int(m[1]), m[3], m[2]) for m in markers]
                 self._last_number = max([self._last_number, *(c.number for c in self._commits)])
             return sorted(self._commits)
 
@@ -68,7 +73,7 @@ class OutputFolder:
         return self._folder(commits[-1].number)
 
     @contextmanager
-    def new_commit(self, label: str = "", is_full: bool = True) -> Iterator[str]:
+    def new_commit(self, label: str = "", kind: str = "full") -> Iterator[str]:
         """Give the block a new folder to write, and mark it finished if the block succeeds."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
@@ -79,10 +84,9 @@ class OutputFolder:
                 number += 1
             self._last_number = number
         yield self._folder(number)
-        kind = "full" if is_full else "delta"
         with self._lock:
             filesystem.write_text(self.spark, f"{self.path}/_done/{number}.{label}.{kind}")
-            self._commits.append(Commit(number, is_full, label))
+            self._commits.append(Commit(number, kind, label))
 
     def _is_taken(self, number: int) -> bool:
         return filesystem.exists(self.spark, self._folder(number))
@@ -119,47 +123,67 @@ class StoredTable(OutputFolder):
 
     def replace(self, df: DataFrame, label: str = "") -> bool:
         """Make ``df`` the whole content of the table."""
-        return self._write(df, label, is_full=True)
+        return self._write(df, label, "full")
 
     def append(self, df: DataFrame, label: str = "") -> bool:
         """Add the rows of ``df``."""
-        return self._write(df, label, is_full=False)
+        return self._write(df, label, "delta")
 
     def upsert(self, df: DataFrame, label: str = "") -> bool:
         """Let the rows of ``df`` take the place of all stored rows with their non-null keys.
 
         Only ``df`` is written and readers skip the older rows. After ``compact_after`` upserts
-        the table is rewritten without them, so that reads stay cheap.
+        they are merged into one. The base is rewritten only once they reach half its size.
         """
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
-        is_written = self._write(df, label, is_full=False)
-        if len(self._live_commits()) > self.compact_after:
-            self.replace(self.read())
+        is_written = self._write(df, label, "delta")
+        base, *updates = live = self._live_commits()
+        if len(live) > self.compact_after:
+            if 2 * sum(map(self._size, updates)) < self._size(base):
+                self._write(self._newest_rows(self._scan(updates), updates), "", "merged")
+            else:
+                self.replace(self.read())
         return is_written
 
     def read(self) -> DataFrame:
-        """The table's present content."""
+        """The table's present content. A filter on its keys reaches the Parquet scans."""
+        live = self._live_commits()
+        return self._newest_rows(self._scan(live), live)
+
+    def read_matching(self, batch: DataFrame, key: Names) -> DataFrame:
+        """The present rows whose ``key``, some of the table's keys, occurs in a small batch.
+
+        They are picked before versions are compared, so the rest of the table is not shuffled.
+        """
+        if not set(as_names(key)) <= set(self.keys):
+            raise ValueError(f"{key} is not among the table's keys")
         live = self._live_commits()
-        rows, keys = self._scan(live), self._layout(live[-1])["keys"]
-        if keys and len(live) > 1:
-            updates = rows.where(F.col(COMMIT) > live[0].number)
-            newest = updates.groupBy(*keys).agg(F.max(COMMIT).alias("_newest"))
-            is_current = F.col(COMMIT) >= F.coalesce("_newest", F.lit(0))
-            rows = attach_aggregate(rows, newest, keys).where(is_current)
-        return rows.drop(COMMIT, "_newest")
+        return self._newest_rows(rows_touched_by(self._scan(live), batch, key), live)
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """Just the rows that the given commits wrote."""
         return self._scan(commits).drop(COMMIT)
 
-    def _write(self, df: DataFrame, label: str, is_full: bool) -> bool:
+    def _newest_rows(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        keys = self._layout(commits[-1])["keys"]
+        if not keys or len(commits) == 1:
+            return rows.drop(COMMIT)
+        updates = rows.where(F.col(COMMIT) > commits[0].number)
+        newest = updates.groupBy(*keys).agg(F.max(COMMIT).alias("_newest"))
+        is_current = F.col(COMMIT) >= F.coalesce("_newest", F.lit(0))
+        return rows.join(newest, keys, "left").where(is_current).select(*rows.columns).drop(COMMIT)
+
+    def _size(self, commit: Commit) -> int:
+        return filesystem.size_in_bytes(self.spark, self._folder(commit.number))
+
+    def _write(self, df: DataFrame, label: str, kind: str) -> bool:
         if label in self.labels():
             return False
         if self.partition_by:
             # Otherwise every task would leave a small file in every partition.
             df = df.hint("rebalance", self.partition_by)
-        with self.new_commit(label, is_full) as folder:
+        with self.new_commit(label, kind) as folder:
             df.write.parquet(folder, partitionBy=self.partition_by)
             self._write_layout(folder, df.schema)
         return True
@@ -177,8 +201,10 @@ class StoredTable(OutputFolder):
         commits = self.commits()
         if not commits:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        start = max((commit.number for commit in commits if commit.is_full), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
+        base, *later = (commit for commit in commits if commit.number >= start)
+        merged = max((commit.number for commit in later if commit.kind == "merged"), default=0)
+        return [base, *(commit for commit in later if commit.number >= merged)]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         folders = [self._folder(commit.number) for commit in commits]

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabwright.operators.activity import DAILY, HOURLY
 from tabwright.operators.history import prior_event_count
-from tabwright.operators.joins import rows_touched_by
 from tabwright.plans.conversion.features import PURCHASE_COUNT
 from tabwright.plans.conversion.log import (
     TIME,
@@ -50,7 +49,7 @@ def track_prior_purchases(job: StreamJob) -> StreamingQuery:
     def store(batch: DataFrame, label: str) -> None:
         rows = batch.withColumn("stored", F.lit(None))
         if table.commits():
-            known = rows_touched_by(table.read(), batch, USER_AND_ITEM)
+            known = table.read_matching(batch, USER_AND_ITEM)
             rows = rows.unionByName(known.select(*batch.columns, outcome.alias("stored")))
         merged = rows.groupBy(*keys).agg(
             F.bool_or("purchased").alias("purchased"), F.max("stored").alias("stored")

@@ -6,7 +6,6 @@ import math
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 
 from tabwright.queries import files
 from tabwright.schemas import IMPRESSIONS, LOG_LINES, PATIENT_RECORDS, WORKBOOKS
@@ -36,17 +35,19 @@ def test_line_numbers_run_on_across_file_splits(spark, tmp_path, configure):
 
 
 def test_a_long_file_is_restored_in_pieces_and_read_as_one(spark, tmp_path):
-    rows = [("a/b.txt.gz", number, f"é {number}") for number in range(2, 40) if number % 10 != 1]
+    rows = [("a/b.txt", number, f"é {number}") for number in range(2, 40) if number % 10 != 1]
     archive.restore_text_files(spark.createDataFrame(rows, LOG_LINES), str(tmp_path), 10)
     assert len(list((tmp_path / "a").iterdir())) == 4
     assert values(read_lines(spark, str(tmp_path)).where("line_text <> ''")) == rows
 
 
-def test_a_restored_file_cannot_leave_its_folder(spark, tmp_path):
-    stray = spark.createDataFrame([("../outside.xlsx", b"x")], WORKBOOKS)
-    with pytest.raises(PySparkException, match="cannot restore"):
-        archive.restore_binary_files(stray, str(tmp_path / "inside"))
-    assert not (tmp_path / "outside.xlsx").exists()
+def test_any_name_is_restored_inside_its_folder_and_read_back(spark, tmp_path):
+    names = ["../out.xlsx", "/abs", "", "a", "a/b.xlsx", "a/b.xlsx/c", "a//", "a/.b", "a/_b.txt"]
+    names += ["a/10:00", "a/[*?{", "a/b.gz", "a/" + "é" * 300, "a/\n\0", "a/escaped~/41~name"]
+    rows = sorted((name, name.encode()) for name in names)
+    archive.restore_binary_files(spark.createDataFrame(rows, WORKBOOKS), str(tmp_path / "inside"))
+    assert [path.name for path in tmp_path.iterdir()] == ["inside"]
+    assert values(workbooks.read_files(spark, str(tmp_path / "inside"))) == rows
 
 
 def test_each_bad_line_gets_its_first_reason(spark, tmp_path):
@@ -85,6 +86,14 @@ def test_the_strict_reader_infers_types_and_refuses_a_wrong_header(spark, tmp_pa
         misnamed.collect()
 
 
+def test_a_value_with_a_line_feed_is_read_back(spark, tmp_path):
+    table = spark.createDataFrame([(1, "a\nb c"), (2, None)], "id int, text string")
+    folder = str(tmp_path / "log")
+    delimited.write_delimited(table, folder)
+    read_back = delimited.read_delimited(spark, folder, schema=table.schema, multi_line=True)
+    assert values(read_back) == values(table)
+
+
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.tuples(awkward_text, awkward_lists), min_size=30, max_size=60))
 @example([(None, None), ("", []), (" ", [[]]), ("\r\n", [[""]]), ('""', [[None]])])
@@ -198,7 +207,17 @@ def test_upserts_replace_whole_keys_also_through_compaction(spark, tmp_path):
     batches = [[(1, "a"), (1, "b"), (2, "c")], [(1, "d")], [(3, "e")], [(2, "f"), (2, "f")], []]
     for number, rows in enumerate(batches):
         table.upsert(spark.createDataFrame(rows, "key int, value string"), f"batch-{number}")
-    assert any(commit.is_full for commit in table.commits())
+    assert any(commit.kind == "full" for commit in table.commits())
     assert len(table.labels()) == len(batches)
     reopened = StoredTable(spark, str(tmp_path))
     assert values(reopened.read()) == [(1, "d"), (2, "f"), (2, "f"), (3, "e")]
+
+
+def test_small_upserts_are_merged_without_rewriting_the_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), keys=["id"], compact_after=2)
+    table.replace(spark.range(50_000).selectExpr("id", "0 AS version"))
+    for version in (1, 2, 3):
+        table.upsert(spark.range(version, version + 2, 1, 1).selectExpr("id", f"{version} version"))
+    assert [commit.kind for commit in table.commits()].count("full") == 1
+    assert table.read().count() == 50_000
+    assert values(table.read_matching(spark.range(6), "id"), "version") == [0, 0, 1, 2, 3, 3]
