@@ -13,7 +13,7 @@ from tabwright.plans.conversion import jobs as conversion_jobs
 from tabwright.plans.conversion.features import ConversionFeatures
 from tabwright.plans.diagnosis import jobs as diagnosis_jobs
 from tabwright.sources.archive import restore_binary_files, restore_text_files
-from tabwright.sources.deliveries import NEW_FOLDER, is_under
+from tabwright.sources.deliveries import NEW_FOLDER, SCORING_FOLDER, TRAINING_FOLDER, is_under
 from tabwright.sources.tables import read_table
 from tabwright.streaming import counts, ingest, scoring
 from tabwright.streaming.replay import deliver_parquet, replay
@@ -39,6 +39,7 @@ def _replayed(
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of log files that were loaded as they arrived."""
     lines = read_table(spark, data_dir, "log_lines")
+    lines = lines.where(is_under(TRAINING_FOLDER, SCORING_FOLDER))
     return _replayed(lines, ingest.ingest_log_files, "file_name", restore_text_files)
 
 

@@ -1,16 +1,16 @@
 """Taking in the impression log as it is delivered."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tabwright.operators.joins import broadcast_if_small, join_lookup, rows_touched_by
+from tabwright.operators.projection import append_rows
 from tabwright.plans.conversion.ingest import QUARANTINE
 from tabwright.plans.conversion.log import complete_rows
 from tabwright.schemas import IMPRESSIONS
+from tabwright.sources.deliveries import SCORING_FOLDER, TRAINING_FOLDER, is_under
 from tabwright.sources.log_files import (
     ACCEPTED_ROWS,
     accepted_rows,
@@ -19,19 +19,36 @@ from tabwright.sources.log_files import (
 )
 from tabwright.sources.text_lines import number_lines, scan_text
 from tabwright.streaming.runner import StreamJob
-from tabwright.workspace import cached
+from tabwright.workspace import cached, materialize
+
+HEADERS = "headers"
+HELD_BACK = "held_back"
 
 
 def ingest_log_files(job: StreamJob) -> StreamingQuery:
     """Append the typed lines of text files arriving under ``train/`` and ``score/``.
 
-    Lines that do not fit go to the job's ``quarantine`` table and never stop the stream.
+    Lines that do not fit go to the job's ``quarantine`` table and never stop the stream. A file's
+    pieces may come in any order and in different batches: its first line is kept in the table
+    ``headers``, and lines that come before it wait in ``held_back`` for the batch that brings it.
     """
     accepted, quarantine = job.table(), job.table(QUARANTINE)
+    headers, held_back = job.table(HEADERS), job.table(HELD_BACK)
     accepted.create(ACCEPTED_ROWS)
 
     def store(scanned: DataFrame, label: str) -> None:
-        with cached(check_deliveries(number_lines(scanned, job.inbox))) as checked:
+        lines = number_lines(scanned, job.inbox).where(is_under(TRAINING_FOLDER, SCORING_FOLDER))
+        first_lines, later_lines = lines.where("line_no = 1"), lines.where("line_no > 1")
+        headers.append(first_lines, label)
+        known = materialize(rows_touched_by(headers.read(), lines, "file_name"), "known-headers")
+        readable = broadcast_if_small(known.select("file_name"))
+        ready = join_lookup(later_lines, readable, "file_name", "left_semi")
+        early = join_lookup(later_lines, readable, "file_name", "left_anti")
+        if held_back.commits():
+            ready = append_rows(ready, rows_touched_by(held_back.read(), first_lines, "file_name"))
+        if not early.isEmpty():
+            held_back.append(early, label)
+        with cached(check_deliveries(append_rows(known, ready))) as checked:
             quarantine.append(rejected_lines(checked), label)
             accepted.append(accepted_rows(checked), label)
 
@@ -41,19 +58,21 @@ def ingest_log_files(job: StreamJob) -> StreamingQuery:
 def clean_impressions(job: StreamJob) -> StreamingQuery:
     """Append each complete row the first time that it is seen, however late its repeats come.
 
-    No watermark can bound that state, so it is kept small: only complete rows enter it, each as
-    a 32-byte digest.
+    No watermark can bound that memory, so it is kept small: the table ``seen`` has a 32-byte
+    digest of each complete row. A batch's copies of a row collapse before they are shuffled.
     """
+    result, seen = job.table(), job.table("seen")
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch["_digest"].to_pandas().duplicated().to_numpy())
+    def store(batch: DataFrame, label: str) -> None:
+        fresh = materialize(batch.distinct(), "distinct-arrivals")
+        if seen.commits():
+            fresh = fresh.join(rows_touched_by(seen.read(), fresh, "digest"), "digest", "left_anti")
+        # In this order, a batch that is replayed after a stop finds the same rows to be new.
+        result.append(fresh.select(*IMPRESSIONS.names), label)
+        seen.append(fresh.select("digest"), label)
 
-    arrivals = job.read_parquet(IMPRESSIONS).withColumn("_digest", _row_digest(IMPRESSIONS))
-    # A stream's dropDuplicates shuffles every copy of a row to one task, so most go beforehand.
-    rows = complete_rows(arrivals).mapInArrow(thin_out, arrivals.schema)
-    first_seen = rows.dropDuplicates(["_digest"]).drop("_digest")
-    return job.write_stateful(first_seen, job.table().append)
+    arrivals = job.read_parquet(IMPRESSIONS).withColumn("digest", _row_digest(IMPRESSIONS))
+    return job.for_each_batch(complete_rows(arrivals), store)
 
 
 def _row_digest(schema: T.StructType) -> Column:

@@ -11,6 +11,8 @@ from tabwright.sources.stored import StoredTable
 from tabwright.workspace import scratch_scope
 
 RESULT = "result"
+# By default Spark ignores a file that is a week older than the newest, as a moved one can be.
+_ANY_FILE_AGE = "10000000d"
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,10 @@ class StreamJob:
     bytes_per_batch: int = 64 * 2**30
 
     def reader(self) -> DataStreamReader:
-        """A stream reader that respects the batch size."""
-        return self.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch)
+        """A stream reader that respects the batch size and takes files of any age."""
+        return self.spark.readStream.options(
+            maxBytesPerTrigger=self.bytes_per_batch, maxFileAge=_ANY_FILE_AGE
+        )
 
     def read_parquet(self, schema: T.StructType) -> DataFrame:
         """The rows of the Parquet files that arrive anywhere below the inbox."""

@@ -64,7 +64,7 @@ def classify_workbooks(job: StreamJob, model_folder: str) -> StreamingQuery:
         named = model.name_diagnoses(workbooks.accepted_records(checked))
         result.append(named.select(*SHEET_KEY, "record_id", "predicted_diagnosis"), label)
 
-    empty = workbooks.empty_files(job.spark, job.inbox)
+    empty = workbooks.empty_files(workbooks.scan_files(job.spark.read, job.inbox), job.inbox)
     if unusable.commits():
         empty = drop_members(empty, unusable.read(), "file_name")
     if not empty.isEmpty():

@@ -1,5 +1,7 @@
 """Streams with late rows, stopped at the worst moment: after storing a batch, before its end."""
 
+import os
+import time
 from dataclasses import replace
 from functools import partial
 
@@ -7,14 +9,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabwright.plans.conversion import jobs as conversion_jobs
+from tabwright.plans.conversion.features import ConversionFeatures
 from tabwright.plans.diagnosis import jobs as diagnosis_jobs
-from tabwright.schemas import PATIENT_RECORDS
+from tabwright.schemas import IMPRESSIONS, LOG_LINES, PATIENT_RECORDS
+from tabwright.sources.archive import restore_text_files
 from tabwright.sources.stored import StoredTable
 from tabwright.sources.tables import read_table
 from tabwright.streaming import counts, ingest, scoring
 from tabwright.streaming.replay import deliver_parquet
 from tabwright.streaming.runner import StreamJob
-from tests.support import DAY, START, at, log_of, record, record_workbook, values, write_log_file
+from tests.support import (
+    DAY,
+    START,
+    at,
+    impression,
+    log_line,
+    log_of,
+    record,
+    record_workbook,
+    values,
+    write_log_file,
+)
 
 
 @pytest.fixture
@@ -24,17 +39,24 @@ def job(spark, tmp_path):
 
 
 @pytest.fixture
-def crash_and_resume(job, monkeypatch):
-    """Run a job until it has made one write, stop it there, and let it catch up again."""
-    write = StoredTable._write
+def crash_and_resume(job, monkeypatch, tmp_path):
+    """Run a job until it has written its result, stop it there, and let it catch up again.
 
-    def write_and_stop(table, df, label, is_full):
-        is_written = write(table, df, label, is_full)
-        if label:
+    The files of each later delivery are dated 30 days back, as if they had been moved there.
+    """
+    write, delivered = StoredTable._write, set()
+
+    def write_and_stop(table, df, label, kind):
+        is_written = write(table, df, label, kind)
+        if label and table.path == job.table().path:
             raise InterruptedError("stopped for the test")
         return is_written
 
     def run(start):
+        arrived = set((tmp_path / "inbox").rglob("*")) - delivered
+        for path in arrived if delivered else ():
+            os.utime(path, (time.time() - 30 * DAY,) * 2)
+        delivered.update(arrived)
         with monkeypatch.context() as patch:
             patch.setattr(StoredTable, "_write", write_and_stop)
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
@@ -100,6 +122,28 @@ def test_each_delivered_line_is_stored_once(tmp_path, job, crash_and_resume):
     assert values(job.table("quarantine").read(), "line_no") == [3, 3]
 
 
+@pytest.mark.parametrize("order, bytes_per_batch", [("210", 1), ("102", 1), ("210", 2**20)])
+def test_the_pieces_of_a_file_may_come_in_any_batches(spark, tmp_path, job, order, bytes_per_batch):
+    texts = [" ".join(IMPRESSIONS.names), *[log_line(impression())] * 28, "cut short"]
+    lines = [("train/a.txt", number, text) for number, text in enumerate(texts, 1)]
+    restore_text_files(spark.createDataFrame(lines, LOG_LINES), job.inbox, lines_per_piece=10)
+    for piece, arrival in zip(sorted((tmp_path / "inbox" / "train").iterdir()), order, strict=True):
+        os.utime(piece, (START + int(arrival),) * 2)
+    ingest.ingest_log_files(replace(job, bytes_per_batch=bytes_per_batch)).awaitTermination()
+    assert len(job.table().labels()) == (3 if bytes_per_batch == 1 else 1)
+    assert values(job.table().read(), "line_no") == list(range(2, 30))
+    assert values(job.table("quarantine").read(), "line_no", "reason") == [(30, "bad_field_count")]
+
+
+def test_streamed_lookups_keep_every_row(spark, tmp_path, job, crash_and_resume):
+    folder = str(tmp_path / "statistics")
+    ConversionFeatures().fit(log_of(spark, [{"is_trade": 1}])).save(folder)
+    for second in (9, 0):
+        deliver_parquet(log_of(spark, [at(second)], labelled=False), job.inbox)
+        crash_and_resume(partial(scoring.enrich_impressions, statistics_folder=folder))
+    assert values(job.table().read(), "num_user_buy_item") == [0, 1]
+
+
 def test_streamed_scores_equal_batch_scores(
     spark, tmp_path, hostile_dir, job, crash_and_resume, short_boosting
 ):
