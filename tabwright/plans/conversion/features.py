@@ -42,6 +42,7 @@ from tabwright.plans.conversion.profiles import (
     profiles_over_time,
 )
 from tabwright.schemas import IMPRESSIONS, NEW_IMPRESSIONS, conform
+from tabwright.sources.stored import OutputFolder
 from tabwright.workspace import materialize
 
 PURCHASE_COUNT = "num_user_buy_item"
@@ -120,6 +121,12 @@ class TrainingStatistics(Model):
         profiles = bought_item_profiles(rows).drop("purchases")
         return cls(purchases, profiles, fallback_profile(rows), tz)
 
+    def computed_once(self) -> "TrainingStatistics":
+        """Store the profiles and the fallback, for use by both training and scoring."""
+        profiles = materialize(self.profiles, "profiles")
+        fallback = materialize(self.fallback, "fallback")
+        return TrainingStatistics(self.purchases, profiles, fallback, self.tz)
+
     def narrowed_to(self, batch: DataFrame) -> "TrainingStatistics":
         """Keep only what one small batch will look up, so that the rest is not shuffled."""
         purchases = rows_touched_by(self.purchases, batch, USER_AND_ITEM)
@@ -137,13 +144,23 @@ class TrainingStatistics(Model):
         return user_activity(rows, counted=with_day_and_hour(dataset, self.tz))
 
     def save(self, folder: str) -> None:
+        """Make these the current statistics of ``folder``; a stopped save can be run again."""
+        with OutputFolder(self.purchases.sparkSession, folder).new_commit() as version:
+            self.write_tables(version)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, tz: str = "UTC") -> "TrainingStatistics":
+        """Read what the last finished :meth:`save` wrote."""
+        return cls.read_tables(spark, OutputFolder(spark, folder).current(), tz)
+
+    def write_tables(self, folder: str) -> None:
         """Write the tables to new subfolders of ``folder``."""
         for name in self.TABLES:
             getattr(self, name).write.parquet(f"{folder}/{name}")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, tz: str = "UTC") -> "TrainingStatistics":
-        """Read what :meth:`save` wrote."""
+    def read_tables(cls, spark: SparkSession, folder: str, tz: str) -> "TrainingStatistics":
+        """Read what :meth:`write_tables` wrote."""
         return cls(*(spark.read.parquet(f"{folder}/{name}") for name in cls.TABLES), tz)
 
 
@@ -162,8 +179,8 @@ class ConversionFeatures(Estimator):
 class TrainingLog:
     """The distinct rows of a labelled log, with their own features and an ``is_complete`` flag.
 
-    Deduplication is the one shuffle that must carry the long list columns. Its result is stored,
-    so each aggregate behind the other features scans a few narrow columns and does not repeat it.
+    Deduplication must carry the long list columns through its shuffle. Its result is stored, so
+    each aggregate behind the other features scans a few narrow columns and does not repeat it.
     """
 
     rows: DataFrame
@@ -191,29 +208,42 @@ class TrainingLog:
         """The lookups for scoring new impressions against this log."""
         return TrainingStatistics.of(self.cleaned(), self.tz)
 
-    def user_features(self) -> DataFrame:
-        """The cleaned rows with all features but the buyer profiles.
+    def user_features(self, rows: DataFrame | None = None) -> DataFrame:
+        """Give the cleaned rows, or a projection of them, their purchase and activity counts.
 
         Rows that cleaning drops still count as activity, but never as purchases.
         """
-        return user_activity(with_purchase_counts(self.cleaned()), counted=self.rows)
-
-    def features(self, point_in_time: bool = False) -> DataFrame:
+        history = self.cleaned()
+        rows = history if rows is None else rows
+        rows = asof_event_count(rows, history, USER_AND_ITEM, TIME, is_purchase(), PURCHASE_COUNT)
+        return user_activity(rows, counted=self.rows)
+
+    def features(
+        self, point_in_time: bool = False, statistics: TrainingStatistics | None = None
+    ) -> DataFrame:
         """The training table. If the lists were kept, they come parsed, with the time as text.
 
         A purchase is part of its own item's buyer profile, which a model learns to exploit. With
-        ``point_in_time`` a row's profile holds only strictly earlier purchases.
+        ``point_in_time`` a row's profile holds only strictly earlier purchases. ``statistics``
+        saves computing those of this log again.
         """
-        statistics, rows = self.statistics(), self.user_features()
-        if point_in_time:
-            rows = attach_aggregate(rows, profiles_over_time(self.cleaned()), ITEM_AND_TIME)
-            rows = or_fallback(rows, statistics.fallback)
-        else:
-            rows = attach_profiles(rows, statistics.profiles, statistics.fallback)
-        readable = {}
-        if GUESSES in rows.columns:
-            readable = {"time": format_epoch(TIME, self.tz), **parsed_lists()}
-        return rows.withColumns(readable).select(*TRAINING_COLUMNS, *readable)
+        statistics, cleaned = statistics or self.statistics(), self.cleaned()
+
+        def with_lookups(rows: DataFrame) -> DataFrame:
+            rows = self.user_features(rows)
+            if not point_in_time:
+                return attach_profiles(rows, statistics.profiles, statistics.fallback)
+            rows = attach_aggregate(rows, profiles_over_time(cleaned), ITEM_AND_TIME)
+            return or_fallback(rows, statistics.fallback)
+
+        if GUESSES not in cleaned.columns:
+            return with_lookups(cleaned).select(*TRAINING_COLUMNS)
+        # The three lookups move only the rows' keys, so the long lists cross a single shuffle.
+        keys = [*USER_AND_ITEM, TIME]
+        found = with_lookups(cleaned.select(*keys, "day", "hour").distinct()).drop("day", "hour")
+        readable = {"time": format_epoch(TIME, self.tz), **parsed_lists()}
+        rows = attach_aggregate(cleaned, found, keys).withColumns(readable)
+        return rows.select(*TRAINING_COLUMNS, *readable)
 
 
 def training_features(log: DataFrame, tz: str = "UTC", keep_lists: bool = False) -> DataFrame:

@@ -18,7 +18,7 @@ from tabwright.plans.conversion.features import (
 from tabwright.plans.conversion.ingest import QUARANTINE, delivered_rows
 from tabwright.plans.conversion.model import PurchaseModel
 from tabwright.plans.conversion.profiles import all_item_profiles, fallback_profile
-from tabwright.plans.conversion.validation import CUTOFF_DAY, validate_conversion
+from tabwright.plans.conversion.validation import CUTOFF_DAY, validate_conversion, validate_lines
 from tabwright.sources.delimited import (
     SCORE,
     read_feature_table,
@@ -104,6 +104,25 @@ def predict_conversions(
         return publish_scores(model.score(new_log), f"{output_folder}/{SCORE_FILE}")
 
 
+@scratch_scope()
+def validate_from_files(
+    spark: SparkSession,
+    training_folder: str,
+    output_folder: str,
+    cutoff: int = CUTOFF_DAY,
+    tz: str = "UTC",
+) -> DataFrame:
+    """Validate offline on a folder of labelled log files, quarantining its bad lines.
+
+    A line's own timestamp decides its side. Returns the table ``holdout_scores``.
+    """
+    quarantine = StoredTable(spark, f"{output_folder}/{QUARANTINE}")
+    scores = StoredTable(spark, f"{output_folder}/holdout_scores")
+    with delivered_rows(spark, training_folder, quarantine.replace) as lines:
+        scores.replace(validate_lines(lines, cutoff, tz))
+    return scores.read()
+
+
 @scratch_scope()
 def score_files(
     spark: SparkSession,

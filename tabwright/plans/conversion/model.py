@@ -17,6 +17,7 @@ from tabwright.plans.conversion.features import (
 )
 from tabwright.plans.conversion.log import GENDER, is_purchase
 from tabwright.sources.delimited import SCORE
+from tabwright.sources.stored import OutputFolder
 
 _TREES = "trees.json"
 _MANIFEST = "manifest.json"
@@ -61,7 +62,8 @@ class PurchaseModel:
         cls, log: TrainingLog, features: Sequence[str] = MODEL_FEATURES, point_in_time: bool = False
     ) -> "PurchaseModel":
         """Train on all cleaned rows of a prepared log."""
-        return cls(log.statistics(), fit_trees(log.features(point_in_time), features))
+        statistics = log.statistics().computed_once()
+        return cls(statistics, fit_trees(log.features(point_in_time, statistics), features))
 
     def score(self, new_log: DataFrame) -> DataFrame:
         """Add the features and the purchase probability to every new impression."""
@@ -74,25 +76,31 @@ class PurchaseModel:
         return set(self.trees.names) <= set(ARRIVAL_FEATURES)
 
     def save(self, folder: str) -> None:
-        """Write the model to a new folder, ending with a manifest of its parts' sizes."""
+        """Make this the current model of ``folder``, with a manifest of its parts' sizes.
+
+        Until the save has ended an earlier model stays current, and a stopped one can be run again.
+        """
         spark = self.statistics.purchases.sparkSession
-        self.statistics.save(folder)
-        filesystem.write_text(spark, f"{folder}/{_TREES}", self.trees.to_json())
-        manifest = {"tz": self.statistics.tz, "sizes": _part_sizes(spark, folder)}
-        filesystem.write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        with OutputFolder(spark, folder).new_commit() as version:
+            self.statistics.write_tables(version)
+            filesystem.write_text(spark, f"{version}/{_TREES}", self.trees.to_json())
+            manifest = {"tz": self.statistics.tz, "sizes": _part_sizes(spark, version)}
+            filesystem.write_text(spark, f"{version}/{_MANIFEST}", json.dumps(manifest))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PurchaseModel":
         """Read a saved model, which needs no training log. An incomplete one is refused."""
-        if not filesystem.size_in_bytes(spark, f"{folder}/{_MANIFEST}"):
-            raise IncompleteModelError(f"{folder} has no manifest")
-        manifest = json.loads(filesystem.read_text(spark, f"{folder}/{_MANIFEST}"))
-        sizes = _part_sizes(spark, folder)
+        versions = OutputFolder(spark, folder)
+        version = versions.current() if versions.commits() else None
+        if not version or not filesystem.size_in_bytes(spark, f"{version}/{_MANIFEST}"):
+            raise IncompleteModelError(f"{folder} has no finished save with a manifest")
+        manifest = json.loads(filesystem.read_text(spark, f"{version}/{_MANIFEST}"))
+        sizes = _part_sizes(spark, version)
         damaged = [part for part in _PARTS if sizes[part] != manifest["sizes"][part]]
         if damaged:
-            raise IncompleteModelError(f"missing or changed in {folder}: {', '.join(damaged)}")
-        trees = BoostedTrees.from_json(filesystem.read_text(spark, f"{folder}/{_TREES}"))
-        return cls(TrainingStatistics.load(spark, folder, manifest["tz"]), trees)
+            raise IncompleteModelError(f"missing or changed in {version}: {', '.join(damaged)}")
+        trees = BoostedTrees.from_json(filesystem.read_text(spark, f"{version}/{_TREES}"))
+        return cls(TrainingStatistics.read_tables(spark, version, manifest["tz"]), trees)
 
 
 def _part_sizes(spark: SparkSession, folder: str) -> dict[str, int | None]:

@@ -5,7 +5,7 @@ rows labelled 0 or 1.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from tabwright.plans.conversion.model import (
     score_features,
 )
 from tabwright.sources.delimited import SCORE
+from tabwright.sources.log_files import LINE_KEY
 from tabwright.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -47,6 +48,18 @@ def validate_conversion(
     return _with_log_loss(model.score(holdout))
 
 
+def validate_lines(lines: DataFrame, cutoff: int = CUTOFF_DAY, tz: str = "UTC") -> DataFrame:
+    """:func:`validate_conversion` for the accepted lines of log files.
+
+    Each score names its file and line. ``train_rows`` counts the distinct, clean training rows.
+    """
+    train, holdout = split_by_day(lines, cutoff, tz)
+    prepared = TrainingLog.prepare(train, tz)
+    train_rows = F.lit(prepared.cleaned().count()).cast("bigint")
+    scored = PurchaseModel.fit(prepared).score(holdout).withColumn("train_rows", train_rows)
+    return _with_log_loss(scored, [*LINE_KEY, "instance_id", LABEL, SCORE, "train_rows"])
+
+
 def validate_feature_table(features: DataFrame, cutoff: int = CUTOFF_DAY) -> DataFrame:
     """Split a finished feature table by day, train on one side and score the other.
 
@@ -134,9 +147,10 @@ def _purchase_rate() -> Column:
     return F.avg(is_purchase().cast("int"))
 
 
-def _with_log_loss(scored: DataFrame) -> DataFrame:
-    scores = scored.where(_is_labelled()).select("instance_id", TIME, LABEL, SCORE)
-    scores = materialize(scores, "holdout-scores")
+def _with_log_loss(
+    scored: DataFrame, shown: Sequence[str] = ("instance_id", TIME, LABEL, SCORE)
+) -> DataFrame:
+    scores = materialize(scored.where(_is_labelled()).select(*shown), "holdout-scores")
     measured = log_loss(scores, LABEL, SCORE).first()
     logger.info("Holdout log loss: %s on %d rows", measured.log_loss, measured.n_rows)
     return scores.withColumn("log_loss", F.lit(measured.log_loss).cast("double"))

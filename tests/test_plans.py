@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tabwright.operators import aggregates, joins
 from tabwright.operators.activity import user_activity
 from tabwright.operators.history import prior_event_count
 from tabwright.plans.conversion.features import training_features
-from tabwright.queries import features, impressions, records
+from tabwright.queries import features, impressions, records, streams
+from tabwright.sources.stored import StoredTable
 from tests.support import final_plan, impression, values
 
 # Makes a few megabytes behave like a table too large to broadcast from.
@@ -35,6 +37,33 @@ def hot_log(spark, configure):
     return spark.range(0, ROWS, 1, 16).withColumns(columns).drop("id")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that gets written, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(initial_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
+def initial_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles(plan):
+    """For each shuffle of a printed plan, the part of the plan that feeds it."""
+    lines = plan.splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines] + [0]
+    for first, line in enumerate(lines):
+        if line[depths[first] :].startswith("Exchange"):
+            end = next(n for n in range(first + 1, len(depths)) if depths[n] <= depths[first])
+            yield "\n".join(lines[first:end])
+
+
 @pytest.mark.parametrize(
     "step",
     [
@@ -69,6 +98,31 @@ def test_every_join_of_the_feature_table_splits_its_hot_key(hot_log):
     assert re.findall(r"\w+Join\S*", plan) == ["SortMergeJoin(skew=true)"] * 3
 
 
+def test_the_long_lists_are_shuffled_once_after_deduplication(hot_log, configure):
+    configure({"spark.sql.debug.maxToStringFields": "99"})
+    plan = initial_plan(training_features(hot_log, keep_lists=True))
+    assert sum("item_property_list" in feed for feed in shuffles(plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "query", [streams.stream_prior_purchases, features.daily_buyer_profile_upsert]
+)
+def test_an_upsert_filters_the_stored_table_below_every_shuffle(
+    spark, hostile_dir, configure, written_plans, query
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    query(spark, hostile_dir)
+    feeds = [feed for plan in written_plans for feed in shuffles(plan) if "commit#" in feed]
+    assert feeds and all(re.search("BroadcastHashJoin .* LeftSemi", feed) for feed in feeds)
+
+
+def test_a_key_filter_reaches_the_scans_of_an_upserted_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), keys=["id"])
+    for _ in range(2):
+        table.upsert(spark.range(9))
+    assert initial_plan(table.read().where("id = 7")).count("EqualTo(id,7)") == 2
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -79,8 +133,9 @@ def test_every_join_of_the_feature_table_splits_its_hot_key(hot_log):
         records.oversample_classes,
     ],
 )
-def test_features_need_no_python_and_no_cross_join(spark, hostile_dir, query):
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(query(spark, hostile_dir)))
+def test_features_need_no_python_and_no_cross_join(spark, hostile_dir, written_plans, query):
+    for plan in [final_plan(query(spark, hostile_dir)), *written_plans]:
+        assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
 @pytest.mark.parametrize("query", [records.sample_per_class, features.prior_purchase_counts])
