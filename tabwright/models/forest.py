@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import evaluated_once
-from tabwright.models.training import PREDICTION, class_totals, concurrently, row_weight, task_count
+from tabwright.functions.randomness import random_fraction
+from tabwright.models.training import PREDICTION, class_totals, concurrently, task_count
 from tabwright.operators.encoding import FEATURES, feature_names
 from tabwright.operators.metrics import accuracy
 from tabwright.operators.sampling import bootstrap_counts
@@ -20,12 +21,9 @@ from tabwright.workspace import cached, materialize
 TREES = 10
 SEED = 36
 
-# Trees grow until their leaves are pure, within MLlib's greatest depth. A leaf must hold this
-# share of the weight, which is no limit up to a million rows and bounds the model beyond that.
+# Trees grow until their leaves are pure, within MLlib's greatest depth.
 _MAX_DEPTH = 30
-LEAST_LEAF_SHARE = 2.0**-20
-# Every task keeps statistics for all open nodes, so few, large partitions are the fastest.
-_ROWS_PER_TASK = 8_000
+_TASK_OVERHEAD_ROWS = 2_000
 
 
 class Forest(Model):
@@ -72,13 +70,7 @@ class ForestInput:
         rows = self.rows.withColumn("_weight", weight.cast("double"))
         return ForestInput(rows.where("_weight > 0"), self.is_empty)
 
-    def grow(
-        self,
-        trees: int,
-        seed: int,
-        bootstrap: bool = True,
-        least_leaf_share: float = LEAST_LEAF_SHARE,
-    ) -> Forest:
+    def grow(self, trees: int, seed: int, bootstrap: bool = True) -> Forest:
         """Fit unpruned trees that try the square root of the features at each node."""
         classifier = RandomForestClassifier(
             featuresCol="_vector",
@@ -92,7 +84,6 @@ class ForestInput:
             bootstrap=bootstrap,
             featureSubsetStrategy="sqrt",
             maxDepth=_MAX_DEPTH,
-            minWeightFractionPerNode=least_leaf_share,
             # Otherwise the growing trees would be sent to the tasks again at every level.
             cacheNodeIds=True,
             checkpointInterval=-1,
@@ -104,9 +95,9 @@ class ForestInput:
 def forest_input(
     df: DataFrame,
     label: str,
-    weight: str | None = None,
     id_cols: Sequence[str] = (),
     keep: Sequence[str] = (),
+    max_rows: int | None = None,
 ) -> Iterator[ForestInput]:
     """Cache the training rows, with the columns in ``keep``, while the block runs.
 
@@ -115,7 +106,11 @@ def forest_input(
     """
     classes = class_totals(df, label)
     order = list(id_cols) or [FEATURES, label]
-    placed = df.repartition(task_count(classes, _ROWS_PER_TASK), *order).sortWithinPartitions(order)
+    n_rows = sum(total.rows for total in classes)
+    if max_rows and n_rows > max_rows:
+        df, n_rows = df.where(random_fraction("forest", 0, *order) < max_rows / n_rows), max_rows
+    tasks = task_count(n_rows, _TASK_OVERHEAD_ROWS)
+    placed = df.repartition(tasks, *order).sortWithinPartitions(order)
     # Stating both sizes saves MLlib two scans for every fit.
     n_classes = max([2, *(total.code + 1 for total in classes)])
     label_facts = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
@@ -124,7 +119,7 @@ def forest_input(
         *keep,
         array_to_vector(F.col(FEATURES)).alias("_vector", metadata=vector_facts),
         F.col(label).cast("double").alias("_label", metadata=label_facts),
-        row_weight(weight).alias("_weight"),
+        F.lit(1.0).alias("_weight"),
     )
     with cached(rows):
         yield ForestInput(rows, is_empty=not classes)
@@ -135,16 +130,17 @@ def train_random_forest(
     label: str,
     trees: int = TREES,
     seed: int = SEED,
-    weight: str | None = None,
     id_cols: Sequence[str] = (),
-    least_leaf_share: float = LEAST_LEAF_SHARE,
+    max_rows: int | None = None,
 ) -> Forest:
     """Fit on the assembled ``features`` of ``df`` and its class codes in ``label``.
 
-    The cost follows the number of nodes, so raise ``least_leaf_share`` for many millions of rows.
+    Each tree draws row by row, so pass a record's copies as rows. An unpruned forest grows with
+    its rows and has to fit in one process; ``max_rows`` fits it on a repeatable sample of
+    about that many labelled rows. By default it learns from all.
     """
-    with forest_input(df, label, weight, id_cols) as examples:
-        return examples.grow(trees, seed, least_leaf_share=least_leaf_share)
+    with forest_input(df, label, id_cols, max_rows=max_rows) as examples:
+        return examples.grow(trees, seed)
 
 
 def out_of_bag_votes(

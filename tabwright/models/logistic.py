@@ -16,7 +16,7 @@ from tabwright.workspace import cached
 
 _MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-8
-_ROWS_PER_TASK = 100_000
+_TASK_OVERHEAD_ROWS = 5_000
 
 
 class Coefficients(NamedTuple):
@@ -90,7 +90,7 @@ def train_logistic(
     """
     classes = class_totals(df, label, weight)
     rows = df.select(FEATURES, label, row_weight(weight).alias("_weight"))
-    rows = rows.repartition(task_count(classes, _ROWS_PER_TASK))
+    rows = rows.repartition(task_count(sum(total.rows for total in classes), _TASK_OVERHEAD_ROWS))
     with cached(rows):
         averages = (F.avg(F.col(FEATURES)[i]) for i in range(len(feature_names(df))))
         means = [mean or 0.0 for mean in rows.agg(*averages).first()]

@@ -41,13 +41,14 @@ def class_totals(df: DataFrame, label: str, weight: str | None = None) -> list[C
     return [ClassTotal(int(code), rows, total) for code, rows, total in classes]
 
 
-def task_count(classes: list[ClassTotal], rows_per_task: int) -> int:
-    """How many partitions an iterative fit gets: few for little data, then one per 2 million rows.
+def task_count(n_rows: int, overhead_rows: int) -> int:
+    """How many partitions an iterative fit gets, if a task costs as much as ``overhead_rows`` rows.
 
-    It depends on the rows alone, because MLlib's random draws depend on it.
+    More tasks shorten each one but add to every iteration, so the best number grows with the root
+    of the rows, and in proportion once a task has 2 million. It depends on the rows alone, because
+    MLlib's random draws depend on it.
     """
-    n_rows = sum(total.rows for total in classes)
-    return max(1, min(n_rows // rows_per_task, 8), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    return math.ceil(max(2, math.sqrt(n_rows / overhead_rows), n_rows / _MOST_ROWS_PER_TASK))
 
 
 def importance_table(spark: SparkSession, names: Iterable[str], shares: list[float]) -> DataFrame:

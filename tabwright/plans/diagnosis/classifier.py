@@ -1,50 +1,58 @@
 """The four families of diagnosis models behind one interface."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright import filesystem
 from tabwright.models.boosting import train_multiclass_gbt, train_stochastic_gbt
 from tabwright.models.forest import Forest, train_random_forest
 from tabwright.models.logistic import train_logistic
 from tabwright.models.training import PREDICTION
 from tabwright.operators.encoding import assemble_features
 from tabwright.operators.labels import LABEL_CODE, decode_labels
-from tabwright.plans.diagnosis.cohort import RECORD_FEATURES, Sides, integer_features, with_sex_code
+from tabwright.plans.diagnosis.cohort import (
+    RECORD_FEATURES,
+    Sides,
+    integer_features,
+    numeric_features,
+)
 from tabwright.schemas import NEW_PATIENT_RECORDS, conform
+from tabwright.sources.stored import OutputFolder
 
 
-def tree_matrix(records: DataFrame) -> DataFrame:
+def tree_matrix(records: DataFrame, features: Sequence[str] = RECORD_FEATURES) -> DataFrame:
     """Assemble the features with -999 for gaps, which a tree can split off."""
-    return assemble_features(with_sex_code(records), RECORD_FEATURES)
+    return assemble_features(numeric_features(records, features), features)
 
 
-def integer_matrix(records: DataFrame) -> DataFrame:
+def integer_matrix(records: DataFrame, features: Sequence[str] = RECORD_FEATURES) -> DataFrame:
     """:func:`tree_matrix` with fractions cut off."""
-    return assemble_features(integer_features(records), RECORD_FEATURES)
+    return assemble_features(integer_features(records, features), features)
 
 
-def linear_matrix(records: DataFrame) -> DataFrame:
+def linear_matrix(records: DataFrame, features: Sequence[str] = RECORD_FEATURES) -> DataFrame:
     """Assemble the features with null for gaps, as -999 would swamp a weighted sum."""
-    return assemble_features(with_sex_code(records), RECORD_FEATURES, fill=None)
+    return assemble_features(numeric_features(records, features), features, fill=None)
 
 
 class Family(NamedTuple):
-    """How a kind of model reads records, and how it is fitted."""
+    """How a kind of model reads records, how it is fitted, and whether it draws random rows."""
 
-    matrix: Callable[[DataFrame], DataFrame]
+    matrix: Callable[[DataFrame, Sequence[str]], DataFrame]
     train: Callable[..., Model]
-    is_random: bool = True
+    draws_rows: bool
 
 
 FAMILIES = {
-    "logistic": Family(linear_matrix, train_logistic, is_random=False),
-    "forest": Family(tree_matrix, train_random_forest),
-    "boosted": Family(tree_matrix, train_multiclass_gbt),
-    "stochastic_boosted": Family(integer_matrix, train_stochastic_gbt),
+    "logistic": Family(linear_matrix, train_logistic, draws_rows=False),
+    "forest": Family(tree_matrix, train_random_forest, draws_rows=True),
+    "boosted": Family(tree_matrix, train_multiclass_gbt, draws_rows=False),
+    "stochastic_boosted": Family(integer_matrix, train_stochastic_gbt, draws_rows=True),
 }
 
 
@@ -55,23 +63,27 @@ class DiagnosisModel:
     family: str
     classifier: Model
     dictionary: DataFrame
+    features: tuple[str, ...]
 
     @classmethod
     def fit(cls, sides: Sides, family: str = "forest", **settings) -> "DiagnosisModel":
         """Train on the training side; ``settings`` override the family's defaults."""
-        matrix, train, is_random = FAMILIES[family]
-        if is_random:
-            settings["id_cols"] = sides.cohort.id_cols
-        classifier = train(matrix(sides.train()), LABEL_CODE, weight="train_rows", **settings)
-        return cls(family, classifier, sides.cohort.dictionary)
+        (matrix, train, draws_rows), cohort = FAMILIES[family], sides.cohort
+        if draws_rows:
+            rows, settings["id_cols"] = sides.expanded().train, sides.copy_ids()
+        else:
+            rows, settings["weight"] = sides.train(), "train_rows"
+        classifier = train(matrix(rows, cohort.features), LABEL_CODE, **settings)
+        return cls(family, classifier, cohort.dictionary, cohort.features)
 
     def predict_class(self, records: DataFrame) -> DataFrame:
         """Add the class code as ``prediction``, matching the features by column name.
 
         The feature columns come out in their numeric form.
         """
-        records = conform(records, NEW_PATIENT_RECORDS, keep_extra=True)
-        scored = self.classifier.transform(FAMILIES[self.family].matrix(records))
+        if self.features == RECORD_FEATURES:
+            records = conform(records, NEW_PATIENT_RECORDS, keep_extra=True)
+        scored = self.classifier.transform(FAMILIES[self.family].matrix(records, self.features))
         return scored.select(*records.columns, PREDICTION)
 
     def name_diagnoses(self, records: DataFrame, name: str = "predicted_diagnosis") -> DataFrame:
@@ -80,12 +92,17 @@ class DiagnosisModel:
 
 
 def save_forest(model: DiagnosisModel, folder: str) -> None:
-    """Write a forest and its class names to a new folder."""
-    model.classifier.save(f"{folder}/forest")
-    model.dictionary.write.parquet(f"{folder}/diagnoses")
+    """Make a forest, with its class names, the current model of ``folder``."""
+    spark = model.dictionary.sparkSession
+    with OutputFolder(spark, folder).new_commit() as version:
+        model.classifier.save(f"{version}/forest")
+        model.dictionary.write.parquet(f"{version}/diagnoses")
+        filesystem.write_text(spark, f"{version}/features.json", json.dumps(model.features))
 
 
 def load_forest(spark: SparkSession, folder: str) -> DiagnosisModel:
-    """Read what :func:`save_forest` wrote."""
-    dictionary = spark.read.parquet(f"{folder}/diagnoses")
-    return DiagnosisModel("forest", Forest.load(f"{folder}/forest"), dictionary)
+    """Read what the last finished :func:`save_forest` wrote."""
+    version = OutputFolder(spark, folder).current()
+    dictionary = spark.read.parquet(f"{version}/diagnoses")
+    features = tuple(json.loads(filesystem.read_text(spark, f"{version}/features.json")))
+    return DiagnosisModel("forest", Forest.load(f"{version}/forest"), dictionary, features)

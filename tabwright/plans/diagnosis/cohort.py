@@ -1,5 +1,6 @@
 """From intake records to the two sides that a diagnosis model is trained and measured on."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,29 +41,42 @@ def with_sex_code(records: DataFrame) -> DataFrame:
     return map_values(records, "sex", SEX_CODES)
 
 
-def integer_features(records: DataFrame) -> DataFrame:
+def numeric_features(records: DataFrame, features: Sequence[str] = RECORD_FEATURES) -> DataFrame:
+    """Make the features numbers. Only ``sex`` may come as text."""
+    return with_sex_code(records) if "sex" in features else records
+
+
+def integer_features(records: DataFrame, features: Sequence[str] = RECORD_FEATURES) -> DataFrame:
     """Make every feature a bigint, cutting off fractions and filling gaps with -999."""
-    whole = cast_integers(with_sex_code(records), RECORD_FEATURES)
-    return fill_constant(whole, MISSING_FEATURE, RECORD_FEATURES)
+    whole = cast_integers(numeric_features(records, features), features)
+    return fill_constant(whole, MISSING_FEATURE, features)
 
 
 @dataclass(frozen=True)
 class Cohort:
     """The records of frequent diagnoses, of any source, with their ``label_code``.
 
-    Frequencies and codes are counted over all sources. ``id_cols`` identify a record.
+    Frequencies and codes are counted over all sources. ``id_cols`` identify a record, and
+    ``features`` are the columns to learn from: by default those of the standard intake form.
     """
 
     records: DataFrame
     dictionary: DataFrame
     id_cols: tuple[str, ...]
+    features: tuple[str, ...]
 
     @classmethod
-    def of(cls, records: DataFrame, id_cols: tuple[str, ...] = RECORD_KEY) -> "Cohort":
+    def of(
+        cls,
+        records: DataFrame,
+        id_cols: tuple[str, ...] = RECORD_KEY,
+        features: tuple[str, ...] = RECORD_FEATURES,
+    ) -> "Cohort":
         """Drop the diagnoses that are too rare to learn, and code the others."""
-        records = conform(records, PATIENT_RECORDS, keep_extra=True)
+        if features == RECORD_FEATURES:
+            records = conform(records, PATIENT_RECORDS, keep_extra=True)
         dictionary = broadcast_if_small(frequency_index(records, DIAGNOSIS))
-        return cls(encode_labels(records, DIAGNOSIS, dictionary), dictionary, id_cols)
+        return cls(encode_labels(records, DIAGNOSIS, dictionary), dictionary, id_cols, features)
 
     def outpatients(self) -> DataFrame:
         """The records that models may learn from."""
@@ -97,7 +111,8 @@ class Cohort:
 class Sides:
     """Each outpatient record once, with its appearances in ``train_rows`` and ``test_rows``.
 
-    Models take the appearances as weights, so the copies need not be made.
+    A model that sees every row takes the appearances as weights. One that draws rows needs the
+    copies themselves, or it would draw a record and all its copies together.
     """
 
     records: DataFrame
@@ -115,3 +130,7 @@ class Sides:
         """Both sides with one row per appearance."""
         counts = ("train_rows", "test_rows")
         return Split(*(repeat_rows(self.records, n, "appearance").drop(*counts) for n in counts))
+
+    def copy_ids(self) -> tuple[str, ...]:
+        """The columns that identify a row of either :meth:`expanded` side."""
+        return (*self.cohort.id_cols, "appearance")

@@ -54,16 +54,18 @@ def compare_families(
     return mark_best(trials, "accuracy", "order").drop("order")
 
 
-def sweep_forest_seeds(sides: Sides, trials_folder: str, seeds: Iterable[int] = SEEDS) -> DataFrame:
+def sweep_forest_seeds(
+    sides: Sides, trials_folder: str, seeds: Iterable[int] = SEEDS, max_rows: int | None = None
+) -> DataFrame:
     """Measure one forest per seed on the test side of a leak-free split, resumably."""
     trials = seed_sweep(
-        tree_matrix(sides.train()),
-        tree_matrix(sides.test()),
+        tree_matrix(sides.expanded().train, sides.cohort.features),
+        tree_matrix(sides.test(), sides.cohort.features),
         LABEL_CODE,
         trials_folder,
         seeds,
-        weight="train_rows",
-        id_cols=sides.cohort.id_cols,
+        id_cols=sides.copy_ids(),
+        max_rows=max_rows,
     )
     return trials.withColumnRenamed("n_rows", "n_test")
 

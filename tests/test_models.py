@@ -1,20 +1,28 @@
 """The classifiers on small generated problems with a known answer."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tabwright import filesystem
 from tabwright.models import boosting
+from tabwright.models.binning import find_bins
 from tabwright.models.boosting import BoostedTrees, BoostingSettings, train_boosted_trees
 from tabwright.models.forest import ForestInput, oob_accuracy, train_random_forest
 from tabwright.models.logistic import train_logistic
 from tabwright.models.selection import seed_sweep
+from tabwright.models.training import task_count
 from tabwright.operators.encoding import assemble_features
 from tabwright.operators.metrics import accuracy
 from tabwright.operators.sampling import repeat_rows
+from tabwright.plans.diagnosis.classifier import DiagnosisModel, tree_matrix
+from tabwright.plans.diagnosis.cohort import Cohort, Sides
+from tabwright.schemas import PATIENT_RECORDS
 from tabwright.workspace import shared_root
-from tests.support import values
+from tests.support import record, values
 
 
 def problem(spark, classes, rows=400, seed=0):
@@ -65,10 +73,10 @@ def grow_by_hand(x, gradient, hessian, settings):
     return -settings.rate * sum(rows * newton_step(rows) for rows, _ in leaves)
 
 
-@pytest.mark.parametrize("max_leaves", [None, 6])
-def test_binary_boosting_equals_exhaustive_growth(spark, max_leaves):
+@pytest.mark.parametrize("options", [{}, {"max_leaves": 6}, {"max_leaves": 6, "one_task_cells": 0}])
+def test_binary_boosting_equals_exhaustive_growth(spark, options):
     df, x, y, w = problem(spark, classes=2)
-    settings = BoostingSettings(rounds=4, depth=4, max_leaves=max_leaves, overlap_rounds=False)
+    settings = BoostingSettings(rounds=4, depth=4, **options)
     expected = np.full(len(y), np.log(w[y == 1].sum() / w[y == 0].sum()))
     for _ in range(settings.rounds):
         p = 1 / (1 + np.exp(-expected))
@@ -77,9 +85,10 @@ def test_binary_boosting_equals_exhaustive_growth(spark, max_leaves):
     assert margins_of(model, df)[:, 0] == pytest.approx(expected, abs=1e-5)
 
 
-def test_softmax_boosting_equals_exhaustive_growth(spark):
+@pytest.mark.parametrize("options", [{}, {"one_task_cells": 0}])
+def test_softmax_boosting_equals_exhaustive_growth(spark, options):
     df, x, y, w = problem(spark, classes=3)
-    settings = BoostingSettings(rounds=3, depth=2, overlap_rounds=False)
+    settings = BoostingSettings(rounds=3, depth=2, **options)
     expected = np.tile(np.log(np.bincount(y, w) / w.sum()), (len(y), 1))
     for _ in range(settings.rounds):
         shares = np.exp(expected) / np.exp(expected).sum(axis=1, keepdims=True)
@@ -90,7 +99,7 @@ def test_softmax_boosting_equals_exhaustive_growth(spark):
     assert margins_of(model, df) == pytest.approx(expected, abs=1e-5)
 
 
-def test_overlapping_rounds_take_exact_steps_within_the_leaf_cap(spark):
+def test_rounds_take_exact_steps_within_the_leaf_cap(spark):
     df, _, y, _ = problem(spark, classes=2)
     model = train_boosted_trees(df, "y", BoostingSettings(rounds=12, depth=5, max_leaves=7))
     stages = np.array([row[1] for row in values(df.select("id", model.margins(df, by_round=True)))])
@@ -103,52 +112,69 @@ def test_overlapping_rounds_take_exact_steps_within_the_leaf_cap(spark):
             assert step == pytest.approx(-0.1 * newton, abs=1e-5)
 
 
-def test_overlapping_rounds_learn_as_well_as_one_at_a_time(spark):
-    train, *_ = problem(spark, classes=2, rows=2000)
-    test, _, y, _ = problem(spark, classes=2, rows=2000, seed=1)
-
-    def held_out_loss(overlap):
-        settings = BoostingSettings(rounds=25, depth=4, overlap_rounds=overlap)
-        margins = margins_of(train_boosted_trees(train, "y", settings), test)[:, 0]
-        return np.logaddexp(0, (1 - 2 * y) * margins).mean()
-
-    assert held_out_loss(overlap=True) < 1.03 * held_out_loss(overlap=False) < 0.4
+@pytest.mark.parametrize(
+    "rows, x",
+    [(20_000, "greatest(0, id % 200 - 197)"), (1_500_000, "if(id % 50000 = 7, 2, 0)")],
+    ids=["two-rare-values", "thirty-of-many"],
+)
+def test_boosting_tells_a_rare_value_from_all_others(spark, rows, x):
+    df = assemble_features(spark.range(rows).selectExpr(f"{x} AS x", "int(x = 2) AS y"), ["x"])
+    settings = BoostingSettings(rounds=1, depth=1, min_leaf_weight=0)
+    model = train_boosted_trees(df, "y", settings)
+    each_value = assemble_features(spark.range(3).withColumn("x", F.col("id")), ["x"])
+    zero, one, two = margins_of(model, each_value)[:, 0]
+    assert two > zero + 1 and (one == zero or rows > 20_000)
+
+
+def test_bins_cover_every_category_and_the_rare_values_beside_a_common_one(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    columns = ("id % 700 AS kind", "if(id < 1000, id, 500) AS sparse", "id AS even")
+    df = assemble_features(
+        spark.range(50_000).selectExpr(*columns), ["kind", "sparse", "even"], categorical=["kind"]
+    )
+    kind, sparse, even = find_bins(df, 64).edges
+    assert list(kind) == list(range(700))
+    assert 30 <= len(sparse) <= 64 and len(set(np.searchsorted(sparse, [499, 500, 501]))) == 3
+    assert len(even) == 64 and set(np.diff(even)) <= {781, 782}
 
 
-def test_boosting_is_repeatable_across_layouts_and_lost_caches(spark, monkeypatch):
+def test_boosting_is_repeatable_across_plans_and_lost_caches(spark, monkeypatch):
     df, *_ = problem(spark, classes=3)
-    settings = BoostingSettings(rounds=55, depth=3, row_share=0.8, column_share=0.7, seed=5)
+    settings = BoostingSettings(rounds=20, depth=3, row_share=0.8, column_share=0.7, seed=5)
     first = train_boosted_trees(df, "y", settings, id_cols=["id"])
     assert share_right(first, problem(spark, classes=3, seed=1)[0]) > 0.7
 
-    grow_level = boosting.grow_level
+    sums_of, losses = boosting._CachedBlocks.sums_of, []
 
-    def grow_and_lose_every_cached_block(round_, *arguments):
-        if round_.number in (10, 51):
-            for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+    def lose_every_cached_block_and_sum(cache, finished, *arguments):
+        if len(finished) in (3, 10):
+            losses.extend(spark.sparkContext._jsc.getPersistentRDDs().values())
+            for rdd in losses:
                 rdd.unpersist(True)
-        grow_level(round_, *arguments)
+        return sums_of(cache, finished, *arguments)
 
-    monkeypatch.setattr(boosting, "grow_level", grow_and_lose_every_cached_block)
-    monkeypatch.setattr(boosting, "_MOST_UPDATES_PER_TASK", 800)
-    second = train_boosted_trees(df.repartition(7), "y", settings, id_cols=["id"])
-    assert second.to_json() == first.to_json()
+    monkeypatch.setattr(boosting._CachedBlocks, "sums_of", lose_every_cached_block_and_sum)
+    monkeypatch.setattr(boosting, "_MOST_CELLS_PER_TASK", 800)
+    in_passes = replace(settings, one_task_cells=0)
+    second = train_boosted_trees(df.repartition(7), "y", in_passes, id_cols=["id"])
+    assert losses and second.to_json() == first.to_json()
     assert (margins_of(BoostedTrees.from_json(first.to_json()), df) == margins_of(first, df)).all()
 
 
 def test_boosting_leaves_nothing_behind(spark):
     before = set(filesystem.list_names(spark, shared_root(spark)))
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
-    train_boosted_trees(problem(spark, classes=2)[0], "y", BoostingSettings(rounds=50, depth=1))
+    settings = BoostingSettings(rounds=18, depth=1, one_task_cells=0)
+    train_boosted_trees(problem(spark, classes=2)[0], "y", settings)
     assert set(filesystem.list_names(spark, shared_root(spark))) == before
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
 
 
 def test_sums_of_many_tasks_are_combined_in_stages(spark, monkeypatch):
     df, *_ = problem(spark, classes=2)
-    settings = BoostingSettings(rounds=2, depth=2)
+    settings = BoostingSettings(rounds=2, depth=2, one_task_cells=0)
     few_tasks = train_boosted_trees(df, "y", settings)
-    monkeypatch.setattr(boosting, "_MOST_UPDATES_PER_TASK", 60)
+    monkeypatch.setattr(boosting, "_MOST_CELLS_PER_TASK", 60)
     assert train_boosted_trees(df, "y", settings).to_json() == few_tasks.to_json()
 
 
@@ -171,6 +197,28 @@ def test_a_forest_does_not_depend_on_the_layout(spark):
     assert share_right(first, test) > 0.7
 
 
+def test_a_much_copied_record_reaches_every_tree(spark):
+    forms = [record(number, diagnosis="ab"[number // 20], age=number) for number in range(40)]
+    forms[5]["diagnosis"] = "b"
+    cohort = Cohort.of(spark.createDataFrame(forms, PATIENT_RECORDS), features=("age",))
+    copies = {"train_rows": F.when(F.col("age") == 5, 50).otherwise(1), "test_rows": F.lit(0)}
+    model = DiagnosisModel.fit(Sides(cohort.records.withColumns(copies), cohort), trees=20)
+    copied = tree_matrix(cohort.records.where("age = 5"), ["age"]).first()
+    votes = [tree.predict(Vectors.dense(copied.features)) for tree in model.classifier.trees.trees]
+    assert votes == [copied.label_code] * 20
+
+
+def test_only_the_bound_on_labelled_rows_shrinks_a_forest(spark):
+    train, *_ = problem(spark, classes=3)
+    whole, bounded = (train_random_forest(train, "y", max_rows=rows) for rows in (None, 40))
+    assert bounded.trees.totalNumNodes < whole.trees.totalNumNodes / 3
+
+
+def test_the_tasks_of_a_fit_grow_steadily_with_its_rows():
+    tasks = [task_count(10**power, overhead_rows=2000) for power in range(3, 13)]
+    assert tasks[0] == 2 and all(1.4 < more / fewer <= 10 for fewer, more in zip(tasks, tasks[1:]))
+
+
 def test_out_of_bag_accuracy_is_chance_on_random_labels(spark):
     noise = spark.range(1000).withColumns({"x": F.hash("id"), "y": F.pmod(F.xxhash64("id"), 2)})
     estimate = oob_accuracy(assemble_features(noise, ["id", "x"]), "y", ["id"], trees=4)
