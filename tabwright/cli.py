@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from tabwright.models.forest import SEED
 from tabwright.plans.conversion import jobs as conversion
 from tabwright.plans.conversion.ingest import load_deliveries
 from tabwright.plans.conversion.maintenance import LogStore
@@ -18,6 +19,7 @@ from tabwright.plans.diagnosis import jobs as diagnosis
 from tabwright.plans.diagnosis.cohort import Cohort
 from tabwright.plans.diagnosis.evaluation import compare_families, sweep_forest_seeds
 from tabwright.session import build_session
+from tabwright.sources.stored import StoredTable
 from tabwright.streaming import ingest, scoring
 from tabwright.streaming.runner import StreamJob
 
@@ -51,6 +53,13 @@ def validate(spark: SparkSession, log: str, cutoff: int = CUTOFF_DAY, tz: str =
     conversion.predict_conversions("offline", spark.read.parquet(log), cutoff=cutoff, tz=tz)
 
 
+def validate_files(
+    spark: SparkSession, training_files: str, output: str, cutoff: int = CUTOFF_DAY, tz: str = "UTC"
+) -> None:
+    """Train on the early days of labelled log files and print the log loss of the others."""
+    conversion.validate_from_files(spark, training_files, output, cutoff, tz)
+
+
 def fit_purchases(
     spark: SparkSession, log: str, model: str, tz: str = "UTC", on_arrival: bool = False
 ) -> None:
@@ -64,14 +73,29 @@ def score_saved(spark: SparkSession, new_log: str, model: str, output: str) -> N
     conversion.publish_scores(scored, f"{output}/{conversion.SCORE_FILE}")
 
 
-def classify_workbooks(spark: SparkSession, labelled: str, new: str, output: str) -> None:
-    """Train a forest on one folder of workbooks and name the diagnoses in another."""
-    diagnosis.classify_workbook_folders(spark, labelled, new, output)
+def classify_workbooks(
+    spark: SparkSession,
+    labelled: str,
+    new: str,
+    output: str,
+    infer_layout: bool = False,
+    seed: int = SEED,
+    max_rows: int = 0,
+) -> None:
+    """Train a forest on one folder of workbooks and name the diagnoses in another.
+
+    With --infer-layout the workbooks may have any columns. --max-rows bounds the training rows.
+    """
+    diagnosis.classify_workbook_folders(
+        spark, labelled, new, output, infer_layout=infer_layout, seed=seed, max_rows=max_rows
+    )
 
 
-def fit_diagnoses(spark: SparkSession, records: str, model: str) -> None:
+def fit_diagnoses(
+    spark: SparkSession, records: str, model: str, seed: int = SEED, max_rows: int = 0
+) -> None:
     """Fit the diagnosis forest on a Parquet table of records and save it."""
-    diagnosis.fit_and_save(spark.read.parquet(records), model)
+    diagnosis.fit_and_save(spark.read.parquet(records), model, seed=seed, max_rows=max_rows)
 
 
 def compare_models(spark: SparkSession, records: str) -> None:
@@ -85,6 +109,15 @@ def sweep_seeds(spark: SparkSession, records: str, trials: str, last_seed: int =
     sweep_forest_seeds(sides, trials, range(1, last_seed + 1)).where("is_best").show()
 
 
+def tune_and_classify(
+    spark: SparkSession, records: str, new_records: str, output: str, last_seed: int = 199
+) -> None:
+    """Find the forest's best seed, and with it diagnose a Parquet table of new records."""
+    tables = map(spark.read.parquet, (records, new_records))
+    named = diagnosis.classify_with_best_seed(*tables, f"{output}/trials", range(1, last_seed + 1))
+    StoredTable(spark, f"{output}/predictions").replace(named)
+
+
 def stream_log(spark: SparkSession, inbox: str, output: str, interval: str = "") -> None:
     """Load the log files that have arrived; with --interval "1 minute", keep watching."""
     ingest.ingest_log_files(StreamJob(spark, inbox, output, interval)).awaitTermination()
@@ -110,12 +143,14 @@ JOBS = (
     refresh_features,
     score_files,
     validate,
+    validate_files,
     fit_purchases,
     score_saved,
     classify_workbooks,
     fit_diagnoses,
     compare_models,
     sweep_seeds,
+    tune_and_classify,
     stream_log,
     stream_scores,
     stream_diagnoses,

@@ -4,8 +4,11 @@ Unless stated otherwise they share one split of the outpatients: a fifth is held
 classes of the rest are balanced.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.models.selection import SEEDS
 from tabwright.models.training import PREDICTION, importance_table
 from tabwright.plans.diagnosis import evaluation, jobs
 from tabwright.plans.diagnosis.classifier import DiagnosisModel
@@ -75,10 +78,24 @@ def compare_diagnosis_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_families(_cohort(spark, data_dir).split_then_balance())
 
 
-def forest_seed_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_seed_sweep(
+    spark: SparkSession, data_dir: str, seeds: Iterable[int] = SEEDS
+) -> DataFrame:
     """The forest's holdout accuracy for each seed from 1 to 199, with the best marked."""
     sides = _cohort(spark, data_dir).split_then_balance()
-    return evaluation.sweep_forest_seeds(sides, new_folder(spark, "trials"))
+    return evaluation.sweep_forest_seeds(sides, new_folder(spark, "trials"), seeds)
+
+
+def classify_with_best_seed(
+    spark: SparkSession, data_dir: str, seeds: Iterable[int] = SEEDS
+) -> DataFrame:
+    """The diagnosis of every new record under the forest whose seed, of 1 to 199, did best."""
+    return jobs.classify_with_best_seed(
+        read_table(spark, data_dir, "patient_records"),
+        read_table(spark, data_dir, "new_patient_records"),
+        new_folder(spark, "trials"),
+        seeds,
+    )
 
 
 def diagnosis_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,12 @@ def score_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion_jobs.score_files(spark, training, scoring, new_folder(spark, "scoring"))
 
 
+def validate_conversion_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores and log loss of the labelled lines from day 24 on, under a model of the earlier."""
+    (training,) = _restore(spark, data_dir, "log_lines", TRAINING_FOLDER)
+    return conversion_jobs.validate_from_files(spark, training, new_folder(spark, "validation"))
+
+
 def merge_log_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log after the labelled files were merged in; ``inserted`` marks new rows."""
     (training,) = _restore(spark, data_dir, "log_lines", TRAINING_FOLDER)
@@ -114,3 +120,10 @@ def classify_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled, new = _restore(spark, data_dir, "workbooks", LABELLED_FOLDER, NEW_FOLDER)
     output = new_folder(spark, "diagnoses")
     return diagnosis_jobs.classify_workbook_folders(spark, labelled, new, output)
+
+
+def classify_inferred_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A diagnosis for every row of the new workbooks, from whatever columns the labelled have."""
+    labelled, new = _restore(spark, data_dir, "workbooks", LABELLED_FOLDER, NEW_FOLDER)
+    output = new_folder(spark, "diagnoses")
+    return diagnosis_jobs.classify_workbook_folders(spark, labelled, new, output, infer_layout=True)

@@ -19,11 +19,13 @@ from tabwright.plans.conversion.features import (
 )
 from tabwright.plans.conversion.maintenance import LogStore
 from tabwright.plans.conversion.profiles import bought_item_profiles, upsert_daily_profiles
-from tabwright.schemas import NEW_IMPRESSIONS, NEW_PATIENT_RECORDS
+from tabwright.plans.diagnosis import jobs as diagnosis_jobs
+from tabwright.plans.diagnosis.classifier import load_forest
+from tabwright.schemas import NEW_IMPRESSIONS, NEW_PATIENT_RECORDS, PATIENT_RECORDS
 from tabwright.sources.delimited import read_scores
 from tabwright.sources.stored import OutputFolder, StoredTable
 from tabwright.sources.tables import read_table
-from tests.support import DAY, at, log_of, record, record_workbook, values, write_log_file
+from tests.support import DAY, at, log_of, record, record_workbook, values, workbook, write_log_file
 
 
 def stop_at(monkeypatch, owner, name, call=1):
@@ -55,11 +57,12 @@ def test_a_scope_removes_only_its_own_intermediates(spark):
         return table.inputFiles()[0].rpartition("/")[0]
 
     kept = workspace.materialize(spark.range(3), "kept")
-    with workspace.scratch_scope():
+    with workspace.scratch_scope() as keep:
+        result = keep(kept, "result")
         passing = folder_of(workspace.materialize(kept, "passing"))
         assert filesystem.exists(spark, passing)
     assert not filesystem.exists(spark, passing)
-    assert values(kept) == [0, 1, 2]
+    assert values(kept) == values(result) == [0, 1, 2]
 
 
 def test_dropped_rows_count_as_activity_and_unbought_items_get_the_fallback(spark):
@@ -127,7 +130,7 @@ def test_holdout_labels_never_affect_scores(spark, hostile_dir, short_boosting):
 def test_an_incomplete_saved_model_is_refused(spark, tmp_path, monkeypatch, short_boosting):
     log = log_of(spark, [{}, {"is_trade": 1}])
     fitted = jobs.fit_and_save(log, str(tmp_path / "cut"))
-    next((tmp_path / "cut" / "profiles").glob("part-*")).write_bytes(b"")
+    next((tmp_path / "cut").glob("*/profiles/part-*")).write_bytes(b"")
     with pytest.raises(model.IncompleteModelError, match="profiles"):
         jobs.score_with_saved_model(log, str(tmp_path / "cut"))
 
@@ -136,6 +139,17 @@ def test_an_incomplete_saved_model_is_refused(spark, tmp_path, monkeypatch, shor
         fitted.save(str(tmp_path / "stopped"))
     with pytest.raises(model.IncompleteModelError, match="manifest"):
         jobs.score_with_saved_model(log, str(tmp_path / "stopped"))
+    fitted.save(str(tmp_path / "stopped"))
+    assert jobs.score_with_saved_model(log, str(tmp_path / "stopped")).count() == 2
+
+
+def test_a_stopped_save_of_a_seeded_forest_can_be_run_again(spark, tmp_path, monkeypatch):
+    forms = spark.createDataFrame([record(number) for number in range(9)], PATIENT_RECORDS)
+    stop_at(monkeypatch, filesystem, "write_text")
+    with pytest.raises(InterruptedError):
+        diagnosis_jobs.fit_and_save(forms, str(tmp_path), seed=7)
+    diagnosis_jobs.fit_and_save(forms, str(tmp_path), seed=7)
+    assert load_forest(spark, str(tmp_path)).classifier.trees.getSeed() == 7
 
 
 def test_merging_and_refreshing_survive_stops_and_repeats(spark, tmp_path, monkeypatch):
@@ -199,3 +213,29 @@ def test_workbook_columns_are_matched_by_name(spark, tmp_path):
     ]
     unusable = StoredTable(spark, str(tmp_path / "out" / "new" / "unusable")).read()
     assert values(unusable, "reason") == ["no_record_number", "unreadable"]
+
+
+def test_features_are_discovered_in_workbooks_of_another_layout(spark, tmp_path):
+    # Made-up sheets: the colour decides the diagnosis, and the first column would mislead.
+    header = ["Size", "Colour", "Diagnosis", "Source", "a.`b`"]
+    rows = [[n, *[("red", "x"), ("blue", "y")][n // 20], "Outpatient", 1.5] for n in range(40)]
+    books = {
+        "labelled/a.xlsx": workbook([header, *rows, [None, 7, 7, "Outpatient", "?"]]),
+        "labelled/cut.xlsx": b"PK",
+        "new/a.xlsx": workbook([["Colour", "Colour ", "Extra"], ["blue"], [None, None, "z"]]),
+        "new/b.xlsx": workbook([["No.", "Colour"], [0, "blue"], [], [99, "red"]]),
+    }
+    for name, content in books.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    folders = [str(tmp_path / name) for name in ("labelled", "new", "out")]
+    cli.main(["classify-workbooks", *folders, "--infer-layout"])
+    named = values(StoredTable(spark, f"{folders[-1]}/predictions").read())
+    assert [row[:2] for row in named[:2]] == [("new/a.xlsx", 2), ("new/a.xlsx", 3)]
+    assert named[0][2] == named[1][2]
+    assert named[2:] == [
+        ("new/b.xlsx", 2, "y", ["a.`b`"], ["Colour"], 1.0),
+        ("new/b.xlsx", 4, "x", ["a.`b`"], ["Colour"], 1.0),
+    ]
+    unusable = StoredTable(spark, f"{folders[-1]}/labelled/unusable").read()
+    assert values(unusable, "file_name", "reason") == [("labelled/cut.xlsx", "unreadable")]

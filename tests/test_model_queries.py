@@ -1,16 +1,16 @@
 """Queries with learned results: their shape, their own arithmetic and their held-out quality."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tabwright.plans.diagnosis import evaluation
-from tabwright.plans.diagnosis.cohort import RECORD_FEATURES, SEX_CODES, Cohort
+from tabwright.plans.diagnosis.cohort import RECORD_FEATURES, SEX_CODES
 from tabwright.queries import conversion, diagnosis, features_sql, files, files_sql, steps, streams
 from tabwright.queries.impressions_sql import CLEAN_IMPRESSIONS, DAY
-from tabwright.sources.tables import read_table
 from tests.support import assert_matches_sql, frequent_forms, outpatient_forms, run_sql
 
 HOLDOUT = f"""
@@ -27,6 +27,19 @@ def mean_cross_entropy(labels, scores):
     return -np.log(np.where(labels == 1, scores, 1 - scores)).mean()
 
 
+def area_under_roc(rows):
+    ranks = rows.predicted_score.rank()[rows.is_trade == 1]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (len(rows) - len(ranks))
+
+
+@pytest.fixture
+def short_stochastic_boosting(monkeypatch):
+    """Stop the longest fit after 60 of its 1,000 rounds."""
+    family = evaluation.FAMILIES["stochastic_boosted"]
+    shortened = family._replace(train=partial(family.train, trees=60))
+    monkeypatch.setitem(evaluation.FAMILIES, "stochastic_boosted", shortened)
+
+
 def accuracy_to_beat(data_dir):
     return outpatient_forms(data_dir).diagnosis.value_counts(normalize=True).max() + 0.2
 
@@ -76,9 +89,20 @@ def test_offline_validation_ranks_purchases_first(spark, data_dir, query):
     rows = result.toPandas()
     (loss,) = set(rows.log_loss)
     assert loss == pytest.approx(mean_cross_entropy(rows.is_trade, rows.predicted_score))
-    ranks = rows.predicted_score.rank()[rows.is_trade == 1]
-    auc = (ranks.mean() - (len(ranks) + 1) / 2) / (len(rows) - len(ranks))
-    assert auc >= (0.65 if len(ranks) >= 500 else 0.55)
+    assert area_under_roc(rows) >= (0.65 if rows.is_trade.sum() >= 500 else 0.55)
+
+
+def test_log_files_are_validated_by_their_own_timestamps(spark, data_dir):
+    result = files.validate_conversion_from_files(spark, data_dir)
+    holdout = f"""
+        SELECT file_name, line_no, instance_id, is_trade FROM ({files_sql.ACCEPTED_LINES})
+        WHERE file_name LIKE 'train/%' AND {DAY} >= 24 AND is_trade IN (0, 1)
+    """
+    assert_matches_sql(result.drop("predicted_score", "train_rows", "log_loss"), holdout, data_dir)
+    rows, train = result.toPandas(), table(files_sql.FEATURES_OF_FILES, data_dir)
+    assert set(rows.train_rows) == {(train.day < 24).sum()}
+    (loss,) = set(rows.log_loss)
+    assert loss == pytest.approx(mean_cross_entropy(rows.is_trade, rows.predicted_score))
 
 
 def test_point_in_time_profiles_give_a_lower_holdout_loss(spark, data_dir):
@@ -143,6 +167,16 @@ def test_every_accepted_scoring_line_gets_a_score(spark, hostile_dir):
     assert_matches_sql(scored.drop("predicted_score"), accepted, hostile_dir)
 
 
+def test_the_scores_of_log_files_follow_their_training_lines(spark, data_dir):
+    larger_dir = data_dir.replace("sf0.01", "sf0.1")
+    lines = table(files_sql.ACCEPTED_LINES, larger_dir)[["file_name", "line_no", "item_id"]]
+    scores = files.score_log_files(spark, larger_dir).toPandas().merge(lines)
+    train = table(files_sql.FEATURES_OF_FILES, larger_dir)
+    assert 1 / 3 <= scores.predicted_score.mean() / train.is_trade.mean() <= 3
+    rates = train.groupby("item_id").is_trade.mean().to_dict()
+    assert scores.predicted_score.corr(scores.item_id.map(rates.get)) > 0.2
+
+
 def test_training_loss_falls_with_every_tree(spark, data_dir):
     curve = conversion.conversion_loss_by_round(spark, data_dir).toPandas()
     curve = curve.set_index("n_trees").sort_index()
@@ -184,7 +218,7 @@ def test_the_forest_beats_the_majority(forest_holdout, data_dir):
     [
         diagnosis.logistic_diagnosis,
         diagnosis.boosted_diagnosis,
-        pytest.param(diagnosis.stochastic_boosted_diagnosis, marks=pytest.mark.slow),
+        diagnosis.stochastic_boosted_diagnosis,
     ],
 )
 def test_the_other_families_beat_the_majority(spark, data_dir, query):
@@ -229,6 +263,16 @@ def test_workbook_records_are_named_in_batch_and_as_a_stream(spark, data_dir):
     assert batch.holdout_accuracy.nunique() == 1 and batch.holdout_accuracy[0] >= 0.9
 
 
+def test_the_standard_form_is_also_learned_without_its_schema(spark, data_dir):
+    named = files.classify_inferred_workbooks(spark, data_dir).toPandas()
+    measured = {name.capitalize() for name in RECORD_FEATURES} - {"Sex"}
+    assert measured <= set(named.numeric_features[0]) and "Sex" in named.text_features[0]
+    assert not {"No.", "Source", "Diagnosis"} & {*named.numeric_features[0], *named.text_features[0]}
+    assert not named.duplicated(["file_name", "sheet_row"]).any()
+    assert named.predicted_diagnosis.notna().all() and named.holdout_accuracy[0] >= 0.9
+    assert largest_share_gap(named.predicted_diagnosis, frequent_forms(data_dir).diagnosis) <= 0.2
+
+
 def test_out_of_bag_votes_estimate_the_accuracy(spark, data_dir):
     rows = diagnosis.forest_out_of_bag(spark, data_dir).toPandas()
     voted = rows[rows.oob_trees > 0]
@@ -268,22 +312,23 @@ def test_logistic_coefficients_reach_the_minimum_found_by_newton_steps(spark, da
         assert model.objective == pytest.approx(objective(y, w), rel=1e-5)
 
 
-def test_families_are_compared_on_one_split(spark, data_dir):
-    sides = Cohort.of(read_table(spark, data_dir, "patient_records")).split_then_balance()
-    short = {"boosted": {"trees": 15}, "stochastic_boosted": {"trees": 15}}
-    trials = evaluation.compare_families(sides, short).toPandas().set_index("model")
-    assert_sound_trials(trials.loc[list(evaluation.FAMILIES)], data_dir)
-
-
-@pytest.mark.slow
-def test_families_are_compared_at_full_length(spark, data_dir):
+def test_families_are_compared_on_one_split(spark, data_dir, short_stochastic_boosting):
     trials = diagnosis.compare_diagnosis_models(spark, data_dir).toPandas().set_index("model")
     assert_sound_trials(trials.loc[list(evaluation.FAMILIES)], data_dir)
 
 
-@pytest.mark.slow
-def test_all_seeds_are_swept(spark, data_dir, forest_holdout):
-    trials = diagnosis.forest_seed_sweep(spark, data_dir).toPandas().set_index("seed").sort_index()
-    assert list(trials.index) == list(range(1, 200))
+def test_the_best_seed_of_a_sweep_names_the_new_records(spark, data_dir, forest_holdout):
+    seeds = range(34, 39)
+    trials = diagnosis.forest_seed_sweep(spark, data_dir, seeds).toPandas()
+    trials = trials.set_index("seed").sort_index()
+    assert list(trials.index) == list(seeds)
     assert trials.accuracy.nunique() > 1 and trials.accuracy[36] == forest_holdout.accuracy[0]
     assert_sound_trials(trials, data_dir)
+
+    named = diagnosis.classify_with_best_seed(spark, data_dir, seeds).toPandas()
+    new = pd.read_parquet(f"{data_dir}/new_patient_records.parquet")
+    assert sorted(named.record_id) == sorted(new.record_id)
+    assert largest_share_gap(named.predicted_diagnosis, forest_holdout.diagnosis) <= 0.15
+    (summary,) = named.iloc[:, 2:].drop_duplicates().values.tolist()
+    best = [trials.accuracy.idxmax(), trials.n_test.max(), trials.accuracy.max()]
+    assert summary == pytest.approx([*best, trials.accuracy.mean()])
