@@ -1,8 +1,8 @@
 """Links between all 64-bit fingerprints within a Hamming radius, through sharded BK-trees.
 
 One tree over everything would make each probe visit a fixed power of the corpus. But of any
-``radius + k`` blocks of bits, two close fingerprints agree in at least k. So a fingerprint goes into
-a bucket for each choice of k blocks, every bucket gets a tree, and no link is missed.
+``radius + k`` blocks of bits, two close fingerprints agree in at least k. So a fingerprint goes
+into a bucket for each choice of k blocks, every bucket gets a tree, and no link is missed.
 """
 
 import math
@@ -62,11 +62,12 @@ def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*batch.columns):
+            for row in zip(*batch.drop_null().columns):
                 *forest, probe_buckets, probe_values = (cell.values.to_numpy() for cell in row)
                 yield _spanning_links(Forest(*forest), probe_buckets, probe_values, radius)
 
-    visits = probes.join(trees, ["shard", "part"])
+    # In a left join only the trees can be broadcast, and not the probes, whose size is unknown.
+    visits = probes.join(trees, ["shard", "part"], "left")
     return visits.select(*Forest._fields, "probe_buckets", "probe_values").mapInArrow(
         search, "a long, b long"
     )
