@@ -14,13 +14,18 @@ from tabwright.llm.mixing import Mix
 from tabwright.llm.queries import MIX_RECIPE
 from tabwright.llm.simhash import drop_near_duplicates
 from tabwright.llm.tables import read_corpus_table, read_documents, read_training_labels
-from tabwright.llm.toxicity import drop_toxic
+from tabwright.llm.toxicity import drop_toxic, fit_toxicity
 from tabwright.workspace import scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose score reaches the threshold of their language."""
-    return drop_toxic(docs, read_training_labels(spark, sf_dir))
+    """Drop the documents whose score reaches the threshold of their language.
+
+    The model learns from the stored documents, as those are the texts that were labelled.
+    """
+    labels = read_training_labels(spark, sf_dir)
+    model = fit_toxicity(read_corpus_table(spark, sf_dir, "documents"), labels)
+    return drop_toxic(docs, labels, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
