@@ -30,14 +30,14 @@ def find_bins(examples: DataFrame, max_bins: int) -> Binning:
         return F.floor(share * max_bins)
 
     rows, distinct = F.col("rows_so_far"), F.col("distinct_so_far")
-    crossed = boundaries_below(rows, distinct) - boundaries_below(rows - F.col("rows"), distinct - 1)
+    before = boundaries_below(rows - F.col("rows"), distinct - 1)
     crossed = (
         F.when(
             categorical & (F.col("all_distinct") > MAX_CATEGORIES),
             F.raise_error(f"a categorical feature has over {MAX_CATEGORIES} categories"),
         )
         .when(categorical | (F.col("all_distinct") <= FEW_VALUES), 1)
-        .otherwise(crossed)
+        .otherwise(boundaries_below(rows, distinct) - before)
     )
     ends = values.join(totals, "feature").select("feature", "value", crossed.alias("crossed"))
     edges = [[] for _ in is_categorical]
@@ -63,11 +63,8 @@ def _running_counts(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum("rows").alias("all_rows"), F.sum("distinct").alias("all_distinct")
     )
     up_to_part = Window.partitionBy("feature").orderBy("part")
-    starts = parts.select(
-        "feature",
-        "part",
-        *((F.sum(c).over(up_to_part) - F.col(c)).alias(f"{c}_so_far") for c in ("rows", "distinct")),
-    )
+    earlier = {name: F.sum(name).over(up_to_part) - F.col(name) for name in ("rows", "distinct")}
+    starts = parts.select("feature", "part", *(c.alias(f"{n}_so_far") for n, c in earlier.items()))
     in_part = Window.partitionBy("feature", "part").orderBy("value")
     so_far = {
         "rows_so_far": F.col("rows_so_far") + F.sum("rows").over(in_part),

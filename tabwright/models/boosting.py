@@ -235,7 +235,7 @@ def _pack_blocks(examples: DataFrame, tasks: int, binning: Binning, prior: np.nd
 class _CachedBlocks:
     """The blocks on the executors, cached once for each round with its derivatives.
 
-    Now and then they are checkpointed, which bounds the work that a lost executor makes anyone redo.
+    Now and then they are checkpointed, which bounds the work to redo after an executor is lost.
     """
 
     def __init__(

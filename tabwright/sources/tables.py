@@ -12,10 +12,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """:func:`read_table` for costly work on each row that no shuffle precedes."""
-    return spread(read_table(spark, data_dir, name))
+    return on_all_cores(read_table(spark, data_dir, name))
 
 
-def spread(table: DataFrame) -> DataFrame:
+def on_all_cores(table: DataFrame) -> DataFrame:
     """Deal a small table's rows out to all cores.
 
     It may be a single row group, which only one task can read. A table with more splits than

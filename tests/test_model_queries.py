@@ -266,8 +266,9 @@ def test_workbook_records_are_named_in_batch_and_as_a_stream(spark, data_dir):
 def test_the_standard_form_is_also_learned_without_its_schema(spark, data_dir):
     named = files.classify_inferred_workbooks(spark, data_dir).toPandas()
     measured = {name.capitalize() for name in RECORD_FEATURES} - {"Sex"}
-    assert measured <= set(named.numeric_features[0]) and "Sex" in named.text_features[0]
-    assert not {"No.", "Source", "Diagnosis"} & {*named.numeric_features[0], *named.text_features[0]}
+    numeric, text = set(named.numeric_features[0]), set(named.text_features[0])
+    assert measured <= numeric and "Sex" in text
+    assert not {"No.", "Source", "Diagnosis"} & (numeric | text)
     assert not named.duplicated(["file_name", "sheet_row"]).any()
     assert named.predicted_diagnosis.notna().all() and named.holdout_accuracy[0] >= 0.9
     assert largest_share_gap(named.predicted_diagnosis, frequent_forms(data_dir).diagnosis) <= 0.2
