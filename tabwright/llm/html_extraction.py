@@ -68,7 +68,8 @@ def site_templates(
             for rule in (around, inside)
         )
         by_host = join_lookup(counts, sizes, "host").groupBy("host")
-        return keep(by_host.agg(frequent.alias("frequent"), constant.alias("constant")), "templates")
+        templates = by_host.agg(frequent.alias("frequent"), constant.alias("constant"))
+        return keep(templates, "templates")
 
 
 def extract_main_text(
@@ -89,7 +90,7 @@ def extract_main_text(
         templates = site_templates(pages, url_col=url_col, html_col=html_col)
     names = [unused_name(pages, name) for name in ("host", "frequent", "constant")]
     lookup = templates.select("host", "frequent", "constant").toDF(*names)
-    # Beyond Spark's broadcast threshold pages are shuffled, and adaptive execution splits hot hosts.
+    # Beyond the broadcast threshold pages are shuffled, and adaptive execution splits hot hosts.
     joined = pages.withColumn(names[0], host_of(url_col)).join(lookup, names[0], "left")
     text = per_slice(_main_texts, "string")(whole_text(html_col), *names)
     return joined.withColumn("text", text).drop(*names)

@@ -108,4 +108,5 @@ def _without_lines(
     if count_col:
         changes[count_col] = F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")
     keyed = docs.withColumn(key, row_key(docs, id_col, text_col))
-    return keyed.join(repeated.toDF(key, dropped), key, "left").withColumns(changes).drop(key, dropped)
+    joined = keyed.join(repeated.toDF(key, dropped), key, "left")
+    return joined.withColumns(changes).drop(key, dropped)

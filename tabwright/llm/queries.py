@@ -21,7 +21,7 @@ from tabwright.llm.tables import (
 )
 from tabwright.llm.token_counts import MergeRules, count_tokens
 from tabwright.llm.toxicity import DEFAULT_THRESHOLD, classify_toxicity
-from tabwright.sources.tables import spread
+from tabwright.sources.tables import on_all_cores
 
 MIX_RECIPE = MixRecipe(weights=(5, 2, 1), scale=1.5, max_epochs=2)
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -75,7 +75,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    extracted = extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
+    extracted = extract_main_text(on_all_cores(read_corpus_table(spark, data_dir, "pages")))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)
 

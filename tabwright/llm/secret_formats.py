@@ -111,7 +111,7 @@ def learn_formats(
     )
     infer = per_row(lambda _, values: json.dumps(infer_automaton(values)), "string")
     learned = kinds.select("kind", infer("kind", "values"), "shortest", "longest").collect()
-    return [SecretFormat(kind, json.loads(states), *span) for kind, states, *span in sorted(learned)]
+    return [SecretFormat(kind, json.loads(spec), *span) for kind, spec, *span in sorted(learned)]
 
 
 def learn_character_pairs(docs: DataFrame, text_col: str = "text") -> list[list[float]]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.schemas import conform
-from tabwright.sources.tables import spread
+from tabwright.sources.tables import on_all_cores
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -23,7 +23,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, in enough partitions to keep every core busy."""
-    return spread(read_corpus_table(spark, data_dir, "documents"))
+    return on_all_cores(read_corpus_table(spark, data_dir, "documents"))
 
 
 def is_held_out() -> Column:

@@ -43,7 +43,8 @@ def fit_toxicity(
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     hashed = per_row(lambda text: hashed_words(text).tobytes(), "binary")(whole_text("text"))
-    chosen = texts.join(F.broadcast(clean.union(toxic)), "id").select("label", hashed.alias("words"))
+    sampled_ids = F.broadcast(clean.union(toxic))
+    chosen = texts.join(sampled_ids, "id").select("label", hashed.alias("words"))
     with scratch_scope():
         sample = materialize(chosen.withColumn("chance", F.xxhash64("words")), "toxicity-sample")
         examples = _within(sample, max_words).toArrow().sort_by("chance")

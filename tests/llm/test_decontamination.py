@@ -18,7 +18,7 @@ from tests.support import values
 
 
 def distances_by_table(pattern, text):
-    """For each end in ``text``, the least edit distance of the pattern to a part that ends there."""
+    """For each end in ``text``, the least edit distance of the pattern to a part ending there."""
     row = [0] * (len(text) + 1)
     for number, wanted in enumerate(pattern, 1):
         above, row = row, [number]

@@ -65,7 +65,8 @@ def test_what_recurs_across_a_host_goes_and_copied_articles_stay(spark):
     rows = [(n, f"https://User@Big.example:80/{n}", page(n, min(n, 20))) for n in range(60)]
     rows += [(n, "http://mirror.example/a", page(0, 1)) for n in range(60, 70)]
     rows += [(70, None, page(0, 1)), (71, "no url", page(0, 1)), (72, "//big.example", None)]
-    found = values(extract_main_text(spark.createDataFrame(rows, TABLES["pages"])), "page_id", "text")
+    pages = spark.createDataFrame(rows, TABLES["pages"])
+    found = values(extract_main_text(pages), "page_id", "text")
     stories = [f"{prose(min(n, 20))}\n{quote(min(n, 20))}" for n in range(60)]
     whole = f"Our site\nOffer 0 of the week\n{stories[1]}\nTell a friend\nImprint"
     assert found == list(enumerate([*stories, *[whole] * 12, ""]))

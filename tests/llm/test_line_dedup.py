@@ -34,7 +34,8 @@ def test_the_report_agrees_with_its_sql_on_awkward_lines(spark, tmp_path):
     def line():
         return chance.choice(edges) + chance.choice(cores[: chance.choice([7, 999])])
 
-    rows = [(chance.randrange(-99, 999), "\n".join(line() for _ in range(n % 9))) for n in range(300)]
+    texts = ["\n".join(line() for _ in range(number % 9)) for number in range(300)]
+    rows = [(chance.randrange(-99, 999), text) for text in texts]
     documents(spark, [*rows, *rows[:9], (5, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     assert_agrees_with_sql(spark, str(tmp_path))
 

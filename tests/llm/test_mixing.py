@@ -19,7 +19,8 @@ def targets_by_resharing(sizes, weights, scale, max_epochs):
     while True:
         budget = scale * sum(sizes.values()) - sum(stopped.values())
         going_on = {source: weights[source] for source in sizes if source not in stopped}
-        shares = {s: budget * weight / (sum(going_on.values()) or 1) for s, weight in going_on.items()}
+        level = budget / (sum(going_on.values()) or 1)
+        shares = {source: level * weight for source, weight in going_on.items()}
         over = {s: max_epochs * sizes[s] for s in shares if shares[s] > max_epochs * sizes[s]}
         if not over:
             return stopped | shares

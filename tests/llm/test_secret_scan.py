@@ -71,7 +71,7 @@ def test_the_fixed_rules_find_what_plain_patterns_do(spark):
 def test_public_and_home_made_formats_are_found_without_a_keyword(spark):
     hidden = [made_up("ghp_", 36, 1), made_up("AIza", 35, 2), made_up("acme_", 24, 999)]
     harmless = [made_up("", 40, 3), "hf_" + prose(4, 20).replace(" ", "").replace("é", "")[:34]]
-    texts = [f"{prose(n)} see host/{token}. {prose(n)}" for n, token in enumerate(hidden + harmless)]
+    texts = [f"{prose(n)} host/{token}. {prose(n)}" for n, token in enumerate(hidden + harmless)]
     assigned = [f"{prose(seed)} token={made_up('acme_', 24, seed)}" for seed in range(300)]
     docs = documents(spark, texts + assigned)
     found = by_id(scan_secrets(docs, fit_secret_model(docs)))
