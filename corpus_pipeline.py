@@ -5,6 +5,9 @@ last return the columns that they were given, extra ones included. Null and empt
 repeated rows and ties are treated as the stage's operator says, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from tabwright.llm.queries import MIX_RECIPE
 from tabwright.llm.simhash import drop_near_duplicates
 from tabwright.llm.tables import read_corpus_table, read_documents, read_training_labels
 from tabwright.llm.toxicity import drop_toxic, fit_toxicity
+from tabwright.session import build_session
+from tabwright.sources.stored import StoredTable
 from tabwright.workspace import scratch_scope
 
 
@@ -68,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store the mix of a corpus as the current version of an output table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output")
+    folders, spark = parser.parse_args(argv), build_session()
+    with scratch_scope():
+        StoredTable(spark, folders.output).replace(run(spark, folders.corpus))
+
+
+if __name__ == "__main__":
+    main()
