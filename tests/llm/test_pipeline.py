@@ -2,12 +2,14 @@
 
 import corpus_pipeline
 from tabwright.llm.simhash import simhash_components
+from tabwright.llm.tables import TABLES
 from tabwright.llm.words import folded_words
+from tabwright.sources.stored import StoredTable
 from tests.llm.support import documents, lower_ascii, prose, stored
 from tests.support import values
 
 
-def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, data_dir, monkeypatch):
+def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, data_dir, tmp_path, monkeypatch):
     given = []
 
     def recorded(stage):
@@ -19,7 +21,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, data_dir, mon
 
     stages = [(name, recorded(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    mix = corpus_pipeline.run(spark, data_dir).toPandas()
+    corpus_pipeline.main([data_dir, str(tmp_path)])
+    mix = StoredTable(spark, str(tmp_path)).read().toPandas()
     raw, polite, shortened, distinct, clean = given
 
     labels = stored(data_dir, "labels")
@@ -42,6 +45,12 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, data_dir, mon
     assert abs(mix.taken.sum() - 1.5 * clean.text.str.split().str.len().sum()) <= 10
 
 
+def test_empty_tables_give_an_empty_mix(spark, tmp_path):
+    for name, schema in TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "shard") == []
+
+
 def test_lost_shuffle_files_are_recomputed_to_the_same_rows(spark, data_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = documents(spark, [prose(number % 40) for number in range(100)])
