@@ -64,14 +64,15 @@ class Layout:
 
     def _outermost_furniture(self) -> set[Element]:
         """What is announced as furniture, unless it wraps the content, as a page-wide form does."""
-        main = next(filter(_is_main, self._elements), self._root)
-        headline = next((e for e in reversed(self._elements) if e.tag == "h1"), self._root)
+        main = next(filter(_is_main, self._elements), None)
+        headline = next((e for e in reversed(self._elements) if e.tag == "h1"), None)
         half = (self._root.chars - self._root.link_chars) / 2
         found, covered_up_to = set(), 0
         for element in self._elements:
             if element.start >= covered_up_to and _announcements(element):
                 bulk = element.tag != "header" and element.chars - element.link_chars > half
-                if not (element.holds(main) or bulk and element.holds(headline)):
+                content = filter(None, (main, bulk and headline))
+                if not any(map(element.holds, content)):
                     found.add(element)
                     covered_up_to = element.end
         return found

@@ -23,6 +23,7 @@ def text_of(page):
     "page, text",
     [
         ("", ""),
+        ("<button>all there is", ""),
         ("a < b &amp;&nbsp;\n c&#233;", "a < b & cé"),
         ("<P>o<b>n</B>e<p>two<br>three</i><ul><li>x<li>y</ul>z", "one\ntwo\nthree\nx\ny\nz"),
         ("<title>t</title><script>a='</p>'</script><!-- <p>c --><p title='>'>kept<style>s", "kept"),
