@@ -132,20 +132,28 @@ class StoredTable(OutputFolder):
     def upsert(self, df: DataFrame, label: str = "") -> bool:
         """Let the rows of ``df`` take the place of all stored rows with their non-null keys.
 
-        Only ``df`` is written and readers skip the older rows. After ``compact_after`` upserts
-        they are merged into one. The base is rewritten only once they reach half its size.
+        Only ``df`` is written and readers skip the older rows, until :meth:`compact` drops them.
         """
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
         is_written = self._write(df, label, "delta")
-        base, *updates = live = self._live_commits()
-        if len(live) > self.compact_after:
-            if 2 * sum(map(self._size, updates)) < self._size(base):
-                self._write(self._newest_rows(self._scan(updates), updates), "", "merged")
-            else:
-                self.replace(self.read())
+        self.compact()
         return is_written
 
+    def compact(self) -> None:
+        """Keep reads cheap: beyond ``compact_after`` commits, merge those after the base into one.
+
+        The base itself is rewritten only once they reach half its size.
+        """
+        base, *updates = self._live_commits()
+        if len(updates) < self.compact_after:
+            return
+        if 2 * sum(map(self._size, updates)) < self._size(base):
+            rows, kind = self._newest_rows(self._scan(updates), updates), "merged"
+        else:
+            rows, kind = self.read(), "full"
+        self._write(rows.hint("rebalance"), "", kind)
+
     def read(self) -> DataFrame:
         """The table's present content. A filter on its keys reaches the Parquet scans."""
         live = self._live_commits()

@@ -221,3 +221,11 @@ def test_small_upserts_are_merged_without_rewriting_the_table(spark, tmp_path):
     assert [commit.kind for commit in table.commits()].count("full") == 1
     assert table.read().count() == 50_000
     assert values(table.read_matching(spark.range(6), "id"), "version") == [0, 0, 1, 2, 3, 3]
+
+
+def test_compaction_keeps_every_appended_row_and_label(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), compact_after=2)
+    for batch, rows in [*enumerate([50_000, 1, 1, 1]), (1, 1)]:
+        table.append(spark.range(0, rows, 1, 1), f"batch-{batch}")
+        table.compact()
+    assert table.read().count() == 50_003 and len(table.read().inputFiles()) == 2
