@@ -34,11 +34,10 @@ def row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
     It is never null, and it sorts by id with null ids last.
     """
     others = F.struct(*(F.col(quoted(name)) for name in docs.drop(text_col).columns))
-    return F.struct(
-        F.col(id_col).isNull().alias("unnamed"),
-        F.col(id_col).alias("id"),
-        F.xxhash64(text_col, F.to_json(others)).alias("content"),
-    )
+    key = F.struct(F.isnull(id_col), F.col(id_col), F.xxhash64(text_col, F.to_json(others)))
+    # With nullable fields it has the type of a stored key, so a join needs no cast and new shuffle.
+    id_type = docs.select(id_col).dtypes[0][1]
+    return key.cast(f"struct<unnamed: boolean, id: {id_type}, content: long>")
 
 
 def annotate(docs: DataFrame, findings: Column) -> DataFrame:

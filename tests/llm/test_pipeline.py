@@ -1,5 +1,7 @@
 """The five stages together."""
 
+import pytest
+
 import corpus_pipeline
 from tabwright.llm.simhash import simhash_components
 from tabwright.llm.tables import TABLES
@@ -45,6 +47,20 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, data_dir, tmp
     assert abs(mix.taken.sum() - 1.5 * clean.text.str.split().str.len().sum()) <= 10
 
 
+def text_shuffles(plan):
+    """How many shuffles of a physical plan carry the text."""
+    children = plan.children()
+    below = sum(text_shuffles(children.apply(n)) for n in range(children.size()))
+    return below + (plan.nodeName() == "Exchange" and "string" in plan.schema().simpleString())
+
+
+@pytest.mark.parametrize("name, shuffles", [("line_dedup", 1), ("near_dedup", 1), ("mixing", 2)])
+def test_a_stage_shuffles_the_text_no_more_than_it_must(spark, data_dir, configure, name, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, [prose(0)]), data_dir)
+    assert text_shuffles(result._jdf.queryExecution().executedPlan().initialPlan()) == shuffles
+
+
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     for name, schema in TABLES.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
