@@ -17,6 +17,7 @@ from tabwright.llm.words import folded_words
 HASHES_PER_WORD = 2
 
 _STEM_BYTES = 5
+_TEXTS_AT_ONCE = 512
 _WINDOWS_AT_ONCE = 2**14
 # A word's first evidence is shrunk as if it had also been seen in this many typical texts.
 _PRIOR_TEXTS = 10
@@ -134,18 +135,10 @@ def _initial_network(
     Max pooling sends a gradient to a few windows of a text only. From a wholly random start those
     are rarely the telling ones, and the network learns its training texts by heart instead.
     """
-    nothing = np.zeros(0, np.uint32)
-    clean, marked = (
-        np.sort(np.concatenate([nothing, *(np.unique(t) for t, y in zip(texts, labels) if y == c)]))
-        for c in (0, 1)
-    )
-    hashes, holders = np.unique(np.concatenate([clean, marked]), return_counts=True)
-    hashes = np.union1d(np.zeros(1, np.uint32), hashes[holders > 1])
-    in_clean, in_marked = (
-        np.searchsorted(seen, hashes, "right") - np.searchsorted(seen, hashes)
-        for seen in (clean, marked)
-    )
-    share = (len(marked) + 1) / (len(marked) + len(clean) + 2)
+    hashes, (in_clean, in_marked) = _holders_by_class(texts, labels)
+    share = (in_marked.sum() + 1) / (in_marked.sum() + in_clean.sum() + 2)
+    shared = (in_clean + in_marked > 1) | (hashes == 0)
+    hashes, in_clean, in_marked = hashes[shared], in_clean[shared], in_marked[shared]
     embeddings = 0.03 * random.standard_normal((len(hashes), settings.dimensions), np.float32)
     embeddings[:, 0] = np.log(
         (in_marked / share + _PRIOR_TEXTS) / (in_clean / (1 - share) + _PRIOR_TEXTS)
@@ -168,6 +161,21 @@ def _initial_network(
     )
 
 
+def _holders_by_class(
+    texts: Sequence[np.ndarray], labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes, from 0, and how many texts of each class hold each of them."""
+    hashes = np.zeros(1, np.uint32)
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        hashes = np.sort(np.concatenate([hashes, *texts[start : start + _TEXTS_AT_ONCE]]))
+        hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
+    holders = np.zeros((2, len(hashes)), np.int32)
+    for words, label in zip(texts, labels):
+        # A repeated index is raised only once.
+        holders[label, np.searchsorted(hashes, np.sort(words))] += 1
+    return hashes, holders
+
+
 class _Adam:
     """Adam's running moments for one array, which it changes in place, wholly or by rows."""
 

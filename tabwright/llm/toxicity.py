@@ -47,9 +47,10 @@ def fit_toxicity(
     chosen = texts.join(sampled_ids, "id").select("label", hashed.alias("words"))
     with scratch_scope():
         sample = materialize(chosen.withColumn("chance", F.xxhash64("words")), "toxicity-sample")
-        examples = _within(sample, max_words).toArrow().sort_by("chance")
-    words = [np.frombuffer(value.as_buffer(), np.uint32) for value in examples["words"]]
-    return train_cnn(words, examples["label"].to_numpy(), settings)
+        examples = _within(sample, max_words).toArrow()
+    order = examples["chance"].to_numpy().argsort()
+    words = [np.frombuffer(examples["words"][row].as_buffer(), np.uint32) for row in order]
+    return train_cnn(words, examples["label"].to_numpy()[order], settings)
 
 
 def _within(sample: DataFrame, max_words: int) -> DataFrame:
