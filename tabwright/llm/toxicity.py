@@ -70,16 +70,17 @@ def toxicity_score(text: ColumnOrName, model: TextCnn) -> Column:
 
 
 def calibrate_thresholds(
-    scored: DataFrame, labels: DataFrame, min_per_class: int = 10, id_col: str = "doc_id"
+    scored: DataFrame, labels: DataFrame, min_per_class: int = 25, id_col: str = "doc_id"
 ) -> DataFrame:
     """For each ``lang`` of ``scored``, the ``threshold`` on ``score`` with the fewest errors.
 
-    It uses all labelled rows of the ids that training leaves out. Thresholds are hundredths, and
-    of equally good ones the nearest to the default wins, then the higher. A null language, or one
-    with fewer than ``min_per_class`` such rows of either class, is not listed.
+    It counts over all labelled rows. Those that the model was trained on are rarely errors at any
+    threshold, so the others decide. Thresholds are hundredths, and of equally good ones the nearest
+    to the default wins, then the higher. A null language, or one with fewer than ``min_per_class``
+    rows of either class, is not listed.
     """
     step, steps = F.col("step"), F.lit(_THRESHOLD_STEPS)
-    known = _known_labels(labels, id_col).where(_for_calibration())
+    known = _known_labels(labels, id_col)
     rows = scored.select(F.col(id_col).alias("id"), "lang", "score").dropna().join(known, "id")
     histograms = (
         rows.groupBy("lang", F.floor(F.col("score") * steps).alias("bin"))
