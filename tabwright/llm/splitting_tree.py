@@ -73,10 +73,13 @@ def deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         F.sort_array(F.collect_list(run)).alias("runs"),
     )
     sample, halves = evaluated_once(_left_sample(shard_blocks, seed)), F.inline(_halves())
-    for level in range(1, (shards - 1).bit_length() + 1):
+    levels = (shards - 1).bit_length()
+    tasks = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for level in range(1, levels + 1):
         nodes = nodes.withColumn("left", sample).select(halves).where("low < high")
-        if level % _LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition("low")
+        if level == levels or level % _LEVELS_PER_SHUFFLE == 0:
+            # Nodes are few bytes but much work, so Spark must not merge their partitions.
+            nodes = nodes.repartition(min(tasks, 2**level), "low")
     draws = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
     block = permuted(F.col("draw"), F.col("quota"), seed, "source_no")
     return (
