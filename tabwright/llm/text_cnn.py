@@ -5,6 +5,7 @@ maximum, and a logistic unit weighs the rectified maxima. A word's vector has tw
 the word and one for its first letters, so that its rarer forms learn from the commoner ones.
 """
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -59,6 +60,16 @@ class TextCnn:
     weights: np.ndarray
     bias: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The weights in NumPy's ``.npz`` format."""
+        np.savez(packed := io.BytesIO(), **vars(self))
+        return packed.getvalue()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "TextCnn":
+        """Restore what :meth:`to_bytes` wrote."""
+        return cls(**np.load(io.BytesIO(packed)))
+
     def probability(self, text: str) -> float:
         """The probability of label 1, from every window of the text."""
         peaks = self.peak_windows(self.rows(hashed_words(text)))

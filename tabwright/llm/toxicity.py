@@ -4,7 +4,10 @@
 document that is labelled both ways counts as toxic. A score depends on the text alone.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +19,8 @@ from tabwright.operators.joins import join_lookup
 from tabwright.workspace import materialize, scratch_scope
 
 DEFAULT_THRESHOLD = 0.7
-CALIBRATION_SHARE = 0.2
 
+_UNSEEN_SHARE = 0.2
 _THRESHOLD_STEPS = 100
 
 
@@ -30,13 +33,40 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> TextCnn:
-    """Train on a repeatable sample of whole labelled texts; equal texts count once.
+    """Train on the :func:`training_sample` with these bounds. Only the weights leave the cluster.
 
-    The sample has at most ``max_per_class`` ids of each class and ``max_words`` words in all, and
-    leaves out the fifth of the ids that :func:`calibrate_thresholds` uses. Without examples of
-    both classes, the model gives every text the same score: 0.5 if there are none at all.
+    Without examples of both classes, the model gives every text the same score: 0.5 if there are
+    none at all.
     """
-    known = _known_labels(labels, id_col).where(~_for_calibration())
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        words = [np.frombuffer(row["words"], np.uint32) for row in rows]
+        network = train_cnn(words, np.array([row["label"] for row in rows], int), settings)
+        yield pa.record_batch({"weights": [network.to_bytes()]})
+
+    with scratch_scope():
+        sample = training_sample(docs, labels, max_per_class, max_words, id_col, text_col)
+        in_one_task = sample.repartition(1).sortWithinPartitions("chance")
+        fitted = in_one_task.mapInArrow(train, "weights binary").first()
+    return TextCnn.from_bytes(fitted.weights) if fitted else train_cnn([], np.zeros(0), settings)
+
+
+def training_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_per_class: int,
+    max_words: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """A repeatable sample of whole labelled texts as hashed ``words``; equal texts count once.
+
+    It has at most ``max_per_class`` ids of each class and ``max_words`` words in all. A fifth of
+    the ids is never sampled, so that :func:`calibrate_thresholds` always has unseen texts.
+    """
+    known = _known_labels(labels, id_col)
+    known = known.where(random_fraction("calibration", 0, "id") >= _UNSEEN_SHARE)
     clean, toxic = (
         known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_per_class)
         for label in (0, 1)
@@ -45,12 +75,8 @@ def fit_toxicity(
     hashed = per_row(lambda text: hashed_words(text).tobytes(), "binary")(whole_text("text"))
     sampled_ids = F.broadcast(clean.union(toxic))
     chosen = texts.join(sampled_ids, "id").select("label", hashed.alias("words"))
-    with scratch_scope():
-        sample = materialize(chosen.withColumn("chance", F.xxhash64("words")), "toxicity-sample")
-        examples = _within(sample, max_words).toArrow()
-    order = examples["chance"].to_numpy().argsort()
-    words = [np.frombuffer(examples["words"][row].as_buffer(), np.uint32) for row in order]
-    return train_cnn(words, examples["label"].to_numpy()[order], settings)
+    sample = materialize(chosen.withColumn("chance", F.xxhash64("words")), "toxicity-sample")
+    return _within(sample, max_words)
 
 
 def _within(sample: DataFrame, max_words: int) -> DataFrame:
@@ -160,7 +186,3 @@ def _known_labels(labels: DataFrame, id_col: str) -> DataFrame:
     label = F.col("toxic").cast("boolean").cast("int")
     known = labels.select(F.col(id_col).alias("id"), label.alias("label")).dropna()
     return known.groupBy("id").agg(F.max("label").alias("label"))
-
-
-def _for_calibration() -> Column:
-    return random_fraction("calibration", 0, "id") < CALIBRATION_SHARE

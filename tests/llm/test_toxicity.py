@@ -6,9 +6,14 @@ import zlib
 import numpy as np
 import pytest
 
-from tabwright.llm import queries, toxicity
+from tabwright.llm import queries
 from tabwright.llm.text_cnn import CnnSettings, hashed_words, train_cnn
-from tabwright.llm.toxicity import calibrate_thresholds, classify_toxicity, drop_toxic, fit_toxicity
+from tabwright.llm.toxicity import (
+    calibrate_thresholds,
+    classify_toxicity,
+    drop_toxic,
+    training_sample,
+)
 from tests.llm.support import documents, prose, stored
 from tests.support import values
 
@@ -45,14 +50,13 @@ def test_one_word_anywhere_in_a_very_long_text_is_seen(model):
         assert model.probability(text) > 0.7
 
 
-def test_the_sample_keeps_its_bounds_and_counts_a_text_once(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train_cnn", lambda texts, labels, _: (texts, labels))
+def test_the_sample_keeps_its_bounds_and_counts_a_text_once(spark):
     docs = documents(spark, [(n, prose(min(n, 100), 10)) for n in [*range(400), *range(9)]])
     labels = spark.range(400).selectExpr("id AS doc_id", "int(id < 100) AS toxic")
-    texts, classes = fit_toxicity(docs, labels, max_per_class=30)
-    assert sorted(classes) == [0] + [1] * 30
-    fewer, _ = fit_toxicity(docs.repartition(3), labels, max_per_class=30, max_words=125)
-    assert np.array_equal(fewer, texts[:12])
+    sample = training_sample(docs, labels, max_per_class=30, max_words=10**6)
+    assert values(sample, "label") == [0] + [1] * 30
+    fewer = training_sample(docs.repartition(3), labels, max_per_class=30, max_words=125)
+    assert values(fewer) == values(sample)[:12]
 
 
 def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
