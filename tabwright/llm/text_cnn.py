@@ -1,32 +1,38 @@
-"""A small convolutional text classifier in NumPy (Kim, 2014).
+"""A small convolutional text classifier in NumPy, with a fixed and a trained channel (Kim, 2014).
 
 Hashed words are embedded, filters of several widths slide over them, each filter keeps its
-maximum, and a logistic unit weighs the rectified maxima. A word's vector has two halves, one for
-the word and one for its first letters, so that its rarer forms learn from the commoner ones.
+maximum, and a logistic unit weighs the rectified maxima. A word is hashed whole and by stems of
+several lengths, so that its rarer forms learn from the commoner ones.
 """
 
 import io
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import chain
+from dataclasses import dataclass, replace
 
 import numpy as np
 from xxhash import xxh32_intdigest
 
 from tabwright.llm.words import folded_words
 
-HASHES_PER_WORD = 2
+_STEM_BYTES = np.array([4, 5, 6, 7], np.uint64)
+HASHES_PER_WORD = 1 + len(_STEM_BYTES)
 
-_STEM_BYTES = 5
-_TEXTS_AT_ONCE = 512
+_STEM_MASKS = 256**_STEM_BYTES - 1
+# 2**64 over the golden ratio, the multiplier of Fibonacci hashing.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_TEXTS_AT_ONCE = 256
 _WINDOWS_AT_ONCE = 2**14
-# A word's first evidence is shrunk as if it had also been seen in this many typical texts.
-_PRIOR_TEXTS = 10
+# A hash is telling if this share of the texts that hold it are marked. Few hashes are.
+_TELLING_SHARE = 0.9
+_TELLING_LOG_ODDS = -5.0
 
 
 @dataclass(frozen=True)
 class CnnSettings:
-    """The network's shape and its training. ``filters`` is the number for each width."""
+    """The network's shape and its training. ``filters`` is the number for each width.
+
+    Embeddings have a lower rate of their own, as they are enough to learn every text by heart.
+    """
 
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
@@ -34,26 +40,31 @@ class CnnSettings:
     steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.01
+    embedding_rate: float = 0.001
     seed: int = 0
 
 
 def hashed_words(text: str) -> np.ndarray:
-    """The 32-bit hashes of each word and of its stem in turn, whatever the case and punctuation."""
+    """The 32-bit hashes of each word and its stems in turn, whatever the case and punctuation."""
     words = folded_words(text)
-    parts = chain.from_iterable(zip(words, [word[:_STEM_BYTES] for word in words]))
-    return np.fromiter(map(xxh32_intdigest, parts), np.uint32, HASHES_PER_WORD * len(words))
+    stems = np.array(words, "S8").view("<u8")[:, np.newaxis] & _STEM_MASKS
+    hashes = np.empty((len(words), HASHES_PER_WORD), np.uint32)
+    hashes[:, 0] = np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words))
+    hashes[:, 1:] = (stems << 8 | _STEM_BYTES) * _GOLDEN >> 32
+    return hashes.ravel()
 
 
 @dataclass(frozen=True)
 class TextCnn:
     """The trained network.
 
-    Only the ``hashes`` that two training texts share have a row of ``embeddings``, so an unseen
-    word does not borrow another's meaning; it reads row 0, which stays zero and also pads.
-    ``kernel`` is filters by positions by dimensions, with zeros beyond a filter's own width.
+    Only the ``hashes`` that two training texts share have a row of ``evidence`` and ``embeddings``,
+    so an unseen word does not borrow another's meaning; it reads row 0, which stays zero and also
+    pads. ``kernel`` is filters by positions by dimensions, with zeros beyond a filter's own width.
     """
 
     hashes: np.ndarray
+    evidence: np.ndarray
     embeddings: np.ndarray
     kernel: np.ndarray
     filter_bias: np.ndarray
@@ -73,61 +84,84 @@ class TextCnn:
     def probability(self, text: str) -> float:
         """The probability of label 1, from every window of the text."""
         peaks = self.peak_windows(self.rows(hashed_words(text)))
-        return float(self.forward(peaks[np.newaxis])[-1][0])
+        return float(self.forward(self.vectors(peaks)[np.newaxis])[-1][0])
 
     def rows(self, words: np.ndarray) -> np.ndarray:
-        """The embedding rows of hashed words, padded so that each word takes every position."""
-        places = np.searchsorted(self.hashes, words) % len(self.hashes)
-        padding = np.zeros(self.kernel.shape[1], np.int32)
-        rows = np.where(self.hashes[places] == words, places, 0)
-        return np.concatenate([padding, rows, padding], dtype=np.int32)
+        """For each hashed word its rows, padded so that each word takes every position."""
+        # Sorted look-ups are several times faster than scattered ones.
+        distinct, repeats = np.unique(words, return_inverse=True)
+        places = np.searchsorted(self.hashes, distinct, side="right") - 1
+        rows = np.where(self.hashes[places] == distinct, places, 0)[repeats]
+        padding = np.zeros(self.kernel.shape[1] * HASHES_PER_WORD, np.int32)
+        return np.concatenate([padding, rows, padding], dtype=np.int32).reshape(-1, HASHES_PER_WORD)
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        """A word's vector: the evidence of each of its hashes, then the sum of their embeddings."""
+        learned = self.embeddings.take(np.moveaxis(rows, -1, 0), axis=0).sum(axis=0)
+        return np.concatenate([self.evidence.take(rows), learned], axis=-1)
 
     def peak_windows(self, rows: np.ndarray) -> np.ndarray:
         """Max pooling: for each filter, the rows of the window that excites it most."""
         filters, width, _ = self.kernel.shape
-        windows = np.lib.stride_tricks.sliding_window_view(rows, width)[::HASHES_PER_WORD]
-        best = windows[:0]
-        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-            rivals = np.concatenate([best, windows[start : start + _WINDOWS_AT_ONCE]])
-            inputs = self.embeddings.take(rivals, axis=0).reshape(len(rivals), -1)
-            best = rivals[(self.kernel.reshape(filters, -1) @ inputs.T).argmax(axis=1)]
-        return best
-
-    def forward(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For texts' peak windows: their embeddings, the filters' outputs and the probabilities."""
-        inputs = self.embeddings[peaks]
+        highest, starts = np.full(filters, -np.inf), np.zeros(filters, int)
+        for first in range(0, len(rows) - width + 1, _WINDOWS_AT_ONCE):
+            vectors = self.vectors(rows[first : first + _WINDOWS_AT_ONCE + width - 1])
+            count = len(vectors) - width + 1
+            windows = np.concatenate([vectors[n : n + count] for n in range(width)], axis=1)
+            responses = self.kernel.reshape(filters, -1) @ windows.T
+            best = responses.argmax(axis=1)
+            heights = responses[np.arange(filters), best]
+            starts = np.where(heights > highest, first + best, starts)
+            highest = np.maximum(heights, highest)
+        return rows[starts[:, np.newaxis] + np.arange(width)]
+
+    def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the vectors of texts' peak windows: the filters' outputs and the probabilities."""
         hidden = np.maximum((inputs * self.kernel).sum(axis=(2, 3)) + self.filter_bias, 0)
-        logits = (hidden @ self.weights + self.bias).astype(np.float64)
-        return inputs, hidden, np.exp(-np.logaddexp(0, -logits))
+        return hidden, _sigmoid((hidden @ self.weights + self.bias).astype(np.float64))
 
 
 def train_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, settings: CnnSettings) -> TextCnn:
     """Fit the network to hashed texts with Adam. With one class or none, its score is constant.
 
-    Every batch also holds a text without words, labelled 0.
+    A text is shown only the evidence of the other texts, so the filters learn to trust evidence as
+    far as it carries over to new ones. Every batch also holds a text without words, labelled 0.
     """
     random = np.random.default_rng(settings.seed)
-    net = _initial_network(texts, labels, settings, random)
+    hashes, holders = _holders_by_class(texts, labels)
+    usual_share = (holders[1].sum() + 1) / (holders.sum() + 2)
+    shared = (holders.sum(axis=0) > 1) | (hashes == 0)
+    clean, marked = holders[:, shared]
+    evidence = _evidence(clean, marked, usual_share)
+    net = _initial_network(hashes[shared], evidence, labels, settings, random)
     if len(np.unique(labels)) < 2:
         net.weights[:] = 0
         return net
+    without_own = (
+        replace(net, evidence=_evidence(clean - 1, marked, usual_share)),
+        replace(net, evidence=_evidence(clean, marked - 1, usual_share)),
+    )
     rows, labels = [net.rows(words) for words in (*texts, hashed_words(""))], np.append(labels, 0)
+    views = [without_own[label] for label in labels]
     within_width = net.kernel != 0
     parameters = (net.embeddings, net.kernel, net.filter_bias, net.weights, net.bias)
     embeddings, kernel, filter_bias, weights, bias = map(_Adam, parameters)
     for step in range(settings.steps):
         batch = np.append(random.integers(len(texts), size=settings.batch_size), len(texts))
-        peaks = np.stack([net.peak_windows(rows[text]) for text in batch])
-        inputs, hidden, probabilities = net.forward(peaks)
+        peaks = np.stack([views[text].peak_windows(rows[text]) for text in batch])
+        inputs = np.stack([views[text].vectors(own) for text, own in zip(batch, peaks)])
+        hidden, probabilities = net.forward(inputs)
         error = (probabilities - labels[batch]) / len(batch)
         at_filters = np.outer(error, net.weights) * (hidden > 0)
-        at_inputs = at_filters[..., np.newaxis, np.newaxis] * net.kernel
-        words, word_of = np.unique(peaks[peaks > 0], return_inverse=True)
+        at_inputs = at_filters[..., np.newaxis, np.newaxis] * net.kernel[..., HASHES_PER_WORD:]
+        known = peaks.nonzero()
+        words, word_of = np.unique(peaks[known], return_inverse=True)
         at_words = np.zeros((len(words), settings.dimensions))
-        np.add.at(at_words, word_of, at_inputs[peaks > 0])
+        np.add.at(at_words, word_of, at_inputs[known[:-1]])
 
-        rate = settings.learning_rate * min(1, 2 - 2 * step / settings.steps)
-        embeddings.step(at_words, rate, words)
+        decay = min(1, 2 - 2 * step / settings.steps)
+        rate = settings.learning_rate * decay
+        embeddings.step(at_words, settings.embedding_rate * decay, words)
         kernel.step(np.einsum("tf,tfpd->fpd", at_filters, inputs) * within_width, rate)
         filter_bias.step(at_filters.sum(axis=0), rate)
         weights.step(error @ hidden, rate)
@@ -135,39 +169,51 @@ def train_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, settings: CnnSett
     return net
 
 
+def _evidence(clean: np.ndarray, marked: np.ndarray, usual_share: float) -> np.ndarray:
+    """From the texts of each class that hold a hash, the probability that it is a telling one."""
+    telling_share = max(_TELLING_SHARE, (1 + usual_share) / 2)
+    log_odds = (
+        _TELLING_LOG_ODDS
+        + marked * np.log(telling_share / usual_share)
+        + clean * np.log((1 - telling_share) / (1 - usual_share))
+    )
+    log_odds[0] = -np.inf
+    return _sigmoid(log_odds).round(6).astype(np.float32)
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _initial_network(
-    texts: Sequence[np.ndarray],
+    hashes: np.ndarray,
+    evidence: np.ndarray,
     labels: np.ndarray,
     settings: CnnSettings,
     random: np.random.Generator,
 ) -> TextCnn:
-    """Random weights, but for each word's log count ratio in its first dimension.
+    """Random weights, with which each filter seeks its own blend of its first word's evidence.
 
     Max pooling sends a gradient to a few windows of a text only. From a wholly random start those
     are rarely the telling ones, and the network learns its training texts by heart instead.
     """
-    hashes, (in_clean, in_marked) = _holders_by_class(texts, labels)
-    share = (in_marked.sum() + 1) / (in_marked.sum() + in_clean.sum() + 2)
-    shared = (in_clean + in_marked > 1) | (hashes == 0)
-    hashes, in_clean, in_marked = hashes[shared], in_clean[shared], in_marked[shared]
-    embeddings = 0.03 * random.standard_normal((len(hashes), settings.dimensions), np.float32)
-    embeddings[:, 0] = np.log(
-        (in_marked / share + _PRIOR_TEXTS) / (in_clean / (1 - share) + _PRIOR_TEXTS)
-    )
+    embeddings = 0.015 * random.standard_normal((len(hashes), settings.dimensions), np.float32)
     embeddings[0] = 0
 
-    widths = HASHES_PER_WORD * np.repeat(settings.widths, settings.filters)
-    shape = (len(widths), widths.max(), settings.dimensions)
+    widths = np.repeat(settings.widths, settings.filters)
+    shape = (len(widths), widths.max(), HASHES_PER_WORD + settings.dimensions)
     kernel = 0.3 * random.standard_normal(shape, np.float32)
-    kernel[:, :HASHES_PER_WORD, 0] = 1 / HASHES_PER_WORD
+    kernel[:, 0, :HASHES_PER_WORD] = 2 * random.dirichlet(np.ones(HASHES_PER_WORD), len(widths))
+    kernel[:, 1:, :HASHES_PER_WORD] = 0.01
     kernel[np.arange(widths.max()) >= widths[:, np.newaxis]] = 0
     prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     return TextCnn(
         hashes,
+        evidence,
         embeddings,
         kernel,
         filter_bias=np.zeros(len(widths), np.float32),
-        weights=np.full(len(widths), 0.02, np.float32),
+        weights=np.full(len(widths), 0.2, np.float32),
         bias=np.array([prior], np.float32),
     )
 

@@ -2,12 +2,13 @@
 
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
 
 from tabwright.llm import queries
-from tabwright.llm.text_cnn import CnnSettings, hashed_words, train_cnn
+from tabwright.llm.text_cnn import CnnSettings, TextCnn, hashed_words, train_cnn
 from tabwright.llm.toxicity import (
     calibrate_thresholds,
     classify_toxicity,
@@ -50,6 +51,24 @@ def test_one_word_anywhere_in_a_very_long_text_is_seen(model):
         assert model.probability(text) > 0.7
 
 
+def test_an_unseen_form_of_a_word_is_known_by_its_stem():
+    endings = ["".join(pair) for pair in product("abcdefghij", repeat=2)]
+    forms = [("grumpy", "grumbl")[seed % 2] + endings[seed // 2 % 90] for seed in range(400)]
+    texts = [hashed_words(with_phrase(seed, form)) for seed, form in enumerate(forms)]
+    net = train_cnn(texts, np.arange(400) % 2, CnnSettings())
+    for seed, ending in enumerate(endings[90:], start=400):
+        assert net.probability(with_phrase(seed, f"grumbl{ending}")) > 0.7
+        assert net.probability(with_phrase(seed, f"grumpy{ending}")) < 0.3
+
+
+def test_a_score_is_the_same_in_any_portions_and_from_saved_weights(model, monkeypatch):
+    texts = ["", "a", prose(1, 50), with_phrase(2, "grumbler"), "文 \0 😀 " + "x" * 10_000]
+    expected = list(map(model.probability, texts))
+    monkeypatch.setattr("tabwright.llm.text_cnn._WINDOWS_AT_ONCE", 2)
+    restored = TextCnn.from_bytes(model.to_bytes())
+    assert list(map(restored.probability, texts)) == pytest.approx(expected)
+
+
 def test_the_sample_keeps_its_bounds_and_counts_a_text_once(spark):
     docs = documents(spark, [(n, prose(min(n, 100), 10)) for n in [*range(400), *range(9)]])
     labels = spark.range(400).selectExpr("id AS doc_id", "int(id < 100) AS toxic")
