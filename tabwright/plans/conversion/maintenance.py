@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.clock import local_date
+from tabwright.operators.activity import DAILY, HOURLY, user_activity
 from tabwright.operators.cleaning import deduplicate
+from tabwright.operators.history import asof_event_count
 from tabwright.operators.joins import broadcast_if_small, join_lookup, rows_touched_by
+from tabwright.operators.projection import append_rows, distinct_projection
 from tabwright.plans.conversion.features import (
+    PURCHASE_COUNT,
     TRAINING_COLUMNS,
     TrainingLog,
     TrainingStatistics,
     training_features,
 )
 from tabwright.plans.conversion.ingest import QUARANTINE, delivered_rows
-from tabwright.plans.conversion.log import TIME, USER_AND_ITEM
+from tabwright.plans.conversion.log import TIME, USER_AND_ITEM, with_day_and_hour
 from tabwright.plans.conversion.profiles import PROFILE, attach_profiles
 from tabwright.schemas import IMPRESSIONS, conform
 from tabwright.sources.log_files import LINE_KEY
@@ -21,6 +25,8 @@ from tabwright.sources.stored import StoredTable
 from tabwright.workspace import materialize, scratch_scope
 
 _MOST_LISTED_DATES = 1000
+_USER_AND_DAY = ("user_id", "day")
+_COUNTS = (PURCHASE_COUNT, DAILY, HOURLY)
 
 
 class LogStore:
@@ -73,6 +79,9 @@ class LogStore:
         """
         covered = max(map(int, self.features.labels()), default=0)
         outstanding = [commit for commit in self.log.commits() if commit.number > covered]
+        if covered:
+            # The other kinds are compactions, which bring no new rows.
+            outstanding = [commit for commit in outstanding if commit.kind == "delta"]
         if outstanding:
             label = str(outstanding[-1].number)
             if covered:
@@ -84,22 +93,35 @@ class LogStore:
     def _changes(self, late: DataFrame) -> DataFrame:
         """The feature rows that ``late`` adds or alters.
 
-        Counts can change only for the late rows' users, whose rows are rebuilt from the log.
-        Anyone else's row changes only if its item's profile or the fallback does.
+        A stored row's counts can change only if a late row has its user and its day or item, so
+        a busy account's other rows stay where they are. Any other row changes only if its item's
+        profile or the fallback does.
         """
-        users = broadcast_if_small(late.select("user_id").distinct())
-        their_log = join_lookup(self.log.read(), users, "user_id", "left_semi")
-        rebuilt = TrainingLog.prepare(their_log, self.tz).user_features()
-        others = join_lookup(self.features.read(), users, "user_id", "left_anti")
-        rows = materialize(rebuilt, "rebuilt-users").unionByName(
+        arrivals, stored = TrainingLog.prepare(late, self.tz), self.features.read()
+        own_columns = stored.drop(*_COUNTS, *PROFILE).columns
+        affected = [arrivals.cleaned().select(own_columns)]
+        statistics = TrainingStatistics.of(append_rows(stored.select(own_columns), *affected))
+        others = stored
+        for key in (_USER_AND_DAY, USER_AND_ITEM):
+            touched = broadcast_if_small(distinct_projection(arrivals.rows, key))
+            affected.append(join_lookup(others, touched, key, "left_semi").select(own_columns))
+            others = join_lookup(others, touched, key, "left_anti")
+        rows = self._recounted(append_rows(*affected), statistics.purchases).unionByName(
             others.withColumn("stored_profile", F.struct(*PROFILE)).drop(*PROFILE),
             allowMissingColumns=True,
         )
-        statistics = TrainingStatistics.of(rows)
         current = attach_profiles(rows, statistics.profiles, statistics.fallback)
         is_changed = ~F.col("stored_profile").eqNullSafe(F.struct(*PROFILE))
         return current.where(is_changed).select(*TRAINING_COLUMNS)
 
+    def _recounted(self, rows: DataFrame, purchases: DataFrame) -> DataFrame:
+        """Add the purchase and activity counts. Of the log, only users and times are read."""
+        rows = materialize(rows, "affected-rows")
+        purchases = rows_touched_by(purchases, rows, USER_AND_ITEM)
+        visits = with_day_and_hour(self.log.read().select("user_id", TIME), self.tz)
+        counted = asof_event_count(rows, purchases, USER_AND_ITEM, TIME, name=PURCHASE_COUNT)
+        return user_activity(counted, rows_touched_by(visits, rows, _USER_AND_DAY))
+
 
 def _as_stored(log: DataFrame, inserted: bool) -> DataFrame:
     log_date = local_date(TIME).cast("string")

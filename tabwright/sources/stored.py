@@ -25,19 +25,20 @@ from tabwright.operators.splitting import Split
 COMMIT = "commit"
 _LAYOUT = "_layout.json"
 _LABEL = re.compile(r"[\w-]*")
-_MARKER = re.compile(rf"(\d+)\.({_LABEL.pattern})\.(full|delta|merged)")
+_MARKER = re.compile(rf"(\d+)\.({_LABEL.pattern})\.(full|delta|merged)(\d*)")
 
 
 class Commit(NamedTuple):
     """A finished write, whose label names its batch.
 
-    A ``full`` one supersedes all before it, and a ``delta`` none. A ``merged`` one supersedes all
-    but the table's base, which is its oldest commit still in use.
+    A ``full`` one supersedes all before it, and a ``delta`` none. A ``merged`` one supersedes
+    those from the number ``since`` on, but never the table's base: its oldest commit still in use.
     """
 
     number: int
     kind: str
     label: str
+    since: int = 0
 
 
 class OutputFolder:
@@ -57,7 +58,7 @@ class OutputFolder:
             if not self._commits or self._is_taken(self._last_number + 1):
                 names = filesystem.list_names(self.spark, f"{self.path}/_done")
                 markers = filter(None, map(_MARKER.fullmatch, names))
-                self._commits = [Commit(int(m[1]), m[3], m[2]) for m in markers]
+                self._commits = [Commit(int(m[1]), m[3], m[2], int(m[4] or 0)) for m in markers]
                 self._last_number = max([self._last_number, *(c.number for c in self._commits)])
             return sorted(self._commits)
 
@@ -73,7 +74,7 @@ class OutputFolder:
         return self._folder(commits[-1].number)
 
     @contextmanager
-    def new_commit(self, label: str = "", kind: str = "full") -> Iterator[str]:
+    def new_commit(self, label: str = "", kind: str = "full", since: int = 0) -> Iterator[str]:
         """Give the block a new folder to write, and mark it finished if the block succeeds."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
@@ -85,8 +86,9 @@ class OutputFolder:
             self._last_number = number
         yield self._folder(number)
         with self._lock:
-            filesystem.write_text(self.spark, f"{self.path}/_done/{number}.{label}.{kind}")
-            self._commits.append(Commit(number, kind, label))
+            marker = f"{number}.{label}.{kind}{since or ''}"
+            filesystem.write_text(self.spark, f"{self.path}/_done/{marker}")
+            self._commits.append(Commit(number, kind, label, since))
 
     def _is_taken(self, number: int) -> bool:
         return filesystem.exists(self.spark, self._folder(number))
@@ -126,8 +128,10 @@ class StoredTable(OutputFolder):
         return self._write(df, label, "full")
 
     def append(self, df: DataFrame, label: str = "") -> bool:
-        """Add the rows of ``df``."""
-        return self._write(df, label, "delta")
+        """Add the rows of ``df``, and :meth:`compact` the table if that is due."""
+        is_written = self._write(df, label, "delta")
+        self.compact()
+        return is_written
 
     def upsert(self, df: DataFrame, label: str = "") -> bool:
         """Let the rows of ``df`` take the place of all stored rows with their non-null keys.
@@ -136,23 +140,25 @@ class StoredTable(OutputFolder):
         """
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
-        is_written = self._write(df, label, "delta")
-        self.compact()
-        return is_written
+        return self.append(df, label)
 
     def compact(self) -> None:
-        """Keep reads cheap: beyond ``compact_after`` commits, merge those after the base into one.
+        """Keep reads cheap: beyond ``compact_after`` commits, merge the newest ones into one.
 
-        The base itself is rewritten only once they reach half its size.
+        A commit is rewritten only once those after it reach half its size. So however long a
+        stream runs, a row is rewritten only logarithmically often.
         """
-        base, *updates = self._live_commits()
-        if len(updates) < self.compact_after:
+        live = self._live_commits()
+        if len(live) <= self.compact_after:
             return
-        if 2 * sum(map(self._size, updates)) < self._size(base):
-            rows, kind = self._newest_rows(self._scan(updates), updates), "merged"
+        sizes = list(map(self._size, live))
+        outgrown = (n for n, size in enumerate(sizes) if 2 * sum(sizes[n + 1 :]) >= size)
+        merged = live[next(outgrown, -2) :]
+        rows = self._newest_rows(self._scan(merged), merged).hint("rebalance")
+        if merged == live:
+            self.replace(rows)
         else:
-            rows, kind = self.read(), "full"
-        self._write(rows.hint("rebalance"), "", kind)
+            self._write(rows, "", "merged", merged[0].number)
 
     def read(self) -> DataFrame:
         """The table's present content. A filter on its keys reaches the Parquet scans."""
@@ -185,13 +191,13 @@ class StoredTable(OutputFolder):
     def _size(self, commit: Commit) -> int:
         return filesystem.size_in_bytes(self.spark, self._folder(commit.number))
 
-    def _write(self, df: DataFrame, label: str, kind: str) -> bool:
+    def _write(self, df: DataFrame, label: str, kind: str, since: int = 0) -> bool:
         if label in self.labels():
             return False
         if self.partition_by:
             # Otherwise every task would leave a small file in every partition.
             df = df.hint("rebalance", self.partition_by)
-        with self.new_commit(label, kind) as folder:
+        with self.new_commit(label, kind, since) as folder:
             df.write.parquet(folder, partitionBy=self.partition_by)
             self._write_layout(folder, df.schema)
         return True
@@ -209,10 +215,14 @@ class StoredTable(OutputFolder):
         commits = self.commits()
         if not commits:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
-        base, *later = (commit for commit in commits if commit.number >= start)
-        merged = max((commit.number for commit in later if commit.kind == "merged"), default=0)
-        return [base, *(commit for commit in later if commit.number >= merged)]
+        live = []
+        for commit in commits:
+            if commit.kind == "full":
+                live.clear()
+            elif commit.kind == "merged":
+                live[1:] = [older for older in live[1:] if older.number < commit.since]
+            live.append(commit)
+        return live
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         folders = [self._folder(commit.number) for commit in commits]

@@ -40,7 +40,6 @@ def ingest_log_files(job: StreamJob) -> StreamingQuery:
         lines = number_lines(scanned, job.inbox).where(is_under(TRAINING_FOLDER, SCORING_FOLDER))
         first_lines, later_lines = lines.where("line_no = 1"), lines.where("line_no > 1")
         headers.append(first_lines, label)
-        headers.compact()
         known = materialize(rows_touched_by(headers.read(), lines, "file_name"), "known-headers")
         readable = broadcast_if_small(known.select("file_name"))
         ready = join_lookup(later_lines, readable, "file_name", "left_semi")
@@ -71,7 +70,6 @@ def clean_impressions(job: StreamJob) -> StreamingQuery:
         # In this order, a batch that is replayed after a stop finds the same rows to be new.
         result.append(fresh.select(*IMPRESSIONS.names), label)
         seen.append(fresh.select("digest"), label)
-        seen.compact()
 
     arrivals = job.read_parquet(IMPRESSIONS).withColumn("digest", _row_digest(IMPRESSIONS))
     return job.for_each_batch(complete_rows(arrivals), store)

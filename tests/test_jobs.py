@@ -178,6 +178,22 @@ def test_merging_and_refreshing_survive_stops_and_repeats(spark, tmp_path, monke
     assert 3 not in values(rewritten, "item_id")
 
 
+def test_a_late_row_rewrites_only_its_users_day_and_item(spark, tmp_path):
+    history = [{"item_id": item, **at(day * 86_400 + 60)} for day in range(4) for item in (5, 6)]
+    dateless = {"item_id": 7, "context_timestamp": 2**62}
+    late = [{"item_id": 5, "is_trade": 1}, {**dateless, "shop_id": 8}]
+    store = LogStore(spark, str(tmp_path))
+    store.log.compact_after = 1
+    store.start(log_of(spark, [*history, dateless]))
+    store.refresh_features()
+    store.merge(log_of(spark, late))
+    assert store.log.commits()[-1].kind == "full"
+    expected = training_features(log_of(spark, [*history, dateless, *late]))
+    assert values(store.refresh_features()) == values(expected)
+    rewritten = store.features.read_commits(store.features.commits()[-1:])
+    assert values(rewritten, "item_id") == [5] * 5 + [6] + [7] * 2
+
+
 def test_daily_profiles_go_on_with_the_first_missing_date(spark, tmp_path, monkeypatch):
     purchases = [
         at(day * DAY, user_id=user, is_trade=1, user_gender_id=gender)

@@ -227,5 +227,15 @@ def test_compaction_keeps_every_appended_row_and_label(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), compact_after=2)
     for batch, rows in [*enumerate([50_000, 1, 1, 1]), (1, 1)]:
         table.append(spark.range(0, rows, 1, 1), f"batch-{batch}")
-        table.compact()
     assert table.read().count() == 50_003 and len(table.read().inputFiles()) == 2
+
+
+def test_compaction_leaves_every_much_larger_commit_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), keys=["id"], compact_after=3)
+    for version, rows in enumerate([100_000, 10_000, 3, 2, 1]):
+        table.upsert(spark.range(0, rows, 1, 1).selectExpr("id", f"{version} AS version"))
+    reopened = StoredTable(spark, str(tmp_path)).read()
+    folders = {path.split("/")[-2] for path in reopened.inputFiles()}
+    assert folders == {"commit=1", "commit=2", "commit=7"}
+    counts = values(reopened.groupBy("version").count())
+    assert counts == [(0, 90_000), (1, 9_997), (2, 1), (3, 1), (4, 1)]
