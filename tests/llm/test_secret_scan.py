@@ -11,7 +11,7 @@ import pytest
 from tabwright.llm import queries
 from tabwright.llm.automata import infer_automaton, log_likelihood
 from tabwright.llm.secret_formats import SecretModel, learn_formats
-from tabwright.llm.secret_scan import RULE_KINDS, fit_secret_model, scan_secrets
+from tabwright.llm.secret_scan import RULE_KINDS, fit_secret_model, rule_credentials, scan_secrets
 from tests.llm.support import by_id, documents, prose, stored
 
 BASE62 = string.ascii_letters + string.digits
@@ -29,7 +29,7 @@ def spans_by_rule(text):
         ("[0-9a-f]+", 0, 24),
     ]
     found = [
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (pattern, group, shortest) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -68,6 +68,14 @@ def test_the_fixed_rules_find_what_plain_patterns_do(spark):
         assert [span[:3] for span in row.secrets] == spans_by_rule(row.text)
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_is_learned(spark):
+    value = "a1" * 12
+    docs = documents(spark, [f'😀 Token = "{value}"'])
+    (row,) = scan_secrets(docs, SecretModel([], [])).collect()
+    assert [span[:3] for span in row.secrets] == [("assign", 2, 35), ("hex", 11, 35)]
+    assert list(map(tuple, rule_credentials(docs).collect())) == [("assign", value), ("hex", value)]
+
+
 def test_public_and_home_made_formats_are_found_without_a_keyword(spark):
     hidden = [made_up("ghp_", 36, 1), made_up("AIza", 35, 2), made_up("acme_", 24, 999)]
     harmless = [made_up("", 40, 3), "hf_" + prose(4, 20).replace(" ", "").replace("é", "")[:34]]
