@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 from tabwright.functions.clock import format_epoch
 from tabwright.operators.activity import DAILY, HOURLY, user_activity
 from tabwright.operators.aggregates import single_row
-from tabwright.operators.cleaning import (
-    UNKNOWN,
-    deduplicate,
-    fill_missing,
-    is_complete,
-    sentinel_to_null,
-)
+from tabwright.operators.cleaning import UNKNOWN, fill_missing, is_complete, sentinel_to_null
 from tabwright.operators.history import asof_event_count, prior_event_count
 from tabwright.operators.joins import attach_aggregate, rows_touched_by
+from tabwright.operators.repeats import deduplicate_wide
 from tabwright.plans.conversion.log import (
     GUESSES,
     ITEM_LISTS,
@@ -179,8 +174,8 @@ class ConversionFeatures(Estimator):
 class TrainingLog:
     """The distinct rows of a labelled log, with their own features and an ``is_complete`` flag.
 
-    Deduplication must carry the long list columns through its shuffle. Its result is stored, so
-    each aggregate behind the other features scans a few narrow columns and does not repeat it.
+    Deduplication must read the long list columns. Its result is stored, so each aggregate behind
+    the other features scans a few narrow columns and does not repeat it.
     """
 
     rows: DataFrame
@@ -189,7 +184,7 @@ class TrainingLog:
     @classmethod
     def prepare(cls, log: DataFrame, tz: str = "UTC", keep_lists: bool = False) -> "TrainingLog":
         """Check ``log`` against the declared schema, deduplicate it and store the result."""
-        rows = fold_unknown_gender(deduplicate(conform(log, IMPRESSIONS)))
+        rows = fold_unknown_gender(deduplicate_wide(conform(log, IMPRESSIONS), "instance_id"))
         rows = rows.withColumn("is_complete", is_complete(rows, sentinel=UNKNOWN))
         rows = with_own_features(rows, tz)
         if not keep_lists:

@@ -160,3 +160,14 @@ def test_scans_read_only_the_columns_needed(spark, hostile_dir):
 def test_cleaning_filters_reach_the_scan_ahead_of_deduplication(spark, hostile_dir):
     plan = final_plan(impressions.clean_impressions(spark, hostile_dir))
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(item_id\)", plan)
+
+
+def whole_list_shuffles(plans):
+    """The shuffles that carry the lists of rows whose id is not known to be repeated."""
+    wide = [feed for plan in plans for feed in shuffles(plan) if "item_property_list" in feed]
+    return [feed for feed in wide if re.findall(r"_key#\d+L\], (Left\w+)", feed) != ["LeftSemi"]]
+
+
+def test_preparing_a_log_shuffles_only_rows_with_a_repeated_id(spark, hostile_dir, written_plans):
+    training_features(spark.read.parquet(f"{hostile_dir}/impressions.parquet"), keep_lists=True)
+    assert written_plans and not whole_list_shuffles(written_plans)
