@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.clock import local_date
 from tabwright.operators.activity import DAILY, HOURLY, user_activity
-from tabwright.operators.cleaning import deduplicate
 from tabwright.operators.history import asof_event_count
 from tabwright.operators.joins import broadcast_if_small, join_lookup, rows_touched_by
 from tabwright.operators.projection import append_rows, distinct_projection
+from tabwright.operators.repeats import deduplicate_wide
 from tabwright.plans.conversion.features import (
     PURCHASE_COUNT,
     TRAINING_COLUMNS,
@@ -43,10 +43,12 @@ class LogStore:
         self.features = StoredTable(spark, f"{folder}/features", keys=[*USER_AND_ITEM, TIME])
         self.quarantine = StoredTable(spark, f"{folder}/{QUARANTINE}", keys=LINE_KEY)
 
+    @scratch_scope()
     def start(self, log: DataFrame) -> None:
         """Store the distinct rows of ``log``, unless the store has been started before."""
         if not self.log.commits():
-            self.log.replace(_as_stored(deduplicate(conform(log, IMPRESSIONS)), inserted=False))
+            distinct = deduplicate_wide(conform(log, IMPRESSIONS), "instance_id")
+            self.log.replace(_as_stored(distinct, inserted=False))
 
     @scratch_scope()
     def merge(self, delivered: DataFrame) -> None:

@@ -10,6 +10,7 @@ from tabwright.operators import aggregates, joins
 from tabwright.operators.activity import user_activity
 from tabwright.operators.history import prior_event_count
 from tabwright.plans.conversion.features import training_features
+from tabwright.plans.conversion.maintenance import LogStore
 from tabwright.queries import features, impressions, records, streams
 from tabwright.sources.stored import StoredTable
 from tests.support import final_plan, impression, values
@@ -171,3 +172,13 @@ def whole_list_shuffles(plans):
 def test_preparing_a_log_shuffles_only_rows_with_a_repeated_id(spark, hostile_dir, written_plans):
     training_features(spark.read.parquet(f"{hostile_dir}/impressions.parquet"), keep_lists=True)
     assert written_plans and not whole_list_shuffles(written_plans)
+
+
+def test_a_new_store_shuffles_the_lists_only_to_their_dates(
+    spark, hostile_dir, written_plans, tmp_path
+):
+    store = LogStore(spark, str(tmp_path))
+    store.start(spark.read.parquet(f"{hostile_dir}/impressions.parquet"))
+    store.refresh_features()
+    (by_date,) = whole_list_shuffles(written_plans)
+    assert "log_date" in by_date
