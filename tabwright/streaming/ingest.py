@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabwright.operators.joins import broadcast_if_small, join_lookup, rows_touched_by
 from tabwright.operators.projection import append_rows
+from tabwright.operators.repeats import deduplicate_wide
 from tabwright.plans.conversion.ingest import QUARANTINE
 from tabwright.plans.conversion.log import complete_rows
 from tabwright.schemas import IMPRESSIONS
@@ -59,14 +60,17 @@ def clean_impressions(job: StreamJob) -> StreamingQuery:
     """Append each complete row the first time that it is seen, however late its repeats come.
 
     No watermark can bound that memory, so it is kept small: the table ``seen`` has a 32-byte
-    digest of each complete row. A batch's copies of a row collapse before they are shuffled.
+    digest of each complete row. Repeats are sought by id and digest, so that the other rows go to
+    the result without being shuffled.
     """
     result, seen = job.table(), job.table("seen")
 
     def store(batch: DataFrame, label: str) -> None:
-        fresh = materialize(batch.distinct(), "distinct-arrivals")
+        arrived = materialize(batch, "arrivals")
+        fresh = deduplicate_wide(arrived, "instance_id")
         if seen.commits():
-            fresh = fresh.join(rows_touched_by(seen.read(), fresh, "digest"), "digest", "left_anti")
+            known = broadcast_if_small(rows_touched_by(seen.read(), arrived, "digest"))
+            fresh = fresh.join(known, "digest", "left_anti")
         # In this order, a batch that is replayed after a stop finds the same rows to be new.
         result.append(fresh.select(*IMPRESSIONS.names), label)
         seen.append(fresh.select("digest"), label)

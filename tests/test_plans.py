@@ -182,3 +182,11 @@ def test_a_new_store_shuffles_the_lists_only_to_their_dates(
     store.refresh_features()
     (by_date,) = whole_list_shuffles(written_plans)
     assert "log_date" in by_date
+
+
+def test_the_cleaning_stream_shuffles_only_rows_with_a_repeated_id(
+    spark, hostile_dir, configure, written_plans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    streams.stream_clean_impressions(spark, hostile_dir)
+    assert written_plans and not whole_list_shuffles(written_plans)
