@@ -38,9 +38,12 @@ def labelled_matrix(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
     return feature_matrix(rows.withColumn("label", is_purchase().cast("int")), features)
 
 
-def fit_trees(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> BoostedTrees:
-    """Fit the purchase trees on a training feature table."""
-    return train_binary_gbt(labelled_matrix(rows, features), "label", id_cols=["instance_id"])
+def fit_trees(
+    rows: DataFrame, features: Sequence[str] = MODEL_FEATURES, side_by_side: int = 1
+) -> BoostedTrees:
+    """Fit the purchase trees on a training feature table, as one of ``side_by_side`` fits."""
+    matrix = labelled_matrix(rows, features)
+    return train_binary_gbt(matrix, "label", side_by_side=side_by_side, id_cols=["instance_id"])
 
 
 def score_features(trees: BoostedTrees, rows: DataFrame) -> DataFrame:
@@ -59,11 +62,16 @@ class PurchaseModel:
 
     @classmethod
     def fit(
-        cls, log: TrainingLog, features: Sequence[str] = MODEL_FEATURES, point_in_time: bool = False
+        cls,
+        log: TrainingLog,
+        features: Sequence[str] = MODEL_FEATURES,
+        point_in_time: bool = False,
+        side_by_side: int = 1,
     ) -> "PurchaseModel":
         """Train on all cleaned rows of a prepared log."""
         statistics = log.statistics().computed_once()
-        return cls(statistics, fit_trees(log.features(point_in_time, statistics), features))
+        rows = log.features(point_in_time, statistics)
+        return cls(statistics, fit_trees(rows, features, side_by_side))
 
     def score(self, new_log: DataFrame) -> DataFrame:
         """Add the features and the purchase probability to every new impression."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import clip_probability, cross_entropy, safe_ratio
 from tabwright.models.boosting import BoostedTrees, to_probability
-from tabwright.models.training import concurrently
+from tabwright.models.training import CONCURRENT_FITS, concurrently
 from tabwright.operators.joins import attach_aggregate
 from tabwright.operators.metrics import area_under_roc, log_loss, mark_best
 from tabwright.operators.splitting import Split, time_holdout
@@ -91,7 +91,7 @@ def backtest(log: DataFrame, days: Iterable[int] = BACKTEST_DAYS, tz: str = "UTC
 
     The log is deduplicated once for all days. A day with an empty side gives no row.
     """
-    prepared = TrainingLog.prepare(log, tz)
+    prepared, days = TrainingLog.prepare(log, tz), list(days)
 
     def measure(day: int) -> tuple | None:
         earlier = prepared.before(day)
@@ -99,7 +99,8 @@ def backtest(log: DataFrame, days: Iterable[int] = BACKTEST_DAYS, tz: str = "UTC
         if not train_rows:
             return None
         holdout = with_day_and_hour(log, tz).where(F.col("day") == day)
-        scored = PurchaseModel.fit(earlier).score(holdout).where(_is_labelled())
+        model = PurchaseModel.fit(earlier, side_by_side=min(len(days), CONCURRENT_FITS))
+        scored = model.score(holdout).where(_is_labelled())
         scores = materialize(scored.select(LABEL, SCORE), "holdout-scores")
         losses = (F.avg(cross_entropy(LABEL, guess)) for guess in (F.lit(rate), SCORE))
         holdout_rows, *means = scores.agg(F.count("*"), *losses).first()

@@ -1,9 +1,14 @@
 """What a boosting pass sends back from the executors."""
 
+from dataclasses import replace
+
 import numpy as np
+import pytest
 from pyspark import RDD
 
 from tabwright.models import boosting
+from tabwright.models.boosting import BoostingSettings, train_boosted_trees
+from tabwright.operators.encoding import assemble_features
 
 
 def test_only_one_compressed_total_leaves_the_executors(spark, monkeypatch):
@@ -20,3 +25,28 @@ def test_only_one_compressed_total_leaves_the_executors(spark, monkeypatch):
     assert (boosting._total(sums, own.shape) == 21 * own).all()
     (sent,) = collected
     assert len(sent) < 0.7 * own.nbytes
+
+
+def wide_problem(spark):
+    columns = ("pmod(hash(id), 250) a", "pmod(xxhash64(id), 250) b", "pmod(hash(id, 1), 2) y")
+    return assemble_features(spark.range(4000).selectExpr(*columns), ["a", "b"])
+
+
+@pytest.mark.parametrize("side_by_side, returned_levels", [(1, 2), (6, 0)])
+def test_deep_levels_and_fits_side_by_side_return_only_their_splits(
+    spark, monkeypatch, side_by_side, returned_levels
+):
+    rows, settings = wide_problem(spark), BoostingSettings(rounds=2, depth=5)
+    alone = train_boosted_trees(rows, "y", settings)
+    total, shapes = boosting._total, []
+
+    def total_and_record(sums, shape):
+        shapes.append(shape)
+        return total(sums, shape)
+
+    monkeypatch.setattr(boosting, "_total", total_and_record)
+    monkeypatch.setattr(boosting, "_MOST_UNREDUCED_SUMS", 0)
+    monkeypatch.setattr(boosting, "_MOST_RETURNED_SUMS", 600)
+    in_passes = replace(settings, one_task_cells=0, side_by_side=side_by_side)
+    assert train_boosted_trees(rows, "y", in_passes).to_json() == alone.to_json()
+    assert len(shapes) == settings.rounds * returned_levels
