@@ -4,7 +4,7 @@ import pytest
 
 from tabwright.models import forest
 from tabwright.operators.sampling import bootstrap_counts
-from tabwright.plans.diagnosis import cohort
+from tabwright.plans.diagnosis import cohort, evaluation
 from tabwright.schemas import PATIENT_RECORDS
 from tabwright.workspace import materialize
 from tests.support import record
@@ -38,3 +38,9 @@ def test_bootstrap_draws_are_not_broadcast(records, joins_on):
     drawn.explain()
     assert joins_on("_position") == {"SortMergeJoin"}
     assert list(map(sum, zip(*(row.draws for row in drawn.collect())))) == [40] * 3
+
+
+def test_out_of_bag_votes_do_not_broadcast_their_draws(records, joins_on):
+    votes = evaluation.out_of_bag(cohort.Cohort.of(records))
+    assert joins_on("_position") == {"SortMergeJoin"}
+    assert votes.count() == 40
