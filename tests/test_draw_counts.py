@@ -44,3 +44,10 @@ def test_out_of_bag_votes_do_not_broadcast_their_draws(records, joins_on):
     votes = evaluation.out_of_bag(cohort.Cohort.of(records))
     assert joins_on("_position") == {"SortMergeJoin"}
     assert votes.count() == 40
+
+
+def test_the_copies_that_balance_a_training_side_are_not_broadcast(records, joins_on):
+    sides = cohort.Cohort.of(records).split_then_balance()
+    assert joins_on("_position") == {"SortMergeJoin"}
+    (_, first), (_, second) = sides.expanded().train.groupBy("diagnosis").count().collect()
+    assert first == second
