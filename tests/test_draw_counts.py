@@ -51,3 +51,9 @@ def test_the_copies_that_balance_a_training_side_are_not_broadcast(records, join
     assert joins_on("_position") == {"SortMergeJoin"}
     (_, first), (_, second) = sides.expanded().train.groupBy("diagnosis").count().collect()
     assert first == second
+
+
+def test_the_sides_of_balanced_copies_are_not_broadcast(records, joins_on):
+    sides = cohort.Cohort.of(records).balance_then_split()
+    assert joins_on("record_id") == {"SortMergeJoin"}
+    assert [side.count() for side in sides.expanded()] == [48, 12]
