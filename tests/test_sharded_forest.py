@@ -110,3 +110,21 @@ def test_a_sweep_measures_the_sharded_forests_of_its_seeds(spark, small_shards,
     alone = share_right(train_random_forest(train, "y", seed=2), valid)
     assert values(trials, "seed", "n_rows") == [(1, 400), (2, 400)]
     assert trials.where("seed = 2").first().accuracy == alone
+
+
+def test_seeds_share_their_passes_and_keep_their_own_forests(
+    spark, small_shards, tmp_path, monkeypatch
+):
+    train, valid = (problem(spark, classes=3, seed=seed)[0] for seed in (0, 1))
+    add_level, trees_by_pass = sharded_forest.ShardedInput._add_level, []
+
+    def add_and_record(examples, growing, *arguments):
+        trees_by_pass.append(len(growing))
+        add_level(examples, growing, *arguments)
+
+    monkeypatch.setattr(sharded_forest.ShardedInput, "_add_level", add_and_record)
+    together = values(seed_sweep(train, valid, "y", f"{tmp_path}/together", [1, 2, 3], trees=4))
+    assert trees_by_pass[0] == 12
+    monkeypatch.setattr(sharded_forest, "_BLOCKS_PER_BATCH", 1)
+    apart = values(seed_sweep(train, valid, "y", f"{tmp_path}/apart", [1, 2, 3], trees=4))
+    assert together == apart
