@@ -56,3 +56,23 @@ def test_copies_share_a_row_but_are_drawn_one_by_one():
     fits = (tree_arrays.boost_alone(own, BINNING, 3, settings) for own in (together, apart))
     for one, other in zip(*fits):
         assert (one.value == other.value).all() and (one.gain == other.gain).all()
+
+
+@pytest.mark.parametrize(
+    "widths, bytes_of_bins", [(WIDTHS, 4), ([16, 256, 2, 16, 128], 3), ([2**16, 256, 256], 4)]
+)
+def test_a_cached_block_holds_little_but_packed_bins_and_margins(widths, bytes_of_bins):
+    settings = BoostingSettings(rounds=1, depth=2)
+    bins = np.random.default_rng(0).integers(0, widths, (150, len(widths))).T
+    bins[:, 0] = np.subtract(widths, 1)
+    bins = bins.astype(np.min_scalar_type(bins.max()))
+    (block,) = blocks_of(copied_rows(1)[0], bins, settings, piece_rows=150)
+    block = tree_arrays.begin_round(block, [], 0, settings)
+    packing = tree_arrays.Packing(np.cumsum([0, *widths]))
+    small = packing.shrunk(block)
+    label, margins, all_odds = 1, 3 * 8, 8
+    bytes_per_row = sum(array.nbytes for array in small.values()) // 150
+    assert bytes_per_row == bytes_of_bins + label + margins + all_odds
+    restored = packing.restored(small)
+    for name, array in block.items():
+        np.testing.assert_array_equal(restored[name], array, strict=True)
