@@ -73,8 +73,9 @@ def loss_by_round(log: DataFrame, cutoff: int = CUTOFF_DAY, tz: str = "UTC") ->
     """Trace training and holdout log loss over the first 1, 2, ... trees of one model."""
     train, holdout = split_by_day(log, cutoff, tz)
     prepared = TrainingLog.prepare(train, tz)
-    train_rows = materialize(prepared.features(), "training-features")
-    holdout_rows = prepared.statistics().transform(holdout).where(_is_labelled())
+    statistics = prepared.statistics().computed_once()
+    train_rows = materialize(prepared.features(statistics=statistics), "training-features")
+    holdout_rows = statistics.transform(holdout).where(_is_labelled())
     trees = fit_trees(train_rows)
     curves = _loss_curve(trees, train_rows, "train").join(
         _loss_curve(trees, holdout_rows, "holdout"), "n_trees", "left"
