@@ -7,6 +7,8 @@ from tabwright.functions.columns import ColumnOrName, as_column
 
 # Spark's timestamps are 64-bit microseconds, which end a little beyond this many seconds.
 _LARGEST_EPOCH = 9_000_000_000_000
+_HOUR = 3600
+_DAY = 24 * _HOUR
 
 
 def local_timestamp(seconds: ColumnOrName, tz: str = "UTC") -> Column:
@@ -30,5 +32,11 @@ def format_epoch(seconds: ColumnOrName, tz: str = "UTC") -> Column:
 
 def day_and_hour(seconds: ColumnOrName, tz: str = "UTC") -> dict[str, Column]:
     """``day`` (of the month) and ``hour`` in ``tz``, ready for ``withColumns``."""
-    moment = local_timestamp(seconds, tz)
-    return {"day": F.dayofmonth(moment), "hour": F.hour(moment)}
+    if tz != "UTC":
+        moment = local_timestamp(seconds, tz)
+        return {"day": F.dayofmonth(moment), "hour": F.hour(moment)}
+    # All days are equally long here, and dividing costs far less than building a timestamp.
+    seconds = as_column(seconds)
+    whole = F.when(seconds.between(-_LARGEST_EPOCH, _LARGEST_EPOCH), seconds.cast("bigint"))
+    date = F.date_from_unix_date(F.floor(whole / _DAY).cast("int"))
+    return {"day": F.dayofmonth(date), "hour": (F.pmod(whole, _DAY) / _HOUR).cast("int")}
