@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import ColumnOrName, as_column
 
+# An entry's second token, and whatever follows it in that entry.
+_PAIR_VALUE = ":([^;:]*)[^;]*"
+
 
 def split_list(text: ColumnOrName, sep: str = ";") -> Column:
     """The tokens between literal separators; empty text gives one empty token."""
@@ -28,7 +31,10 @@ def pair_keys(pairs: ColumnOrName) -> Column:
 
 def pair_values(pairs: ColumnOrName, value_sep: str | None = None) -> Column:
     """The second token of every entry that has one, unpacked further if ``value_sep`` is given."""
-    values = F.array_compact(F.transform(pairs, lambda entry: F.get(entry, 1)))
+    return _unpacked(F.array_compact(F.transform(pairs, lambda entry: F.get(entry, 1))), value_sep)
+
+
+def _unpacked(values: Column, value_sep: str | None) -> Column:
     if value_sep is None:
         return values
     return F.flatten(F.transform(values, lambda value: split_list(value, value_sep)))
@@ -48,7 +54,8 @@ def count_members(tokens: ColumnOrName, allowed: ColumnOrName) -> Column:
 
 def category_match(categories: ColumnOrName, guesses: ColumnOrName) -> Column:
     """How many packed ``categories`` are a key of the packed ``category:property`` guesses."""
-    return count_members(split_list(categories), pair_keys(split_pairs(guesses)))
+    keys = F.transform(split_list(guesses), lambda entry: F.substring_index(entry, ":", 1))
+    return count_members(split_list(categories), keys)
 
 
 def property_match(
@@ -58,4 +65,5 @@ def property_match(
 
     A value such as ``p1,p2`` is one token unless ``value_sep`` says where to split it.
     """
-    return count_members(split_list(properties), pair_values(split_pairs(guesses), value_sep))
+    values = F.regexp_extract_all(guesses, F.lit(_PAIR_VALUE))
+    return count_members(split_list(properties), _unpacked(values, value_sep))
